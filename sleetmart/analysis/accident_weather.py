@@ -8,13 +8,15 @@ import math
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from sleetmart.concurrency import side_by_side
 from sleetmart.functions.clock import SECONDS_PER_HOUR, SECONDS_PER_MINUTE, from_seconds, to_seconds
 from sleetmart.functions.geo import is_located, point
 from sleetmart.functions.labels import is_precipitation
-from sleetmart.mart import open_mart
+from sleetmart.mart import Mart, open_mart
 from sleetmart.operators.checkpoints import checkpoint, lookup
-from sleetmart.operators.nearest import with_neighbours
-from sleetmart.plans.facts import with_nearest_reading
+from sleetmart.operators.nearest import SiteIndex
+from sleetmart.operators.rows import with_columns_once
+from sleetmart.plans.facts import index_readings, with_nearest_reading
 
 # Nearer stations weigh as if they stood this far away, so that one on the spot does not weigh infinitely.
 NEAREST_WEIGHTED_KM = 0.1
@@ -22,41 +24,26 @@ NEAREST_WEIGHTED_KM = 0.1
 # A station's series is cut into stretches this many times as long as the look-back, each for a task of its own.
 LOOKBACKS_PER_STRETCH = 100
 
+_STATION_READING = ("station_name", "observed_at", "latitude", "longitude", "reading_order")
+
 
 def recover_missing_weather(spark: SparkSession, folder: str, max_age_minutes: int = 180) -> DataFrame:
     """For each accident whose hour has no reading, the nearest station's reading at the latest earlier stamp."""
     mart = open_mart(spark, folder)
-    max_age, second = max_age_minutes * SECONDS_PER_MINUTE, F.col("second")
-    silent_hours = mart.hours("observed_at").join(mart.reporting_hours, "observed_at", "left_anti")
-
-    # Each reporting stamp offers itself to the few full hours that follow it, which turns the as-of join into an equi-join.
-    steps = F.explode(F.sequence(F.lit(1), F.lit(math.ceil(max_age / SECONDS_PER_HOUR))))
-    stand_ins = lookup(
-        mart.reporting_hours.select(to_seconds(F.col("observed_at")).alias("second"), steps.alias("step"))
-        .withColumn("hour", (F.floor(second / SECONDS_PER_HOUR) + F.col("step")) * SECONDS_PER_HOUR)
-        .withColumn("age", F.col("hour") - second)
-        .where(F.col("age").between(1, max_age))
-        .groupBy(from_seconds(F.col("hour")).alias("observed_at"))
-        .agg(
-            from_seconds(F.max(second)).alias("stand_in"),
-            (F.min("age") / SECONDS_PER_MINUTE).cast("int").alias("age_minutes"),
-        )
-        .join(silent_hours, "observed_at", "left_semi")
-    ).table
-
-    accidents = (
-        mart.accidents("accident_key", "observed_at", "latitude", "longitude")
-        .join(mart.reporting_hours, "observed_at", "left_anti")
-        .join(stand_ins, "observed_at", "left")
-        .withColumn("observed_at", F.col("stand_in"))
+    accidents, stand_ins, all_readings = side_by_side(
+        spark,
+        lambda: _accident_points(mart),
+        lambda: _stand_in_stamps(mart.reporting_hours, max_age_minutes * SECONDS_PER_MINUTE),
+        lambda: mart.readings("observed_at", "weather_key", "station_name", "latitude", "longitude"),
     )
-    readings = checkpoint(
-        mart.readings("observed_at", "weather_key", "station_name", "latitude", "longitude").join(
-            stand_ins.selectExpr("stand_in AS observed_at"), "observed_at", "left_semi"
-        )
+    unmatched = (
+        accidents.join(mart.reporting_hours, "observed_at", "left_anti")
+        .withColumnRenamed("observed_at", "silent_hour")
+        .join(stand_ins, "silent_hour", "left")
     )
+    readings = checkpoint(all_readings.join(stand_ins, "observed_at", "left_semi"))
     return (
-        with_nearest_reading(accidents, readings, "weather_key", mart.station_count)
+        with_nearest_reading(unmatched, index_readings(readings, "weather_key", mart.station_count))
         .join(readings.select("weather_key", "station_name"), "weather_key", "left")
         .select("accident_key", "weather_key", "station_name", "age_minutes")
     )
@@ -65,18 +52,19 @@ def recover_missing_weather(spark: SparkSession, folder: str, max_age_minutes: i
 def interpolate_collision_weather(spark: SparkSession, folder: str, stations: int = 3) -> DataFrame:
     """Temperature and humidity at each accident's location, from the nearest stations by inverse squared distance."""
     mart, measures = open_mart(spark, folder), ("temperature", "relative_humidity")
-    readings = mart.readings("observed_at", "station_name", "latitude", "longitude", "reading_order", *measures)
-    candidates = _first_readings(readings, "latitude", "longitude", *measures).drop("station_name")
-    accidents = mart.accidents("accident_key", "observed_at", "latitude", "longitude").where(is_located(point()))
-    matched = with_neighbours(
-        accidents, candidates, stations, order="reading_order", max_sites=mart.station_count, on=["observed_at"]
-    )
+
+    def index_stations() -> SiteIndex:
+        candidates = _first_readings(mart.readings(*_STATION_READING, *measures), *measures).drop("station_name")
+        return SiteIndex(candidates, order="reading_order", on=["observed_at"], max_sites=mart.station_count)
+
+    accidents, index = side_by_side(spark, lambda: _accident_points(mart), index_stations)
+    matched = index.neighbours(accidents.where(is_located(point())), stations)
 
     def weighted_sum(value: str) -> Column:
         weight = f"pow(greatest(site.distance_km, {NEAREST_WEIGHTED_KM}D), -2)"
         return F.expr(f"aggregate(neighbours, 0D, (total, site) -> total + {value} * {weight})")
 
-    return matched.where("neighbours IS NOT NULL").select(
+    return with_columns_once(matched, {"neighbours": F.col("neighbours")}).where("neighbours IS NOT NULL").select(
         "accident_key",
         F.array_size("neighbours").alias("station_count"),
         F.array_max("neighbours.distance_km").alias("farthest_km"),
@@ -87,22 +75,45 @@ def interpolate_collision_weather(spark: SparkSession, folder: str, stations: in
 def weather_before_collision(spark: SparkSession, folder: str, minutes: int = 360) -> DataFrame:
     """What the matched station saw in the hours before each accident: precipitation, and frost after a thaw."""
     mart = open_mart(spark, folder)
-    readings = mart.readings("observed_at", "station_name", "latitude", "longitude", "reading_order", "temperature", "weather")
-    series = checkpoint(
-        _first_readings(readings.withColumn("wet", is_precipitation("weather")), "latitude", "longitude", "temperature", "wet")
-    )
-    accidents = mart.accidents("accident_key", "observed_at", "latitude", "longitude")
+
+    def index_series() -> tuple[DataFrame, SiteIndex]:
+        readings = mart.readings(*_STATION_READING, "temperature", "weather").withColumn("wet", is_precipitation("weather"))
+        firsts = checkpoint(_first_readings(readings, "temperature", "wet"))
+        return firsts, index_readings(firsts, "reading_order", mart.station_count)
+
+    accidents, (series, index) = side_by_side(spark, lambda: _accident_points(mart), index_series)
     return (
-        with_nearest_reading(accidents, series, "reading_order", mart.station_count)
+        with_nearest_reading(accidents, index)
         .select("accident_key", "reading_order")
         .join(_histories(series, minutes * SECONDS_PER_MINUTE), "reading_order")
         .drop("reading_order")
     )
 
 
+def _accident_points(mart: Mart) -> DataFrame:
+    return mart.accidents("accident_key", "observed_at", "latitude", "longitude")
+
+
+def _stand_in_stamps(reporting: DataFrame, max_age: int) -> DataFrame:
+    """Each ``silent_hour`` that closely follows a reporting stamp, with the latest such ``observed_at`` and its age.
+
+    Each stamp offers itself to the few full hours after it, which turns the as-of join into a grouping.
+    """
+    second, age = F.col("second"), F.col("hour") - F.col("second")
+    return lookup(
+        reporting.withColumn("second", to_seconds(F.col("observed_at")))
+        .withColumn("step", F.explode(F.sequence(F.lit(1), F.lit(math.ceil(max_age / SECONDS_PER_HOUR)))))
+        .withColumn("hour", (F.floor(second / SECONDS_PER_HOUR) + F.col("step")) * SECONDS_PER_HOUR)
+        .where(age.between(1, max_age))
+        .groupBy(from_seconds(F.col("hour")).alias("silent_hour"))
+        .agg(F.max("observed_at").alias("observed_at"), (F.min(age) / SECONDS_PER_MINUTE).cast("int").alias("age_minutes"))
+        .join(reporting.toDF("silent_hour"), "silent_hour", "left_anti")
+    ).table
+
+
 def _first_readings(readings: DataFrame, *values: str) -> DataFrame:
     """The first reading of each station and stamp. Plain numeric aggregates keep this a hash aggregation."""
-    firsts = (F.min_by(name, "reading_order").alias(name) for name in values)
+    firsts = (F.min_by(name, "reading_order").alias(name) for name in ("latitude", "longitude", *values))
     return readings.groupBy("station_name", "observed_at").agg(F.min("reading_order").alias("reading_order"), *firsts)
 
 

@@ -15,7 +15,7 @@ from sleetmart.mart import open_mart
 from sleetmart.operators.checkpoints import checkpoint, lookup, measured_checkpoint
 from sleetmart.operators.components import with_component
 from sleetmart.operators.counts import COUNT, count_by
-from sleetmart.operators.nearest import with_nearest
+from sleetmart.operators.nearest import SiteIndex
 from sleetmart.operators.proximity import with_forerunners
 from sleetmart.settings import OTTAWA
 
@@ -101,7 +101,7 @@ def collision_zones(spark: SparkSession, folder: str, radius_km: float = 75, ite
 
 def _move_centres(locations: DataFrame, centres: DataFrame, zone_count: int) -> DataFrame:
     """Move each centre to the weighted mean of the locations nearest to it. One without locations stays."""
-    assigned = with_nearest(locations, centres, order="zone_id", max_sites=zone_count)
+    assigned = SiteIndex(centres, order="zone_id", max_sites=zone_count).nearest(locations)
     members = assigned.select("nearest.zone_id", *locations.columns)
     means = (
         F.expr(f"coalesce(try_divide(sum({name} * {COUNT}), sum({COUNT})), min({name})) AS {name}")

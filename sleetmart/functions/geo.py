@@ -10,7 +10,6 @@ from sleetmart.settings import City
 
 # The mean radius of the Earth.
 EARTH_RADIUS_KM = 6371.0088
-KM_PER_DEGREE = math.radians(EARTH_RADIUS_KM)
 
 _HALF_DEGREE = math.radians(0.5)
 
@@ -42,26 +41,10 @@ def is_on_the_map(place: Point) -> Column:
     return is_located(place) & ((place.latitude != 0) | (place.longitude != 0))
 
 
-def latitude_cosine(place: Point) -> Column:
-    """How much shorter a degree of longitude is at this point than at the equator."""
-    return F.cos(F.radians(place.latitude))
-
-
-def haversine(one: Point, other: Point, cosines: Column) -> Column:
-    """The haversine of the angle between two points, given the product of their latitude cosines.
-
-    It rises with the distance, so it ranks neighbours without the cost of an arc sine.
-    """
+def distance_km(one: Point, other: Point) -> Column:
+    """The great-circle distance by the haversine formula: exactly 0 between equal points, null without a point."""
     north = F.pow(F.sin((other.latitude - one.latitude) * _HALF_DEGREE), 2)
     east = F.pow(F.sin((other.longitude - one.longitude) * _HALF_DEGREE), 2)
-    return north + cosines * east
-
-
-def haversine_to_km(value: Column) -> Column:
-    """The distance that a haversine stands for. Rounding can push one past 1 between antipodes."""
-    return F.nanvl(F.asin(F.sqrt(F.abs(value))), F.lit(math.pi / 2)) * (2 * EARTH_RADIUS_KM)
-
-
-def distance_km(one: Point, other: Point) -> Column:
-    """The great-circle distance: exactly 0 between equal points, null if a coordinate is null."""
-    return haversine_to_km(haversine(one, other, latitude_cosine(one) * latitude_cosine(other)))
+    haversine = north + F.cos(F.radians(one.latitude)) * F.cos(F.radians(other.latitude)) * east
+    # Rounding can push the haversine of antipodes past 1, where the arc sine is NaN.
+    return F.nanvl(F.asin(F.sqrt(F.abs(haversine))), F.lit(math.pi / 2)) * (2 * EARTH_RADIUS_KM)

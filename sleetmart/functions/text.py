@@ -34,8 +34,8 @@ def without_code_prefix(label: Column | str) -> Column:
 
     A label without a hyphen has no code and gives null.
     """
-    wording = F.get(F.split(label, "-", 2), 1)
-    return trimmed(F.replace(wording, F.lit("-"), F.lit(" ")))
+    from_hyphen = F.substr(label, F.nullifzero(F.instr(label, "-")))
+    return trimmed(F.replace(from_hyphen, F.lit("-"), F.lit(" ")))
 
 
 def without_area_codes(name: Column | str) -> Column:

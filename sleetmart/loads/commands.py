@@ -3,14 +3,16 @@
 import logging
 import time
 from collections.abc import Callable
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
+from sleetmart.concurrency import side_by_side
 from sleetmart.plans.collisions import clean_ottawa, clean_toronto, conform
 from sleetmart.plans.facts import accident_facts
 from sleetmart.plans.hours import first_file_stamps, hour_dimension, key_hours
-from sleetmart.plans.locations import geocode, keyed_accidents, keyed_locations
+from sleetmart.plans.locations import distinct_locations, geocode, index_places, keyed_accidents
 from sleetmart.plans.star import ACCIDENTS, FACTS, HOURS, LOCATIONS, WEATHER, StarTable
 from sleetmart.plans.weather import (
     key_readings,
@@ -90,9 +92,11 @@ class MartLoad:
         self._on_published = on_published
 
     def run_all(self) -> None:
-        """Load everything afresh, the neighbourhood list included."""
-        self.geocode()
-        self.run(*COMMANDS)
+        """Load everything afresh, in order of need. Weather and collisions are independent and run side by side."""
+        run = partial(self._run_command, self._begin_attempt())
+        side_by_side(self.store.spark, partial(run, "hours"), self.geocode)
+        side_by_side(self.store.spark, partial(run, "weather"), partial(run, "collisions"))
+        run("facts")
 
     def resume(self) -> None:
         """Run, whole, the commands that have not finished or whose inputs have been reloaded since."""
@@ -101,26 +105,31 @@ class MartLoad:
 
     def run(self, *commands: str) -> None:
         """Run the named commands, in the given order, as one attempt."""
+        attempt = self._begin_attempt()
+        for name in commands:
+            self._run_command(attempt, name)
+
+    def geocode(self) -> None:
+        """Store the neighbourhood list that the collisions command reads."""
+        self.store.write_places(geocode(self.sources["neighbourhood_names"], self.sources["gazetteer"]))
+
+    def _begin_attempt(self) -> int:
+        self.store.warehouse.create()
+        return self.store.journal.next_attempt()
+
+    def _run_command(self, attempt: int, name: str) -> None:
         steps = {
             "hours": self._load_hours,
             "weather": self._load_weather,
             "collisions": self._load_collisions,
             "facts": self._load_facts,
         }
-        journal = self.store.journal
-        attempt = journal.next_attempt()
-        self.store.warehouse.create()
-        for name in commands:
-            require_finished(self.store, *COMMANDS[name].needs)
-            started = time.monotonic()
-            journal.record(attempt, name, STARTED)
-            steps[name]()
-            journal.record(attempt, name, FINISHED)
-            log.info("The %s command took %.1f s", name, time.monotonic() - started)
-
-    def geocode(self) -> None:
-        """Store the neighbourhood list that the collisions command reads."""
-        self.store.write_places(geocode(self.sources["neighbourhood_names"], self.sources["gazetteer"]))
+        require_finished(self.store, *COMMANDS[name].needs)
+        started = time.monotonic()
+        self.store.journal.record(attempt, name, STARTED)
+        steps[name]()
+        self.store.journal.record(attempt, name, FINISHED)
+        log.info("The %s command took %.1f s", name, time.monotonic() - started)
 
     def _load_hours(self) -> None:
         stamps = first_file_stamps(self.sources["weather_readings"], self.rules)
@@ -139,12 +148,20 @@ class MartLoad:
         if PLACES not in staging:
             self.geocode()
         hours = staging["observed_hours"]
-        ottawa = staging.replace("clean_ottawa", clean_ottawa(self.sources["ottawa_collisions"], hours, self.rules))
-        toronto = staging.replace("clean_toronto", clean_toronto(self.sources["toronto_collisions"], hours))
+        ottawa, toronto, places = side_by_side(
+            self.store.spark,
+            lambda: staging.replace("clean_ottawa", clean_ottawa(self.sources["ottawa_collisions"], hours, self.rules)),
+            lambda: staging.replace("clean_toronto", clean_toronto(self.sources["toronto_collisions"], hours)),
+            lambda: index_places(self.store.places()),
+        )
         collisions = conform(ottawa, toronto, self.rules)
-        locations = staging.replace("locations", keyed_locations(collisions, self.store.places()))
-        self._publish(LOCATIONS, locations)
-        self._publish(ACCIDENTS, staging.replace("accidents", keyed_accidents(collisions, locations)))
+        locations = staging.replace("locations", distinct_locations(collisions, places, first_key=0))
+        side_by_side(
+            self.store.spark,
+            lambda: self._publish(LOCATIONS, locations),
+            lambda: staging.replace("accidents", keyed_accidents(collisions, locations)),
+        )
+        self._publish(ACCIDENTS, staging["accidents"])
 
     def _load_facts(self) -> None:
         staging = self.store.staging
@@ -152,8 +169,11 @@ class MartLoad:
             staging["accidents"], staging["locations"], staging["clean_readings"], self.store.station_count()
         )
         facts = staging.replace("accident_facts", matched)
-        require_sound_keys({**self.store.warehouse.star(), FACTS: facts})
-        write_csv(facts, staging.folder / "accident_facts_csv")
+        side_by_side(
+            self.store.spark,
+            lambda: require_sound_keys({**self.store.warehouse.star(), FACTS: facts}),
+            lambda: write_csv(facts, staging.folder / "accident_facts_csv"),
+        )
         self._publish(FACTS, facts)
 
     def _publish(self, table: StarTable, rows: DataFrame) -> None:

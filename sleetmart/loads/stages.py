@@ -4,11 +4,13 @@ Each reads the raw tables in ``folder``. Those with an ``output`` keep their res
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from sleetmart.mart import DerivedMart
 from sleetmart.operators.rows import missing_to_null
 from sleetmart.plans import collisions, hours, weather
-from sleetmart.plans.locations import with_nearest_place
+from sleetmart.plans.locations import index_places, with_nearest_place
+from sleetmart.settings import OTTAWA
 from sleetmart.sources.schemas import MEASURES
 from sleetmart.sources.tables import Sources
 from sleetmart.storage.staging import output_tables
@@ -75,4 +77,5 @@ def nearest_neighbourhood(spark: SparkSession, folder: str) -> DataFrame:
     """Every Ottawa collision with the neighbourhood nearest to its own point, and the distance to it."""
     mart = DerivedMart(Sources(spark, folder))
     points = missing_to_null(mart.sources["ottawa_collisions"].select("row_id", "latitude", "longitude"))
-    return with_nearest_place(points, mart.places()).select("row_id", "neighbourhood", "distance_km")
+    placed = with_nearest_place(points.withColumn("city", F.lit(OTTAWA.name)), index_places(mart.places()), points.count())
+    return placed.select("row_id", "neighbourhood", "distance_km")

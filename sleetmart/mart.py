@@ -7,20 +7,21 @@ places no neighbourhoods and matches no stations unless a requested column depen
 
 from abc import ABC, abstractmethod
 from collections.abc import Collection, Iterable
-from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sleetmart.loads.commands import COMMANDS, require_finished
+from sleetmart.concurrency import computed_once, side_by_side
+from sleetmart.loads.commands import COMMANDS, MartLoad, require_finished
 from sleetmart.operators.checkpoints import Lookup, checkpoint, lookup
 from sleetmart.operators.keys import assign_keys
+from sleetmart.operators.nearest import SiteIndex
 from sleetmart.plans import weather
-from sleetmart.plans.collisions import clean_ottawa, clean_toronto, conform
-from sleetmart.plans.facts import with_nearest_reading
+from sleetmart.plans.collisions import CONFORMED_COLUMNS, clean_ottawa, clean_toronto, conform
+from sleetmart.plans.facts import index_readings, with_nearest_reading
 from sleetmart.plans.hours import HOLIDAY_COLUMNS, first_file_stamps, hour_dimension, with_calendar
-from sleetmart.plans.locations import LOCATION_IDENTITY, city_order, distinct_locations, geocode, with_neighbourhoods
-from sleetmart.plans.star import ACCIDENTS, FACTS, HOURS, LOCATIONS, WEATHER, Star, star_join
+from sleetmart.plans.locations import LOCATION_IDENTITY, city_order, distinct_locations, geocode, index_places
+from sleetmart.plans.star import HOURS, LOCATIONS, WEATHER, Star, star_join
 from sleetmart.settings import DEFAULT_RULES, Rules
 from sleetmart.sources.tables import Sources
 from sleetmart.storage.store import MartStore
@@ -80,7 +81,7 @@ class Mart(ABC):
     def star(self) -> Star:
         """The five published tables."""
 
-    @cached_property
+    @computed_once
     def reporting_hours(self) -> DataFrame:
         """The ``observed_at`` values that have a valid reading, ready to be joined to a large table."""
         return lookup(self.readings("observed_at").distinct()).table
@@ -94,7 +95,7 @@ class StoredMart(Mart):
         self.store = store
         self.rules = rules
 
-    @cached_property
+    @computed_once
     def station_count(self) -> int:
         return self.store.station_count()
 
@@ -142,20 +143,19 @@ class DerivedMart(Mart):
         self.sources = sources
         self.rules = rules
 
-    @cached_property
+    @computed_once
     def stations(self) -> Lookup:
         """The point of each station name near either city."""
         return weather.station_points(weather.stations_near_cities(self.sources["station_inventory"], self.rules))
 
-    @cached_property
+    @computed_once
     def stamps(self) -> DataFrame:
-        """``observed_at`` and ``first_row_id`` of every hour, ready to be joined to a large table."""
-        stamps = first_file_stamps(self.sources["weather_readings"], self.rules)
-        return lookup(stamps.select("observed_at", "first_row_id")).table
+        """The stamp of every hour, ready to be joined to a large table."""
+        return lookup(first_file_stamps(self.sources["weather_readings"], self.rules)).table
 
-    @cached_property
+    @computed_once
     def hour_keys(self) -> DataFrame:
-        """``observed_at`` and ``hour_key`` of every hour, ready to be joined to a large table."""
+        """The stamp and the ``hour_key`` of every hour, ready to be joined to a large table."""
         return lookup(assign_keys(self.stamps, "hour_key", "first_row_id").drop("first_row_id")).table
 
     @property
@@ -181,47 +181,63 @@ class DerivedMart(Mart):
         return self._collisions_for(columns).select(*columns)
 
     def locations(self, *columns: str) -> DataFrame:
-        return self._locations_of(self._collisions_for(columns), columns).select(*columns)
+        return self._locations_of(self._collision_columns(columns, reused=False), columns).select(*columns)
 
     def accidents(self, *columns: str) -> DataFrame:
-        rows = collisions = self._collisions_for(columns)
-        if "accident_key" in columns:
-            rows = assign_keys(rows, "accident_key", "row_id", section=city_order())
-        if from_location := _among(columns, _FROM_LOCATION):
-            locations = self._locations_of(collisions, from_location).select(*LOCATION_IDENTITY, *from_location)
-            rows = rows.drop(*from_location).join(lookup(locations).table, LOCATION_IDENTITY)
+        from_location = _among(columns, _FROM_LOCATION)
+        collisions = self._collision_columns(columns, reused=bool(from_location) or "accident_key" in columns)
+
+        def numbered() -> DataFrame:
+            if "accident_key" not in columns:
+                return collisions
+            return assign_keys(collisions, "accident_key", "row_id", section=city_order())
+
+        def locations() -> Lookup:
+            return lookup(self._locations_of(collisions, from_location).select(*LOCATION_IDENTITY, *from_location))
+
+        if from_location:
+            rows, located = side_by_side(self.sources.spark, numbered, locations)
+            rows = rows.drop(*from_location).join(located.table, LOCATION_IDENTITY)
+        else:
+            rows = numbered()
         return self._with_hour_attributes(rows, columns).select(*columns)
 
     def facts(self, *columns: str) -> DataFrame:
+        spark = self.sources.spark
         from_reading = _among(columns, [WEATHER.key, *WEATHER.joined_attributes])
         own = [name for name in columns if name not in from_reading]
         if not from_reading:
-            accidents = self.accidents(*dict.fromkeys([*own, "observed_at"]))
-            return accidents.join(self.reporting_hours, "observed_at", "left_semi").select(*columns)
-
-        accidents = self.accidents(*dict.fromkeys([*own, "observed_at", "latitude", "longitude"]))
-        readings = self._readings_for(from_reading)
-        attributes = weather.weather_dimension(readings).withColumnsRenamed(WEATHER.joined_names)
-        matched = with_nearest_reading(accidents, readings, "reading_order", self.station_count)
-        return matched.join(attributes.select("reading_order", *from_reading), "reading_order").select(*columns)
+            accidents, hours = side_by_side(spark, lambda: self.accidents(*own, "observed_at"), lambda: self.reporting_hours)
+            return accidents.join(hours, "observed_at", "left_semi").select(*columns)
+
+        accidents, index, readings = side_by_side(
+            spark,
+            lambda: self.accidents(*dict.fromkeys([*own, "observed_at", "latitude", "longitude"])),
+            lambda: self._reading_index,
+            lambda: weather.weather_dimension(self._readings_for(from_reading)),
+        )
+        attributes = readings.withColumnsRenamed(WEATHER.joined_names).select("reading_order", *from_reading)
+        return with_nearest_reading(accidents, index).join(attributes, "reading_order").select(*columns)
 
     def star(self) -> Star:
-        return {
-            HOURS: self.hours(*HOURS.columns),
-            LOCATIONS: self.locations(*LOCATIONS.columns),
-            ACCIDENTS: self.accidents(*ACCIDENTS.columns),
-            WEATHER: weather.weather_dimension(self.readings(*WEATHER.columns)),
-            FACTS: self.facts(*FACTS.columns),
-        }
+        store = MartStore(self.sources.spark)
+        MartLoad(self.sources, store, self.rules).run_all()
+        return store.warehouse.star()
+
+    @computed_once
+    def _place_index(self) -> SiteIndex:
+        return index_places(self.places())
+
+    @computed_once
+    def _reading_index(self) -> SiteIndex:
+        return index_readings(self._readings_for(()), "reading_order", self.station_count)
 
     def _hours_for(self, columns: Collection[str]) -> DataFrame:
-        if "hour_key" in columns:
-            return self.hour_keys
-        return self.stamps.selectExpr("observed_at", "bigint(NULL) AS hour_key")
+        return self.hour_keys if "hour_key" in columns else self.stamps.withColumn("hour_key", F.lit(None))
 
     def _readings_for(self, columns: Collection[str]) -> DataFrame:
-        raw, hours = self.sources["weather_readings"], self._hours_for(columns)
-        rows = weather.valid_readings(raw, self.stations.table, hours, self.rules)
+        stations, hours = side_by_side(self.sources.spark, lambda: self.stations, lambda: self._hours_for(columns))
+        rows = weather.valid_readings(self.sources["weather_readings"], stations.table, hours, self.rules)
         rows = rows.withColumn("reading_order", F.col("row_id"))
         return weather.key_readings(rows) if "weather_key" in columns else rows
 
@@ -234,11 +250,22 @@ class DerivedMart(Mart):
     def _collisions_for(self, columns: Collection[str]) -> DataFrame:
         return conform(self._ottawa_for(columns), self._toronto_for(columns), self.rules)
 
+    def _collision_columns(self, columns: Collection[str], reused: bool) -> DataFrame:
+        """What the conformed collisions contribute to these columns; parsed only once if it will be reused."""
+        needed = {"row_id", "observed_at", *LOCATION_IDENTITY, *columns}
+
+        def collisions() -> DataFrame:
+            rows = self.collisions(*_among(CONFORMED_COLUMNS, needed))
+            return checkpoint(rows) if reused else rows
+
+        if "neighbourhood" not in columns:
+            return collisions()
+        needed |= {"hood_name", "latitude", "longitude"}
+        return side_by_side(self.sources.spark, collisions, lambda: self._place_index)[0]
+
     def _locations_of(self, collisions: DataFrame, columns: Collection[str]) -> DataFrame:
-        rows = distinct_locations(collisions)
-        if "location_key" in columns:
-            rows = assign_keys(checkpoint(rows), "location_key", "row_id", section=city_order())
-        return with_neighbourhoods(rows, self.places()) if "neighbourhood" in columns else rows
+        places = self._place_index if "neighbourhood" in columns else None
+        return distinct_locations(collisions, places, first_key=0 if "location_key" in columns else None)
 
     def _with_hour_attributes(self, rows: DataFrame, columns: Collection[str]) -> DataFrame:
         if _among(columns, HOLIDAY_COLUMNS):

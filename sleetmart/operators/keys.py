@@ -33,12 +33,6 @@ def assign_keys(
     return placed.select(F.expr("_start + _place - 1").alias(key), *frame.columns)
 
 
-def next_key(frame: DataFrame, key: str) -> int:
-    """The first key after those that the frame uses."""
-    highest = frame.agg(F.max(key)).first()[0]
-    return 0 if highest is None else highest + 1
-
-
 def _bucket_starts(sizes: DataFrame, start: int) -> DataFrame:
     """The running total before each bucket. Too many buckets to add up in one place are bucketed in turn."""
     sizes, found = measured_checkpoint(sizes, buckets=F.count("*"))

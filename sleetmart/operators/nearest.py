@@ -12,116 +12,134 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sleetmart.functions.geo import KM_PER_DEGREE, Point, haversine, haversine_to_km, latitude_cosine, point
+from sleetmart.functions.geo import Point, distance_km, is_located, point
 from sleetmart.operators.checkpoints import Lookup, checkpoint, lookup
+from sleetmart.operators.rows import with_columns_once
 
 # No row holds many more sites than this; larger sets are searched in shards whose winners are then merged.
 SITES_PER_SHARD = 8192
 
-# Lists of this mean length are scanned as they are, because narrowing them would cost more than it saves.
+# Narrowing costs a pass over the points. It pays if lists are longer than this on average, or each has a crowd.
 SHORT_LIST = 128
+CROWD = 20_000
 
 # Powers of two, so that each cell lies wholly inside one cell of the size before.
 CELL_DEGREES = (1 / 2, 1 / 8, 1 / 32)
 
+# Chords between unit vectors rank sites like arcs do and need no trigonometry in the inner loop.
+_UNIT_VECTOR = {
+    "_x": "cos(radians(latitude)) * cos(radians(longitude))",
+    "_y": "cos(radians(latitude)) * sin(radians(longitude))",
+    "_z": "sin(radians(latitude))",
+}
+_SQUARED_CHORDS = "transform(_sites, site -> pow(site._x - _x, 2) + pow(site._y - _y, 2) + pow(site._z - _z, 2))"
+_ROUNDING = 1e-12
 
-def with_nearest(points: DataFrame, sites: DataFrame, *, order: str, max_sites: int, on: Sequence[str] = ()) -> DataFrame:
-    """Add the struct ``nearest``, which is the first entry of :func:`with_neighbours`, or null."""
-    found = with_neighbours(points, sites, 1, order=order, max_sites=max_sites, on=on)
-    return found.select(*points.columns, F.get("neighbours", 0).alias("nearest"))
 
+class SiteIndex:
+    """Sites with a ``latitude`` and a ``longitude``, packed for finding those nearest to points.
 
-def with_neighbours(
-    points: DataFrame, sites: DataFrame, k: int, *, order: str, max_sites: int, on: Sequence[str] = ()
-) -> DataFrame:
-    """Add the array ``neighbours``: the ``k`` nearest sites that agree with a point in ``on``, nearest first.
-
-    Both frames have a ``latitude`` and a ``longitude``. An entry holds ``distance_km`` and the site's other
-    columns. Equal distances go to the lowest ``order``, and so does a point that lacks a coordinate, whose
-    distances are null. Sites that lack a coordinate are ignored, and a point with no site gets null.
-
-    ``max_sites`` is an upper bound on the sites of one key. It decides the number of shards, never the result.
+    A point is matched only with the sites that agree with it in the columns ``on``. Equal distances go to the lowest
+    ``order``, and so does a point that lacks a coordinate. Sites that lack one are ignored. ``max_sites`` is an
+    upper bound on the sites of one key; it decides the number of shards, never the result.
     """
-    shards = max(1, math.ceil(max_sites / SITES_PER_SHARD))
-    if shards == 1:
-        return _search_shards(points, sites, k, order, on, shards)
-
-    spot = F.struct("latitude", "longitude")
-    distinct_points = points.select(*on, "latitude", "longitude").distinct()
-    finalists = F.flatten(F.collect_list("neighbours"))
-    winners = (
-        _search_shards(distinct_points, sites, k, order, on, shards)
-        .where("neighbours IS NOT NULL")
-        .groupBy(*on, spot.alias("_spot"))
-        .agg(_smallest(finalists, k).alias("neighbours"))
-    )
-    found = points.withColumn("_spot", spot).join(lookup(winners).table, [*on, "_spot"], "left")
-    return found.select(*points.columns, "neighbours")
-
-
-def _search_shards(points: DataFrame, sites: DataFrame, k: int, order: str, on: Sequence[str], shards: int) -> DataFrame:
-    """One row per point and shard, with the point's neighbours within that shard."""
-    keys = [*on, "_shard"]
-    details = [order, *(name for name in sites.columns if name != order and name not in on)]
-    probes = points.withColumn("_shard", F.explode(F.sequence(F.lit(0), F.lit(shards - 1))))
-    lists = _store_lists(
-        sites.dropna(subset=["latitude", "longitude"])
-        .groupBy(*on, F.pmod(F.hash(order), F.lit(shards)).alias("_shard"))
-        .agg(F.collect_list(F.struct(*details, latitude_cosine(point()).alias("cosine"))).alias("_sites"))
-    )
-    lists, degrees = _narrow_lists(lists, probes, keys, k)
-
-    def described(ranked: Column) -> Column:
-        fields = (ranked["site"][name].alias(name) for name in details)
-        return F.struct(haversine_to_km(ranked["haversine"]).alias("distance_km"), *fields)
-
-    ranking = F.transform("_sites", lambda site: F.struct(_haversine_to(site).alias("haversine"), site.alias("site")))
-    neighbours = F.when(F.isnotnull("_sites"), F.transform(_smallest(ranking, k), described))
-    return _attach_lists(probes, lists, keys, degrees).select(*points.columns, neighbours.alias("neighbours"))
-
-
-def _narrow_lists(lists: Lookup, probes: DataFrame, keys: list[str], k: int) -> tuple[Lookup, float | None]:
-    """Shorten the lists cell size by cell size. Returns them and their cell size, if they have one."""
-    degrees = occupied = None
-    for finer in CELL_DEGREES:
-        if (lists.metrics["mean_length"] or 0) <= SHORT_LIST:
-            break
-        if occupied is None:
-            occupied = checkpoint(probes.select(*keys, *_cell_centre(CELL_DEGREES[-1])).distinct())
-        cells = occupied.select(*keys, *_cell_centre(finer)).distinct()
-        reach = F.get(F.sort_array("_distances"), k - 1) + math.sqrt(2) * finer * KM_PER_DEGREE
-        contenders = F.filter(
-            "_sites", lambda _, index: F.coalesce(F.get("_distances", index) <= F.col("_reach"), F.lit(True))
+
+    def __init__(self, sites: DataFrame, *, order: str, max_sites: int, on: Sequence[str] = ()):
+        self.order = order
+        self._on = list(on)
+        self._keys = [*on, "_shard"]
+        self._shards = max(1, math.ceil(max_sites / SITES_PER_SHARD))
+        self._details = [order, *(name for name in sites.columns if name != order and name not in on)]
+        self._lists = _store_lists(
+            _with_unit_vector(sites.where(is_located(point())))
+            .groupBy(*on, F.pmod(F.hash(order), F.lit(self._shards)).alias("_shard"))
+            .agg(F.collect_list(F.struct(*self._details, *_UNIT_VECTOR)).alias("_sites"))
         )
-        lists = _store_lists(
-            _attach_lists(cells, lists, keys, degrees)
-            .where("_sites IS NOT NULL")
-            .withColumn("_distances", F.transform("_sites", lambda site: haversine_to_km(_haversine_to(site))))
-            .withColumn("_reach", reach)
-            .select(*keys, F.struct("latitude", "longitude").alias("_cell"), contenders.alias("_sites"))
+
+    def nearest(self, points: DataFrame, point_count: int = 0) -> DataFrame:
+        """Add the struct ``nearest``, which is the first entry of :meth:`neighbours`, or null."""
+        found = self.neighbours(points, 1, point_count)
+        return found.select(*points.columns, F.get("neighbours", 0).alias("nearest"))
+
+    def neighbours(self, points: DataFrame, k: int, point_count: int = 0) -> DataFrame:
+        """Add the array ``neighbours``: a point's ``k`` nearest sites, nearest first, or null if it has no site.
+
+        An entry holds ``distance_km``, which is null for a point without coordinates, and the site's columns.
+        ``point_count``, if it is known, helps to decide whether narrowing pays.
+        """
+        crowded = point_count > CROWD * self._lists.rows
+        if self._shards == 1:
+            return self._search_shards(points, k, crowded)
+
+        spot = F.struct("latitude", "longitude")
+        winners = (
+            self._search_shards(points.select(*self._on, "latitude", "longitude").distinct(), k, crowded)
+            .where("neighbours IS NOT NULL")
+            .groupBy(*self._on, spot.alias("_spot"))
+            .agg(_smallest(F.flatten(F.collect_list("neighbours")), k).alias("neighbours"))
         )
-        degrees = finer
-    return lists, degrees
+        found = points.withColumn("_spot", spot).join(lookup(winners).table, [*self._on, "_spot"], "left")
+        return found.select(*points.columns, "neighbours")
+
+    def _search_shards(self, points: DataFrame, k: int, crowded: bool) -> DataFrame:
+        """One row per point and shard, with the point's neighbours within that shard."""
+
+        def measured(site: Column) -> Column:
+            distance = distance_km(point(), Point(site["latitude"], site["longitude"]))
+            return F.struct(distance.alias("distance_km"), *(site[name].alias(name) for name in self._details))
+
+        probes = points.withColumn("_shard", F.explode(F.lit(list(range(self._shards)))))
+        finalists = _keep_contenders(self._attach(probes, *self._narrowed(probes, k, crowded)), k, _ROUNDING)
+        found = with_columns_once(finalists, {"neighbours": _smallest(F.transform("_sites", measured), k)})
+        return found.select(*points.columns, "neighbours")
+
+    def _narrowed(self, probes: DataFrame, k: int, crowded: bool) -> tuple[Lookup, float | None]:
+        """The lists, shortened for as long as that pays, and the size of their cells if they have any."""
+
+        def are_long(lists: Lookup) -> bool:
+            return (lists.metrics["mean_length"] or 0) > SHORT_LIST
+
+        lists, degrees, finest = self._lists, None, CELL_DEGREES[-1]
+        if not (crowded or are_long(lists)):
+            return lists, degrees
+        occupied = probes.select(*self._keys, *_cell_centre(finest)).distinct()
+        if are_long(lists):
+            occupied = checkpoint(occupied)
+        for size in CELL_DEGREES:
+            if are_long(lists) or (crowded and size == finest):
+                cells = self._attach(occupied.select(*self._keys, *_cell_centre(size)).distinct(), lists, degrees)
+                shortened = _keep_contenders(cells.where("_sites IS NOT NULL"), k, math.sqrt(2) * math.radians(size))
+                cell = F.struct("latitude", "longitude").alias("_cell")
+                lists, degrees = _store_lists(shortened.select(*self._keys, cell, "_sites")), size
+        return lists, degrees
+
+    def _attach(self, points: DataFrame, lists: Lookup, degrees: float | None) -> DataFrame:
+        if degrees is None:
+            return points.join(lists.table, self._keys, "left")
+        placed = points.withColumn("_cell", F.struct(*_cell_centre(degrees)))
+        return placed.join(lists.table, [*self._keys, "_cell"], "left")
+
+
+def _keep_contenders(points: DataFrame, k: int, slack: float) -> DataFrame:
+    """Cut each point's ``_sites`` down to those at most ``slack`` radians beyond its k-th nearest."""
+    kth = F.array_min("_chords") if k == 1 else F.get(F.sort_array("_chords"), k - 1)
+    measured = with_columns_once(_with_unit_vector(points), {"_chords": F.expr(_SQUARED_CHORDS)})
+    return with_columns_once(measured, {"_reach": F.pow(F.sqrt(kth) + slack, 2)}).withColumn(
+        "_sites", F.expr("if(_reach IS NULL, _sites, filter(_sites, (site, index) -> _chords[index] <= _reach))")
+    )
 
 
-def _store_lists(lists: DataFrame) -> Lookup:
-    return lookup(lists, mean_length=F.avg(F.array_size("_sites")))
+def _with_unit_vector(rows: DataFrame) -> DataFrame:
+    return with_columns_once(rows, {axis: F.expr(value) for axis, value in _UNIT_VECTOR.items()})
 
 
-def _attach_lists(points: DataFrame, lists: Lookup, keys: list[str], degrees: float | None) -> DataFrame:
-    points = points.withColumn("_cosine", latitude_cosine(point()))
-    if degrees is None:
-        return points.join(lists.table, keys, "left")
-    return points.withColumn("_cell", F.struct(*_cell_centre(degrees))).join(lists.table, [*keys, "_cell"], "left")
+def _store_lists(lists: DataFrame) -> Lookup:
+    return lookup(lists, mean_length=F.avg(F.array_size("_sites")))
 
 
 def _cell_centre(degrees: float) -> list[Column]:
     return [((F.floor(F.col(name) / degrees) + 0.5) * degrees).alias(name) for name in ("latitude", "longitude")]
 
 
-def _haversine_to(site: Column) -> Column:
-    return haversine(point(), Point(site["latitude"], site["longitude"]), F.col("_cosine") * site["cosine"])
-
-
 def _smallest(items: Column, k: int) -> Column:
-    return F.array(F.array_min(items)) if k == 1 else F.slice(F.sort_array(items), 1, k)
+    return F.slice(F.sort_array(items), 1, k)

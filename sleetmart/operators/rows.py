@@ -1,16 +1,28 @@
 """Whole-table basics: missing values, first rows, unions and row counts."""
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Collection, Iterable, Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def missing_to_null(frame: DataFrame) -> DataFrame:
-    """Turn NaN and empty text into null in every column, so that there is one way to be missing."""
+def missing_to_null(frame: DataFrame, columns: Collection[str] | None = None) -> DataFrame:
+    """Turn NaN and empty text into null, in the named columns or in all, so that there is one way to be missing."""
     templates = {"string": "nullif(`{0}`, '') AS `{0}`", "double": "nanvl(`{0}`, NULL) AS `{0}`"}
-    return frame.selectExpr(*(templates.get(kind, "`{0}`").format(name) for name, kind in frame.dtypes))
+    kinds = {name: kind for name, kind in frame.dtypes if columns is None or name in columns}
+    return frame.selectExpr(*(templates.get(kinds.get(name), "`{0}`").format(name) for name in frame.columns))
+
+
+def with_columns_once(frame: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
+    """Add or replace columns that are costly to compute, such as parsed text.
+
+    Catalyst pastes a projected expression into every later filter and join key that uses it, which can run one
+    parser a dozen times per row and bloat the generated code until the JVM stops compiling it. It does not look
+    through a generator, and this one yields exactly one row per row.
+    """
+    values = F.struct(*(value.alias(name) for name, value in columns.items()))
+    return frame.select(*(name for name in frame.columns if name not in columns), F.inline(F.array(values)))
 
 
 def first_rows(frame: DataFrame, keys: Sequence[str], order: Column | str, *aggregates: Column) -> DataFrame:

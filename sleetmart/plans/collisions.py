@@ -10,7 +10,7 @@ from sleetmart.functions import clock
 from sleetmart.functions.labels import FATAL_INJURY
 from sleetmart.functions.locations import STREET_COLUMNS, location_parts, location_shape
 from sleetmart.functions.text import trimmed, without_area_codes, without_code_prefix
-from sleetmart.operators.rows import missing_to_null
+from sleetmart.operators.rows import missing_to_null, with_columns_once
 from sleetmart.settings import DEFAULT_RULES, OTTAWA, TORONTO, Rules
 
 OTTAWA_LABELS = (
@@ -46,9 +46,10 @@ def ottawa_date(rules: Rules = DEFAULT_RULES) -> Column:
     return F.when(month_first, clock.month_first_date(text)).otherwise(clock.year_first_date(text))
 
 
-def ottawa_time() -> Column:
-    """The time of a raw Ottawa report as ``HH:mm:ss``."""
-    return clock.from_twelve_hour_clock(F.col("collision_time"))
+def with_ottawa_moment(ottawa: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Raw Ottawa reports with ``collision_date`` as a date and the clock as ``accident_time``, ``HH:mm:ss``."""
+    time = clock.from_twelve_hour_clock(F.col("collision_time"))
+    return with_columns_once(ottawa, {"collision_date": ottawa_date(rules), "accident_time": time})
 
 
 def combine_years(ottawa: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
@@ -61,9 +62,9 @@ def clean_ottawa(ottawa: DataFrame, hours: DataFrame, rules: Rules = DEFAULT_RUL
 
     Rounding never changes the date, so a report from 23:30 on counts under hour 0 of its own day.
     """
-    timed = (
-        combine_years(ottawa.withColumn("accident_time", ottawa_time()), rules)
-        .withColumn("adjusted_hour", clock.nearest_hour("accident_time"))
+    parsed = with_ottawa_moment(ottawa, rules)
+    timed = missing_to_null(parsed, ["location_text", "longitude", "latitude"]).withColumn(
+        "adjusted_hour", clock.nearest_hour("accident_time")
     )
     return _attach_hour(timed, hours, "adjusted_hour").select(
         "row_id",
@@ -81,7 +82,7 @@ def clean_ottawa(ottawa: DataFrame, hours: DataFrame, rules: Rules = DEFAULT_RUL
 
 def clean_toronto(toronto: DataFrame, hours: DataFrame) -> DataFrame:
     """Toronto's reports whose stated hour is one of the mart's hours, without neighbourhood area codes."""
-    dated = missing_to_null(toronto.withColumn("collision_date", clock.written_date(F.col("collision_date"))))
+    dated = missing_to_null(with_columns_once(toronto, {"collision_date": clock.written_date(F.col("collision_date"))}))
     details = [name for name in toronto.columns if name != "row_id"]
     return (
         _attach_hour(dated, hours, "collision_hour")
@@ -93,7 +94,7 @@ def clean_toronto(toronto: DataFrame, hours: DataFrame) -> DataFrame:
 def with_streets(rows: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Add the ``shape`` of ``location_text``, its streets and ``is_intersection``; all null if none fits."""
     text, shapes = F.col("location_text"), rules.location_shapes
-    shaped = rows.withColumn("shape", location_shape(text, shapes))
+    shaped = with_columns_once(rows, {"shape": location_shape(text, shapes)})
     return shaped.withColumns(location_parts(text, F.col("shape"), shapes))
 
 
@@ -141,5 +142,5 @@ def conform(ottawa: DataFrame, toronto: DataFrame, rules: Rules = DEFAULT_RULES)
 
 
 def _attach_hour(rows: DataFrame, hours: DataFrame, hour: str) -> DataFrame:
-    stamped = rows.withColumn("observed_at", clock.at_hour(F.col("collision_date"), F.col(hour)))
+    stamped = with_columns_once(rows, {"observed_at": clock.at_hour(F.col("collision_date"), F.col(hour))})
     return stamped.join(hours.select("observed_at", "hour_key"), "observed_at")

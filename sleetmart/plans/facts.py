@@ -3,20 +3,22 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sleetmart.operators.nearest import with_nearest
+from sleetmart.operators.nearest import SiteIndex
 
 
-def with_nearest_reading(points: DataFrame, readings: DataFrame, order: str, station_count: int) -> DataFrame:
-    """Give each point the reading of the closest station that reported at its ``observed_at``.
+def index_readings(readings: DataFrame, order: str, station_count: int) -> SiteIndex:
+    """The readings of each ``observed_at``, ready to be searched. ``order`` identifies a reading and settles ties.
 
-    Adds ``distance_km`` and the reading's ``order`` column, which identifies it and settles ties; both are
-    null if no station reported. Only the first reading at each station point can win an hour, so the others
-    are reduced away before the shuffle. That leaves at most ``station_count`` candidates per hour, however
-    often a station repeats itself.
+    Only the first reading at each station point can win an hour, so the others are reduced away before the
+    shuffle. That leaves at most ``station_count`` candidates per hour, however often a station repeats itself.
     """
     candidates = readings.groupBy("observed_at", "latitude", "longitude").agg(F.min(order).alias(order))
-    matched = with_nearest(points, candidates, order=order, max_sites=station_count, on=["observed_at"])
-    return matched.select(*points.columns, f"nearest.{order}", "nearest.distance_km")
+    return SiteIndex(candidates, order=order, on=["observed_at"], max_sites=station_count)
+
+
+def with_nearest_reading(points: DataFrame, readings: SiteIndex) -> DataFrame:
+    """Add the identifier and the ``distance_km`` of the nearest reading of a point's hour; null if there is none."""
+    return readings.nearest(points).select(*points.columns, f"nearest.{readings.order}", "nearest.distance_km")
 
 
 def accident_facts(accidents: DataFrame, locations: DataFrame, readings: DataFrame, station_count: int) -> DataFrame:
@@ -25,7 +27,7 @@ def accident_facts(accidents: DataFrame, locations: DataFrame, readings: DataFra
         locations.select("location_key", "latitude", "longitude", "is_intersection"), "location_key"
     )
     return (
-        with_nearest_reading(located, readings, "weather_key", station_count)
+        with_nearest_reading(located, index_readings(readings, "weather_key", station_count))
         .where("weather_key IS NOT NULL")
         .select("accident_key", "hour_key", "location_key", "weather_key", "is_fatal", "is_intersection")
     )

@@ -1,11 +1,12 @@
 """The mart's hours: the time stamps of the first weather file, with their calendar attributes."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sleetmart.functions.clock import stamp
 from sleetmart.operators.checkpoints import checkpoint
 from sleetmart.operators.keys import assign_keys
+from sleetmart.operators.rows import with_columns_once
 from sleetmart.settings import DEFAULT_RULES, Rules
 from sleetmart.sources.holidays import ontario_holidays
 from sleetmart.sources.tables import Sources
@@ -14,9 +15,14 @@ STAMP_FIELDS = ("obs_year", "obs_month", "obs_day", "obs_time")
 HOLIDAY_COLUMNS = ("holiday", "holiday_name")
 
 
+def reading_stamp() -> Column:
+    """The moment that a raw reading's four stamp fields name, or null if there is no such moment."""
+    return stamp(*map(F.col, STAMP_FIELDS))
+
+
 def with_stamp(readings: DataFrame) -> DataFrame:
-    """Add ``observed_at``, which is null where the four stamp fields name no real moment."""
-    return readings.withColumn("observed_at", stamp(*map(F.col, STAMP_FIELDS)))
+    """Add :func:`reading_stamp` as ``observed_at``."""
+    return with_columns_once(readings, {"observed_at": reading_stamp()})
 
 
 def first_file_stamps(readings: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:

@@ -5,12 +5,12 @@ from pyspark.sql import functions as F
 
 from sleetmart.functions.geo import is_located, point
 from sleetmart.functions.locations import STREET_COLUMNS
-from sleetmart.operators.checkpoints import checkpoint, measured_checkpoint
+from sleetmart.operators.checkpoints import measured_checkpoint
 from sleetmart.operators.keys import assign_keys
-from sleetmart.operators.nearest import with_nearest
+from sleetmart.operators.nearest import SiteIndex
 from sleetmart.operators.rows import first_rows
 from sleetmart.plans.collisions import ACCIDENT_DETAILS
-from sleetmart.settings import TORONTO
+from sleetmart.settings import OTTAWA, TORONTO
 
 LOCATION_IDENTITY = ["city", "original_location"]
 LOCATION_DETAILS = (*STREET_COLUMNS, "longitude", "latitude", "hood_name", "is_intersection")
@@ -24,25 +24,17 @@ def geocode(names: DataFrame, gazetteer: DataFrame) -> DataFrame:
     )
 
 
-def with_nearest_place(points: DataFrame, places: DataFrame) -> DataFrame:
-    """Add the nearest geocoded place as ``neighbourhood``, and ``distance_km``; null without a point."""
-    places, found = measured_checkpoint(places, rows=F.count("*"))
-    matched = with_nearest(points, places, order="row_id", max_sites=found["rows"])
-    neighbourhood = F.when(is_located(point()), F.col("nearest.place_name"))
-    return matched.select(*points.columns, neighbourhood.alias("neighbourhood"), "nearest.distance_km")
-
+def index_places(places: DataFrame) -> SiteIndex:
+    """The geocoded neighbourhoods, ready to be searched from Ottawa's points."""
+    sites, found = measured_checkpoint(places.withColumn("city", F.lit(OTTAWA.name)), rows=F.count("*"))
+    return SiteIndex(sites, order="row_id", on=["city"], max_sites=found["rows"])
 
-def distinct_locations(collisions: DataFrame) -> DataFrame:
-    """One row per city and location text, described by the first collision there, whose ``row_id`` it keeps."""
-    return first_rows(collisions.select(*LOCATION_IDENTITY, "row_id", *LOCATION_DETAILS), LOCATION_IDENTITY, "row_id")
 
-
-def with_neighbourhoods(locations: DataFrame, places: DataFrame) -> DataFrame:
-    """Add ``neighbourhood``: Toronto's reports name it, and Ottawa's locations take the nearest place."""
-    in_toronto = F.col("city") == TORONTO.name
-    named = locations.where(in_toronto).withColumn("neighbourhood", F.col("hood_name"))
-    placed = with_nearest_place(locations.where(~in_toronto), places).drop("distance_km")
-    return named.unionByName(placed).drop("hood_name")
+def with_nearest_place(points: DataFrame, places: SiteIndex, point_count: int) -> DataFrame:
+    """Add the nearest place of a point's ``city`` as ``neighbourhood``, and ``distance_km``; null without a point."""
+    neighbourhood = F.when(is_located(point()), F.col("nearest.place_name"))
+    matched = places.nearest(points, point_count)
+    return matched.select(*points.columns, neighbourhood.alias("neighbourhood"), "nearest.distance_km")
 
 
 def city_order() -> Column:
@@ -50,11 +42,25 @@ def city_order() -> Column:
     return (F.col("city") != TORONTO.name).cast("int")
 
 
-def keyed_locations(collisions: DataFrame, places: DataFrame, start: int = 0) -> DataFrame:
-    """The distinct locations with their neighbourhoods and a ``location_key`` in order of first appearance."""
-    locations = checkpoint(distinct_locations(collisions))
-    keyed = assign_keys(locations, "location_key", "row_id", section=city_order(), start=start)
-    return with_neighbourhoods(keyed, places)
+def distinct_locations(collisions: DataFrame, places: SiteIndex | None = None, first_key: int | None = None) -> DataFrame:
+    """One row per city and location text, with those details of the first collision there that the input has.
+
+    Given ``places``, adds ``neighbourhood``: Toronto's reports name it, and Ottawa's locations take the nearest place.
+    Given a ``first_key``, adds ``location_key`` in order of first appearance.
+    """
+    details = [name for name in LOCATION_DETAILS if name in collisions.columns]
+    locations = first_rows(collisions.select(*LOCATION_IDENTITY, "row_id", *details), LOCATION_IDENTITY, "row_id")
+    if places is None and first_key is None:
+        return locations
+
+    locations, found = measured_checkpoint(locations, rows=F.count("*"))
+    if first_key is not None:
+        locations = assign_keys(locations, "location_key", "row_id", section=city_order(), start=first_key)
+    if places is not None:
+        neighbourhood = F.when(F.col("city") == TORONTO.name, F.col("hood_name")).otherwise(F.col("neighbourhood"))
+        placed = with_nearest_place(locations, places, found["rows"])
+        locations = placed.withColumn("neighbourhood", neighbourhood).drop("hood_name", "distance_km")
+    return locations
 
 
 def keyed_accidents(collisions: DataFrame, locations: DataFrame, start: int = 0) -> DataFrame:

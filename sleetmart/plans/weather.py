@@ -11,7 +11,7 @@ from sleetmart.functions.geo import centre_of, distance_km, point
 from sleetmart.operators.checkpoints import Lookup, lookup
 from sleetmart.operators.keys import assign_keys
 from sleetmart.operators.rows import first_rows, missing_to_null
-from sleetmart.plans.hours import with_stamp
+from sleetmart.plans.hours import STAMP_FIELDS
 from sleetmart.settings import CITIES, DEFAULT_RULES, Limits, Rules
 from sleetmart.sources.schemas import MEASURES
 
@@ -80,11 +80,13 @@ def complete_readings(readings: DataFrame, stations: DataFrame) -> DataFrame:
 def valid_readings(
     readings: DataFrame, stations: DataFrame, hours: DataFrame, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
-    """The complete readings that are within range and fall on one of the mart's hours. Repeats stay."""
+    """The complete readings that are within range and fall on one of the mart's hours. Repeats stay.
+
+    A valid stamp can be written in only one way, so the hour is looked up by the raw fields and nothing is parsed.
+    """
     plausible = complete_readings(readings.where(all_of(range_checks(rules).values())), stations)
     return (
-        with_stamp(plausible)
-        .join(hours.select("observed_at", "hour_key"), "observed_at")
+        plausible.join(hours.select(*STAMP_FIELDS, "observed_at", "hour_key"), list(STAMP_FIELDS))
         .select("row_id", "hour_key", "observed_at", "station_name", "latitude", "longitude", *MEASURES, "weather")
     )
 

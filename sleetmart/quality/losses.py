@@ -3,13 +3,13 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sleetmart.functions.clock import at_hour, nearest_hour, written_date
+from sleetmart.functions.clock import at_hour, from_twelve_hour_clock, nearest_hour, written_date
 from sleetmart.functions.conditions import first_failure
 from sleetmart.functions.locations import location_shape
 from sleetmart.mart import DerivedMart
-from sleetmart.operators.rows import count_rows, union_all
-from sleetmart.plans.collisions import ottawa_date, ottawa_time
-from sleetmart.plans.hours import with_stamp
+from sleetmart.operators.rows import count_rows, union_all, with_columns_once
+from sleetmart.plans.collisions import ottawa_date
+from sleetmart.plans.hours import STAMP_FIELDS, reading_stamp
 from sleetmart.plans.weather import complete_readings, is_complete, range_checks, stations_near_cities
 from sleetmart.settings import OTTAWA, TORONTO
 from sleetmart.sources.tables import Sources
@@ -44,12 +44,13 @@ def rejected_readings(spark: SparkSession, folder: str, output: str | None = Non
     checks = {
         "not_priority_station": F.isnotnull("latitude"),
         "missing_field": is_complete(),
-        "bad_stamp": F.isnotnull("observed_at"),
+        "bad_stamp": F.coalesce("observed_at", reading_stamp()).isNotNull(),
         **range_checks(mart.rules),
         "no_hour": F.isnotnull("first_row_id"),
     }
-    looked_up = with_stamp(raw).join(mart.stations.table, "station_name", "left").join(mart.stamps, "observed_at", "left")
-    rejected = looked_up.select(*raw.columns, first_failure(checks).alias("reason")).where("reason IS NOT NULL")
+    looked_up = raw.join(mart.stations.table, "station_name", "left").join(mart.stamps, list(STAMP_FIELDS), "left")
+    judged = with_columns_once(looked_up, {"reason": first_failure(checks)})
+    rejected = judged.where("reason IS NOT NULL").select(*raw.columns, "reason")
     return output_tables(spark, output).replace("rejected_readings", rejected).select("row_id", "file_no", "reason")
 
 
@@ -62,7 +63,7 @@ def rejected_collisions(spark: SparkSession, folder: str, output: str | None = N
             mart,
             mart.sources["ottawa_collisions"],
             date=ottawa_date(mart.rules),
-            hour=nearest_hour(ottawa_time()),
+            hour=nearest_hour(from_twelve_hour_clock(F.col("collision_time"))),
             no_location=text != "",
             unparsed_location=location_shape(text, mart.rules.location_shapes).isNotNull(),
         ),
@@ -89,7 +90,7 @@ def _uncounted(mart: DerivedMart, raw: DataFrame, date: Column, hour: Column, **
         "no_weather": F.col("_has_weather"),
     }
     return (
-        raw.withColumns({"_date": date, "_hour": hour})
+        with_columns_once(raw, {"_date": date, "_hour": hour})
         .withColumn("observed_at", at_hour(F.col("_date"), F.col("_hour")))
         .join(mart.stamps, "observed_at", "left")
         .join(mart.reporting_hours.withColumn("_has_weather", F.lit(True)), "observed_at", "left")

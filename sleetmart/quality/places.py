@@ -3,11 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sleetmart.concurrency import side_by_side
 from sleetmart.functions.geo import distance_km, point
 from sleetmart.mart import open_mart
 from sleetmart.operators.checkpoints import lookup
 from sleetmart.operators.counts import COUNT, count_by
-from sleetmart.operators.nearest import with_nearest
+from sleetmart.operators.nearest import SiteIndex
 from sleetmart.operators.spelling import suggest_spellings
 from sleetmart.plans.locations import LOCATION_IDENTITY
 
@@ -35,12 +36,17 @@ def location_point_drift(spark: SparkSession, folder: str, far_km: float = 0.5)
 def match_distance_report(spark: SparkSession, folder: str) -> DataFrame:
     """Per city and matched station, how far away the weather was measured and how often a nearer station was silent."""
     mart = open_mart(spark, folder)
-    facts = mart.facts("city", "latitude", "longitude", "station_name", "station_latitude", "station_longitude")
-    readings = mart.readings("latitude", "longitude", "reading_order")
-    stations = readings.groupBy("latitude", "longitude").agg(F.min("reading_order").alias("reading_order"))
-    matches = with_nearest(count_by(facts, *facts.columns), stations, order="reading_order", max_sites=mart.station_count)
+
+    def index_stations() -> SiteIndex:
+        readings = mart.readings("latitude", "longitude", "reading_order")
+        points = readings.groupBy("latitude", "longitude").agg(F.min("reading_order").alias("reading_order"))
+        return SiteIndex(points, order="reading_order", max_sites=mart.station_count)
+
+    columns = ("city", "latitude", "longitude", "station_name", "station_latitude", "station_longitude")
+    facts, stations = side_by_side(spark, lambda: mart.facts(*columns), index_stations)
     return (
-        matches.withColumn("km", distance_km(point(), point("station_")))
+        stations.nearest(count_by(facts, *columns))
+        .withColumn("km", distance_km(point(), point("station_")))
         .withColumn("nearest_km", distance_km(point(), point("nearest.")))
         .groupBy("city", "station_name")
         .agg(

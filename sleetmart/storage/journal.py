@@ -1,5 +1,6 @@
 """An append-only record of which load commands started and finished."""
 
+import threading
 from typing import NamedTuple
 
 from sleetmart.storage.files import Folder
@@ -22,6 +23,7 @@ class Journal:
 
     def __init__(self, folder: Folder):
         self.folder = folder
+        self._writing = threading.Lock()
 
     def entries(self) -> list[Entry]:
         """All entries, oldest first."""
@@ -38,4 +40,5 @@ class Journal:
 
     def record(self, attempt: int, command: str, event: str) -> None:
         """Append an entry."""
-        self.folder.mark(f"{len(self.entries()):06d}-{attempt}-{command}-{event}")
+        with self._writing:
+            self.folder.mark(f"{len(self.entries()):06d}-{attempt}-{command}-{event}")

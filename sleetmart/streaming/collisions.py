@@ -10,8 +10,8 @@ from sleetmart.operators.checkpoints import checkpoint, measured_checkpoint
 from sleetmart.operators.counts import COUNT
 from sleetmart.operators.rows import first_rows
 from sleetmart.operators.runs import as_intervals, merge_runs
-from sleetmart.plans.collisions import clean_ottawa, clean_toronto, conform, ottawa_date, ottawa_time
-from sleetmart.plans.facts import with_nearest_reading
+from sleetmart.plans.collisions import clean_ottawa, clean_toronto, conform, with_ottawa_moment
+from sleetmart.plans.facts import index_readings, with_nearest_reading
 from sleetmart.plans.weather import valid_readings
 from sleetmart.sources.tables import Sources
 from sleetmart.storage.upserts import UpsertTable
@@ -107,7 +107,7 @@ class CollisionWeatherMatch(StreamJob):
         revisited = collisions.where(~is_new).join(readings.where(is_new), "observed_at", "left_semi")
         affected = collisions.where(is_new).unionByName(revisited)
         matches = (
-            with_nearest_reading(affected, readings, "reading_row_id", self.known.station_count)
+            with_nearest_reading(affected, index_readings(readings, "reading_row_id", self.known.station_count))
             .join(readings.select("reading_row_id", *self._WEATHER), "reading_row_id")
             .withColumn("quarter", _quarter("observed_at"))
         )
@@ -139,13 +139,9 @@ class LocationBursts(StreamJob):
         return self._runs.read().where("report_count > 0").drop("quarter")
 
     def _writer(self) -> DataStreamWriter:
-        reports = (
-            self._arrivals("ottawa_collisions")
-            .where("location_text != ''")
-            .withColumns({"date": ottawa_date(), "time": ottawa_time()})
-            .select("location_text", at_clock(F.col("date"), F.col("time")).alias("moment"))
-        )
-        return reports.writeStream.foreachBatch(self._absorb)
+        reports = with_ottawa_moment(self._arrivals("ottawa_collisions").where("location_text != ''"))
+        moment = at_clock(F.col("collision_date"), F.col("accident_time"))
+        return reports.select("location_text", moment.alias("moment")).writeStream.foreachBatch(self._absorb)
 
     def _absorb(self, batch: DataFrame, batch_id: int) -> None:
         self._runs.recover()
