@@ -33,11 +33,11 @@ def recover_missing_weather(spark: SparkSession, folder: str, max_age_minutes: i
     accidents, stand_ins, all_readings = side_by_side(
         spark,
         lambda: _accident_points(mart),
-        lambda: _stand_in_stamps(mart.reporting_hours, max_age_minutes * SECONDS_PER_MINUTE),
+        lambda: _stand_in_stamps(mart.reporting_hours.stored, max_age_minutes * SECONDS_PER_MINUTE),
         lambda: mart.readings("observed_at", "weather_key", "station_name", "latitude", "longitude"),
     )
     unmatched = (
-        accidents.join(mart.reporting_hours, "observed_at", "left_anti")
+        accidents.join(mart.reporting_hours.table, "observed_at", "left_anti")
         .withColumnRenamed("observed_at", "silent_hour")
         .join(stand_ins, "silent_hour", "left")
     )

@@ -8,11 +8,12 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sleetmart.concurrency import side_by_side
 from sleetmart.functions.clock import at_clock, to_seconds
 from sleetmart.functions.geo import centre_of, distance_km, is_on_the_map, point
 from sleetmart.functions.locations import STREET_COLUMNS
 from sleetmart.mart import open_mart
-from sleetmart.operators.checkpoints import checkpoint, lookup, measured_checkpoint
+from sleetmart.operators.checkpoints import Lookup, checkpoint, lookup
 from sleetmart.operators.components import with_component
 from sleetmart.operators.counts import COUNT, count_by
 from sleetmart.operators.nearest import SiteIndex
@@ -45,7 +46,7 @@ def collision_hotspots(spark: SparkSession, folder: str, cells_per_degree: int =
     cities = lookup(cells.groupBy("city").agg(F.sum(COUNT).alias("city_total"), F.count("*").alias("occupied")))
 
     def cell_at(north: int, east: int) -> Column:
-        return F.expr(f"struct(city, cell_y + {north} AS cell_y, cell_x + {east} AS cell_x)")
+        return F.expr(f"concat_ws(':', city, cell_y + {north}, cell_x + {east})")
 
     dense = checkpoint(
         cells.join(cities.table, "city")
@@ -57,7 +58,7 @@ def collision_hotspots(spark: SparkSession, folder: str, cells_per_degree: int =
     return _with_component_totals(
         dense,
         edges,
-        F.min("node").alias("lowest"),
+        F.min(F.struct("cell_y", "cell_x")).alias("lowest"),
         F.count("*").alias("hotspot_cells"),
         F.sum(COUNT).alias("hotspot_accidents"),
     ).selectExpr(
@@ -69,19 +70,23 @@ def street_network_components(spark: SparkSession, folder: str) -> DataFrame:
     """Streets grouped into networks by the crossings that reports name; small networks point to stray names."""
     reports = open_mart(spark, folder).collisions("city", *STREET_COLUMNS)
     # A street paired with a missing one, or with itself, is a loop: it records the street but links nothing.
-    pairs = ", ".join(f"struct(least({a}, {b}) AS one, greatest({a}, {b}) AS other)" for a, b in combinations(STREET_COLUMNS, 2))
-    edges = checkpoint(
-        reports.selectExpr("city", f"inline(array({pairs}))")
-        .where("one IS NOT NULL")
-        .distinct()
-        .selectExpr("struct(city, one AS name) AS one", "struct(city, other AS name) AS other")
+    pairs = (
+        F.struct(F.least(*pair).alias("one"), F.greatest(*pair).alias("other"))
+        for pair in combinations(STREET_COLUMNS, 2)
     )
-    ends = edges.selectExpr("explode(array(one, other)) AS node", "one != other AS is_link")
-    streets = ends.groupBy("node").agg(F.count_if("is_link").alias("link_count"))
-    networks = _with_component_totals(
-        streets, edges, F.min("node.name").alias("network_name"), F.count("*").alias("network_size")
+    crossings = checkpoint(reports.select("city", F.inline(F.array(*pairs))).where("one IS NOT NULL").distinct())
+    streets = (
+        crossings.selectExpr("city", "explode(array(one, other)) AS street_name", "one != other AS is_link")
+        .groupBy("city", "street_name")
+        .agg(F.count_if("is_link").alias("link_count"))
     )
-    return networks.selectExpr("node.city", "node.name AS street_name", "link_count", "network_name", "network_size")
+    edges = crossings.select(*(F.concat_ws(":", "city", end).alias(end) for end in ("one", "other")))
+    return _with_component_totals(
+        streets.withColumn("node", F.concat_ws(":", "city", "street_name")),
+        edges,
+        F.min("street_name").alias("network_name"),
+        F.count("*").alias("network_size"),
+    ).select(*streets.columns, "network_name", "network_size")
 
 
 def collision_zones(spark: SparkSession, folder: str, radius_km: float = 75, iterations: int = 10) -> DataFrame:
@@ -90,25 +95,26 @@ def collision_zones(spark: SparkSession, folder: str, radius_km: float = 75, ite
     nearby = distance_km(centre_of(OTTAWA), point()) <= radius_km
     accidents = mart.accidents("city", "original_location", "latitude", "longitude")
     in_town = accidents.where((F.col("city") == OTTAWA.name) & nearby)
-    locations = checkpoint(count_by(in_town, *accidents.columns).select("latitude", "longitude", COUNT))
-
+    weighted = count_by(in_town, *accidents.columns).select("latitude", "longitude", COUNT)
     seeds = mart.places().where(nearby).groupBy("latitude", "longitude").agg(F.min("row_id").alias("zone_id"))
-    zones, found = measured_checkpoint(seeds, zones=F.count("*"))
+    locations, starts = side_by_side(spark, lambda: lookup(weighted), lambda: lookup(seeds))
+
+    zones = starts.stored
     for _ in range(iterations):
-        zones = checkpoint(_move_centres(locations, zones.select("zone_id", "latitude", "longitude"), found["zones"]))
+        centres = SiteIndex(zones.select("zone_id", "latitude", "longitude"), order="zone_id", max_sites=starts.rows)
+        zones = _move_centres(locations, centres)
     return zones
 
 
-def _move_centres(locations: DataFrame, centres: DataFrame, zone_count: int) -> DataFrame:
+def _move_centres(locations: Lookup, centres: SiteIndex) -> DataFrame:
     """Move each centre to the weighted mean of the locations nearest to it. One without locations stays."""
-    assigned = SiteIndex(centres, order="zone_id", max_sites=zone_count).nearest(locations)
-    members = assigned.select("nearest.zone_id", *locations.columns)
+    members = centres.nearest(locations.stored, locations.rows).select("nearest.zone_id", "latitude", "longitude", COUNT)
     means = (
         F.expr(f"coalesce(try_divide(sum({name} * {COUNT}), sum({COUNT})), min({name})) AS {name}")
         for name in ("latitude", "longitude")
     )
     return (
-        members.unionByName(centres.withColumn(COUNT, F.lit(0)))
+        members.unionByName(centres.sites().withColumn(COUNT, F.lit(0)))
         .where("zone_id IS NOT NULL")
         .groupBy("zone_id")
         .agg(*means, F.count_if(F.col(COUNT) > 0).alias("location_count"), F.sum(COUNT).alias(COUNT))

@@ -29,7 +29,7 @@ def resume_staged_import(spark: SparkSession, folder: str) -> DataFrame:
 
     sources, interrupted = Sources(spark, folder), MartStore(spark)
     with suppress(_Interruption):
-        MartLoad(sources, interrupted, on_published=stop_after_locations).run_all()
+        MartLoad(sources, interrupted, on_published=stop_after_locations).run(*COMMANDS)
 
     store = MartStore(spark, interrupted.root.path)
     MartLoad(sources, store).resume()
@@ -47,7 +47,7 @@ def reset_and_reload_mart(spark: SparkSession, folder: str) -> DataFrame:
     """
     store = MartStore(spark)
     warehouse, load = store.warehouse, MartLoad(Sources(spark, folder), store)
-    phases = ([warehouse.create], [load.run_all], [warehouse.create], [load.run_all], [warehouse.drop, warehouse.drop])
+    phases = ([warehouse.create], [load.run_all], [warehouse.create], [load.run_all], [store.drop_star] * 2)
 
     observed = []
     for phase, actions in enumerate(phases, start=1):

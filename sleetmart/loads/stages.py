@@ -51,14 +51,14 @@ def combine_collision_years(spark: SparkSession, folder: str, output: str | None
 def clean_ottawa_collisions(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Ottawa's collisions rounded to one of the mart's hours, with the codes stripped from their labels."""
     mart = DerivedMart(Sources(spark, folder))
-    cleaned = collisions.clean_ottawa(mart.sources["ottawa_collisions"], mart.hour_keys)
+    cleaned = collisions.clean_ottawa(mart.sources["ottawa_collisions"], mart.hour_keys.table)
     return output_tables(spark, output).replace("clean_ottawa", cleaned.drop("observed_at"))
 
 
 def clean_toronto_collisions(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Toronto's collisions at one of the mart's hours, without area codes in their neighbourhood names."""
     mart = DerivedMart(Sources(spark, folder))
-    cleaned = collisions.clean_toronto(mart.sources["toronto_collisions"], mart.hour_keys)
+    cleaned = collisions.clean_toronto(mart.sources["toronto_collisions"], mart.hour_keys.table)
     return output_tables(spark, output).replace("clean_toronto", cleaned.drop("observed_at"))
 
 

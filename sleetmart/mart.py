@@ -21,7 +21,7 @@ from sleetmart.plans.collisions import CONFORMED_COLUMNS, clean_ottawa, clean_to
 from sleetmart.plans.facts import index_readings, with_nearest_reading
 from sleetmart.plans.hours import HOLIDAY_COLUMNS, first_file_stamps, hour_dimension, with_calendar
 from sleetmart.plans.locations import LOCATION_IDENTITY, city_order, distinct_locations, geocode, index_places
-from sleetmart.plans.star import HOURS, LOCATIONS, WEATHER, Star, star_join
+from sleetmart.plans.star import HOURS, LOCATIONS, WEATHER, star_join
 from sleetmart.settings import DEFAULT_RULES, Rules
 from sleetmart.sources.tables import Sources
 from sleetmart.storage.store import MartStore
@@ -78,13 +78,13 @@ class Mart(ABC):
         """The accidents that have a reading, with any column of the joined star."""
 
     @abstractmethod
-    def star(self) -> Star:
-        """The five published tables."""
+    def stored(self) -> MartStore:
+        """The store that holds this mart. A derived mart is first loaded into a new one."""
 
     @computed_once
-    def reporting_hours(self) -> DataFrame:
-        """The ``observed_at`` values that have a valid reading, ready to be joined to a large table."""
-        return lookup(self.readings("observed_at").distinct()).table
+    def reporting_hours(self) -> Lookup:
+        """The ``observed_at`` values that have a valid reading."""
+        return lookup(self.readings("observed_at").distinct())
 
 
 class StoredMart(Mart):
@@ -130,10 +130,10 @@ class StoredMart(Mart):
         return rows.select(*columns)
 
     def facts(self, *columns: str) -> DataFrame:
-        return star_join(self.star(), columns)
+        return star_join(self.store.warehouse.star(), columns)
 
-    def star(self) -> Star:
-        return self.store.warehouse.star()
+    def stored(self) -> MartStore:
+        return self.store
 
 
 class DerivedMart(Mart):
@@ -149,14 +149,14 @@ class DerivedMart(Mart):
         return weather.station_points(weather.stations_near_cities(self.sources["station_inventory"], self.rules))
 
     @computed_once
-    def stamps(self) -> DataFrame:
-        """The stamp of every hour, ready to be joined to a large table."""
-        return lookup(first_file_stamps(self.sources["weather_readings"], self.rules)).table
+    def stamps(self) -> Lookup:
+        """The stamp of every hour."""
+        return lookup(first_file_stamps(self.sources["weather_readings"], self.rules))
 
     @computed_once
-    def hour_keys(self) -> DataFrame:
-        """The stamp and the ``hour_key`` of every hour, ready to be joined to a large table."""
-        return lookup(assign_keys(self.stamps, "hour_key", "first_row_id").drop("first_row_id")).table
+    def hour_keys(self) -> Lookup:
+        """The stamp and the ``hour_key`` of every hour."""
+        return lookup(assign_keys(self.stamps.stored, "hour_key", "first_row_id").drop("first_row_id"))
 
     @property
     def station_count(self) -> int:
@@ -166,7 +166,8 @@ class DerivedMart(Mart):
         return geocode(self.sources["neighbourhood_names"], self.sources["gazetteer"])
 
     def hours(self, *columns: str) -> DataFrame:
-        return self._with_hour_attributes(self._hours_for(columns), columns).select(*columns)
+        hours = self.hour_keys if "hour_key" in columns else self.stamps
+        return self._with_hour_attributes(hours.stored, columns).select(*columns)
 
     def readings(self, *columns: str) -> DataFrame:
         return self._readings_for(columns).select(*columns)
@@ -208,7 +209,7 @@ class DerivedMart(Mart):
         own = [name for name in columns if name not in from_reading]
         if not from_reading:
             accidents, hours = side_by_side(spark, lambda: self.accidents(*own, "observed_at"), lambda: self.reporting_hours)
-            return accidents.join(hours, "observed_at", "left_semi").select(*columns)
+            return accidents.join(hours.table, "observed_at", "left_semi").select(*columns)
 
         accidents, index, readings = side_by_side(
             spark,
@@ -219,10 +220,10 @@ class DerivedMart(Mart):
         attributes = readings.withColumnsRenamed(WEATHER.joined_names).select("reading_order", *from_reading)
         return with_nearest_reading(accidents, index).join(attributes, "reading_order").select(*columns)
 
-    def star(self) -> Star:
+    def stored(self) -> MartStore:
         store = MartStore(self.sources.spark)
         MartLoad(self.sources, store, self.rules).run_all()
-        return store.warehouse.star()
+        return store
 
     @computed_once
     def _place_index(self) -> SiteIndex:
@@ -233,7 +234,7 @@ class DerivedMart(Mart):
         return index_readings(self._readings_for(()), "reading_order", self.station_count)
 
     def _hours_for(self, columns: Collection[str]) -> DataFrame:
-        return self.hour_keys if "hour_key" in columns else self.stamps.withColumn("hour_key", F.lit(None))
+        return self.hour_keys.table if "hour_key" in columns else self.stamps.table.withColumn("hour_key", F.lit(None))
 
     def _readings_for(self, columns: Collection[str]) -> DataFrame:
         stations, hours = side_by_side(self.sources.spark, lambda: self.stations, lambda: self._hours_for(columns))

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
-from sleetmart.storage.files import shared_folder
+from sleetmart.storage.files import output_folder, shared_folder
+from sleetmart.storage.staging import counted
 
 BROADCAST_LIMIT_SETTING = "spark.sleetmart.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 32 * 1024 * 1024
@@ -44,6 +45,18 @@ def measured_checkpoint(frame: DataFrame, **metrics: Column) -> tuple[DataFrame,
     return stored, observation.get
 
 
+def written(frame: DataFrame) -> tuple[DataFrame, int]:
+    """Keep a frame as a Parquet table in the shared folder, and return that table and its row count.
+
+    A checkpoint inherits the size estimate of its plan. In a loop of self-joins the estimates multiply until
+    planning alone takes minutes, so such a loop needs this instead: a table's estimate is the size of its files.
+    """
+    path = output_folder(frame.sparkSession).path
+    observed, observation = counted(frame)
+    observed.write.parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path), observation.get["rows"]
+
+
 def lookup(frame: DataFrame, **metrics: Column) -> Lookup:
     """Prepare the side of a join that has few rows per key.
 

@@ -1,29 +1,36 @@
 """Connected components by randomised contraction.
 
-In each pass every node moves to the member of its closed neighbourhood that has the lowest hash, and the edges
-move along. The graph shrinks by a constant factor per pass in expectation, so even a long chain needs only
-logarithmically many. See Bögeholz, Brand and Todor, "In-database connected component analysis", ICDE 2020.
+In each pass every node moves to the node of lowest hash that it is seen to be connected with, and the edges move
+along. Looking only at direct neighbours would already shrink the graph by a constant factor per pass in
+expectation (Bögeholz, Brand and Todor, "In-database connected component analysis", ICDE 2020). Here each task
+also follows the chains within every bounded batch of edges that it holds, which saves most of the passes.
 """
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sleetmart.operators.checkpoints import Lookup, lookup, measured_checkpoint
+from sleetmart.operators.checkpoints import Lookup, lookup, written
+
+EDGES_PER_BATCH = 200_000
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """``node`` and ``component`` for each node with an edge to another; a component is named by one of its nodes.
 
-    ``edges`` has the columns ``one`` and ``other``, of any one sortable type. Direction and repeats do not
-    matter. No step lists a node's neighbours, so a hub costs no more than any other node.
+    ``edges`` has the text columns ``one`` and ``other``. Direction and repeats do not matter. No step lists a
+    node's neighbours, so a hub costs no more than any other node.
     """
     moves: list[Lookup] = []
-    edges, remaining = _simplified(edges)
+    edges, remaining = written(_simplified(edges))
     while remaining:
         moves.append(lookup(_choose_targets(edges, seed=len(moves))))
-        edges, remaining = _simplified(_moved(edges, moves[-1].table))
+        edges, remaining = written(_simplified(_moved(edges, moves[-1].table)))
 
-    components = edges.toDF("node", "component")
+    components = (moves.pop().table if moves else edges).toDF("node", "component")
     for move in reversed(moves):
         onward = move.stored.join(components.toDF("target", "component"), "target", "left")
         components = onward.select("node", F.coalesce("component", "target").alias("component"))
@@ -32,21 +39,48 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 def with_component(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """Add ``component`` to rows that have a ``node``. A node without edges is a component of its own."""
-    return nodes.join(connected_components(edges), "node", "left").withColumn("component", F.coalesce("component", "node"))
+    labelled = nodes.join(connected_components(edges), "node", "left")
+    return labelled.withColumn("component", F.coalesce("component", "node"))
 
 
-def _simplified(edges: DataFrame) -> tuple[DataFrame, int]:
-    ordered = edges.where("one != other").selectExpr("least(one, other) AS one", "greatest(one, other) AS other")
-    stored, found = measured_checkpoint(ordered.distinct(), edges=F.count("*"))
-    return stored, found["edges"]
+def _simplified(edges: DataFrame) -> DataFrame:
+    links = edges.where("one != other")
+    return links.selectExpr("least(one, other) AS one", "greatest(one, other) AS other").distinct()
 
 
 def _choose_targets(edges: DataFrame, seed: int) -> DataFrame:
-    ends = edges.selectExpr(
-        "explode(array(one, other)) AS node",
-        f"if(xxhash64({seed}, one) < xxhash64({seed}, other), one, other) AS target",
+    def contract(batch: pa.Table) -> pa.RecordBatch:
+        ends = pa.chunked_array(batch["one"].chunks + batch["other"].chunks).combine_chunks().dictionary_encode()
+        numbers, nodes = ends.indices.to_numpy(), ends.dictionary
+        hashes = np.empty(len(nodes), np.int64)
+        hashes[numbers] = np.concatenate([batch["one_hash"].to_numpy(), batch["other_hash"].to_numpy()])
+
+        # Nodes are renumbered by hash, so the lowest number in a tree is its target.
+        by_hash = np.argsort(hashes)
+        one, other = np.split(np.argsort(by_hash)[numbers], 2)
+        root = np.arange(len(nodes))
+        while (root[one] != root[other]).any():
+            np.minimum.at(root, np.maximum(root[one], root[other]), np.minimum(root[one], root[other]))
+            while (root != root[root]).any():
+                root = root[root]
+        return pa.record_batch({"node": nodes.take(by_hash), "target": nodes.take(by_hash[root])})
+
+    def contract_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = []
+        for batch in batches:
+            held.append(batch)
+            if sum(map(len, held)) >= EDGES_PER_BATCH:
+                yield contract(pa.Table.from_batches(held))
+                held = []
+        if held:
+            yield contract(pa.Table.from_batches(held))
+
+    return (
+        edges.selectExpr("*", f"xxhash64({seed}, one) AS one_hash", f"xxhash64({seed}, other) AS other_hash")
+        .mapInArrow(contract_batches, "node string, target string")
+        .groupBy("node")
+        .agg(F.expr(f"min_by(target, xxhash64({seed}, target)) AS target"))
     )
-    return ends.groupBy("node").agg(F.expr(f"min_by(target, xxhash64({seed}, target)) AS target"))
 
 
 def _moved(edges: DataFrame, targets: DataFrame) -> DataFrame:

@@ -56,6 +56,10 @@ class SiteIndex:
             .agg(F.collect_list(F.struct(*self._details, *_UNIT_VECTOR)).alias("_sites"))
         )
 
+    def sites(self) -> DataFrame:
+        """The indexed sites, read from the stored lists."""
+        return self._lists.stored.select(*self._on, F.inline("_sites")).select(*self._on, *self._details)
+
     def nearest(self, points: DataFrame, point_count: int = 0) -> DataFrame:
         """Add the struct ``nearest``, which is the first entry of :meth:`neighbours`, or null."""
         found = self.neighbours(points, 1, point_count)

@@ -77,16 +77,21 @@ def complete_readings(readings: DataFrame, stations: DataFrame) -> DataFrame:
     return missing_to_null(located.select(*readings.columns, "latitude", "longitude"))
 
 
+def plausible_readings(readings: DataFrame, stations: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """The complete readings that pass every range check."""
+    return complete_readings(readings.where(all_of(range_checks(rules).values())), stations)
+
+
 def valid_readings(
     readings: DataFrame, stations: DataFrame, hours: DataFrame, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
-    """The complete readings that are within range and fall on one of the mart's hours. Repeats stay.
+    """The plausible readings that fall on one of the mart's hours. Repeats stay.
 
     A valid stamp can be written in only one way, so the hour is looked up by the raw fields and nothing is parsed.
     """
-    plausible = complete_readings(readings.where(all_of(range_checks(rules).values())), stations)
     return (
-        plausible.join(hours.select(*STAMP_FIELDS, "observed_at", "hour_key"), list(STAMP_FIELDS))
+        plausible_readings(readings, stations, rules)
+        .join(hours.select(*STAMP_FIELDS, "observed_at", "hour_key"), list(STAMP_FIELDS))
         .select("row_id", "hour_key", "observed_at", "station_name", "latitude", "longitude", *MEASURES, "weather")
     )
 

@@ -1,38 +1,51 @@
 """Where the load loses rows, and why. These jobs read the raw tables in ``folder``."""
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sleetmart.concurrency import side_by_side
 from sleetmart.functions.clock import at_hour, from_twelve_hour_clock, nearest_hour, written_date
 from sleetmart.functions.conditions import first_failure
 from sleetmart.functions.locations import location_shape
 from sleetmart.mart import DerivedMart
+from sleetmart.operators.checkpoints import lookup
 from sleetmart.operators.rows import count_rows, union_all, with_columns_once
 from sleetmart.plans.collisions import ottawa_date
-from sleetmart.plans.hours import STAMP_FIELDS, reading_stamp
-from sleetmart.plans.weather import complete_readings, is_complete, range_checks, stations_near_cities
-from sleetmart.settings import OTTAWA, TORONTO
+from sleetmart.plans.hours import STAMP_FIELDS, reading_stamp, with_stamp
+from sleetmart.plans.locations import LOCATION_IDENTITY
+from sleetmart.plans.weather import (
+    complete_readings,
+    is_complete,
+    plausible_readings,
+    range_checks,
+    stations_near_cities,
+)
+from sleetmart.settings import OTTAWA, TORONTO, City
+from sleetmart.sources.schemas import COLLISION_TABLES
 from sleetmart.sources.tables import Sources
 from sleetmart.storage.staging import output_tables
 
-_COUNTED_SOURCES = ("station_inventory", "weather_readings", "ottawa_collisions", "toronto_collisions")
-
 
 def stage_counts(spark: SparkSession, folder: str) -> DataFrame:
     """The row count of every input, stage and loaded table."""
     sources = Sources(spark, folder)
     mart = DerivedMart(sources)
+    accidents, reporting = side_by_side(
+        spark, lambda: lookup(mart.collisions(*LOCATION_IDENTITY, "observed_at")).stored, lambda: mart.reporting_hours
+    )
     stages = {
-        **{name: sources[name] for name in _COUNTED_SOURCES},
+        **{name: sources[name] for name in ("station_inventory", "weather_readings", *COLLISION_TABLES.values())},
         "priority_stations": stations_near_cities(sources["station_inventory"]),
         "priority_readings": complete_readings(sources["weather_readings"], mart.stations.table),
         "observed_hours": mart.hours("observed_at"),
         "clean_readings": mart.readings("row_id"),
         "clean_ottawa_collisions": mart.ottawa("row_id"),
         "clean_toronto_collisions": mart.toronto("row_id"),
-        "import_locations": mart.locations("city"),
-        "import_accidents": mart.accidents("city"),
-        "build_fact_table": mart.facts("city"),
+        "import_locations": accidents.select(*LOCATION_IDENTITY).distinct(),
+        "import_accidents": accidents,
+        "build_fact_table": accidents.join(reporting.table, "observed_at", "left_semi"),
     }
     return count_rows(stages, "stage_name")
 
@@ -41,14 +54,15 @@ def rejected_readings(spark: SparkSession, folder: str, output: str | None = Non
     """Quarantine, whole, every reading that the load drops, with the first reason that applies."""
     mart = DerivedMart(Sources(spark, folder))
     raw = mart.sources["weather_readings"]
+    stations, stamps = side_by_side(spark, lambda: mart.stations.table, lambda: mart.stamps.table)
     checks = {
         "not_priority_station": F.isnotnull("latitude"),
         "missing_field": is_complete(),
         "bad_stamp": F.coalesce("observed_at", reading_stamp()).isNotNull(),
         **range_checks(mart.rules),
-        "no_hour": F.isnotnull("first_row_id"),
+        "no_hour": F.isnotnull("observed_at"),
     }
-    looked_up = raw.join(mart.stations.table, "station_name", "left").join(mart.stamps, list(STAMP_FIELDS), "left")
+    looked_up = raw.join(stations, "station_name", "left").join(stamps, list(STAMP_FIELDS), "left")
     judged = with_columns_once(looked_up, {"reason": first_failure(checks)})
     rejected = judged.where("reason IS NOT NULL").select(*raw.columns, "reason")
     return output_tables(spark, output).replace("rejected_readings", rejected).select("row_id", "file_no", "reason")
@@ -56,44 +70,66 @@ def rejected_readings(spark: SparkSession, folder: str, output: str | None = Non
 
 def rejected_collisions(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Quarantine, whole and per city, every collision that gets no fact, with the first reason that applies."""
-    mart, quarantine = DerivedMart(Sources(spark, folder)), output_tables(spark, output)
+    mart, tables = DerivedMart(Sources(spark, folder)), output_tables(spark, output)
+
+    def quarantine(city: City, **location_checks: Column) -> DataFrame:
+        checks = {
+            "bad_date": F.isnotnull("date"),
+            "bad_time": F.isnotnull("observed_at"),
+            "no_hour": F.isnotnull("first_row_id"),
+            **location_checks,
+            "no_weather": F.col("has_weather"),
+        }
+        rejected = (
+            _with_collision_hour(mart, city)
+            .join(mart.reporting_hours.table.withColumn("has_weather", F.lit(True)), "observed_at", "left")
+            .join(mart.stamps.table, "observed_at", "left")
+            .select(*mart.sources[COLLISION_TABLES[city]].columns, first_failure(checks).alias("reason"))
+            .where("reason IS NOT NULL")
+        )
+        stored = tables.replace(f"rejected_{COLLISION_TABLES[city]}", rejected)
+        return stored.select(F.lit(city.name).alias("city"), "row_id", "reason")
+
     text = F.col("location_text")
-    rejected = {
-        OTTAWA.name: _uncounted(
-            mart,
-            mart.sources["ottawa_collisions"],
-            date=ottawa_date(mart.rules),
-            hour=nearest_hour(from_twelve_hour_clock(F.col("collision_time"))),
-            no_location=text != "",
-            unparsed_location=location_shape(text, mart.rules.location_shapes).isNotNull(),
-        ),
-        TORONTO.name: _uncounted(
-            mart,
-            mart.sources["toronto_collisions"],
-            date=written_date(F.col("collision_date")),
-            hour=F.col("collision_hour"),
-            no_location=F.col("street1") != "",
-        ),
-    }
-    return union_all(
-        quarantine.replace(f"rejected_{city.lower()}", rows).select(F.lit(city).alias("city"), "row_id", "reason")
-        for city, rows in rejected.items()
-    )
+    has_shape = location_shape(text, mart.rules.location_shapes).isNotNull()
+    ottawa = partial(quarantine, OTTAWA, no_location=text != "", unparsed_location=has_shape)
+    toronto = partial(quarantine, TORONTO, no_location=F.col("street1") != "")
+    return union_all(side_by_side(spark, ottawa, toronto))
 
 
-def _uncounted(mart: DerivedMart, raw: DataFrame, date: Column, hour: Column, **location_checks: Column) -> DataFrame:
-    checks = {
-        "bad_date": F.isnotnull("_date"),
-        "bad_time": F.isnotnull("observed_at"),
-        "no_hour": F.isnotnull("first_row_id"),
-        **location_checks,
-        "no_weather": F.col("_has_weather"),
-    }
+def hour_coverage_losses(spark: SparkSession, folder: str) -> DataFrame:
+    """Per month, what is lost because a single weather file defines the hours.
+
+    Counts the stamps that this file lacks, the sound readings and the collisions that fall on them, and how many of
+    those collisions would find a reading if the other files could add hours too.
+    """
+    mart = DerivedMart(Sources(spark, folder))
+    stations, stamps = side_by_side(spark, lambda: mart.stations.table, lambda: mart.stamps.table)
+    sound = plausible_readings(mart.sources["weather_readings"], stations, mart.rules)
+    readings = with_stamp(sound.join(stamps, list(STAMP_FIELDS), "left_anti"))
+    collisions = union_all(_with_collision_hour(mart, city).select("observed_at") for city in COLLISION_TABLES)
     return (
-        with_columns_once(raw, {"_date": date, "_hour": hour})
-        .withColumn("observed_at", at_hour(F.col("_date"), F.col("_hour")))
-        .join(mart.stamps, "observed_at", "left")
-        .join(mart.reporting_hours.withColumn("_has_weather", F.lit(True)), "observed_at", "left")
-        .select(*raw.columns, first_failure(checks).alias("reason"))
-        .where("reason IS NOT NULL")
+        readings.selectExpr("observed_at", "true AS is_reading")
+        .unionByName(collisions.join(stamps, "observed_at", "left_anti").withColumn("is_reading", F.lit(False)))
+        .where("observed_at IS NOT NULL")
+        .groupBy("observed_at")
+        .agg(F.expr("count_if(is_reading) AS readings"), F.expr("count_if(NOT is_reading) AS collisions"))
+        .groupBy(F.year("observed_at").alias("year"), F.month("observed_at").alias("month_no"))
+        .agg(
+            F.count("*").alias("missing_stamps"),
+            F.sum("readings").alias("lost_readings"),
+            F.sum("collisions").alias("lost_collisions"),
+            F.expr("sum(if(readings > 0, collisions, 0)) AS recoverable_collisions"),
+        )
     )
+
+
+def _with_collision_hour(mart: DerivedMart, city: City) -> DataFrame:
+    """A city's raw reports with their ``date`` and the ``observed_at`` of their hour, null where unreadable."""
+    if city == OTTAWA:
+        parsers = {"date": ottawa_date(mart.rules), "clock": from_twelve_hour_clock(F.col("collision_time"))}
+        hour = nearest_hour("clock")
+    else:
+        parsers, hour = {"date": written_date(F.col("collision_date"))}, F.col("collision_hour")
+    parsed = with_columns_once(mart.sources[COLLISION_TABLES[city]], parsers)
+    return parsed.withColumn("observed_at", at_hour(F.col("date"), hour))

@@ -1,12 +1,15 @@
 """Rows that were sent more than once. The mart keeps and counts them all, so it pays to know how many there are."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sleetmart.concurrency import side_by_side
 from sleetmart.operators.rows import missing_to_null, union_all
 from sleetmart.plans.hours import STAMP_FIELDS, with_stamp
-from sleetmart.settings import OTTAWA, TORONTO
-from sleetmart.sources.schemas import MEASURES
+from sleetmart.settings import City
+from sleetmart.sources.schemas import COLLISION_TABLES, MEASURES
 from sleetmart.sources.tables import Sources
 from sleetmart.storage.staging import output_tables
 
@@ -28,12 +31,12 @@ def collapse_copies(rows: DataFrame) -> DataFrame:
 def dedupe_collisions(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Store each city's collisions without their copies, and return how often the mart would count each."""
     sources, tables = Sources(spark, folder), output_tables(spark, output)
-    return union_all(
-        tables.replace(f"distinct_{table}", collapse_copies(sources[table])).select(
-            F.lit(city.name).alias("city"), "row_id", "last_row_id", "copy_count"
-        )
-        for city, table in ((OTTAWA, "ottawa_collisions"), (TORONTO, "toronto_collisions"))
-    )
+
+    def store(city: City, table: str) -> DataFrame:
+        stored = tables.replace(f"distinct_{table}", collapse_copies(sources[table]))
+        return stored.select(F.lit(city.name).alias("city"), "row_id", "last_row_id", "copy_count")
+
+    return union_all(side_by_side(spark, *(partial(store, *source) for source in COLLISION_TABLES.items())))
 
 
 def repeated_readings(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,5 +1,9 @@
 """Declared schemas of the raw tables. ``row_id`` is unique and gives each table's source order."""
 
+from sleetmart.settings import OTTAWA, TORONTO
+
+COLLISION_TABLES = {OTTAWA: "ottawa_collisions", TORONTO: "toronto_collisions"}
+
 MEASURES = (
     "temperature",
     "dew_point",

@@ -14,7 +14,7 @@ class Sources:
     """Raw tables kept as ``<folder>/<name>.parquet``, each of which can be replaced by a DataFrame."""
 
     spark: SparkSession
-    folder: str
+    folder: str | None = None
     replacements: Mapping[str, DataFrame] = field(default_factory=dict)
 
     def __getitem__(self, name: str) -> DataFrame:
@@ -23,11 +23,18 @@ class Sources:
         return self.spark.read.schema(SOURCE_SCHEMAS[name]).parquet(self._location(name).path)
 
     def __contains__(self, name: str) -> bool:
-        return name in self.replacements or self._location(name).exists()
+        return name in self.replacements or (self.folder is not None and self._location(name).exists())
 
     def replacing(self, **tables: DataFrame) -> "Sources":
         """The same sources, with the named tables taken from the given frames."""
         return replace(self, replacements={**self.replacements, **tables})
 
+    def with_place_list(self, path: str) -> "Sources":
+        """Take the neighbourhoods from a CSV file that has a header and rows of number, name, latitude, longitude."""
+        places = self.spark.read.csv(path, SOURCE_SCHEMAS["gazetteer"], header=True, escape='"', mode="FAILFAST")
+        return self.replacing(neighbourhood_names=places.select("row_id", "place_name"), gazetteer=places)
+
     def _location(self, name: str) -> Folder:
+        if self.folder is None:
+            raise KeyError(f"No source for the table {name}")
         return Folder(self.spark, self.folder) / f"{name}.parquet"

@@ -7,6 +7,7 @@ from sleetmart.storage.files import Folder
 
 STARTED = "started"
 FINISHED = "finished"
+DROPPED = "dropped"
 
 
 class Entry(NamedTuple):

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from sleetmart.storage.csv_tables import read_csv, write_csv
 from sleetmart.storage.files import output_folder
-from sleetmart.storage.journal import Journal
+from sleetmart.storage.journal import DROPPED, Journal
 from sleetmart.storage.staging import TableFolder
 from sleetmart.storage.warehouse import Warehouse
 
@@ -26,6 +26,12 @@ class MartStore:
         self.quarantine = TableFolder(self.root / "quarantine")
         self.journal = Journal(self.root / "journal")
 
+    def drop_star(self) -> None:
+        """Drop the published tables, after noting that no command's output is current any longer."""
+        for entry in self.journal.latest().values():
+            self.journal.record(entry.attempt, entry.command, DROPPED)
+        self.warehouse.drop()
+
     def write_places(self, places: DataFrame) -> None:
         """Store the geocoded neighbourhoods as CSV, which people can review and correct."""
         write_csv(places, self.staging.folder / PLACES)

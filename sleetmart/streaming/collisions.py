@@ -40,7 +40,7 @@ class HourlyCollisionCounts(StreamJob):
         return self._counts.read().drop("year")
 
     def _writer(self) -> DataStreamWriter:
-        hours = self.known.hour_keys
+        hours = self.known.hour_keys.table
         ottawa, toronto = map(self._arrivals, self.inputs)
         counts = (
             conform(clean_ottawa(ottawa, hours), clean_toronto(toronto, hours))
@@ -88,7 +88,7 @@ class CollisionWeatherMatch(StreamJob):
         return self._matches.read().drop("quarter")
 
     def _writer(self) -> DataStreamWriter:
-        hours = self.known.hour_keys
+        hours = self.known.hour_keys.table
         ottawa, weather = map(self._arrivals, self.inputs)
         collisions = clean_ottawa(ottawa, hours).where(is_located(point())).selectExpr(*self._POINT, "false AS is_reading")
         readings = valid_readings(weather, self.known.stations.table, hours).selectExpr(

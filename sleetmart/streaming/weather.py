@@ -30,7 +30,7 @@ class CleanReadings(StreamJob):
 
     @cached_property
     def _valid(self) -> DataFrame:
-        return valid_readings(self._arrivals("weather_readings"), self.known.stations.table, self.known.hour_keys)
+        return valid_readings(self._arrivals("weather_readings"), self.known.stations.table, self.known.hour_keys.table)
 
 
 class DailyStationWeather(StreamJob):

@@ -1,17 +1,40 @@
-"""Helpers for holding Spark results against SQL statements."""
+"""Helpers for running Spark in tests and for holding its results against SQL statements."""
 
 import os
+from collections.abc import Callable, Iterable
 from pathlib import Path
 
 import duckdb
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from sleetmart.definitions import definition
+from sleetmart.operators.checkpoints import small_table
+from sleetmart.session import build_session
 from sleetmart.sources.schemas import SOURCE_SCHEMAS
 
 
+def start_session(scratch: Path) -> SparkSession:
+    """A local session in a zone with daylight saving, on which no result may depend."""
+    settings = {
+        "spark.sql.shuffle.partitions": "8",
+        "spark.sql.session.timeZone": "America/Toronto",
+        "spark.sql.warehouse.dir": str(scratch / "warehouse"),
+        "spark.driver.memory": "4g",
+    }
+    spark = build_session("local[*]", settings)
+    spark.sparkContext.setLogLevel("ERROR")
+    return spark
+
+
+def evaluate(spark: SparkSession, function: Callable[[Column], Column], inputs: Iterable, kind: str = "string") -> dict:
+    """What a column function gives for each input."""
+    frame = small_table(spark, [(value,) for value in inputs], f"value {kind}")
+    return dict(frame.select("value", function(F.col("value"))).collect())
+
+
 def data_folder(scale: str) -> str:
     """The folder of raw tables of one scale, such as ``sf0.01``."""
     return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
@@ -24,7 +47,7 @@ def run_sql(statement: str, folder: str) -> pa.Table:
             path = Path(folder) / f"{name}.parquet"
             if path.exists():
                 connection.execute(f"CREATE VIEW {name} AS FROM '{path / '*.parquet' if path.is_dir() else path}'")
-        return connection.execute(statement).to_arrow_table()
+        return connection.sql(statement).to_arrow_table()
 
 
 def expected_rows(name: str, folder: str) -> pa.Table:
