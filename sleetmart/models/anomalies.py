@@ -1,8 +1,8 @@
 """Accidents whose place, time, reported conditions and station weather do not fit together.
 
-The model is a Bayesian network of fixed shape, learnt by counting: each aspect of an accident has a distribution
-given a few others. An aspect's surprise is how many bits less likely its value is than is usual in that context,
-so an aspect with many values, such as the neighbourhood, does not drown out one with few.
+The model is a set of conditional distributions, learnt by counting: the light given the time and the season, the
+road surface given the temperature, and so on. An accident's surprise under one of them is how many bits less likely
+its value is than is usual for that relation, so an aspect with many values does not drown out one with few.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -13,24 +13,28 @@ from sleetmart.mart import open_mart
 from sleetmart.operators.checkpoints import checkpoint, lookup
 from sleetmart.storage.staging import output_tables
 
-# Each aspect, and the aspects that should explain it. Cities word their labels differently, so each is learnt apart.
-EXPLAINED_BY = {
-    "neighbourhood": (),
-    "time_of_day": ("weekend",),
-    "light": ("time_of_day", "season"),
-    "temperature_band": ("season",),
-    "station_weather": ("temperature_band",),
-    "environment": ("station_weather",),
-    "road_surface": ("environment", "temperature_band"),
-    "traffic_control": ("is_intersection",),
-    "impact_type": ("traffic_control",),
-}
-
-# How many accidents' worth of an aspect's city-wide distribution is mixed into each context, for the sparse ones.
-SMOOTHING = 2.0
-
-_SHOWN = ("accident_key", "city", "date", "hour_start", "street_name_highway", "weather", "temperature")
+# Each aspect with the aspects that should explain it. Cities word their labels differently and are learnt apart.
+RELATIONS = (
+    ("neighbourhood", ()),
+    ("time_of_day", ("weekend",)),
+    ("light", ("time_of_day", "season")),
+    ("temperature_band", ("season",)),
+    ("station_weather", ("temperature_band",)),
+    ("environment", ("station_weather",)),
+    ("environment", ("temperature_band",)),
+    ("road_surface", ("environment",)),
+    ("road_surface", ("temperature_band",)),
+    ("traffic_control", ("is_intersection",)),
+    ("impact_type", ("traffic_control",)),
+)
+
+# The count that every value of an aspect is granted in every context before any accident is seen.
+PRIOR_COUNT = 0.5
+
+_SHOWN = ("accident_key", "city", "date", "hour_start", "street_name_highway", "neighbourhood", "weather", "temperature")
 _LABELS = ("environment", "road_surface", "traffic_control", "impact_type")
+_RELATION = ["city", "relation"]
+_CASE = [*_RELATION, "context", "value"]
 
 
 def unusual_collisions(spark: SparkSession, folder: str, output: str | None = None, n: int = 500) -> DataFrame:
@@ -38,15 +42,16 @@ def unusual_collisions(spark: SparkSession, folder: str, output: str | None = No
 
     The model and the scores of all accidents are stored under ``output``.
     """
-    tables = output_tables(spark, output)
-    facts = open_mart(spark, folder).facts(*_SHOWN, *_LABELS, "neighbourhood", "visibility", "weekend", "is_intersection")
-    accidents = checkpoint(describe_accidents(facts))
+    tables, mart = output_tables(spark, output), open_mart(spark, folder)
+    accidents = checkpoint(describe_accidents(mart.facts(*_SHOWN, *_LABELS, "visibility", "weekend", "is_intersection")))
     model = tables.replace("usual_mix_model", learn_usual_mix(accidents))
     scores = tables.replace("surprise_scores", score_surprise(accidents, model))
 
     most_unusual = (F.desc("surprise_bits"), F.col("accident_key"))
-    rank = F.row_number().over(Window.orderBy(*most_unusual))
-    return scores.orderBy(*most_unusual).limit(n).select(rank.alias("review_rank"), "*")
+    rank_among_the_n = F.row_number().over(Window.orderBy(*most_unusual))
+    shortlist = scores.orderBy(*most_unusual).limit(n).withColumn("review_rank", rank_among_the_n)
+    findings = [name for name in scores.columns if name != "accident_key"]
+    return accidents.join(shortlist, "accident_key").select("review_rank", *_SHOWN, *findings).orderBy("review_rank")
 
 
 def describe_accidents(facts: DataFrame) -> DataFrame:
@@ -55,55 +60,56 @@ def describe_accidents(facts: DataFrame) -> DataFrame:
         {
             **{name: F.lower(name) for name in _LABELS},
             "light": F.lower("visibility"),
-            "time_of_day": F.expr("concat(hour_start DIV 2 * 2, '-', hour_start DIV 2 * 2 + 2, ' h')"),
+            "time_of_day": _band("hour_start", 2, "h"),
             "season": F.expr("array('winter', 'spring', 'summer', 'autumn')[int(month(date) % 12 DIV 3)]"),
-            "temperature_band": F.expr("concat(floor(temperature / 5) * 5, ' to ', floor(temperature / 5) * 5 + 5, ' C')"),
+            "temperature_band": _band("temperature", 5, "°C"),
             "station_weather": weather_class("weather"),
         }
     ).drop("visibility")
 
 
 def learn_usual_mix(accidents: DataFrame) -> DataFrame:
-    """The surprise in ``bits`` of each ``value`` of each ``aspect``, per ``city`` and ``context``.
+    """The surprise in ``bits`` of each ``value`` in each ``context``, per city and numbered relation.
 
-    A value's own occurrence is left out of its count, so a one-off cannot vouch for itself.
+    An accident is left out of its own counts, so a one-off cannot vouch for itself.
     """
-    observations = (
-        F.struct(F.lit(aspect).alias("aspect"), _context(aspect).alias("context"), F.col(aspect).alias("value"))
-        for aspect in EXPLAINED_BY
-    )
-    observed = accidents.select("city", F.inline(F.array(*observations))).where("value IS NOT NULL")
-    counts = with_totals = checkpoint(observed.groupBy("city", "aspect", "context", "value").count())
-    for total, keys in {"in_context": ["context"], "with_value": ["value"], "in_city": []}.items():
-        totals = counts.groupBy("city", "aspect", *keys).agg(F.sum("count").alias(total))
-        with_totals = with_totals.join(totals, ["city", "aspect", *keys])
-
-    chance = F.expr(f"(count - 1 + {SMOOTHING}D * with_value / in_city) / (in_context - 1 + {SMOOTHING}D)")
-    surprises = checkpoint(with_totals.withColumn("bits", -F.log2(chance)))
-    usual = surprises.groupBy("city", "aspect", "context").agg(F.expr("sum(count * bits) / sum(count) AS usual_bits"))
-    return surprises.join(usual, ["city", "aspect", "context"]).selectExpr(
-        "city", "aspect", "context", "value", "count", "round(bits - usual_bits, 6) AS bits"
-    )
+    counts = checkpoint(_cases(accidents).groupBy(*_CASE).count())
+    contexts = counts.groupBy(*_RELATION, "context").agg(F.sum("count").alias("in_context"))
+    choices = counts.groupBy(*_RELATION).agg(F.count_distinct("value").alias("choices"))
+    chance = (F.col("count") - 1 + PRIOR_COUNT) / (F.col("in_context") - 1 + PRIOR_COUNT * F.col("choices"))
+    surprises = counts.join(contexts, [*_RELATION, "context"]).join(choices, _RELATION).withColumn("bits", -F.log2(chance))
+    usual = surprises.groupBy(*_RELATION).agg(F.expr("sum(count * bits) / sum(count) AS usual_bits"))
+    return surprises.join(usual, _RELATION).selectExpr(*_CASE, "count", "round(bits - usual_bits, 6) AS bits")
 
 
 def score_surprise(accidents: DataFrame, model: DataFrame) -> DataFrame:
     """Each accident's total ``surprise_bits``, and the aspect, value and context that add most to it."""
-    surprises = lookup(model.select(F.struct("city", "aspect", "context", "value").alias("case"), "bits")).table
-    findings = []
-    for aspect in EXPLAINED_BY:
-        case, bits = f"{aspect}_case", f"{aspect}_bits"
-        described = F.struct("city", F.lit(aspect).alias("aspect"), _context(aspect).alias("context"), F.col(aspect).alias("value"))
-        accidents = accidents.withColumn(case, described).join(surprises.toDF(case, bits), case, "left")
-        findings.append(F.struct(F.coalesce(bits, F.lit(0.0)).alias("bits"), F.col(case).alias("case")))
-    total = sum((finding["bits"] for finding in findings), F.lit(0.0))
-    return accidents.withColumn("oddest", F.greatest(*findings)).select(
-        *_SHOWN,
-        "neighbourhood",
-        F.round(total, 6).alias("surprise_bits"),
-        *(F.col(f"oddest.case.{name}").alias(f"oddest_{name}") for name in ("aspect", "value", "context")),
-        F.col("oddest.bits").alias("oddest_bits"),
+    aspects = F.lit([aspect for aspect, _ in RELATIONS])
+    return (
+        _cases(accidents)
+        .join(lookup(model.drop("count")).table, _CASE)
+        .groupBy("accident_key")
+        .agg(F.sum("bits").alias("total"), F.max(F.struct("bits", "relation", "value", "context")).alias("oddest"))
+        .select(
+            "accident_key",
+            F.round("total", 6).alias("surprise_bits"),
+            F.get(aspects, "oddest.relation").alias("oddest_aspect"),
+            *(F.col(f"oddest.{name}").alias(f"oddest_{name}") for name in ("value", "context", "bits")),
+        )
     )
 
 
-def _context(aspect: str) -> Column:
-    return F.concat_ws(", ", *(F.concat(F.lit(f"{name}="), F.col(name).cast("string")) for name in EXPLAINED_BY[aspect]))
+def _cases(accidents: DataFrame) -> DataFrame:
+    """One row per accident and relation whose aspect it states."""
+
+    def case(number: int, aspect: str, given: tuple[str, ...]) -> Column:
+        context = F.concat_ws(", ", *(F.expr(f"concat('{name} ', {name})") for name in given))
+        return F.struct(F.lit(number).alias("relation"), context.alias("context"), F.col(aspect).alias("value"))
+
+    cases = (case(number, *relation) for number, relation in enumerate(RELATIONS))
+    return accidents.select("accident_key", "city", F.inline(F.array(*cases))).where("value IS NOT NULL")
+
+
+def _band(value: str, width: int, unit: str) -> Column:
+    start = F.floor(F.col(value) / width) * width
+    return F.concat(start, F.lit(" to "), start + width, F.lit(f" {unit}"))

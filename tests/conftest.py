@@ -26,8 +26,8 @@ def sources(spark, raw):
 
 
 @pytest.fixture(scope="session")
-def loaded(spark, sources):
+def loaded(spark, sources, tmp_path_factory):
     """A mart loaded from ``raw``. Tests only read it."""
-    store = MartStore(spark)
+    store = MartStore(spark, str(tmp_path_factory.mktemp("mart")))
     MartLoad(sources, store).run_all()
     return store
