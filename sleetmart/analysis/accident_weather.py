@@ -77,8 +77,9 @@ def weather_before_collision(spark: SparkSession, folder: str, minutes: int = 36
     mart = open_mart(spark, folder)
 
     def index_series() -> tuple[DataFrame, SiteIndex]:
-        readings = mart.readings(*_STATION_READING, "temperature", "weather").withColumn("wet", is_precipitation("weather"))
-        firsts = checkpoint(_first_readings(readings, "temperature", "wet"))
+        readings = mart.readings(*_STATION_READING, "temperature", "weather")
+        flagged = readings.withColumn("wet", is_precipitation("weather"))
+        firsts = checkpoint(_first_readings(flagged, "temperature", "wet"))
         return firsts, index_readings(firsts, "reading_order", mart.station_count)
 
     accidents, (series, index) = side_by_side(spark, lambda: _accident_points(mart), index_series)
@@ -100,13 +101,14 @@ def _stand_in_stamps(reporting: DataFrame, max_age: int) -> DataFrame:
     Each stamp offers itself to the few full hours after it, which turns the as-of join into a grouping.
     """
     second, age = F.col("second"), F.col("hour") - F.col("second")
+    age_minutes = (age / SECONDS_PER_MINUTE).cast("int")
     return lookup(
         reporting.withColumn("second", to_seconds(F.col("observed_at")))
         .withColumn("step", F.explode(F.sequence(F.lit(1), F.lit(math.ceil(max_age / SECONDS_PER_HOUR)))))
         .withColumn("hour", (F.floor(second / SECONDS_PER_HOUR) + F.col("step")) * SECONDS_PER_HOUR)
         .where(age.between(1, max_age))
         .groupBy(from_seconds(F.col("hour")).alias("silent_hour"))
-        .agg(F.max("observed_at").alias("observed_at"), (F.min(age) / SECONDS_PER_MINUTE).cast("int").alias("age_minutes"))
+        .agg(F.max("observed_at").alias("observed_at"), F.min(age_minutes).alias("age_minutes"))
         .join(reporting.toDF("silent_hour"), "silent_hour", "left_anti")
     ).table
 
@@ -133,5 +135,6 @@ def _histories(series: DataFrame, lookback: int) -> DataFrame:
         .withColumn("stretch", F.explode(F.sequence(own, last_served)))
         .withColumns(summary)
         .where(F.col("stretch") == own)
-        .selectExpr("reading_order", *summary, "coalesce(temperature <= 0 AND max_temperature > 0, false) AS fresh_frost")
+        .withColumn("fresh_frost", F.expr("(temperature <= 0 AND max_temperature > 0) IS TRUE"))
+        .select("reading_order", *summary, "fresh_frost")
     )

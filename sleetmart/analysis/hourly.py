@@ -8,6 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sleetmart.concurrency import side_by_side
 from sleetmart.functions.clock import SECONDS_PER_HOUR
 from sleetmart.functions.geo import centre_of, distance_km, point
 from sleetmart.functions.labels import mentions, weather_terms
@@ -15,7 +16,7 @@ from sleetmart.mart import Mart, open_mart
 from sleetmart.operators.checkpoints import checkpoint
 from sleetmart.operators.counts import COUNT, count_per_city
 from sleetmart.operators.runs import as_intervals, merge_runs
-from sleetmart.settings import CITIES
+from sleetmart.settings import CITIES, City
 
 
 def hourly_series(mart: Mart, reading_columns: Sequence[str], hour_columns: Sequence[str] = ()) -> DataFrame:
@@ -23,16 +24,21 @@ def hourly_series(mart: Mart, reading_columns: Sequence[str], hour_columns: Sequ
 
     The reading is that of the reporting station nearest to the city's centre, and null if none reported.
     """
-    hours = mart.hours("observed_at", *hour_columns).where("minute(observed_at) = 0")
-    counts = count_per_city(mart.accidents("city", "observed_at"), hours, "observed_at")
-    nearest = (
-        F.min(F.struct(distance_km(centre_of(city), point()).alias("km"), "reading_order", *reading_columns)).alias(city.name)
-        for city in CITIES
+    hours, accidents, readings = side_by_side(
+        mart.spark,
+        lambda: mart.hours("observed_at", *hour_columns),
+        lambda: mart.accidents("city", "observed_at"),
+        lambda: mart.readings("observed_at", "reading_order", "latitude", "longitude", *reading_columns),
     )
+
+    def nearest_to(city: City) -> Column:
+        distance = distance_km(centre_of(city), point()).alias("km")
+        return F.min(F.struct(distance, "reading_order", *reading_columns)).alias(city.name)
+
+    counts = count_per_city(accidents, hours.where("minute(observed_at) = 0"), "observed_at")
     weather = (
-        mart.readings("observed_at", "reading_order", "latitude", "longitude", *reading_columns)
-        .groupBy("observed_at")
-        .agg(*nearest)
+        readings.groupBy("observed_at")
+        .agg(*map(nearest_to, CITIES))
         .unpivot("observed_at", [city.name for city in CITIES], "city", "reading")
     )
     return counts.join(weather, ["city", "observed_at"], "left").selectExpr(
@@ -49,7 +55,8 @@ def city_hour_series(spark: SparkSession, folder: str) -> DataFrame:
 def collision_rate_by_weather(spark: SparkSession, folder: str) -> DataFrame:
     """Accidents per hour of each weather term, and against the city's overall rate, so rare weather compares fairly."""
     hours = hourly_series(open_mart(spark, folder), ["weather"]).where("weather IS NOT NULL")
-    texts = checkpoint(hours.groupBy("city", "weather").agg(F.count("*").alias("hour_count"), F.sum(COUNT).alias(COUNT)))
+    by_text = hours.groupBy("city", "weather")
+    texts = checkpoint(by_text.agg(F.count("*").alias("hour_count"), F.sum(COUNT).alias(COUNT)))
     overall = texts.groupBy("city").agg(F.expr(f"sum({COUNT}) / sum(hour_count) AS city_rate"))
     return (
         texts.withColumn("weather_term", F.explode(weather_terms("weather")))

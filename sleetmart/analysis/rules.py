@@ -8,8 +8,7 @@ from sleetmart.functions.labels import is_injury
 from sleetmart.mart import open_mart
 from sleetmart.operators.checkpoints import measured_checkpoint
 from sleetmart.operators.counts import COUNT
-
-CONDITIONS = ("environment", "light", "surface_condition", "traffic_control", "impact_type")
+from sleetmart.plans.collisions import OTTAWA_CONDITIONS
 
 
 def condition_rules(spark: SparkSession, folder: str, min_percent: int = 1) -> DataFrame:
@@ -18,20 +17,20 @@ def condition_rules(spark: SparkSession, folder: str, min_percent: int = 1) -> D
     A null column matches anything. ``lift`` is the rule's share of injuries over that of all collisions.
     Collisions are counted first, so the cube multiplies the distinct combinations and not the collisions.
     """
-    reports = open_mart(spark, folder).ottawa(*CONDITIONS, "collision_classification")
+    reports = open_mart(spark, folder).ottawa(*OTTAWA_CONDITIONS, "collision_classification")
     combinations, overall = measured_checkpoint(
         reports.withColumn("injured", is_injury(F.col("collision_classification")))
-        .groupBy(*CONDITIONS)
+        .groupBy(*OTTAWA_CONDITIONS)
         .agg(F.count("injured").alias(COUNT), F.count_if("injured").alias("injury_count"))
         .where(F.col(COUNT) > 0),
         accidents=F.sum(COUNT),
         injury_share=F.sum("injury_count") / F.sum(COUNT),
     )
-    sets_only_values = all_of((F.grouping(name) == 1) | F.isnotnull(name) for name in CONDITIONS)
+    sets_only_values = all_of((F.grouping(name) == 1) | F.isnotnull(name) for name in OTTAWA_CONDITIONS)
     return (
-        combinations.cube(*CONDITIONS)
+        combinations.cube(*OTTAWA_CONDITIONS)
         .agg(sets_only_values.alias("is_rule"), F.sum(COUNT).alias(COUNT), F.sum("injury_count").alias("injury_count"))
-        .where(F.col("is_rule") & F.coalesce(*CONDITIONS).isNotNull())
+        .where(F.col("is_rule") & F.coalesce(*OTTAWA_CONDITIONS).isNotNull())
         .where(F.col(COUNT) * 100 >= (overall["accidents"] or 0) * min_percent)
         .drop("is_rule")
         .withColumn("injury_share", F.col("injury_count") / F.col(COUNT))

@@ -42,7 +42,8 @@ def collision_hotspots(spark: SparkSession, folder: str, cells_per_degree: int =
     """Map cells with at least ``density`` times their city's mean count, merged with those they touch into hotspots."""
     collisions = open_mart(spark, folder).collisions("city", "latitude", "longitude").where(is_on_the_map(point()))
     cell_y, cell_x = (F.floor(coordinate * cells_per_degree) for coordinate in point())
-    cells = checkpoint(count_by(collisions.withColumns({"cell_y": cell_y, "cell_x": cell_x}), "city", "cell_y", "cell_x"))
+    placed = collisions.withColumns({"cell_y": cell_y, "cell_x": cell_x})
+    cells = checkpoint(count_by(placed, "city", "cell_y", "cell_x"))
     cities = lookup(cells.groupBy("city").agg(F.sum(COUNT).alias("city_total"), F.count("*").alias("occupied")))
 
     def cell_at(north: int, east: int) -> Column:
@@ -54,7 +55,8 @@ def collision_hotspots(spark: SparkSession, folder: str, cells_per_degree: int =
         .select(*cells.columns, cell_at(0, 0).alias("node"))
     )
     around = F.explode(F.array(*(cell_at(*step) for step in _NEIGHBOUR_STEPS)))
-    edges = dense.select("node", around).toDF("one", "other").join(dense.selectExpr("node AS other"), "other", "left_semi")
+    adjacent = dense.select("node", around).toDF("one", "other")
+    edges = adjacent.join(dense.selectExpr("node AS other"), "other", "left_semi")
     return _with_component_totals(
         dense,
         edges,
@@ -108,7 +110,8 @@ def collision_zones(spark: SparkSession, folder: str, radius_km: float = 75, ite
 
 def _move_centres(locations: Lookup, centres: SiteIndex) -> DataFrame:
     """Move each centre to the weighted mean of the locations nearest to it. One without locations stays."""
-    members = centres.nearest(locations.stored, locations.rows).select("nearest.zone_id", "latitude", "longitude", COUNT)
+    assigned = centres.nearest(locations.stored, locations.rows)
+    members = assigned.select("nearest.zone_id", "latitude", "longitude", COUNT)
     means = (
         F.expr(f"coalesce(try_divide(sum({name} * {COUNT}), sum({COUNT})), min({name})) AS {name}")
         for name in ("latitude", "longitude")

@@ -11,7 +11,6 @@ from sleetmart.functions.text import matches, piece
 
 SECONDS_PER_MINUTE = 60
 SECONDS_PER_HOUR = 3600
-SECONDS_PER_DAY = 86400
 
 _YEAR = r"(?!0000)[0-9]{4}"
 _EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"

@@ -20,8 +20,12 @@ def trimmed(text: Column | str) -> Column:
 
 
 def piece(text: Column | str, separator: str, number: int) -> Column:
-    """The piece with this number, from 1, of text cut at every separator; empty if there is none."""
-    return F.split_part(text, F.lit(separator), F.lit(number))
+    """The piece with this number, from 1, of text cut at every separator; empty if there is none.
+
+    Unlike ``split_part``, this compiles no regular expression per row. The separator must not overlap itself.
+    """
+    padded = F.concat(text, F.lit(separator * (number - 1)))
+    return F.substring_index(F.substring_index(padded, separator, number), separator, -1)
 
 
 def matches(text: Column | str, pattern: str) -> Column:

@@ -12,7 +12,7 @@ from sleetmart.concurrency import side_by_side
 from sleetmart.plans.collisions import clean_ottawa, clean_toronto, conform
 from sleetmart.plans.facts import accident_facts
 from sleetmart.plans.hours import first_file_stamps, hour_dimension, key_hours
-from sleetmart.plans.locations import distinct_locations, geocode, index_places, keyed_accidents
+from sleetmart.plans.locations import distinct_locations, geocode, index_places, key_accidents, link_accidents
 from sleetmart.plans.star import ACCIDENTS, FACTS, HOURS, LOCATIONS, WEATHER, StarTable
 from sleetmart.plans.weather import (
     key_readings,
@@ -155,11 +155,15 @@ class MartLoad:
             lambda: index_places(self.store.places()),
         )
         collisions = conform(ottawa, toronto, self.rules)
-        locations = staging.replace("locations", distinct_locations(collisions, places, first_key=0))
+        locations, accidents = side_by_side(
+            self.store.spark,
+            lambda: staging.replace("locations", distinct_locations(collisions, places, first_key=0)),
+            lambda: key_accidents(collisions),
+        )
         side_by_side(
             self.store.spark,
             lambda: self._publish(LOCATIONS, locations),
-            lambda: staging.replace("accidents", keyed_accidents(collisions, locations)),
+            lambda: staging.replace("accidents", link_accidents(accidents, locations)),
         )
         self._publish(ACCIDENTS, staging["accidents"])
 

@@ -11,6 +11,7 @@ from sleetmart.plans.star import LOCATIONS, STAR_TABLES
 from sleetmart.quality.audits import key_statistics
 from sleetmart.sources.tables import Sources
 from sleetmart.storage.store import MartStore
+from sleetmart.storage.warehouse import Warehouse
 
 
 class _Interruption(Exception):
@@ -34,8 +35,11 @@ def resume_staged_import(spark: SparkSession, folder: str) -> DataFrame:
     store = MartStore(spark, interrupted.root.path)
     MartLoad(sources, store).resume()
 
-    finished = finished_commands(store.journal)
-    writers = [(table.name, name, entry.attempt) for name, entry in finished.items() for table in COMMANDS[name].publishes]
+    writers = [
+        (table.name, command, entry.attempt)
+        for command, entry in finished_commands(store.journal).items()
+        for table in COMMANDS[command].publishes
+    ]
     history = small_table(spark, writers, "table_name string, command_name string, finished_in int")
     return history.join(key_statistics(store.warehouse.star()), "table_name")
 
@@ -53,7 +57,13 @@ def reset_and_reload_mart(spark: SparkSession, folder: str) -> DataFrame:
     for phase, actions in enumerate(phases, start=1):
         for action in actions:
             action()
-        existing = {table.name: spark.table(warehouse.name_of(table)) for table in STAR_TABLES if warehouse.exists(table)}
-        counts = dict(count_rows(existing, "table_name").collect()) if existing else {}
-        observed += [(phase, table.name, table.name in existing, counts.get(table.name)) for table in STAR_TABLES]
+        counts = _catalog_row_counts(warehouse)
+        observed += [(phase, table.name, table.name in counts, counts.get(table.name)) for table in STAR_TABLES]
     return small_table(spark, observed, "phase int, table_name string, table_exists boolean, row_count bigint")
+
+
+def _catalog_row_counts(warehouse: Warehouse) -> dict[str, int]:
+    """The row count of each of the five tables that the catalog knows."""
+    known = filter(warehouse.exists, STAR_TABLES)
+    tables = {table.name: warehouse.spark.table(warehouse.name_of(table)) for table in known}
+    return dict(count_rows(tables, "table_name").collect()) if tables else {}

@@ -1,5 +1,6 @@
 -- Ottawa's reports with each date read in the format of its file.
-SELECT row_id, file_year, nullif(location_text, '') AS location_text, if(isnan(longitude), NULL, longitude) AS longitude,
+SELECT row_id, file_year, nullif(location_text, '') AS location_text,
+       if(isnan(longitude), NULL, longitude) AS longitude,
        if(isnan(latitude), NULL, latitude) AS latitude,
        CASE WHEN contains(collision_date, '0000') THEN NULL
             WHEN file_year = 2017 AND regexp_full_match(collision_date, '\d\d?/\d\d?/\d{4}')

@@ -4,7 +4,8 @@ SELECT row_id,
             THEN try_cast(collision_date[:10] AS DATE)
        END AS collision_date,
        collision_time, collision_hour, nullif(street1, '') AS street1, nullif(street2, '') AS street2,
-       if(isnan(latitude), NULL, latitude) AS latitude, if(isnan(longitude), NULL, longitude) AS longitude, nullif(loccoord, '') AS loccoord,
+       if(isnan(latitude), NULL, latitude) AS latitude, if(isnan(longitude), NULL, longitude) AS longitude,
+       nullif(loccoord, '') AS loccoord,
        nullif(traffctl, '') AS traffctl, nullif(visibility, '') AS visibility, nullif(light, '') AS light,
        nullif(rdsfcond, '') AS rdsfcond, nullif(impactype, '') AS impactype, nullif(acclass, '') AS acclass,
        nullif(regexp_replace(hood_name, '\(\d+\)', '', 'g'), '') AS hood_name

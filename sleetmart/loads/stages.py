@@ -76,6 +76,7 @@ def conform_collisions(spark: SparkSession, folder: str) -> DataFrame:
 def nearest_neighbourhood(spark: SparkSession, folder: str) -> DataFrame:
     """Every Ottawa collision with the neighbourhood nearest to its own point, and the distance to it."""
     mart = DerivedMart(Sources(spark, folder))
-    points = missing_to_null(mart.sources["ottawa_collisions"].select("row_id", "latitude", "longitude"))
-    placed = with_nearest_place(points.withColumn("city", F.lit(OTTAWA.name)), index_places(mart.places()), points.count())
+    reports = mart.sources["ottawa_collisions"]
+    points = missing_to_null(reports.select("row_id", F.lit(OTTAWA.name).alias("city"), "latitude", "longitude"))
+    placed = with_nearest_place(points, index_places(mart.places()), reports.count())
     return placed.select("row_id", "neighbourhood", "distance_km")

@@ -6,7 +6,7 @@ places no neighbourhoods and matches no stations unless a requested column depen
 """
 
 from abc import ABC, abstractmethod
-from collections.abc import Collection, Iterable
+from collections.abc import Callable, Collection, Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,10 +17,10 @@ from sleetmart.operators.checkpoints import Lookup, checkpoint, lookup
 from sleetmart.operators.keys import assign_keys
 from sleetmart.operators.nearest import SiteIndex
 from sleetmart.plans import weather
-from sleetmart.plans.collisions import CONFORMED_COLUMNS, clean_ottawa, clean_toronto, conform
+from sleetmart.plans.collisions import CONFORMED_COLUMNS, at_known_hours, conform, parse_ottawa, parse_toronto
 from sleetmart.plans.facts import index_readings, with_nearest_reading
 from sleetmart.plans.hours import HOLIDAY_COLUMNS, first_file_stamps, hour_dimension, with_calendar
-from sleetmart.plans.locations import LOCATION_IDENTITY, city_order, distinct_locations, geocode, index_places
+from sleetmart.plans.locations import LOCATION_IDENTITY, distinct_locations, geocode, index_places, key_accidents
 from sleetmart.plans.star import HOURS, LOCATIONS, WEATHER, star_join
 from sleetmart.settings import DEFAULT_RULES, Rules
 from sleetmart.sources.tables import Sources
@@ -33,6 +33,8 @@ _FROM_LOCATION = {*LOCATIONS.columns, "is_intersection"} - {"city", "street_name
 class Mart(ABC):
     """The stages of the load and the joined star. Each method returns exactly the columns named."""
 
+    spark: SparkSession
+
     @property
     @abstractmethod
     def station_count(self) -> int:
@@ -92,6 +94,7 @@ class StoredMart(Mart):
 
     def __init__(self, store: MartStore, rules: Rules = DEFAULT_RULES):
         require_finished(store, *COMMANDS)
+        self.spark = store.spark
         self.store = store
         self.rules = rules
 
@@ -140,6 +143,7 @@ class DerivedMart(Mart):
     """The mart that a load of these sources would give, computed on demand."""
 
     def __init__(self, sources: Sources, rules: Rules = DEFAULT_RULES):
+        self.spark = sources.spark
         self.sources = sources
         self.rules = rules
 
@@ -173,13 +177,13 @@ class DerivedMart(Mart):
         return self._readings_for(columns).select(*columns)
 
     def ottawa(self, *columns: str) -> DataFrame:
-        return self._ottawa_for(columns).select(*columns)
+        return self._at_known_hours(self._parsed_ottawa, columns)
 
     def toronto(self, *columns: str) -> DataFrame:
-        return self._toronto_for(columns).select(*columns)
+        return self._at_known_hours(self._parsed_toronto, columns)
 
     def collisions(self, *columns: str) -> DataFrame:
-        return self._collisions_for(columns).select(*columns)
+        return self._at_known_hours(lambda: conform(self._parsed_ottawa(), self._parsed_toronto(), self.rules), columns)
 
     def locations(self, *columns: str) -> DataFrame:
         return self._locations_of(self._collision_columns(columns, reused=False), columns).select(*columns)
@@ -189,30 +193,27 @@ class DerivedMart(Mart):
         collisions = self._collision_columns(columns, reused=bool(from_location) or "accident_key" in columns)
 
         def numbered() -> DataFrame:
-            if "accident_key" not in columns:
-                return collisions
-            return assign_keys(collisions, "accident_key", "row_id", section=city_order())
+            return key_accidents(collisions) if "accident_key" in columns else collisions
 
         def locations() -> Lookup:
             return lookup(self._locations_of(collisions, from_location).select(*LOCATION_IDENTITY, *from_location))
 
         if from_location:
-            rows, located = side_by_side(self.sources.spark, numbered, locations)
+            rows, located = side_by_side(self.spark, numbered, locations)
             rows = rows.drop(*from_location).join(located.table, LOCATION_IDENTITY)
         else:
             rows = numbered()
         return self._with_hour_attributes(rows, columns).select(*columns)
 
     def facts(self, *columns: str) -> DataFrame:
-        spark = self.sources.spark
         from_reading = _among(columns, [WEATHER.key, *WEATHER.joined_attributes])
-        own = [name for name in columns if name not in from_reading]
+        own = [name for name in dict.fromkeys([*columns, "observed_at"]) if name not in from_reading]
         if not from_reading:
-            accidents, hours = side_by_side(spark, lambda: self.accidents(*own, "observed_at"), lambda: self.reporting_hours)
+            accidents, hours = side_by_side(self.spark, lambda: self.accidents(*own), lambda: self.reporting_hours)
             return accidents.join(hours.table, "observed_at", "left_semi").select(*columns)
 
         accidents, index, readings = side_by_side(
-            spark,
+            self.spark,
             lambda: self.accidents(*dict.fromkeys([*own, "observed_at", "latitude", "longitude"])),
             lambda: self._reading_index,
             lambda: weather.weather_dimension(self._readings_for(from_reading)),
@@ -221,7 +222,7 @@ class DerivedMart(Mart):
         return with_nearest_reading(accidents, index).join(attributes, "reading_order").select(*columns)
 
     def stored(self) -> MartStore:
-        store = MartStore(self.sources.spark)
+        store = MartStore(self.spark)
         MartLoad(self.sources, store, self.rules).run_all()
         return store
 
@@ -237,19 +238,20 @@ class DerivedMart(Mart):
         return self.hour_keys.table if "hour_key" in columns else self.stamps.table.withColumn("hour_key", F.lit(None))
 
     def _readings_for(self, columns: Collection[str]) -> DataFrame:
-        stations, hours = side_by_side(self.sources.spark, lambda: self.stations, lambda: self._hours_for(columns))
+        stations, hours = side_by_side(self.spark, lambda: self.stations, lambda: self._hours_for(columns))
         rows = weather.valid_readings(self.sources["weather_readings"], stations.table, hours, self.rules)
         rows = rows.withColumn("reading_order", F.col("row_id"))
         return weather.key_readings(rows) if "weather_key" in columns else rows
 
-    def _ottawa_for(self, columns: Collection[str]) -> DataFrame:
-        return clean_ottawa(self.sources["ottawa_collisions"], self._hours_for(columns), self.rules)
+    def _parsed_ottawa(self) -> DataFrame:
+        return parse_ottawa(self.sources["ottawa_collisions"], self.rules)
 
-    def _toronto_for(self, columns: Collection[str]) -> DataFrame:
-        return clean_toronto(self.sources["toronto_collisions"], self._hours_for(columns))
+    def _parsed_toronto(self) -> DataFrame:
+        return parse_toronto(self.sources["toronto_collisions"])
 
-    def _collisions_for(self, columns: Collection[str]) -> DataFrame:
-        return conform(self._ottawa_for(columns), self._toronto_for(columns), self.rules)
+    def _at_known_hours(self, parse: Callable[[], DataFrame], columns: Collection[str]) -> DataFrame:
+        reports, hours = side_by_side(self.spark, parse, lambda: self._hours_for(columns))
+        return at_known_hours(reports, hours).select(*columns)
 
     def _collision_columns(self, columns: Collection[str], reused: bool) -> DataFrame:
         """What the conformed collisions contribute to these columns; parsed only once if it will be reused."""
@@ -262,7 +264,7 @@ class DerivedMart(Mart):
         if "neighbourhood" not in columns:
             return collisions()
         needed |= {"hood_name", "latitude", "longitude"}
-        return side_by_side(self.sources.spark, collisions, lambda: self._place_index)[0]
+        return side_by_side(self.spark, collisions, lambda: self._place_index)[0]
 
     def _locations_of(self, collisions: DataFrame, columns: Collection[str]) -> DataFrame:
         places = self._place_index if "neighbourhood" in columns else None

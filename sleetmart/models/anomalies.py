@@ -31,7 +31,7 @@ RELATIONS = (
 # The count that every value of an aspect is granted in every context before any accident is seen.
 PRIOR_COUNT = 0.5
 
-_SHOWN = ("accident_key", "city", "date", "hour_start", "street_name_highway", "neighbourhood", "weather", "temperature")
+_SHOWN = ("city", "date", "hour_start", "street_name_highway", "neighbourhood", "weather", "temperature")
 _LABELS = ("environment", "road_surface", "traffic_control", "impact_type")
 _RELATION = ["city", "relation"]
 _CASE = [*_RELATION, "context", "value"]
@@ -43,7 +43,8 @@ def unusual_collisions(spark: SparkSession, folder: str, output: str | None = No
     The model and the scores of all accidents are stored under ``output``.
     """
     tables, mart = output_tables(spark, output), open_mart(spark, folder)
-    accidents = checkpoint(describe_accidents(mart.facts(*_SHOWN, *_LABELS, "visibility", "weekend", "is_intersection")))
+    facts = mart.facts("accident_key", *_SHOWN, *_LABELS, "visibility", "weekend", "is_intersection")
+    accidents = checkpoint(describe_accidents(facts))
     model = tables.replace("usual_mix_model", learn_usual_mix(accidents))
     scores = tables.replace("surprise_scores", score_surprise(accidents, model))
 
@@ -51,7 +52,8 @@ def unusual_collisions(spark: SparkSession, folder: str, output: str | None = No
     rank_among_the_n = F.row_number().over(Window.orderBy(*most_unusual))
     shortlist = scores.orderBy(*most_unusual).limit(n).withColumn("review_rank", rank_among_the_n)
     findings = [name for name in scores.columns if name != "accident_key"]
-    return accidents.join(shortlist, "accident_key").select("review_rank", *_SHOWN, *findings).orderBy("review_rank")
+    described = accidents.join(shortlist, "accident_key")
+    return described.select("review_rank", "accident_key", *_SHOWN, *findings).orderBy("review_rank")
 
 
 def describe_accidents(facts: DataFrame) -> DataFrame:
@@ -77,7 +79,8 @@ def learn_usual_mix(accidents: DataFrame) -> DataFrame:
     contexts = counts.groupBy(*_RELATION, "context").agg(F.sum("count").alias("in_context"))
     choices = counts.groupBy(*_RELATION).agg(F.count_distinct("value").alias("choices"))
     chance = (F.col("count") - 1 + PRIOR_COUNT) / (F.col("in_context") - 1 + PRIOR_COUNT * F.col("choices"))
-    surprises = counts.join(contexts, [*_RELATION, "context"]).join(choices, _RELATION).withColumn("bits", -F.log2(chance))
+    with_totals = counts.join(contexts, [*_RELATION, "context"]).join(choices, _RELATION)
+    surprises = with_totals.withColumn("bits", -F.log2(chance))
     usual = surprises.groupBy(*_RELATION).agg(F.expr("sum(count * bits) / sum(count) AS usual_bits"))
     return surprises.join(usual, _RELATION).selectExpr(*_CASE, "count", "round(bits - usual_bits, 6) AS bits")
 

@@ -10,13 +10,13 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sleetmart.analysis.rules import CONDITIONS
 from sleetmart.functions.labels import is_injury, is_precipitation
 from sleetmart.functions.locations import location_shape
 from sleetmart.mart import open_mart
 from sleetmart.models.store import HELD_OUT_YEAR, report_quality, store_model
 from sleetmart.operators.checkpoints import measured_checkpoint, small_table
 from sleetmart.operators.rows import missing_to_null
+from sleetmart.plans.collisions import OTTAWA_CONDITIONS
 from sleetmart.plans.hours import with_stamp
 from sleetmart.settings import DEFAULT_RULES
 from sleetmart.sources.tables import Sources
@@ -37,10 +37,10 @@ def injury_risk_model(
 ) -> DataFrame:
     """Learn which circumstances make an Ottawa collision cause injury, and score those of the held-out years."""
     reports = open_mart(spark, folder).ottawa(
-        "row_id", "collision_date", "adjusted_hour", "location_text", "collision_classification", *CONDITIONS
+        "row_id", "collision_date", "adjusted_hour", "location_text", "collision_classification", *OTTAWA_CONDITIONS
     )
     features = {
-        **{name: F.lower(name) for name in CONDITIONS},
+        **{name: F.lower(name) for name in OTTAWA_CONDITIONS},
         "time_of_day": F.floor(F.col("adjusted_hour") / 3),
         "weekend": F.weekday("collision_date") >= 5,
         "quarter": F.quarter("collision_date"),
@@ -118,6 +118,8 @@ def _judge(scores: DataFrame) -> dict[str, float | None]:
         positive_share=F.expr("sum(weight * outcome) / sum(weight)"),
         mean_probability=F.expr("sum(weight * score) / sum(weight)"),
     )
-    evaluator = BinaryClassificationEvaluator(rawPredictionCol="score", labelCol="outcome", weightCol="weight", numBins=0)
+    evaluator = BinaryClassificationEvaluator(
+        rawPredictionCol="score", labelCol="outcome", weightCol="weight", numBins=0
+    )
     has_both_outcomes = 0 < (figures["positive_share"] or 0) < 1
     return {**figures, "area_under_roc": evaluator.evaluate(curve) if has_both_outcomes else None}

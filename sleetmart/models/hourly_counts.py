@@ -1,5 +1,8 @@
 """How calendar and weather drive each city's hourly number of accidents."""
 
+from collections.abc import Sequence
+from typing import NamedTuple
+
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GeneralizedLinearRegression, GeneralizedLinearRegressionModel
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -18,6 +21,14 @@ from sleetmart.storage.staging import output_tables
 PRIOR_PRECISION = 5.0
 
 
+class Factor(NamedTuple):
+    """Something that multiplies the accident rate. An hour's ``level`` counts from 0 and is below ``levels``."""
+
+    name: str
+    level: Column
+    levels: int
+
+
 def hourly_collision_model(
     spark: SparkSession, folder: str, output: str | None = None, held_out_year: int = HELD_OUT_YEAR
 ) -> DataFrame:
@@ -27,18 +38,16 @@ def hourly_collision_model(
     """
     tables, factors = output_tables(spark, output), _factors()
     series = hourly_series(open_mart(spark, folder), ["temperature", "weather"], ["weekend", "holiday"])
-    hours = checkpoint(series.select("city", "hour_at", COUNT, *(level.alias(name) for name, (level, _) in factors.items())))
+    hours = checkpoint(series.withColumns({factor.name: factor.level for factor in factors}))
     is_recent = F.year("hour_at") >= held_out_year
-    indicators = (F.expr(f"transform(sequence(0, {size - 1}), n -> double(n <=> {name}))") for name, (_, size) in factors.items())
-    features = array_to_vector(F.concat(*indicators))
+    earlier, recent = hours.where(~is_recent), hours.where(is_recent)
 
-    model = store_model(_fit(hours.where(~is_recent), list(factors), features), tables, "hourly_collision")
+    model = store_model(_fit(earlier, factors), tables, "hourly_collision")
 
-    baselines = hours.where(~is_recent).groupBy("city").agg(F.avg(COUNT).alias("baseline"))
     predictions, figures = measured_checkpoint(
-        model.transform(hours.where(is_recent).withColumn("features", features))
+        model.transform(_with_features(recent, factors))
         .select("city", "hour_at", COUNT, "predicted_count")
-        .join(baselines, "city", "left"),
+        .join(earlier.groupBy("city").agg(F.avg(COUNT).alias("baseline")), "city", "left"),
         hours=F.count("*"),
         mean_squared_error=F.expr(f"avg(pow({COUNT} - predicted_count, 2))"),
         baseline_squared_error=F.expr(f"avg(pow({COUNT} - baseline, 2))"),
@@ -47,29 +56,34 @@ def hourly_collision_model(
     return predictions.drop("baseline")
 
 
-def _factors() -> dict[str, tuple[Column, int]]:
-    """Each factor that multiplies the accident rate: an hour's level, from 0, and the number of levels."""
+def _factors() -> list[Factor]:
+    def one_of(name: str, value: Column, choices: list[str]) -> Factor:
+        return Factor(name, F.array_position(F.lit(choices), value) - 1, len(choices))
+
+    return [
+        one_of("city_level", F.col("city"), [city.name for city in CITIES]),
+        Factor("hour_level", F.expr("hour(hour_at) + if(weekend OR holiday, 24, 0)"), 48),
+        Factor("weekday_level", F.expr("if(holiday, 7, weekday(hour_at))"), 8),
+        Factor("season_level", F.expr("month(hour_at) % 12 DIV 3"), 4),
+        one_of("weather_level", weather_class("weather"), [*WEATHER_CLASSES, OTHER_WEATHER]),
+        Factor("frost_level", F.expr("int(temperature <= 0)"), 2),
+    ]
 
-    def position(value: Column, levels: list[str]) -> tuple[Column, int]:
-        return F.array_position(F.lit(levels), value) - 1, len(levels)
 
-    return {
-        "city_level": position(F.col("city"), [city.name for city in CITIES]),
-        "hour_level": (F.expr("hour(hour_at) + if(weekend OR holiday, 24, 0)"), 48),
-        "weekday_level": (F.expr("if(holiday, 7, weekday(hour_at))"), 8),
-        "season_level": (F.expr("month(hour_at) % 12 DIV 3"), 4),
-        "weather_level": position(weather_class("weather"), [*WEATHER_CLASSES, OTHER_WEATHER]),
-        "frost_level": (F.expr("int(temperature <= 0)"), 2),
-    }
+def _with_features(hours: DataFrame, factors: Sequence[Factor]) -> DataFrame:
+    """Add a vector with one indicator per level; an unknown level sets none."""
+    indicators = (f"transform(sequence(0, {levels - 1}), n -> double(n <=> {name}))" for name, _, levels in factors)
+    return hours.withColumn("features", array_to_vector(F.concat(*map(F.expr, indicators))))
 
 
-def _fit(hours: DataFrame, factors: list[str], features: Column) -> GeneralizedLinearRegressionModel:
+def _fit(hours: DataFrame, factors: Sequence[Factor]) -> GeneralizedLinearRegressionModel:
     """Hours with equal levels are merged into their mean count with a weight, which gives the same likelihood."""
-    merged = hours.groupBy(*factors).agg(F.avg(COUNT).alias("rate"), F.expr("double(count(*)) AS weight"))
+    alike = hours.groupBy(*(factor.name for factor in factors))
+    merged = alike.agg(F.avg(COUNT).alias("rate"), F.expr("double(count(*)) AS weight"))
     # Half an accident in one hour of no particular kind keeps the fit defined when there is no accident at all.
     prior = small_table(hours.sparkSession, [(0.5, 1.0)], "rate double, weight double")
     training, found = measured_checkpoint(
-        merged.unionByName(prior, allowMissingColumns=True).select("rate", "weight", features.alias("features")),
+        _with_features(merged.unionByName(prior, allowMissingColumns=True), factors),
         accidents=F.expr("sum(rate * weight)"),
     )
     regression = GeneralizedLinearRegression(

@@ -19,7 +19,7 @@ AnyModel = TypeVar("AnyModel", bound=Model)
 
 def store_model(model: AnyModel, tables: TableFolder, name: str) -> AnyModel:
     """Save a model and return it as loaded again, so that scores always come from what was stored."""
-    path = (tables.folder / f"{name}_model").path
+    path = (tables.folder / f"{name}_model").claim().path
     model.write().overwrite().save(path)
     return type(model).load(path)
 

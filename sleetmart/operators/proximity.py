@@ -71,7 +71,8 @@ def _square(axis: str, side: float, shift: float = 0) -> Column:
 
 
 def _patches(spots: DataFrame) -> DataFrame:
-    bounds = {f"{axis}_{end}": (aggregate, axis) for axis in _AXES for end, aggregate in (("low", F.min), ("high", F.max))}
+    ends = {"low": F.min, "high": F.max}
+    bounds = {f"{axis}_{end}": (aggregate, axis) for axis in _AXES for end, aggregate in ends.items()}
     per_second = spots.groupBy("patch", "second").agg(
         F.sum("events").alias("events"),
         F.max("entry").alias("entry"),
@@ -86,7 +87,7 @@ def _patches(spots: DataFrame) -> DataFrame:
 
 
 def _meet_patches(spots: DataFrame, radius_km: float, seconds: int) -> DataFrame:
-    """Per spot: the ``events`` and the latest ``entry`` of the patches wholly in range, and the patches on the ``rim``."""
+    """Per spot: the ``events`` and the latest ``entry`` of the patches wholly in range, and those on the ``rim``."""
     cell, reach = radius_km * RADII_PER_CELL, radius_km + _ROUNDING_KM
     offers = _patches(spots).withColumn("period", F.expr("explode(array(patch.period, patch.period + 1))"))
     seekers = spots.select(*_SPOT, *_AXES, "period")

@@ -21,6 +21,7 @@ OTTAWA_LABELS = (
     "collision_classification",
     "impact_type",
 )
+OTTAWA_CONDITIONS = tuple(label for label in OTTAWA_LABELS if label != "collision_classification")
 ACCIDENT_DETAILS = ("accident_time", "environment", "road_surface", "traffic_control", "visibility", "impact_type")
 CONFORMED_COLUMNS = (
     "city",
@@ -46,29 +47,25 @@ def ottawa_date(rules: Rules = DEFAULT_RULES) -> Column:
     return F.when(month_first, clock.month_first_date(text)).otherwise(clock.year_first_date(text))
 
 
-def with_ottawa_moment(ottawa: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Raw Ottawa reports with ``collision_date`` as a date and the clock as ``accident_time``, ``HH:mm:ss``."""
-    time = clock.from_twelve_hour_clock(F.col("collision_time"))
-    return with_columns_once(ottawa, {"collision_date": ottawa_date(rules), "accident_time": time})
-
-
 def combine_years(ottawa: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """All of Ottawa's yearly files with ``collision_date`` as a date, null where it cannot be read."""
-    return missing_to_null(ottawa.withColumn("collision_date", ottawa_date(rules)))
+    return missing_to_null(with_columns_once(ottawa, {"collision_date": ottawa_date(rules)})).select(*ottawa.columns)
 
 
-def clean_ottawa(ottawa: DataFrame, hours: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Ottawa's reports whose rounded time is one of the mart's hours, with plain labels.
+def with_accident_time(ottawa: DataFrame) -> DataFrame:
+    """Add Ottawa's twelve-hour clock as ``accident_time``, ``HH:mm:ss``, null where it cannot be read."""
+    return with_columns_once(ottawa, {"accident_time": clock.from_twelve_hour_clock(F.col("collision_time"))})
+
+
+def parse_ottawa(ottawa: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Ottawa's reports with plain labels, and with their time rounded to the hour as ``observed_at``.
 
     Rounding never changes the date, so a report from 23:30 on counts under hour 0 of its own day.
     """
-    parsed = with_ottawa_moment(ottawa, rules)
-    timed = missing_to_null(parsed, ["location_text", "longitude", "latitude"]).withColumn(
-        "adjusted_hour", clock.nearest_hour("accident_time")
-    )
-    return _attach_hour(timed, hours, "adjusted_hour").select(
+    timed = with_accident_time(combine_years(ottawa, rules))
+    rounded = timed.withColumn("adjusted_hour", clock.nearest_hour("accident_time"))
+    return _with_hour_stamp(rounded, "adjusted_hour").select(
         "row_id",
-        "hour_key",
         "observed_at",
         "collision_date",
         "accident_time",
@@ -80,15 +77,27 @@ def clean_ottawa(ottawa: DataFrame, hours: DataFrame, rules: Rules = DEFAULT_RUL
     )
 
 
+def parse_toronto(toronto: DataFrame) -> DataFrame:
+    """Toronto's reports without neighbourhood area codes, and with their stated hour as ``observed_at``."""
+    dated = with_columns_once(toronto, {"collision_date": clock.written_date(F.col("collision_date"))})
+    stamped = _with_hour_stamp(missing_to_null(dated).select(*toronto.columns), "collision_hour")
+    return stamped.withColumn("hood_name", without_area_codes("hood_name"))
+
+
+def at_known_hours(reports: DataFrame, hours: DataFrame) -> DataFrame:
+    """The parsed reports whose ``observed_at`` is one of the mart's hours, with its ``hour_key``."""
+    details = [name for name in reports.columns if name != "row_id"]
+    return reports.join(hours.select("observed_at", "hour_key"), "observed_at").select("row_id", "hour_key", *details)
+
+
+def clean_ottawa(ottawa: DataFrame, hours: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Ottawa's parsed reports at the mart's hours."""
+    return at_known_hours(parse_ottawa(ottawa, rules), hours)
+
+
 def clean_toronto(toronto: DataFrame, hours: DataFrame) -> DataFrame:
-    """Toronto's reports whose stated hour is one of the mart's hours, without neighbourhood area codes."""
-    dated = missing_to_null(with_columns_once(toronto, {"collision_date": clock.written_date(F.col("collision_date"))}))
-    details = [name for name in toronto.columns if name != "row_id"]
-    return (
-        _attach_hour(dated, hours, "collision_hour")
-        .select("row_id", "hour_key", "observed_at", *details)
-        .withColumn("hood_name", without_area_codes("hood_name"))
-    )
+    """Toronto's parsed reports at the mart's hours."""
+    return at_known_hours(parse_toronto(toronto), hours)
 
 
 def with_streets(rows: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
@@ -98,8 +107,8 @@ def with_streets(rows: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     return shaped.withColumns(location_parts(text, F.col("shape"), shapes))
 
 
-def conform_ottawa(cleaned: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Cleaned Ottawa reports in the common schema. A location of no known shape drops the report."""
+def conform_ottawa(reports: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Parsed Ottawa reports in the common schema. A location of no known shape drops the report."""
     columns = {
         "city": F.lit(OTTAWA.name),
         "original_location": F.col("location_text"),
@@ -108,11 +117,11 @@ def conform_ottawa(cleaned: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFram
         "visibility": F.col("light"),
         "is_fatal": F.col("collision_classification").eqNullSafe(FATAL_INJURY),
     }
-    return with_streets(cleaned, rules).where("shape IS NOT NULL").withColumns(columns).select(*CONFORMED_COLUMNS)
+    return _conformed(with_streets(reports, rules).where("shape IS NOT NULL").withColumns(columns))
 
 
-def conform_toronto(cleaned: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Cleaned Toronto reports in the common schema. A missing first street drops the report.
+def conform_toronto(reports: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Parsed Toronto reports in the common schema. A missing first street drops the report.
 
     The mart takes the whole feed as fatal collisions and identifies a location by its first street alone.
     The feed's ``visibility`` is a weather condition, whereas the mart's is the light.
@@ -133,14 +142,18 @@ def conform_toronto(cleaned: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFra
         "is_fatal": F.lit(True),
         "is_intersection": F.col("loccoord").eqNullSafe("Intersection"),
     }
-    return cleaned.where("street1 IS NOT NULL").withColumns(columns).select(*CONFORMED_COLUMNS)
+    return _conformed(reports.where("street1 IS NOT NULL").withColumns(columns))
 
 
 def conform(ottawa: DataFrame, toronto: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Both cities' cleaned reports as one table, identified by ``city`` and ``row_id``."""
+    """Both cities' parsed reports as one table, identified by ``city`` and ``row_id``."""
     return conform_toronto(toronto, rules).unionByName(conform_ottawa(ottawa, rules))
 
 
-def _attach_hour(rows: DataFrame, hours: DataFrame, hour: str) -> DataFrame:
-    stamped = with_columns_once(rows, {"observed_at": clock.at_hour(F.col("collision_date"), F.col(hour))})
-    return stamped.join(hours.select("observed_at", "hour_key"), "observed_at")
+def _with_hour_stamp(reports: DataFrame, hour: str) -> DataFrame:
+    return with_columns_once(reports, {"observed_at": clock.at_hour(F.col("collision_date"), F.col(hour))})
+
+
+def _conformed(reports: DataFrame) -> DataFrame:
+    """Reports may be conformed before or after they get their ``hour_key``."""
+    return reports.select(*(name for name in CONFORMED_COLUMNS if name != "hour_key" or name in reports.columns))

@@ -37,12 +37,9 @@ def with_nearest_place(points: DataFrame, places: SiteIndex, point_count: int) -
     return matched.select(*points.columns, neighbourhood.alias("neighbourhood"), "nearest.distance_km")
 
 
-def city_order() -> Column:
-    """Keys run through Toronto first, then Ottawa."""
-    return (F.col("city") != TORONTO.name).cast("int")
-
-
-def distinct_locations(collisions: DataFrame, places: SiteIndex | None = None, first_key: int | None = None) -> DataFrame:
+def distinct_locations(
+    collisions: DataFrame, places: SiteIndex | None = None, first_key: int | None = None
+) -> DataFrame:
     """One row per city and location text, with those details of the first collision there that the input has.
 
     Given ``places``, adds ``neighbourhood``: Toronto's reports name it, and Ottawa's locations take the nearest place.
@@ -55,7 +52,7 @@ def distinct_locations(collisions: DataFrame, places: SiteIndex | None = None, f
 
     locations, found = measured_checkpoint(locations, rows=F.count("*"))
     if first_key is not None:
-        locations = assign_keys(locations, "location_key", "row_id", section=city_order(), start=first_key)
+        locations = assign_keys(locations, "location_key", "row_id", section=_city_order(), start=first_key)
     if places is not None:
         neighbourhood = F.when(F.col("city") == TORONTO.name, F.col("hood_name")).otherwise(F.col("neighbourhood"))
         placed = with_nearest_place(locations, places, found["rows"])
@@ -63,8 +60,17 @@ def distinct_locations(collisions: DataFrame, places: SiteIndex | None = None, f
     return locations
 
 
-def keyed_accidents(collisions: DataFrame, locations: DataFrame, start: int = 0) -> DataFrame:
-    """One accident per conformed collision, with an ``accident_key`` in source order and its ``location_key``."""
-    reported = collisions.select(*LOCATION_IDENTITY, "row_id", "hour_key", "observed_at", *ACCIDENT_DETAILS, "is_fatal")
-    keyed = assign_keys(reported, "accident_key", "row_id", section=city_order(), start=start)
-    return keyed.join(locations.select(*LOCATION_IDENTITY, "location_key"), LOCATION_IDENTITY)
+def key_accidents(collisions: DataFrame, first_key: int = 0) -> DataFrame:
+    """Add ``accident_key`` in source order."""
+    return assign_keys(collisions, "accident_key", "row_id", section=_city_order(), start=first_key)
+
+
+def link_accidents(accidents: DataFrame, locations: DataFrame) -> DataFrame:
+    """Keyed accidents as they are staged, each with its ``location_key``."""
+    columns = ("accident_key", *LOCATION_IDENTITY, "row_id", "hour_key", "observed_at", *ACCIDENT_DETAILS, "is_fatal")
+    return accidents.select(*columns).join(locations.select(*LOCATION_IDENTITY, "location_key"), LOCATION_IDENTITY)
+
+
+def _city_order() -> Column:
+    """Keys run through Toronto first, then Ottawa."""
+    return (F.col("city") != TORONTO.name).cast("int")

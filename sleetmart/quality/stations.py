@@ -96,8 +96,9 @@ def seasonal_temperature_bounds(spark: SparkSession, folder: str, margin: float
         .groupBy("obs_month", "extreme", "value")
         .agg(F.count("*").alias("days"))
     )
+    upper_half = _in_upper_half("value", F.col("days"), Window.partitionBy("obs_month", "extreme"))
     limits = (
-        histogram.withColumn("upper_half", _in_upper_half("value", F.col("days"), Window.partitionBy("obs_month", "extreme")))
+        histogram.withColumn("upper_half", upper_half)
         .groupBy("obs_month")
         .agg(
             F.expr("sum(days) FILTER (WHERE extreme = 'high') AS station_days"),

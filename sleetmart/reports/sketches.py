@@ -5,7 +5,7 @@
 
 import math
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sleetmart.mart import open_mart
@@ -46,17 +46,17 @@ def approx_distinct_locations(spark: SparkSession, folder: str, output: str | No
 
 def approx_weather_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     """The low, typical and high values of the main measures in each calendar month."""
-    fractions = list(QUANTILES.values())
-    summaries = (
-        F.struct(F.count(name).alias("count"), F.percentile_approx(name, fractions, QUANTILE_ACCURACY).alias("values")).alias(name)
-        for name in QUANTILE_MEASURES
-    )
+
+    def summary(measure: str) -> Column:
+        values = F.percentile_approx(measure, list(QUANTILES.values()), QUANTILE_ACCURACY)
+        return F.struct(F.count(measure).alias("count"), values.alias("values")).alias(measure)
+
     quantiles = (f"summary.values[{index}] AS {name}" for index, name in enumerate(QUANTILES))
     return (
         open_mart(spark, folder)
         .readings("observed_at", *QUANTILE_MEASURES)
         .groupBy(F.month("observed_at").alias("obs_month"))
-        .agg(*summaries)
+        .agg(*map(summary, QUANTILE_MEASURES))
         .unpivot("obs_month", list(QUANTILE_MEASURES), "measure_name", "summary")
         .where("summary.count > 0")
         .selectExpr("obs_month", "measure_name", "summary.count AS value_count", *quantiles)

@@ -139,15 +139,19 @@ class Delivery:
         """The good lines of one kind's accepted files as typed rows, after ``file_name`` and ``line_no``."""
         kind = FILE_KINDS[kind_name]
         schema = StructType.fromDDL(SOURCE_SCHEMAS[kind.table])
-        columns = list(kind.columns.values())
         group = [F.col("file_group").alias(kind.group_column)] if kind.group_column else []
+        judged = self._judged(self.lines.where(F.col("file_kind") == kind_name))
+        required = F.expr("transform(positions, place -> get(fields, place))")
+        cells = F.when(F.col("text").contains('"'), F.transform(required, unquoted)).otherwise(required)
+        values = (
+            typed_cell(F.col(f"cell_{index}"), schema[name].dataType).alias(name)
+            for index, name in enumerate(kind.columns.values())
+        )
         return (
-            self._judged(self.lines.where(F.col("file_kind") == kind_name))
-            .where("verdict = 'good' AND array_size(missing) = 0")
-            .withColumns({name: F.expr(f"get(fields, get(positions, {index}))") for index, name in enumerate(columns)})
-            .withColumns({name: unquoted(F.col(name)) for name in columns})
-            .withColumns({name: typed_cell(F.col(name), schema[name].dataType) for name in columns})
-            .select("file_name", "line_no", *group, *columns)
+            judged.where("verdict = 'good' AND array_size(missing) = 0")
+            .withColumn("cells", cells)
+            .withColumns({f"cell_{index}": F.get("cells", index) for index in range(len(kind.columns))})
+            .select("file_name", "line_no", *group, *values)
         )
 
     def raw_table(self, kind_name: str) -> DataFrame:
@@ -164,6 +168,8 @@ class Delivery:
         positions = F.transform("required", lambda header: F.array_position("names", header).cast("int") - 1)
         return lookup(
             self.lines.where(candidates & (F.col("line_no") == _header_line()))
+            .groupBy("file_name", "file_kind", "line_no")
+            .agg(F.min("line_text").alias("line_text"))
             .withColumn("text", _without_carriage_return())
             .withColumns({"names": F.transform(split_fields(unmarked), unquoted), "required": _required_headers()})
             .select(

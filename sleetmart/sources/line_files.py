@@ -12,6 +12,7 @@ from sleetmart.storage.files import Folder
 
 _FILE_COLUMNS = ("file_kind", "file_group", "file_name")
 _FILE_SCHEMA = "file_kind string, file_group int, file_name string"
+_SCANNED_SCHEMA = f"{_FILE_SCHEMA}, line_text string, part string, block_start bigint, place bigint"
 _SPLIT_COLUMNS = ["file_name", "part", "block_start"]
 
 
@@ -41,13 +42,13 @@ def unpack(lines: DataFrame, folder: Folder) -> None:
     order = (*_FILE_COLUMNS, "line_no")
     in_order = lines.repartitionByRange(*order).sortWithinPartitions(*order).select(*_FILE_COLUMNS, "line_text")
     writer = in_order.write.mode("overwrite").option("partitionOverwriteMode", "static")
-    writer.partitionBy(*_FILE_COLUMNS).text(folder.path, lineSep="\n")
+    writer.partitionBy(*_FILE_COLUMNS).text(folder.claim().path, lineSep="\n")
 
 
 def scan_unpacked(folder: Folder) -> DataFrame:
     """The lines of the files that :func:`unpack` wrote. Store them before :func:`number_lines`."""
     if not any(name.startswith("file_kind=") for name in folder.names()):
-        return small_table(folder.spark, [], f"{_FILE_SCHEMA}, line_text string, part string, block_start long, place long")
+        return small_table(folder.spark, [], _SCANNED_SCHEMA)
     text = folder.spark.read.schema(f"value string, {_FILE_SCHEMA}").text(folder.path, lineSep="\n")
     return text.select(*_FILE_COLUMNS, *_line_and_place())
 

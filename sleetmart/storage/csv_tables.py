@@ -17,11 +17,8 @@ _DIALECT = {
 
 
 def write_csv(frame: DataFrame, folder: Folder) -> None:
-    """Write CSV files with headers in place of an earlier export. A folder with other content is refused."""
-    foreign = [name for name in folder.names() if not name.startswith(("part-", "_", "."))]
-    if foreign:
-        raise FileExistsError(f"{folder} holds {foreign[0]}, which is not part of an export")
-    frame.write.mode("overwrite").options(**_DIALECT).csv(folder.path)
+    """Write CSV files with headers, in place of an earlier export to the same folder."""
+    frame.write.mode("overwrite").options(**_DIALECT).csv(folder.claim().path)
 
 
 def read_csv(folder: Folder, schema: StructType | str) -> DataFrame:

@@ -54,6 +54,19 @@ class Folder:
         file_system, path = (self / name)._resolve()
         file_system.create(path).close()
 
+    def claim(self) -> "Folder":
+        """Note beside the folder that this library makes it, and return it. One that others have filled is refused.
+
+        Every write that replaces a folder's content claims it first, so it can only ever replace the library's own.
+        """
+        parent, _, name = self.absolute_path().rpartition("/")
+        around, note = Folder(self.spark, parent), f"_{name}.sleetmart"
+        if not (around / note).exists():
+            if self.names():
+                raise FileExistsError(f"{self} holds files that sleetmart did not write")
+            around.mark(note)
+        return self
+
     def move_to(self, target: "Folder") -> None:
         """Rename the folder."""
         file_system, path = self._resolve()

@@ -33,8 +33,9 @@ class Database:
         Rows whose key is already there are skipped, so running it again completes an interrupted export.
         """
         with closing(self._connect()) as connection, closing(connection.createStatement()) as statement:
+            catalog, schema = connection.getMetaData(), connection.getSchema()
             for table in STAR_TABLES:
-                with closing(connection.getMetaData().getTables(None, connection.getSchema(), table.name, None)) as found:
+                with closing(catalog.getTables(None, schema, table.name, None)) as found:
                     exists = found.next()
                 if not exists:
                     statement.executeUpdate(self._definition(table))

@@ -29,7 +29,7 @@ class Journal:
     def entries(self) -> list[Entry]:
         """All entries, oldest first."""
         fields = (name.split("-") for name in self.folder.names() if name[0].isdigit())
-        return sorted(Entry(int(sequence), int(attempt), command, event) for sequence, attempt, command, event in fields)
+        return sorted(Entry(int(sequence), int(attempt), *rest) for sequence, attempt, *rest in fields)
 
     def latest(self) -> dict[str, Entry]:
         """The most recent entry of each command."""

@@ -47,7 +47,7 @@ class TableFolder:
 
     def _write(self, name: str, frame: DataFrame, mode: str) -> int:
         frame, observation = counted(frame)
-        frame.write.mode(mode).parquet((self.folder / name).path)
+        frame.write.mode(mode).parquet((self.folder / name).claim().path)
         rows = observation.get["rows"]
         log.info("Wrote %d rows to %s", rows, self.folder / name)
         return rows

@@ -45,7 +45,7 @@ class UpsertTable:
             return
         touched = self.read().where(F.col(self.partition).isin(list(found["partitions"])))
         merged = touched.join(rows, list(keys), "left_anti").unionByName(rows.select(*touched.columns))
-        merged.hint("rebalance", self.partition).write.mode("overwrite").parquet(self._pending.path)
+        merged.hint("rebalance", self.partition).write.mode("overwrite").parquet(self._pending.claim().path)
         self._pending.mark(marker)
         self._apply_pending()
 
@@ -56,7 +56,7 @@ class UpsertTable:
 
     def _apply_pending(self) -> None:
         writer = self._read(self._pending).write.partitionBy(self.partition)
-        writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(self.folder.path)
+        writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(self.folder.claim().path)
         self._pending.mark(_APPLIED)
 
     def _read(self, folder: Folder) -> DataFrame:

@@ -39,7 +39,7 @@ class Warehouse:
         """Create the database and those of the five tables that are absent. Stored rows are kept."""
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.database} LOCATION {_literal(self.folder)}")
         for table in STAR_TABLES:
-            location = self.folder / table.name
+            location = (self.folder / table.name).claim()
             location.create()
             partitioning = f"PARTITIONED BY ({FACT_PARTITION})" if table is FACTS else ""
             self.spark.sql(
@@ -56,7 +56,7 @@ class Warehouse:
             self.spark.sql(f"DROP TABLE IF EXISTS {self.name_of(table)}")
             location = self.folder / table.name
             if location.exists():
-                small_table(self.spark, [], _schema(table)).write.mode("overwrite").parquet(location.path)
+                small_table(self.spark, [], _schema(table)).write.mode("overwrite").parquet(location.claim().path)
 
     def read(self, table: StarTable) -> DataFrame:
         """The stored rows of a table."""

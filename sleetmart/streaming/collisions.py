@@ -4,20 +4,20 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from sleetmart.functions.clock import at_clock, from_seconds, to_seconds
+from sleetmart.functions.clock import SECONDS_PER_HOUR, at_clock, from_seconds, to_seconds
 from sleetmart.functions.geo import is_located, point
 from sleetmart.operators.checkpoints import checkpoint, measured_checkpoint
 from sleetmart.operators.counts import COUNT
 from sleetmart.operators.rows import first_rows
 from sleetmart.operators.runs import as_intervals, merge_runs
-from sleetmart.plans.collisions import clean_ottawa, clean_toronto, conform, with_ottawa_moment
+from sleetmart.plans.collisions import clean_ottawa, clean_toronto, combine_years, conform, with_accident_time
 from sleetmart.plans.facts import index_readings, with_nearest_reading
 from sleetmart.plans.weather import valid_readings
 from sleetmart.sources.tables import Sources
 from sleetmart.storage.upserts import UpsertTable
 from sleetmart.streaming.jobs import SMALL_STATE, BatchLog, StreamJob
 
-BURST_GAP_SECONDS = 7200
+BURST_GAP_SECONDS = 2 * SECONDS_PER_HOUR
 
 
 class HourlyCollisionCounts(StreamJob):
@@ -67,15 +67,15 @@ class CollisionWeatherMatch(StreamJob):
     name = "collision_weather_match"
     inputs = ("ottawa_collisions", "weather_readings")
 
-    _POINT_SCHEMA = "row_id bigint, hour_key bigint, observed_at timestamp_ntz, latitude double, longitude double"
     _POINT = ("row_id", "hour_key", "observed_at", "latitude", "longitude")
     _WEATHER = ("station_name", "temperature", "weather")
 
     def __init__(self, sources: Sources, output: str | None = None):
         super().__init__(sources, output)
-        self._collisions = BatchLog(self.home / "collisions", self._POINT_SCHEMA)
-        self._readings = BatchLog(
-            self.home / "readings", f"{self._POINT_SCHEMA}, station_name string, temperature double, weather string"
+        self._log = BatchLog(
+            self.home / "log",
+            "row_id bigint, reading_row_id bigint, hour_key bigint, observed_at timestamp_ntz, latitude double, "
+            "longitude double, station_name string, temperature double, weather string",
         )
         self._matches = UpsertTable(
             self.home / "table",
@@ -90,20 +90,19 @@ class CollisionWeatherMatch(StreamJob):
     def _writer(self) -> DataStreamWriter:
         hours = self.known.hour_keys.table
         ottawa, weather = map(self._arrivals, self.inputs)
-        collisions = clean_ottawa(ottawa, hours).where(is_located(point())).selectExpr(*self._POINT, "false AS is_reading")
-        readings = valid_readings(weather, self.known.stations.table, hours).selectExpr(
-            *self._POINT, *self._WEATHER, "true AS is_reading"
-        )
-        return readings.unionByName(collisions, allowMissingColumns=True).writeStream.foreachBatch(self._absorb)
+        collisions = clean_ottawa(ottawa, hours).where(is_located(point())).select(*self._POINT)
+        readings = valid_readings(weather, self.known.stations.table, hours).select(*self._POINT, *self._WEATHER)
+        both = readings.withColumnRenamed("row_id", "reading_row_id").unionByName(collisions, allowMissingColumns=True)
+        return both.writeStream.foreachBatch(self._absorb)
 
     def _absorb(self, batch: DataFrame, batch_id: int) -> None:
-        contenders = first_rows(batch.where("is_reading").drop("is_reading"), ["observed_at", "latitude", "longitude"], "row_id")
-        months = self._readings.write(batch_id, contenders)
-        months |= self._collisions.write(batch_id, batch.where("NOT is_reading").select(*self._POINT))
+        # Only collisions have a row_id, so each of them stays, while a station's repeats shrink to the first.
+        kept = first_rows(batch, ["row_id", "observed_at", "latitude", "longitude"], F.struct("reading_row_id"))
+        logged = self._log.read(self._log.write(batch_id, kept))
 
         is_new = F.col("batch") == batch_id
-        readings = self._readings.read(months).withColumnRenamed("row_id", "reading_row_id")
-        collisions = self._collisions.read(months)
+        readings = logged.where("reading_row_id IS NOT NULL")
+        collisions = logged.where("row_id IS NOT NULL").select(*self._POINT, "batch")
         revisited = collisions.where(~is_new).join(readings.where(is_new), "observed_at", "left_semi")
         affected = collisions.where(is_new).unionByName(revisited)
         matches = (
@@ -139,7 +138,7 @@ class LocationBursts(StreamJob):
         return self._runs.read().where("report_count > 0").drop("quarter")
 
     def _writer(self) -> DataStreamWriter:
-        reports = with_ottawa_moment(self._arrivals("ottawa_collisions").where("location_text != ''"))
+        reports = with_accident_time(combine_years(self._arrivals("ottawa_collisions").where("location_text != ''")))
         moment = at_clock(F.col("collision_date"), F.col("accident_time"))
         return reports.select("location_text", moment.alias("moment")).writeStream.foreachBatch(self._absorb)
 

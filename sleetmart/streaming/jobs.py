@@ -68,10 +68,10 @@ class StreamJob(ABC):
         Rows are dealt out to the waves with no regard to time, and the job stops and resumes after each wave.
         """
         holding = self.home / "holding"
-        dealt = F.pmod(F.xxhash64("row_id"), F.lit(waves))
         for table in self.inputs:
             self.inbox(table).create()
-            self.known.sources[table].withColumn("wave", dealt).write.partitionBy("wave").parquet((holding / table).path)
+            dealt = self.known.sources[table].withColumn("wave", F.pmod(F.xxhash64("row_id"), F.lit(waves)))
+            dealt.write.partitionBy("wave").parquet((holding / table).path)
 
         for wave in range(waves):
             for table in self.inputs:
@@ -82,8 +82,8 @@ class StreamJob(ABC):
 
     def _arrivals(self, table: str) -> DataFrame:
         self.inbox(table).create()
-        reader = self.spark.readStream.schema(SOURCE_SCHEMAS[table])
-        return reader.options(recursiveFileLookup=True, maxBytesPerTrigger=MAX_BYTES_PER_BATCH).parquet(self.inbox(table).path)
+        reader = self.spark.readStream.options(recursiveFileLookup=True, maxBytesPerTrigger=MAX_BYTES_PER_BATCH)
+        return reader.schema(SOURCE_SCHEMAS[table]).parquet(self.inbox(table).path)
 
 
 def month_number(moment: Column | str) -> Column:
@@ -106,7 +106,7 @@ class BatchLog:
         observation = Observation()
         dated = rows.withColumn("month", month_number("observed_at")).sortWithinPartitions("month")
         observed = dated.observe(observation, F.collect_set("month").alias("months"))
-        observed.write.mode("overwrite").parquet((self.folder / f"batch={batch_id}").path)
+        observed.write.mode("overwrite").parquet((self.folder.claim() / f"batch={batch_id}").path)
         return set(observation.get["months"])
 
     def read(self, months: set[int]) -> DataFrame:

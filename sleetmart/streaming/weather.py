@@ -12,6 +12,7 @@ from sleetmart.sources.tables import Sources
 from sleetmart.storage.upserts import UpsertTable
 from sleetmart.streaming.jobs import SMALL_STATE, BatchLog, StreamJob
 
+# The table of latest readings has one row per station, so it needs hardly any partitions.
 STATION_BUCKETS = 2
 
 
@@ -106,7 +107,8 @@ class LatestStationReading(StreamJob):
             .where("observed_at IS NOT NULL")
             .groupBy("station_name")
             .agg(F.max_by(reading, recency).alias("latest"), F.count("*").alias("reading_count"))
-            .selectExpr("station_name", "latest.*", "reading_count", f"pmod(hash(station_name), {STATION_BUCKETS}) AS bucket")
+            .select("station_name", "latest.*", "reading_count")
+            .withColumn("bucket", F.pmod(F.hash("station_name"), F.lit(STATION_BUCKETS)))
         )
         return stations.writeStream.outputMode("update").foreachBatch(
             lambda changed, batch_id: self._latest.upsert(batch_id, changed, ["station_name"])

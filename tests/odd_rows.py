@@ -162,7 +162,8 @@ def write_with_odd_rows(base: str, target: Path, extra: Mapping[str, Sequence[di
     """Copy the raw tables with extra rows that come last in source order, but first in the files."""
     for name in SOURCE_SCHEMAS:
         table = pq.read_table(Path(base) / f"{name}.parquet")
-        pq.write_table(pa.concat_tables([_as_table(extra.get(name, ()), table.schema), table]), target / f"{name}.parquet")
+        extended = pa.concat_tables([_as_table(extra.get(name, ()), table.schema), table])
+        pq.write_table(extended, target / f"{name}.parquet")
     return str(target)
 
 

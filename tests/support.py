@@ -79,4 +79,4 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
 def executed_plan(frame: DataFrame) -> str:
     """Run a frame and return its final physical plan."""
     frame.collect()
-    return frame._jdf.queryExecution().executedPlan().toString()
+    return frame._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]

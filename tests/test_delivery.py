@@ -24,7 +24,11 @@ def test_unpacked_files_read_back_line_for_line(spark, sources, tmp_path, split_
 
 def test_a_long_file_is_unpacked_by_several_tasks(spark, tmp_path):
     lines = spark.range(5000).selectExpr(
-        "'weather' AS file_kind", "1 AS file_group", "'a.csv' AS file_name", "int(id + 1) AS line_no", "string(id) AS line_text"
+        "'weather' AS file_kind",
+        "1 AS file_group",
+        "'a.csv' AS file_name",
+        "int(id + 1) AS line_no",
+        "string(id) AS line_text",
     )
     folder = Folder(spark, tmp_path / "files")
     with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):

@@ -95,7 +95,7 @@ def _data_files(root):
     return sorted(path for path in root.rglob("*.parquet"))
 
 
-def test_an_interrupted_collision_merge_is_completed_and_then_changes_nothing(spark, raw, sources, tmp_path, monkeypatch):
+def test_an_interrupted_collision_merge_is_completed_exactly_once(spark, raw, sources, tmp_path, monkeypatch):
     store, reports = MartStore(spark, str(tmp_path)), sources["ottawa_collisions"]
     MartLoad(sources.replacing(ottawa_collisions=reports.where("file_year != 2017")), store).run_all()
     before, late = _data_files(tmp_path), reports.where("file_year = 2017")
@@ -114,7 +114,7 @@ def test_an_interrupted_collision_merge_is_completed_and_then_changes_nothing(sp
     assert _data_files(tmp_path) == after
 
 
-def test_an_interrupted_weather_merge_is_completed_and_then_changes_nothing(spark, raw, sources, tmp_path, monkeypatch):
+def test_an_interrupted_weather_merge_is_completed_exactly_once(spark, raw, sources, tmp_path, monkeypatch):
     store, readings = MartStore(spark, str(tmp_path)), sources["weather_readings"]
     MartLoad(sources.replacing(weather_readings=readings.where("file_no != 6")), store).run_all()
     late = readings.where("file_no = 6")

@@ -40,6 +40,10 @@ def is_recent_report(table):
     return pc.match_substring_regex(table["collision_date"], "201[7-9]")
 
 
+def is_recent_reading(table):
+    return pc.greater_equal(table["obs_year"], 2017)
+
+
 def test_injury_model(spark, folder, tmp_path):
     scores = injury_risk_model(spark, folder, str(tmp_path)).toPandas().set_index("row_id").sort_index()
     reports = expected_rows("clean_ottawa_collisions", folder).to_pandas(date_as_object=False)
@@ -70,9 +74,7 @@ def test_precipitation_model(spark, folder, tmp_path):
     labelled = scores.dropna()
     assert area_under_roc(labelled.precipitation, labelled.precipitation_probability) >= 0.85
 
-    rained_on = altered(
-        folder, tmp_path / "raw", "weather_readings", "weather", lambda table: pc.greater(table["obs_year"], 2016), "Rain"
-    )
+    rained_on = altered(folder, tmp_path / "raw", "weather_readings", "weather", is_recent_reading, "Rain")
     again = impute_precipitation(spark, rained_on).toPandas().set_index("row_id").sort_index()
     assert list(again.precipitation_probability) == pytest.approx(list(scores.precipitation_probability), abs=1e-9)
 

@@ -91,7 +91,7 @@ def test_forerunners_equal_brute_force(spark):
     events = [(row_id, *row) for row_id, row in enumerate(chance.sample(rows + rows[::7], len(rows)), start=-20)]
     frame = small_table(spark, events, "row_id long, latitude double, longitude double, second long")
 
-    wanted = {}
+    wanted = []
     for row_id, *spot, second in events:
         earlier = [
             (second - then, other)
@@ -99,9 +99,9 @@ def test_forerunners_equal_brute_force(spark):
             if 0 < second - then <= 3600 and kilometres(spot, place) <= 0.25
         ]
         if earlier:
-            wanted[row_id] = (len(earlier), min(earlier)[1])
+            wanted.append((row_id, len(earlier), min(earlier)[1]))
     found = with_forerunners(frame, 0.25, 3600, near=OTTAWA).collect()
-    assert sorted((row.row_id, (row.forerunner_count, row.forerunner.row_id)) for row in found) == sorted(wanted.items())
+    assert sorted((row.row_id, row.forerunner_count, row.forerunner.row_id) for row in found) == wanted
 
 
 @pytest.mark.parametrize("edges_per_batch", [200_000, 40])
@@ -153,7 +153,8 @@ def test_spelling_suggestions_equal_brute_force(spark):
 def test_runs_equal_brute_force(spark):
     chance, gap = random.Random(5), timedelta(minutes=10)
     starts = [datetime(1969, 12, 31) + timedelta(minutes=chance.randrange(3000)) for _ in range(500)]
-    rows = [(chance.choice("ab"), start, start + timedelta(minutes=chance.choice((0, 0, 0, 45))), 1) for start in starts]
+    lengths = [timedelta(minutes=minutes) for minutes in (0, 0, 0, 45)]
+    rows = [(chance.choice("ab"), start, start + chance.choice(lengths), 1) for start in starts]
 
     runs = defaultdict(list)
     for key, first, last, _ in sorted(rows):

@@ -42,9 +42,10 @@ def test_stored_copy_counts_add_up(spark, raw, sources, tmp_path):
 
 
 def test_holiday_check_shows_disagreement_both_ways(spark, raw, tmp_path):
+    days = [(2014, 7, 1), (2014, 7, 2), (2014, 7, 3), (2014, 9, 1)]
     holidays = {date(2014, 7, 1): "Canada Day", date(2014, 7, 2): "Staff Picnic"}
     rows = {
-        "weather_readings": [reading("A", day, "10:00") for day in ((2014, 7, 1), (2014, 7, 2), (2014, 7, 3), (2014, 9, 1))],
+        "weather_readings": [reading("A", day, "10:00") for day in days],
         "holiday_dates": [{"holiday_date": day, "holiday_name": name} for day, name in holidays.items()],
     }
     assert sorted(holiday_calendar_check(spark, write_only(raw, tmp_path, rows)).collect()) == [

@@ -25,7 +25,8 @@ TINY_PARTITIONS = {
 
 
 @pytest.mark.parametrize(
-    "name", ["import_data", "match_distance_report", "secondary_collisions", "recover_missing_weather", "read_weather_files"]
+    "name",
+    ["import_data", "match_distance_report", "secondary_collisions", "recover_missing_weather", "read_weather_files"],
 )
 def test_results_are_the_same_when_nothing_can_be_broadcast(spark, raw, name):
     with session_settings(spark, NOTHING_IS_SMALL):
@@ -50,14 +51,14 @@ def test_the_hour_scan_reads_only_the_stamps_of_the_first_file(sources):
 
 def test_cleaning_needs_no_shuffle_and_parses_each_value_once(sources):
     mart = DerivedMart(sources)
-    readings, reports = (executed_plan(rows).split("Initial Plan")[0] for rows in (mart.readings("*"), mart.ottawa("*")))
+    readings, reports = executed_plan(mart.readings("*")), executed_plan(mart.ottawa("*"))
     assert "ShuffleQueryStage" not in readings + reports
     assert readings.count("RLIKE") == 0
     assert reports.count("RLIKE") == len(["year first", "month first", "clock"])
 
 
 def test_a_report_joins_only_the_dimensions_that_it_needs(spark, loaded):
-    plan = executed_plan(olap.drill_year(spark, loaded.root.path)).split("Initial Plan")[0]
+    plan = executed_plan(olap.drill_year(spark, loaded.root.path))
     assert plan.count("FileScan") == len(["facts", "hours", "locations"])
     assert "EqualTo(city,Ottawa)" in plan
 

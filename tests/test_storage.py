@@ -10,6 +10,7 @@ from sleetmart.session import session_settings
 from sleetmart.storage import jdbc
 from sleetmart.storage.csv_tables import read_csv, write_csv
 from sleetmart.storage.files import Folder, output_folder, shared_folder
+from sleetmart.storage.staging import TableFolder
 from sleetmart.storage.upserts import UpsertTable
 from sleetmart.storage.warehouse import Warehouse
 from tests.support import assert_same_rows
@@ -25,11 +26,21 @@ def test_csv_round_trip(spark, tmp_path):
     assert_same_rows(read_csv(folder, rows.schema), rows)
 
 
-def test_csv_export_refuses_a_folder_with_other_content(spark, tmp_path):
-    (tmp_path / "notes.txt").write_text("keep me")
+@pytest.mark.parametrize(
+    "write",
+    [
+        lambda root: write_csv(root.spark.range(1), root / "hours"),
+        lambda root: TableFolder(root).replace("hours", root.spark.range(1)),
+        lambda root: Warehouse(root).create(),
+        lambda root: Warehouse(root).drop(),
+    ],
+    ids=["csv", "staging", "create", "drop"],
+)
+def test_a_folder_that_others_filled_is_never_replaced(spark, tmp_path, write):
+    spark.range(5).write.parquet(str(tmp_path / "hours"))
     with pytest.raises(FileExistsError):
-        write_csv(spark.range(1), Folder(spark, tmp_path))
-    assert (tmp_path / "notes.txt").read_text() == "keep me"
+        write(Folder(spark, tmp_path))
+    assert spark.read.parquet(str(tmp_path / "hours")).count() == 5
 
 
 def test_default_output_is_new_and_in_the_shared_folder(spark):

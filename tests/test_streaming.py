@@ -54,7 +54,8 @@ def test_a_collision_waits_for_a_reading_and_takes_a_nearer_one(sources):
     job = CollisionWeatherMatch(sources)
 
     def matched_after(row_id, station):
-        return [row.reading_row_id for row in receive(job, "weather_readings", row_id, reading(station, SPRING, "02:00"))]
+        matches = receive(job, "weather_readings", row_id, reading(station, SPRING, "02:00"))
+        return [match.reading_row_id for match in matches]
 
     assert receive(job, "ottawa_collisions", 1, ottawa("A @ B", "2014-03-09", "2:00:00 AM")) == []
     assert matched_after(10, "WEST") == [10]
@@ -65,8 +66,9 @@ def test_a_collision_waits_for_a_reading_and_takes_a_nearer_one(sources):
 
 def test_a_late_report_joins_two_bursts_across_the_new_year(sources):
     job = LocationBursts(sources)
-    moments = [("2014-12-31", "9:00:00 PM"), ("2014-12-31", "10:00:00 PM"), ("2015-1-1", "2:00:00 AM"), ("2015-1-1", "4:00:00 AM")]
-    for row_id, moment in enumerate(moments):
+    evening = [("2014-12-31", "9:00:00 PM"), ("2014-12-31", "10:00:00 PM")]
+    morning = [("2015-1-1", "2:00:00 AM"), ("2015-1-1", "4:00:00 AM")]
+    for row_id, moment in enumerate(evening + morning):
         bursts = receive(job, "ottawa_collisions", row_id, ottawa("A", *moment))
     assert [burst.report_count for burst in bursts] == [2, 2]
     assert receive(job, "ottawa_collisions", 9, ottawa("A", "2015-1-1", "12:00:00 AM")) == [
