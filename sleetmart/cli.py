@@ -7,6 +7,7 @@ import logging
 import sys
 from collections.abc import Callable, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from sleetmart.catalogue import jobs
@@ -49,7 +50,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.getLogger("sleetmart").setLevel(logging.INFO)
     try:
         options.handler(build_session(options.master, dict(options.conf)), options)
-    except (MissingInput, BrokenKeys) as refusal:
+    except (MissingInput, BrokenKeys, FileExistsError, AnalysisException) as refusal:
         print(f"error: {refusal}", file=sys.stderr)
         return 1
     return 0

@@ -12,7 +12,13 @@ from sleetmart.concurrency import side_by_side
 from sleetmart.plans.collisions import clean_ottawa, clean_toronto, conform
 from sleetmart.plans.facts import accident_facts
 from sleetmart.plans.hours import first_file_stamps, hour_dimension, key_hours
-from sleetmart.plans.locations import distinct_locations, geocode, index_places, key_accidents, link_accidents
+from sleetmart.plans.locations import (
+    distinct_locations,
+    index_places,
+    key_accidents,
+    link_accidents,
+    neighbourhood_points,
+)
 from sleetmart.plans.star import ACCIDENTS, FACTS, HOURS, LOCATIONS, WEATHER, StarTable
 from sleetmart.plans.weather import (
     key_readings,
@@ -111,7 +117,7 @@ class MartLoad:
 
     def geocode(self) -> None:
         """Store the neighbourhood list that the collisions command reads."""
-        self.store.write_places(geocode(self.sources["neighbourhood_names"], self.sources["gazetteer"]))
+        self.store.write_places(neighbourhood_points(self.sources))
 
     def _begin_attempt(self) -> int:
         self.store.warehouse.create()

@@ -20,7 +20,13 @@ from sleetmart.plans import weather
 from sleetmart.plans.collisions import CONFORMED_COLUMNS, at_known_hours, conform, parse_ottawa, parse_toronto
 from sleetmart.plans.facts import index_readings, with_nearest_reading
 from sleetmart.plans.hours import HOLIDAY_COLUMNS, first_file_stamps, hour_dimension, with_calendar
-from sleetmart.plans.locations import LOCATION_IDENTITY, distinct_locations, geocode, index_places, key_accidents
+from sleetmart.plans.locations import (
+    LOCATION_IDENTITY,
+    distinct_locations,
+    index_places,
+    key_accidents,
+    neighbourhood_points,
+)
 from sleetmart.plans.star import HOURS, LOCATIONS, WEATHER, star_join
 from sleetmart.settings import DEFAULT_RULES, Rules
 from sleetmart.sources.tables import Sources
@@ -167,7 +173,7 @@ class DerivedMart(Mart):
         return self.stations.rows
 
     def places(self) -> DataFrame:
-        return geocode(self.sources["neighbourhood_names"], self.sources["gazetteer"])
+        return neighbourhood_points(self.sources)
 
     def hours(self, *columns: str) -> DataFrame:
         hours = self.hour_keys if "hour_key" in columns else self.stamps

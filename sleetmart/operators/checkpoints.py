@@ -28,8 +28,8 @@ class Lookup(NamedTuple):
 
     @property
     def table(self) -> DataFrame:
-        """The rows, marked for broadcast if they proved small."""
-        return F.broadcast(self.stored) if self.is_small else self.stored
+        """The rows, marked for the join that their measured size calls for, whatever Spark would estimate."""
+        return self.stored.hint("broadcast" if self.is_small else "merge")
 
 
 def checkpoint(frame: DataFrame) -> DataFrame:

@@ -20,7 +20,7 @@ from sleetmart.operators.rows import with_columns_once
 SITES_PER_SHARD = 8192
 
 # Narrowing costs a pass over the points. It pays if lists are longer than this on average, or each has a crowd.
-SHORT_LIST = 128
+SHORT_LIST = 64
 CROWD = 20_000
 
 # Powers of two, so that each cell lies wholly inside one cell of the size before.
@@ -69,7 +69,7 @@ class SiteIndex:
         """Add the array ``neighbours``: a point's ``k`` nearest sites, nearest first, or null if it has no site.
 
         An entry holds ``distance_km``, which is null for a point without coordinates, and the site's columns.
-        ``point_count``, if it is known, helps to decide whether narrowing pays.
+        ``point_count``, if it is known, helps to decide whether narrowing pays, which evaluates ``points`` twice.
         """
         crowded = point_count > CROWD * self._lists.rows
         if self._shards == 1:

@@ -1,16 +1,22 @@
 """Neighbourhood points, the distinct locations of collisions, and the keys that tie accidents to them."""
 
+import logging
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sleetmart.functions.geo import is_located, point
 from sleetmart.functions.locations import STREET_COLUMNS
-from sleetmart.operators.checkpoints import measured_checkpoint
+from sleetmart.operators.checkpoints import measured_checkpoint, small_table
 from sleetmart.operators.keys import assign_keys
 from sleetmart.operators.nearest import SiteIndex
 from sleetmart.operators.rows import first_rows
 from sleetmart.plans.collisions import ACCIDENT_DETAILS
 from sleetmart.settings import OTTAWA, TORONTO
+from sleetmart.sources.schemas import SOURCE_SCHEMAS
+from sleetmart.sources.tables import Sources
+
+log = logging.getLogger(__name__)
 
 LOCATION_IDENTITY = ["city", "original_location"]
 LOCATION_DETAILS = (*STREET_COLUMNS, "longitude", "latitude", "hood_name", "is_intersection")
@@ -24,6 +30,14 @@ def geocode(names: DataFrame, gazetteer: DataFrame) -> DataFrame:
     )
 
 
+def neighbourhood_points(sources: Sources) -> DataFrame:
+    """The sources' neighbourhoods, geocoded. Sources that list none leave Ottawa's locations without one."""
+    if "neighbourhood_names" in sources:
+        return geocode(sources["neighbourhood_names"], sources["gazetteer"])
+    log.warning("The sources list no neighbourhoods, so Ottawa's locations get none")
+    return small_table(sources.spark, [], SOURCE_SCHEMAS["gazetteer"])
+
+
 def index_places(places: DataFrame) -> SiteIndex:
     """The geocoded neighbourhoods, ready to be searched from Ottawa's points."""
     sites, found = measured_checkpoint(places.withColumn("city", F.lit(OTTAWA.name)), rows=F.count("*"))

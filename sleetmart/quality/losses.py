@@ -10,7 +10,7 @@ from sleetmart.functions.clock import at_hour, from_twelve_hour_clock, nearest_h
 from sleetmart.functions.conditions import first_failure
 from sleetmart.functions.locations import location_shape
 from sleetmart.mart import DerivedMart
-from sleetmart.operators.checkpoints import lookup
+from sleetmart.operators.checkpoints import checkpoint
 from sleetmart.operators.rows import count_rows, union_all, with_columns_once
 from sleetmart.plans.collisions import ottawa_date
 from sleetmart.plans.hours import STAMP_FIELDS, reading_stamp, with_stamp
@@ -33,7 +33,7 @@ def stage_counts(spark: SparkSession, folder: str) -> DataFrame:
     sources = Sources(spark, folder)
     mart = DerivedMart(sources)
     accidents, reporting = side_by_side(
-        spark, lambda: lookup(mart.collisions(*LOCATION_IDENTITY, "observed_at")).stored, lambda: mart.reporting_hours
+        spark, lambda: checkpoint(mart.collisions(*LOCATION_IDENTITY, "observed_at")), lambda: mart.reporting_hours
     )
     stages = {
         **{name: sources[name] for name in ("station_inventory", "weather_readings", *COLLISION_TABLES.values())},

@@ -43,9 +43,9 @@ def match_distance_report(spark: SparkSession, folder: str) -> DataFrame:
         return SiteIndex(points, order="reading_order", max_sites=mart.station_count)
 
     columns = ("city", "latitude", "longitude", "station_name", "station_latitude", "station_longitude")
-    facts, stations = side_by_side(spark, lambda: mart.facts(*columns), index_stations)
+    matches, stations = side_by_side(spark, lambda: lookup(count_by(mart.facts(*columns), *columns)), index_stations)
     return (
-        stations.nearest(count_by(facts, *columns))
+        stations.nearest(matches.stored, matches.rows)
         .withColumn("km", distance_km(point(), point("station_")))
         .withColumn("nearest_km", distance_km(point(), point("nearest.")))
         .groupBy("city", "station_name")

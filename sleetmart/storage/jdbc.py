@@ -4,18 +4,23 @@ import uuid
 from collections.abc import Iterator, Mapping
 from contextlib import closing, contextmanager
 from dataclasses import dataclass, field
+from functools import partial
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 
+from sleetmart.concurrency import side_by_side
 from sleetmart.plans.star import DIMENSIONS, FACTS, STAR_TABLES, STORED_KEY, Star, StarTable
 from sleetmart.session import runs_in_one_process
 
 SETTING_PREFIX = "spark.sleetmart.jdbc."
-MAX_CONNECTIONS = 8
+CONNECTIONS_PER_TABLE = 8
 ROWS_PER_BATCH = 10_000
 
 _SQL_TYPES = {"bigint": "BIGINT", "int": "INTEGER", "double": "DOUBLE PRECISION", "boolean": "BOOLEAN", "date": "DATE"}
+
+# Derby is to leave no log file behind, and a writer is to outwait another that has locked a whole table.
+_DERBY_PROPERTIES = {"derby.stream.error.method": "java.io.Writer.nullWriter", "derby.locks.waitTimeout": "-1"}
 _DERBY_DROPPED = "08006"
 
 
@@ -39,8 +44,8 @@ class Database:
                     exists = found.next()
                 if not exists:
                     statement.executeUpdate(self._definition(table))
-        for table in STAR_TABLES:
-            self._append(table, star[table])
+        side_by_side(self.spark, *(partial(self._append, table, star[table]) for table in DIMENSIONS))
+        self._append(FACTS, star[FACTS])
 
     def read(self, table: StarTable) -> DataFrame:
         """A table's rows, fetched in parallel by ranges of its key."""
@@ -49,13 +54,12 @@ class Database:
     def _append(self, table: StarTable, rows: DataFrame) -> None:
         if key_range := self._key_range(table):
             rows = rows.join(self._read(table, key_range), table.key, "left_anti")
-        writer = table.to_stored(rows).write.options(batchsize=ROWS_PER_BATCH, numPartitions=MAX_CONNECTIONS)
+        writer = table.to_stored(rows).write.options(batchsize=ROWS_PER_BATCH, numPartitions=CONNECTIONS_PER_TABLE)
         writer.jdbc(self.url, f'"{table.name}"', "append", dict(self.properties))
 
     def _read(self, table: StarTable, key_range: tuple[int, int]) -> DataFrame:
-        rows = self.spark.read.jdbc(
-            self.url, f'"{table.name}"', _own_key(table), *key_range, MAX_CONNECTIONS, properties=dict(self.properties)
-        )
+        reader = self.spark.read.options(**self.properties, fetchsize=ROWS_PER_BATCH)
+        rows = reader.jdbc(self.url, f'"{table.name}"', _own_key(table), *key_range, CONNECTIONS_PER_TABLE)
         return table.from_stored(rows)
 
     def _key_range(self, table: StarTable) -> tuple[int, int] | None:
@@ -97,7 +101,8 @@ def configured_database(spark: SparkSession) -> Iterator[Database]:
         raise ValueError(f"Set {SETTING_PREFIX}url: executors cannot see a database inside this process")
 
     java = spark._jvm.java
-    java.lang.System.getProperties().putIfAbsent("derby.stream.error.method", "java.io.Writer.nullWriter")
+    for name, value in _DERBY_PROPERTIES.items():
+        java.lang.System.getProperties().putIfAbsent(name, value)
     url = f"jdbc:derby:memory:sleetmart{uuid.uuid4().hex}"
     java.sql.DriverManager.getConnection(f"{url};create=true").close()
     try:

@@ -6,11 +6,13 @@ state store only what the inventory and the calendar bound, and keeps whatever g
 
 from abc import ABC, abstractmethod
 from collections.abc import Mapping
+from functools import cached_property, partial
 
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from sleetmart.concurrency import side_by_side
 from sleetmart.mart import DerivedMart
 from sleetmart.session import session_settings
 from sleetmart.sources.schemas import SOURCE_SCHEMAS
@@ -54,7 +56,7 @@ class StreamJob(ABC):
 
     def start(self, **trigger: object) -> StreamingQuery:
         """Start or resume the stream with a trigger such as ``processingTime="1 minute"``."""
-        writer = self._writer().option("checkpointLocation", (self.home / "checkpoint").path).trigger(**trigger)
+        writer = self._checkpointed_writer.trigger(**trigger)
         with session_settings(self.spark, self.stream_settings):
             return writer.start()
 
@@ -68,11 +70,12 @@ class StreamJob(ABC):
         Rows are dealt out to the waves with no regard to time, and the job stops and resumes after each wave.
         """
         holding = self.home / "holding"
-        for table in self.inputs:
-            self.inbox(table).create()
+
+        def deal(table: str) -> None:
             dealt = self.known.sources[table].withColumn("wave", F.pmod(F.xxhash64("row_id"), F.lit(waves)))
             dealt.write.partitionBy("wave").parquet((holding / table).path)
 
+        side_by_side(self.spark, lambda: self._checkpointed_writer, *(partial(deal, table) for table in self.inputs))
         for wave in range(waves):
             for table in self.inputs:
                 if (files := holding / table / f"wave={wave}").exists():
@@ -80,6 +83,10 @@ class StreamJob(ABC):
             self.catch_up()
         return self.table()
 
+    @cached_property
+    def _checkpointed_writer(self) -> DataStreamWriter:
+        return self._writer().option("checkpointLocation", (self.home / "checkpoint").path)
+
     def _arrivals(self, table: str) -> DataFrame:
         self.inbox(table).create()
         reader = self.spark.readStream.options(recursiveFileLookup=True, maxBytesPerTrigger=MAX_BYTES_PER_BATCH)
