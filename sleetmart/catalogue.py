@@ -14,8 +14,9 @@ def jobs() -> dict[str, Callable[..., DataFrame]]:
     """The jobs by name, package by package."""
     found = {}
     for package in (import_module(f"sleetmart.{name}") for name in JOB_PACKAGES):
-        for info in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
-            for name, function in inspect.getmembers(import_module(info.name), inspect.isfunction):
-                if not name.startswith("_") and list(inspect.signature(function).parameters)[:2] == ["spark", "folder"]:
+        for module in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
+            for name, function in inspect.getmembers(import_module(module.name), inspect.isfunction):
+                is_public = function.__module__ == module.name and not name.startswith("_")
+                if is_public and list(inspect.signature(function).parameters)[:2] == ["spark", "folder"]:
                     found[name] = function
     return found

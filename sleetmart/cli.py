@@ -18,6 +18,7 @@ from sleetmart.quality.audits import BrokenKeys, key_statistics, require_sound_k
 from sleetmart.session import build_session
 from sleetmart.sources.delivery import FILE_KINDS
 from sleetmart.sources.line_files import DeliveredFiles, scan_files
+from sleetmart.sources.schemas import COLLISION_TABLES
 from sleetmart.sources.tables import Sources
 from sleetmart.storage.store import MartStore
 from sleetmart.streaming.collisions import CollisionWeatherMatch, HourlyCollisionCounts, LocationBursts
@@ -37,6 +38,9 @@ STREAMS = {
 
 Handler = Callable[[SparkSession, argparse.Namespace], None]
 
+_CITIES = {city.name: city for city in COLLISION_TABLES}
+_REPEATABLE = {"action": "append", "default": [], "metavar": "NAME=VALUE"}
+
 
 def main(arguments: Sequence[str] | None = None) -> int:
     """Run one command, and return the exit status."""
@@ -73,7 +77,8 @@ def _geocode(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _load(spark: SparkSession, options: argparse.Namespace) -> None:
     """Load the star, or parts of it, from raw Parquet tables."""
-    load = MartLoad(Sources(spark, options.sources), _store(spark, options), on_published=_print_count)
+    store = _store(spark, options)
+    load = MartLoad(Sources(spark, options.sources), store, store.rules().updated(dict(options.rule)), _print_count)
     if options.resume:
         load.resume()
     elif options.only:
@@ -84,16 +89,18 @@ def _load(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _load_csv(spark: SparkSession, options: argparse.Namespace) -> None:
     """Load the star from raw CSV files."""
-    lookups = Sources(spark, options.sources)
+    lookups, store = Sources(spark, options.sources), _store(spark, options)
     if options.neighbourhoods:
         lookups = lookups.with_place_list(options.neighbourhoods)
-    for table, rows in load_delivery(scan_files(spark, options.files), lookups, _store(spark, options)).items():
+    rules = store.rules().updated(dict(options.rule))
+    for table, rows in load_delivery(scan_files(spark, options.files), lookups, store, rules).items():
         _print_count(table, rows)
 
 
 def _merge_collisions(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Merge the sources' Ottawa reports into a loaded mart."""
-    merge_collisions(_store(spark, options), Sources(spark, options.sources)["ottawa_collisions"])
+    """Merge one city's reports from the sources into a loaded mart."""
+    city = _CITIES[options.city]
+    merge_collisions(_store(spark, options), Sources(spark, options.sources)[COLLISION_TABLES[city]], city)
 
 
 def _merge_weather(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -120,8 +127,7 @@ def _sql(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _run(spark: SparkSession, options: argparse.Namespace) -> None:
     """Run a report, check, analysis or model by name."""
-    parameters = {name: _json_or_text(value) for name, value in options.set}
-    _deliver(jobs()[options.job](spark, options.folder, **parameters), options)
+    _deliver(jobs()[options.job](spark, options.folder, **dict(options.set)), options)
 
 
 def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -137,13 +143,14 @@ def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="sleetmart", description=__doc__)
     parser.add_argument("--master", help="Spark master, if not given to spark-submit")
-    parser.add_argument("--conf", type=_pair, action="append", default=[], metavar="NAME=VALUE", help="Spark setting")
+    parser.add_argument("--conf", type=_pair, help="Spark setting", **_REPEATABLE)
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
-    mart, sources, result = (argparse.ArgumentParser(add_help=False) for _ in range(3))
+    mart, sources, rules, result = (argparse.ArgumentParser(add_help=False) for _ in range(4))
     mart.add_argument("--mart", required=True, help="the mart's root folder")
     mart.add_argument("--database", help="the name of the star's database in Spark's catalog")
     sources.add_argument("--sources", required=True, help="folder of raw Parquet tables")
+    rules.add_argument("--rule", type=_parameter, help="change one of the rules, as in radius_km=50", **_REPEATABLE)
     result.add_argument("--save", metavar="FOLDER", help="write the whole result to a new Parquet folder")
     result.add_argument("--rows", type=int, default=50, help="how many rows to print otherwise")
 
@@ -156,17 +163,17 @@ def _parser() -> argparse.ArgumentParser:
     command("drop", _drop, mart)
     command("geocode", _geocode, mart, sources)
 
-    extent = command("load", _load, mart, sources).add_mutually_exclusive_group()
+    extent = command("load", _load, mart, sources, rules).add_mutually_exclusive_group()
     extent.add_argument("--only", nargs="+", choices=COMMANDS, help="run just these commands")
     extent.add_argument("--resume", action="store_true", help="skip the commands that have finished")
 
-    load_csv = command("load-csv", _load_csv, mart)
+    load_csv = command("load-csv", _load_csv, mart, rules)
     load_csv.add_argument("files", nargs="+", type=_files, metavar="KIND[:GROUP]=PATH", help="as in weather:1=a.csv")
     lookups = load_csv.add_mutually_exclusive_group(required=True)
     lookups.add_argument("--sources", help="folder with the neighbourhood names, the gazetteer and any holidays")
     lookups.add_argument("--neighbourhoods", metavar="CSV", help="geocoded list: number, name, latitude, longitude")
 
-    command("merge-collisions", _merge_collisions, mart, sources)
+    command("merge-collisions", _merge_collisions, mart, sources).add_argument("city", choices=_CITIES)
     command("merge-weather", _merge_weather, mart, sources)
     command("audit", _audit, mart)
     command("sql", _sql, mart, result).add_argument("statement")
@@ -174,7 +181,7 @@ def _parser() -> argparse.ArgumentParser:
     run = command("run", _run, result)
     run.add_argument("job", choices=jobs(), metavar="JOB", help="see the jobs command")
     run.add_argument("folder", help="a loaded mart or a folder of raw tables")
-    run.add_argument("--set", type=_pair, action="append", default=[], metavar="NAME=VALUE", help="job parameter")
+    run.add_argument("--set", type=_parameter, help="job parameter", **_REPEATABLE)
 
     stream = command("stream", _stream, sources, result)
     stream.add_argument("job", choices=STREAMS)
@@ -217,8 +224,10 @@ def _files(text: str) -> DeliveredFiles:
     return DeliveredFiles(path, kind, int(group or 0))
 
 
-def _json_or_text(value: str) -> object:
+def _parameter(text: str) -> tuple[str, object]:
+    """A name and its value, which is read as JSON if it is JSON and is text otherwise."""
+    name, value = _pair(text)
     try:
-        return json.loads(value)
+        return name, json.loads(value)
     except ValueError:
-        return value
+        return name, value

@@ -28,7 +28,7 @@ from sleetmart.plans.weather import (
     weather_dimension,
 )
 from sleetmart.quality.audits import require_sound_keys
-from sleetmart.settings import DEFAULT_RULES, Rules
+from sleetmart.settings import Rules
 from sleetmart.sources.tables import Sources
 from sleetmart.storage.csv_tables import write_csv
 from sleetmart.storage.journal import FINISHED, STARTED, Entry, Journal
@@ -81,6 +81,7 @@ def require_finished(store: MartStore, *commands: str) -> None:
 class MartLoad:
     """Loads raw tables into a store. Every command replaces its own output, so all are safe to repeat.
 
+    ``rules`` default to those of the store's last load; new ones must start from the hours command.
     ``on_published`` is called with each table's name and row count as soon as the table is written.
     """
 
@@ -88,12 +89,12 @@ class MartLoad:
         self,
         sources: Sources,
         store: MartStore,
-        rules: Rules = DEFAULT_RULES,
+        rules: Rules | None = None,
         on_published: Callable[[str, int], None] | None = None,
     ):
         self.sources = sources
         self.store = store
-        self.rules = rules
+        self.rules = rules or store.rules()
         self.row_counts: dict[str, int] = {}
         self._on_published = on_published
 
@@ -131,6 +132,8 @@ class MartLoad:
             "facts": self._load_facts,
         }
         require_finished(self.store, *COMMANDS[name].needs)
+        if COMMANDS[name].needs and self.rules != self.store.rules():
+            raise MissingInput(f"The {name} command cannot build on tables that were staged under other rules")
         started = time.monotonic()
         self.store.journal.record(attempt, name, STARTED)
         steps[name]()
@@ -138,6 +141,7 @@ class MartLoad:
         log.info("The %s command took %.1f s", name, time.monotonic() - started)
 
     def _load_hours(self) -> None:
+        self.store.write_rules(self.rules)
         stamps = first_file_stamps(self.sources["weather_readings"], self.rules)
         hours = self.store.staging.replace("observed_hours", key_hours(stamps))
         self._publish(HOURS, hour_dimension(hours, self.sources))

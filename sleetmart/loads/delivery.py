@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from sleetmart.loads.commands import MartLoad
 from sleetmart.plans.star import star_join
+from sleetmart.settings import Rules
 from sleetmart.sources.delivery import FILE_KINDS, LINE_VERDICTS, Delivery
 from sleetmart.sources.line_files import number_lines, scan_unpacked, unpack
 from sleetmart.sources.tables import Sources
@@ -23,7 +24,7 @@ def quarantine_faults(delivery: Delivery, quarantine: TableFolder) -> DataFrame:
     return files.select("file_name", "file_kind", "missing_headers", "accepted", *counts)
 
 
-def load_delivery(scanned: DataFrame, lookups: Sources, store: MartStore) -> dict[str, int]:
+def load_delivery(scanned: DataFrame, lookups: Sources, store: MartStore, rules: Rules | None = None) -> dict[str, int]:
     """Load the star from scanned files, and return each table's row count. Faulty files and lines are skipped.
 
     ``lookups`` supplies the neighbourhood names, the gazetteer and the holidays.
@@ -34,7 +35,7 @@ def load_delivery(scanned: DataFrame, lookups: Sources, store: MartStore) -> dic
         kind.table: store.staging.replace(f"delivered_{kind.table}", delivery.raw_table(name))
         for name, kind in FILE_KINDS.items()
     }
-    load = MartLoad(lookups.replacing(**tables), store)
+    load = MartLoad(lookups.replacing(**tables), store, rules)
     load.run_all()
     return load.row_counts
 

@@ -98,11 +98,10 @@ class Mart(ABC):
 class StoredMart(Mart):
     """A mart whose load has finished."""
 
-    def __init__(self, store: MartStore, rules: Rules = DEFAULT_RULES):
+    def __init__(self, store: MartStore):
         require_finished(store, *COMMANDS)
         self.spark = store.spark
         self.store = store
-        self.rules = rules
 
     @computed_once
     def station_count(self) -> int:
@@ -125,7 +124,7 @@ class StoredMart(Mart):
         return self.store.staging["clean_toronto"].select(*columns)
 
     def collisions(self, *columns: str) -> DataFrame:
-        return conform(self.ottawa("*"), self.toronto("*"), self.rules).select(*columns)
+        return conform(self.ottawa("*"), self.toronto("*"), self.store.rules()).select(*columns)
 
     def locations(self, *columns: str) -> DataFrame:
         return self.store.staging["locations"].select(*columns)

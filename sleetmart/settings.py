@@ -1,8 +1,9 @@
 """The cities that the mart covers and the rules by which it accepts data."""
 
-from dataclasses import dataclass
+from collections.abc import Mapping
+from dataclasses import dataclass, replace
 from math import inf
-from typing import NamedTuple
+from typing import Any, NamedTuple
 
 
 class City(NamedTuple):
@@ -68,5 +69,17 @@ class Rules:
     # Toronto's clock is taken as UTC and published as Eastern Standard Time.
     toronto_clock_shift: int = -5
 
+    def updated(self, values: Mapping[str, Any]) -> "Rules":
+        """These rules with some replaced by plain values, as JSON gives them."""
+
+        def typed(name: str, value: Any) -> Any:
+            if name == "location_shapes":
+                return tuple(LocationShape(*shape) for shape in value)
+            if isinstance(getattr(self, name), Limits):
+                return Limits(*value)
+            return tuple(value) if isinstance(value, list) else value
+
+        return replace(self, **{name: typed(name, value) for name, value in values.items()})
+
 
 DEFAULT_RULES = Rules()

@@ -2,6 +2,7 @@
 
 import tempfile
 import uuid
+from contextlib import closing
 
 from pyspark.sql import SparkSession
 
@@ -51,8 +52,19 @@ class Folder:
 
     def mark(self, name: str) -> None:
         """Leave an empty marker file in the folder."""
+        self.write_text(name, "")
+
+    def write_text(self, name: str, text: str) -> None:
+        """Write a small file in the folder."""
+        file_system, path = (self / name)._resolve()
+        with closing(file_system.create(path)) as stream:
+            stream.write(text.encode())
+
+    def read_text(self, name: str) -> str:
+        """Read a small file of the folder."""
         file_system, path = (self / name)._resolve()
-        file_system.create(path).close()
+        with closing(file_system.open(path)) as stream:
+            return bytes(stream.readAllBytes()).decode()
 
     def claim(self) -> "Folder":
         """Note beside the folder that this library makes it, and return it. One that others have filled is refused.

@@ -1,7 +1,12 @@
 """Everything that a loaded mart keeps under its root folder."""
 
+import json
+from dataclasses import asdict
+
 from pyspark.sql import DataFrame, SparkSession
 
+from sleetmart.settings import DEFAULT_RULES, Rules
+from sleetmart.sources.schemas import SOURCE_SCHEMAS
 from sleetmart.storage.csv_tables import read_csv, write_csv
 from sleetmart.storage.files import output_folder
 from sleetmart.storage.journal import DROPPED, Journal
@@ -9,7 +14,8 @@ from sleetmart.storage.staging import TableFolder
 from sleetmart.storage.warehouse import Warehouse
 
 PLACES = "neighbourhoods_csv"
-PLACE_SCHEMA = "row_id bigint, place_name string, latitude double, longitude double"
+
+_RULES_FILE = "rules.json"
 
 
 class MartStore:
@@ -26,6 +32,16 @@ class MartStore:
         self.quarantine = TableFolder(self.root / "quarantine")
         self.journal = Journal(self.root / "journal")
 
+    def write_rules(self, rules: Rules) -> None:
+        """Keep the rules of a load, so that later commands, merges and reports apply the same ones."""
+        self.journal.folder.write_text(_RULES_FILE, json.dumps(asdict(rules), indent=2))
+
+    def rules(self) -> Rules:
+        """The rules under which the mart was loaded; the defaults if it has not been."""
+        if not (self.journal.folder / _RULES_FILE).exists():
+            return DEFAULT_RULES
+        return DEFAULT_RULES.updated(json.loads(self.journal.folder.read_text(_RULES_FILE)))
+
     def drop_star(self) -> None:
         """Drop the published tables, after noting that no command's output is current any longer."""
         for entry in self.journal.latest().values():
@@ -38,7 +54,7 @@ class MartStore:
 
     def places(self) -> DataFrame:
         """The stored neighbourhood list."""
-        return read_csv(self.staging.folder / PLACES, PLACE_SCHEMA)
+        return read_csv(self.staging.folder / PLACES, SOURCE_SCHEMAS["gazetteer"])
 
     def station_count(self) -> int:
         """The number of staged stations, which bounds the candidates of any weather match."""

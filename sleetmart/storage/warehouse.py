@@ -2,6 +2,7 @@
 
 import hashlib
 import uuid
+from itertools import filterfalse
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -23,28 +24,36 @@ class Warehouse:
     def __init__(self, folder: Folder, database: str | None = None):
         self.spark = folder.spark
         self.folder = folder
-        self.database = database or f"sleetmart_{hashlib.sha256(folder.path.encode()).hexdigest()[:12]}"
+        self.database = database or f"sleetmart_{hashlib.sha256(folder.absolute_path().encode()).hexdigest()[:12]}"
         if not self.database.isidentifier():
             raise ValueError(f"Not a usable database name: {self.database!r}")
+        self._description = f"Part of the sleetmart star in {folder.absolute_path()}"
 
     def name_of(self, table: StarTable) -> str:
         """The table's name in SQL."""
         return f"{self.database}.{table.name}"
 
     def exists(self, table: StarTable) -> bool:
-        """Whether the session's catalog knows the table."""
-        return self.spark.catalog.tableExists(self.name_of(table))
+        """Whether the session's catalog knows the table. Somebody else's table under its name is an error."""
+        name = self.name_of(table)
+        if not self.spark.catalog.tableExists(name):
+            return False
+        if self.spark.catalog.getTable(name).description != self._description:
+            raise FileExistsError(f"The table {name} does not belong to the star in {self.folder}")
+        return True
 
     def create(self) -> None:
         """Create the database and those of the five tables that are absent. Stored rows are kept."""
-        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.database} LOCATION {_literal(self.folder)}")
-        for table in STAR_TABLES:
+        home = _literal(self.folder.absolute_path())
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.database} LOCATION {home}")
+        for table in filterfalse(self.exists, STAR_TABLES):
             location = (self.folder / table.name).claim()
             location.create()
             partitioning = f"PARTITIONED BY ({FACT_PARTITION})" if table is FACTS else ""
             self.spark.sql(
                 f"CREATE TABLE IF NOT EXISTS {self.name_of(table)} ({_schema(table)}) USING parquet "
-                f"OPTIONS (partitionOverwriteMode 'static') {partitioning} LOCATION {_literal(location)}"
+                f"OPTIONS (partitionOverwriteMode 'static') {partitioning} "
+                f"LOCATION {_literal(location.absolute_path())} COMMENT {_literal(self._description)}"
             )
         if (self.folder / FACTS.name).names():
             self.spark.catalog.recoverPartitions(self.name_of(FACTS))
@@ -53,7 +62,8 @@ class Warehouse:
         """Drop the five tables and their rows, facts first. Other tables stay, and absent ones are no error."""
         self.recover()
         for table in reversed(STAR_TABLES):
-            self.spark.sql(f"DROP TABLE IF EXISTS {self.name_of(table)}")
+            if self.exists(table):
+                self.spark.sql(f"DROP TABLE {self.name_of(table)}")
             location = self.folder / table.name
             if location.exists():
                 small_table(self.spark, [], _schema(table)).write.mode("overwrite").parquet(location.claim().path)
@@ -107,6 +117,6 @@ def _stored(table: StarTable, rows: DataFrame) -> DataFrame:
     return stored
 
 
-def _literal(folder: Folder) -> str:
-    escaped = folder.absolute_path().replace("\\", "\\\\").replace("'", "\\'")
+def _literal(text: str) -> str:
+    escaped = text.replace("\\", "\\\\").replace("'", "\\'")
     return f"'{escaped}'"

@@ -98,7 +98,7 @@ class CollisionWeatherMatch(StreamJob):
     def _absorb(self, batch: DataFrame, batch_id: int) -> None:
         # Only collisions have a row_id, so each of them stays, while a station's repeats shrink to the first.
         kept = first_rows(batch, ["row_id", "observed_at", "latitude", "longitude"], F.struct("reading_row_id"))
-        logged = self._log.read(self._log.write(batch_id, kept))
+        logged = self._log.add(batch_id, kept)
 
         is_new = F.col("batch") == batch_id
         readings = logged.where("reading_row_id IS NOT NULL")

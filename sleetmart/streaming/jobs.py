@@ -8,7 +8,7 @@ from abc import ABC, abstractmethod
 from collections.abc import Mapping
 from functools import cached_property, partial
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
@@ -93,30 +93,23 @@ class StreamJob(ABC):
         return reader.schema(SOURCE_SCHEMAS[table]).parquet(self.inbox(table).path)
 
 
-def month_number(moment: Column | str) -> Column:
-    """A month as one integer, such as 201407."""
-    return F.year(moment) * 100 + F.month(moment)
-
-
 class BatchLog:
     """The rows that each batch contributed, in a folder per batch, so that a repeated batch replaces itself.
 
-    Rows have an ``observed_at`` and are sorted by its month, which lets a reader skip the months it does not need.
+    Rows have an ``observed_at`` and are sorted by its day, which lets a reader skip the days it does not need.
     """
 
     def __init__(self, folder: Folder, schema: str):
         self.folder = folder
-        self.schema = f"{schema}, month int"
+        self.schema = f"{schema}, day_no int, batch bigint"
 
-    def write(self, batch_id: int, rows: DataFrame) -> set[int]:
-        """Store a batch's rows, and return the months that they fall in."""
+    def add(self, batch_id: int, rows: DataFrame) -> DataFrame:
+        """Log a batch, and return all logged rows of the days that it touches, each with its ``batch``."""
         observation = Observation()
-        dated = rows.withColumn("month", month_number("observed_at")).sortWithinPartitions("month")
-        observed = dated.observe(observation, F.collect_set("month").alias("months"))
+        dated = rows.withColumn("day_no", F.unix_date(F.col("observed_at").cast("date")))
+        observed = dated.sortWithinPartitions("day_no").observe(observation, F.collect_set("day_no").alias("days"))
         observed.write.mode("overwrite").parquet((self.folder.claim() / f"batch={batch_id}").path)
-        return set(observation.get["months"])
 
-    def read(self, months: set[int]) -> DataFrame:
-        """All rows of the given months, each with the ``batch`` that brought it."""
-        rows = self.folder.spark.read.schema(f"{self.schema}, batch bigint").parquet(self.folder.path)
-        return rows.where(F.col("month").isin(sorted(months))).drop("month")
+        days = ", ".join(map(str, observation.get["days"]))
+        logged = self.folder.spark.read.schema(self.schema).parquet(self.folder.path)
+        return logged.where(f"day_no IN ({days})" if days else "false").drop("day_no")

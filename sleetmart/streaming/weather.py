@@ -62,9 +62,8 @@ class DailyStationWeather(StreamJob):
         return readings.writeStream.foreachBatch(self._absorb)
 
     def _absorb(self, batch: DataFrame, batch_id: int) -> None:
-        months = self._seen.write(batch_id, batch.distinct())
         days = (
-            self._seen.read(months)
+            self._seen.add(batch_id, batch.distinct())
             .groupBy("station_name", "observed_at", "temperature")
             .agg(F.min("batch").alias("batch"))
             .groupBy("station_name", F.col("observed_at").cast("date").alias("date"))

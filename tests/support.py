@@ -17,14 +17,16 @@ from sleetmart.sources.schemas import SOURCE_SCHEMAS
 
 
 def start_session(scratch: Path) -> SparkSession:
-    """A local session in a zone with daylight saving, on which no result may depend."""
+    """A local session in a zone with daylight saving, on which no result may depend. A failed task runs again."""
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "America/Toronto",
         "spark.sql.warehouse.dir": str(scratch / "warehouse"),
         "spark.driver.memory": "4g",
+        # Tiny inputs never repay the JVM's optimising compiler.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
     }
-    spark = build_session("local[*]", settings)
+    spark = build_session("local[*,2]", settings)
     spark.sparkContext.setLogLevel("ERROR")
     return spark
 

@@ -3,13 +3,16 @@
 import shutil
 
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from sleetmart.loads.commands import COMMANDS, MartLoad, MissingInput, finished_commands
 from sleetmart.loads.incremental import merge_collisions, merge_readings
-from sleetmart.mart import open_mart
-from sleetmart.plans.star import ACCIDENTS, FACTS, HOURS, LOCATIONS, STAR_TABLES, WEATHER
+from sleetmart.mart import DerivedMart, open_mart
+from sleetmart.plans.star import ACCIDENTS, FACTS, HOURS, LOCATIONS, STAR_TABLES, WEATHER, star_join
 from sleetmart.quality.audits import BrokenKeys, foreign_key_violations, primary_key_violations, require_sound_keys
+from sleetmart.settings import TORONTO, Limits, Rules
+from sleetmart.sources.tables import Sources
 from sleetmart.storage.store import MartStore
 from sleetmart.storage.warehouse import Warehouse
 from tests.support import assert_same_rows, expected_rows
@@ -46,6 +49,56 @@ def test_reloading_one_subject_makes_the_facts_stale_until_resumed(spark, source
         assert_same_rows(copy.warehouse.read(table), loaded.warehouse.read(table))
 
 
+def test_a_load_whose_tasks_all_fail_once_gives_the_same_star(spark, sources, loaded):
+    def fail_at_the_end_of_the_first_attempt(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise ConnectionError("a lost executor, made up for the test")
+
+    flaky = {
+        name: sources[name].repartition(3).mapInArrow(fail_at_the_end_of_the_first_attempt, sources[name].schema)
+        for name in ("weather_readings", "ottawa_collisions", "station_inventory")
+    }
+    load = MartLoad(sources.replacing(**flaky), MartStore(spark))
+    load.run_all()
+    for table, rows in loaded.warehouse.star().items():
+        assert_same_rows(load.store.warehouse.read(table), rows)
+        assert load.row_counts[table.name] == rows.count()
+
+
+def test_a_mart_remembers_its_rules(spark, sources, loaded):
+    store, rules = MartStore(spark), Rules(humidity=Limits(0, 60), month_first_years=(2016, 2017))
+    MartLoad(sources, store, rules).run("hours")
+    assert store.rules() == rules
+    with pytest.raises(MissingInput, match="other rules"):
+        MartLoad(sources, store, Rules()).run("weather")
+    MartLoad(sources, store).run("weather")
+    drier = loaded.warehouse.read(WEATHER).where("relative_humidity <= 60")
+    assert_same_rows(store.warehouse.read(WEATHER).drop("weather_key"), drier.drop("weather_key"))
+
+
+def test_holidays_and_neighbourhoods_are_optional(spark, sources, loaded):
+    required = ("weather_readings", "station_inventory", "ottawa_collisions", "toronto_collisions")
+    mart = DerivedMart(Sources(spark).replacing(**{name: sources[name] for name in required}))
+    published_years = "year BETWEEN 2012 AND 2018"
+    hours = mart.hours(*HOURS.columns).where(published_years)
+    assert_same_rows(hours, loaded.warehouse.read(HOURS).where(published_years))
+    ottawa = mart.locations("city", "neighbourhood").where("city = 'Ottawa'")
+    assert ottawa.distinct().collect() == [("Ottawa", None)]
+
+
+def test_late_toronto_reports_take_the_next_keys(spark, sources, loaded, copy):
+    resent = sources["toronto_collisions"].withColumn("row_id", -1 - F.col("row_id"))
+    merge_collisions(copy, resent, TORONTO)
+    require_sound_keys(copy.warehouse.star())
+    assert_same_rows(copy.warehouse.read(LOCATIONS), loaded.warehouse.read(LOCATIONS))
+
+    before, after = star_join(loaded.warehouse.star()), star_join(copy.warehouse.star())
+    is_new = F.col("accident_key") >= loaded.warehouse.read(ACCIDENTS).count()
+    assert_same_rows(after.where(~is_new), before)
+    assert_same_rows(after.where(is_new).drop("accident_key"), before.where("city = 'Toronto'").drop("accident_key"))
+
+
 def test_nothing_counts_as_finished_after_a_drop(copy):
     copy.drop_star()
     assert not finished_commands(copy.journal)

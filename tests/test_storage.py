@@ -97,6 +97,14 @@ def test_drop_leaves_other_tables_and_no_rows_behind(spark, loaded, tmp_path):
     assert spark.table(warehouse.name_of(FACTS)).isEmpty()
 
 
+def test_a_table_of_another_mart_is_neither_reused_nor_dropped(spark, loaded, tmp_path):
+    intruder = Warehouse(Folder(spark, tmp_path), loaded.warehouse.database)
+    for action in (intruder.create, intruder.drop):
+        with pytest.raises(FileExistsError):
+            action()
+    assert all(map(loaded.warehouse.exists, STAR_TABLES))
+
+
 def test_another_catalog_can_attach_the_stored_star(spark, loaded):
     attached = Warehouse(loaded.warehouse.folder, "attached")
     attached.create()
