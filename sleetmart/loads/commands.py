@@ -31,7 +31,7 @@ from sleetmart.quality.audits import require_sound_keys
 from sleetmart.settings import Rules
 from sleetmart.sources.tables import Sources
 from sleetmart.storage.csv_tables import write_csv
-from sleetmart.storage.journal import FINISHED, STARTED, Entry, Journal
+from sleetmart.storage.journal import FINISHED, STARTED, Entry
 from sleetmart.storage.store import PLACES, MartStore
 
 log = logging.getLogger(__name__)
@@ -59,22 +59,26 @@ class MissingInput(Exception):
     """A job needs the output of a load command that has not finished."""
 
 
-def finished_commands(journal: Journal) -> dict[str, Entry]:
-    """The commands whose output is current: they finished, and did so after everything that they need."""
-    latest, finished = journal.latest(), {}
+def finished_commands(store: MartStore) -> dict[str, Entry]:
+    """The commands whose output is current: they finished after all that they need, and their tables are there."""
+    latest, finished = store.journal.latest(), {}
     for name, command in COMMANDS.items():
         entry = latest.get(name)
-        if entry and entry.event == FINISHED:
-            if all(need in finished and finished[need].sequence < entry.sequence for need in command.needs):
-                finished[name] = entry
+        if (
+            entry is not None
+            and entry.event == FINISHED
+            and all(need in finished and finished[need].sequence < entry.sequence for need in command.needs)
+            and all(table in store.staging for table in command.stages)
+        ):
+            finished[name] = entry
     return finished
 
 
 def require_finished(store: MartStore, *commands: str) -> None:
-    """Raise :class:`MissingInput` unless these commands are current and their staged tables are still there."""
-    finished = finished_commands(store.journal)
+    """Raise :class:`MissingInput` unless the output of these commands is current."""
+    finished = finished_commands(store)
     for name in commands:
-        if name not in finished or not all(table in store.staging for table in COMMANDS[name].stages):
+        if name not in finished:
             raise MissingInput(f"The staged output of the {name} command is absent or out of date in {store.root}")
 
 
@@ -107,7 +111,7 @@ class MartLoad:
 
     def resume(self) -> None:
         """Run, whole, the commands that have not finished or whose inputs have been reloaded since."""
-        finished = finished_commands(self.store.journal)
+        finished = finished_commands(self.store)
         self.run(*(name for name in COMMANDS if name not in finished))
 
     def run(self, *commands: str) -> None:

@@ -37,7 +37,7 @@ def resume_staged_import(spark: SparkSession, folder: str) -> DataFrame:
 
     writers = [
         (table.name, command, entry.attempt)
-        for command, entry in finished_commands(store.journal).items()
+        for command, entry in finished_commands(store).items()
         for table in COMMANDS[command].publishes
     ]
     history = small_table(spark, writers, "table_name string, command_name string, finished_in int")

@@ -49,7 +49,7 @@ def _simplified(edges: DataFrame) -> DataFrame:
 
 
 def _choose_targets(edges: DataFrame, seed: int) -> DataFrame:
-    def contract(batch: pa.Table) -> pa.RecordBatch:
+    def shrink(batch: pa.Table) -> pa.RecordBatch:
         ends = pa.chunked_array(batch["one"].chunks + batch["other"].chunks).combine_chunks().dictionary_encode()
         numbers, nodes = ends.indices.to_numpy(), ends.dictionary
         hashes = np.empty(len(nodes), np.int64)
@@ -65,19 +65,19 @@ def _choose_targets(edges: DataFrame, seed: int) -> DataFrame:
                 root = root[root]
         return pa.record_batch({"node": nodes.take(by_hash), "target": nodes.take(by_hash[root])})
 
-    def contract_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def shrink_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = []
         for batch in batches:
             held.append(batch)
             if sum(map(len, held)) >= EDGES_PER_BATCH:
-                yield contract(pa.Table.from_batches(held))
+                yield shrink(pa.Table.from_batches(held))
                 held = []
         if held:
-            yield contract(pa.Table.from_batches(held))
+            yield shrink(pa.Table.from_batches(held))
 
     return (
         edges.selectExpr("*", f"xxhash64({seed}, one) AS one_hash", f"xxhash64({seed}, other) AS other_hash")
-        .mapInArrow(contract_batches, "node string, target string")
+        .mapInArrow(shrink_batches, "node string, target string")
         .groupBy("node")
         .agg(F.expr(f"min_by(target, xxhash64({seed}, target)) AS target"))
     )

@@ -40,7 +40,8 @@ def scan_files(spark: SparkSession, deliveries: Iterable[DeliveredFiles]) -> Dat
 def unpack(lines: DataFrame, folder: Folder) -> None:
     """Write a table of lines out as files, by kind, group and name. A long file becomes consecutive parts."""
     order = (*_FILE_COLUMNS, "line_no")
-    in_order = lines.repartitionByRange(*order).sortWithinPartitions(*order).select(*_FILE_COLUMNS, "line_text")
+    safely_named = lines.withColumn("file_name", F.url_encode("file_name"))
+    in_order = safely_named.repartitionByRange(*order).sortWithinPartitions(*order).select(*_FILE_COLUMNS, "line_text")
     writer = in_order.write.mode("overwrite").option("partitionOverwriteMode", "static")
     writer.partitionBy(*_FILE_COLUMNS).text(folder.claim().path, lineSep="\n")
 
@@ -50,7 +51,8 @@ def scan_unpacked(folder: Folder) -> DataFrame:
     if not any(name.startswith("file_kind=") for name in folder.names()):
         return small_table(folder.spark, [], _SCANNED_SCHEMA)
     text = folder.spark.read.schema(f"value string, {_FILE_SCHEMA}").text(folder.path, lineSep="\n")
-    return text.select(*_FILE_COLUMNS, *_line_and_place())
+    name = F.url_decode(F.coalesce("file_name", F.lit("")))
+    return text.select(*_FILE_COLUMNS, *_line_and_place()).withColumn("file_name", name)
 
 
 def number_lines(scanned: DataFrame) -> DataFrame:

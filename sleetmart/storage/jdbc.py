@@ -33,7 +33,7 @@ class Database:
     properties: Mapping[str, str] = field(default_factory=dict, repr=False)
 
     def load(self, star: Star) -> None:
-        """Create the absent tables and append the star, dimensions first so that the facts' references hold.
+        """Create the absent tables and append the star, dimensions first so that the foreign keys hold.
 
         Rows whose key is already there are skipped, so running it again completes an interrupted export.
         """

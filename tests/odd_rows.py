@@ -137,9 +137,9 @@ ODD_ROWS = {
     ],
     "file_lines": [
         *lines("only a preamble.csv", "stations", 0, "one", "two"),
-        *lines("empty.csv", "weather", 1, ""),
+        *lines("", "weather", 1, ""),
         *lines(
-            "z: 100% = odd.csv",
+            "z: 100% = été/odd.csv",
             "stations",
             0,
             '\N{ZERO WIDTH NO-BREAK SPACE}"unclosed',

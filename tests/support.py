@@ -23,8 +23,6 @@ def start_session(scratch: Path) -> SparkSession:
         "spark.sql.session.timeZone": "America/Toronto",
         "spark.sql.warehouse.dir": str(scratch / "warehouse"),
         "spark.driver.memory": "4g",
-        # Tiny inputs never repay the JVM's optimising compiler.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
     }
     spark = build_session("local[*,2]", settings)
     spark.sparkContext.setLogLevel("ERROR")

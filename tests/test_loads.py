@@ -37,14 +37,14 @@ def test_a_command_without_its_inputs_is_refused(spark, sources, command):
 
 def test_reloading_one_subject_makes_the_facts_stale_until_resumed(spark, sources, loaded, copy):
     MartLoad(sources, copy).run("weather")
-    assert list(finished_commands(copy.journal)) == ["hours", "weather", "collisions"]
+    assert list(finished_commands(copy)) == ["hours", "weather", "collisions"]
     with pytest.raises(MissingInput):
         open_mart(spark, copy.root.path)
 
     resumed = MartLoad(sources, copy)
     resumed.resume()
     assert resumed.row_counts == {FACTS.name: loaded.warehouse.read(FACTS).count()}
-    assert list(finished_commands(copy.journal)) == list(COMMANDS)
+    assert list(finished_commands(copy)) == list(COMMANDS)
     for table in STAR_TABLES:
         assert_same_rows(copy.warehouse.read(table), loaded.warehouse.read(table))
 
@@ -99,9 +99,14 @@ def test_late_toronto_reports_take_the_next_keys(spark, sources, loaded, copy):
     assert_same_rows(after.where(is_new).drop("accident_key"), before.where("city = 'Toronto'").drop("accident_key"))
 
 
+def test_a_command_whose_staged_table_is_lost_counts_as_unfinished(spark, loaded, tmp_path):
+    shutil.copytree(loaded.root.path, tmp_path / "mart", ignore=shutil.ignore_patterns("clean_readings"))
+    assert list(finished_commands(MartStore(spark, str(tmp_path / "mart")))) == ["hours", "collisions"]
+
+
 def test_nothing_counts_as_finished_after_a_drop(copy):
     copy.drop_star()
-    assert not finished_commands(copy.journal)
+    assert not finished_commands(copy)
 
 
 def test_facts_with_dangling_keys_are_not_published(sources, loaded, copy):
