@@ -5,7 +5,7 @@ road surface given the temperature, and so on. An accident's surprise under one
 its value is than is usual for that relation, so an aspect with many values does not drown out one with few.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sleetmart.functions.labels import weather_class
@@ -48,9 +48,9 @@ def unusual_collisions(spark: SparkSession, folder: str, output: str | None = No
     model = tables.replace("usual_mix_model", learn_usual_mix(accidents))
     scores = tables.replace("surprise_scores", score_surprise(accidents, model))
 
-    most_unusual = (F.desc("surprise_bits"), F.col("accident_key"))
-    rank_among_the_n = F.row_number().over(Window.orderBy(*most_unusual))
-    shortlist = scores.orderBy(*most_unusual).limit(n).withColumn("review_rank", rank_among_the_n)
+    # A limit leaves its rows in order in one partition, where increasing ids are consecutive.
+    most_unusual = scores.orderBy(F.desc("surprise_bits"), "accident_key").limit(n)
+    shortlist = most_unusual.withColumn("review_rank", F.monotonically_increasing_id() + 1)
     findings = [name for name in scores.columns if name != "accident_key"]
     described = accidents.join(shortlist, "accident_key")
     return described.select("review_rank", "accident_key", *_SHOWN, *findings).orderBy("review_rank")
