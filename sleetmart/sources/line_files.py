@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from sleetmart.operators.checkpoints import lookup, small_table
 from sleetmart.operators.rows import union_all
+from sleetmart.sources.delivery import FILE_KINDS
 from sleetmart.storage.files import Folder
 
 _FILE_COLUMNS = ("file_kind", "file_group", "file_name")
@@ -40,7 +41,7 @@ def scan_files(spark: SparkSession, deliveries: Iterable[DeliveredFiles]) -> Dat
 def unpack(lines: DataFrame, folder: Folder) -> None:
     """Write a table of lines out as files, by kind, group and name. A long file becomes consecutive parts."""
     order = (*_FILE_COLUMNS, "line_no")
-    safely_named = lines.withColumn("file_name", F.url_encode("file_name"))
+    safely_named = _with_headers_in_place(lines).withColumn("file_name", F.url_encode("file_name"))
     in_order = safely_named.repartitionByRange(*order).sortWithinPartitions(*order).select(*_FILE_COLUMNS, "line_text")
     writer = in_order.write.mode("overwrite").option("partitionOverwriteMode", "static")
     writer.partitionBy(*_FILE_COLUMNS).text(folder.claim().path, lineSep="\n")
@@ -66,6 +67,18 @@ def number_lines(scanned: DataFrame) -> DataFrame:
     )
 
 
+def _with_headers_in_place(lines: DataFrame) -> DataFrame:
+    """Fill in as blank any line that is absent near a file's start, so that the header does not move up."""
+    last_header_line = max(kind.header_line for kind in FILE_KINDS.values())
+    blanks = (
+        lines.where(F.col("line_no").between(1, last_header_line))
+        .groupBy(*_FILE_COLUMNS)
+        .agg(F.expr("array_except(sequence(1, max(line_no)), collect_set(line_no)) AS absent"))
+        .selectExpr(*_FILE_COLUMNS, "explode(absent) AS line_no", "'' AS line_text")
+    )
+    return lines.select(*blanks.columns).unionByName(blanks)
+
+
 def _line_and_place() -> list[Column]:
     """``place`` counts up by one within a split, but where it starts depends on the scan."""
     return [

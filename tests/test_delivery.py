@@ -37,6 +37,14 @@ def test_a_long_file_is_unpacked_by_several_tasks(spark, tmp_path):
     assert_same_rows(number_lines(checkpoint(scan_unpacked(folder))), lines)
 
 
+def test_a_header_keeps_its_line_when_the_archive_lacks_one_before_it(spark, sources, tmp_path):
+    stations = sources["file_lines"].where("file_kind = 'stations'").drop("line_id")
+    folder = Folder(spark, tmp_path / "files")
+    unpack(stations.where("line_no != 2"), folder)
+    read_back = number_lines(checkpoint(scan_unpacked(folder))).select(stations.columns)
+    assert_same_rows(read_back.where("line_no >= 4"), stations.where("line_no >= 4"))
+
+
 def test_a_plain_file_is_numbered_across_its_splits(spark, tmp_path):
     (tmp_path / "a.csv").write_text("".join(f"{number}\n" for number in range(1, 3001)))
     with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "1k"}):
