@@ -16,6 +16,7 @@ from sleetmart.loads.delivery import load_delivery
 from sleetmart.loads.incremental import merge_collisions, merge_readings
 from sleetmart.quality.audits import BrokenKeys, key_statistics, require_sound_keys
 from sleetmart.session import build_session
+from sleetmart.settings import DEFAULT_RULES
 from sleetmart.sources.delivery import FILE_KINDS
 from sleetmart.sources.line_files import DeliveredFiles, scan_files
 from sleetmart.sources.schemas import COLLISION_TABLES
@@ -150,7 +151,7 @@ def _parser() -> argparse.ArgumentParser:
     mart.add_argument("--mart", required=True, help="the mart's root folder")
     mart.add_argument("--database", help="the name of the star's database in Spark's catalog")
     sources.add_argument("--sources", required=True, help="folder of raw Parquet tables")
-    rules.add_argument("--rule", type=_parameter, help="change one of the rules, as in radius_km=50", **_REPEATABLE)
+    rules.add_argument("--rule", type=_rule, help="change one of the rules, as in radius_km=50", **_REPEATABLE)
     result.add_argument("--save", metavar="FOLDER", help="write the whole result to a new Parquet folder")
     result.add_argument("--rows", type=int, default=50, help="how many rows to print otherwise")
 
@@ -231,3 +232,10 @@ def _parameter(text: str) -> tuple[str, object]:
         return name, json.loads(value)
     except ValueError:
         return name, value
+
+
+def _rule(text: str) -> tuple[str, object]:
+    name, value = _parameter(text)
+    if name not in vars(DEFAULT_RULES):
+        raise argparse.ArgumentTypeError(f"{name!r} is none of {', '.join(vars(DEFAULT_RULES))}")
+    return name, value

@@ -8,6 +8,7 @@ import pytest
 
 from sleetmart.cli import main
 from sleetmart.plans.star import star_join
+from sleetmart.settings import Limits, Rules
 from sleetmart.storage.store import MartStore
 from tests.support import assert_same_rows, data_folder, expected_rows
 
@@ -56,6 +57,14 @@ def test_a_refused_command_says_why(raw, tmp_path, capsys):
     assert "hours command" in capsys.readouterr().err
 
 
+def test_a_load_takes_changed_rules_but_no_unknown_ones(spark, raw, tmp_path):
+    load = ["load", "--mart", str(tmp_path), "--sources", raw, "--only", "hours"]
+    assert main([*load, "--rule", "radius_km=50", "--rule", "humidity=[10, 90]"]) == 0
+    assert MartStore(spark, str(tmp_path)).rules() == Rules(radius_km=50, humidity=Limits(10, 90))
+    with pytest.raises(SystemExit):
+        main([*load, "--rule", "radius=50"])
+
+
 def test_jobs_are_listed_with_their_purpose(capsys):
     assert main(["jobs"]) == 0
     assert "rollup_city: Accidents per city, most first." in capsys.readouterr().out

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from sleetmart.loads.commands import COMMANDS, MartLoad, MissingInput, finished_commands
 from sleetmart.loads.incremental import merge_collisions, merge_readings
 from sleetmart.mart import DerivedMart, open_mart
-from sleetmart.plans.star import ACCIDENTS, FACTS, HOURS, LOCATIONS, STAR_TABLES, WEATHER, star_join
+from sleetmart.plans.star import ACCIDENTS, FACTS, HOURS, JOINED_COLUMNS, LOCATIONS, STAR_TABLES, WEATHER, star_join
 from sleetmart.quality.audits import BrokenKeys, foreign_key_violations, primary_key_violations, require_sound_keys
 from sleetmart.settings import TORONTO, Limits, Rules
 from sleetmart.sources.tables import Sources
@@ -66,6 +66,13 @@ def test_a_load_whose_tasks_all_fail_once_gives_the_same_star(spark, sources, lo
         assert load.row_counts[table.name] == rows.count()
 
 
+def test_a_derived_mart_equals_the_stored_one(spark, raw, loaded):
+    derived, stored = open_mart(spark, raw), open_mart(spark, loaded.root.path)
+    assert_same_rows(derived.facts(*JOINED_COLUMNS), stored.facts(*JOINED_COLUMNS))
+    columns = ("accident_key", "row_id", "holiday", *LOCATIONS.columns)
+    assert_same_rows(derived.accidents(*columns), stored.accidents(*columns))
+
+
 def test_a_mart_remembers_its_rules(spark, sources, loaded):
     store, rules = MartStore(spark), Rules(humidity=Limits(0, 60), month_first_years=(2016, 2017))
     MartLoad(sources, store, rules).run("hours")
