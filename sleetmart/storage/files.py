@@ -24,30 +24,31 @@ class Folder:
     def __str__(self) -> str:
         return self.path
 
-    def _resolve(self):
+    def resolve(self):
+        """Hadoop's file system and path objects for this folder."""
         path = self.spark._jvm.org.apache.hadoop.fs.Path(self.path)
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
 
     def absolute_path(self) -> str:
         """The path with its scheme, independent of any working directory."""
-        file_system, path = self._resolve()
+        file_system, path = self.resolve()
         return file_system.makeQualified(path).toString()
 
     def exists(self) -> bool:
         """Whether anything lies at this path."""
-        file_system, path = self._resolve()
+        file_system, path = self.resolve()
         return file_system.exists(path)
 
     def names(self) -> list[str]:
         """The sorted names of the folder's entries; none if it is absent."""
-        file_system, path = self._resolve()
+        file_system, path = self.resolve()
         if not file_system.exists(path):
             return []
         return sorted(entry.getPath().getName() for entry in file_system.listStatus(path))
 
     def create(self) -> None:
         """Make the folder and its parents if they are absent."""
-        file_system, path = self._resolve()
+        file_system, path = self.resolve()
         file_system.mkdirs(path)
 
     def mark(self, name: str) -> None:
@@ -56,13 +57,13 @@ class Folder:
 
     def write_text(self, name: str, text: str) -> None:
         """Write a small file in the folder."""
-        file_system, path = (self / name)._resolve()
+        file_system, path = (self / name).resolve()
         with closing(file_system.create(path)) as stream:
             stream.write(text.encode())
 
     def read_text(self, name: str) -> str:
         """Read a small file of the folder."""
-        file_system, path = (self / name)._resolve()
+        file_system, path = (self / name).resolve()
         with closing(file_system.open(path)) as stream:
             return bytes(stream.readAllBytes()).decode()
 
@@ -81,8 +82,8 @@ class Folder:
 
     def move_to(self, target: "Folder") -> None:
         """Rename the folder."""
-        file_system, path = self._resolve()
-        if not file_system.rename(path, target._resolve()[1]):
+        file_system, path = self.resolve()
+        if not file_system.rename(path, target.resolve()[1]):
             raise OSError(f"Could not move {self} to {target}")
 
 
