@@ -21,13 +21,13 @@ EDGES_PER_BATCH = 200_000
 def connected_components(edges: DataFrame) -> DataFrame:
     """``node`` and ``component`` for each node with an edge to another; a component is named by one of its nodes.
 
-    ``edges`` has the text columns ``one`` and ``other``. Direction and repeats do not matter. No step lists a
-    node's neighbours, so a hub costs no more than any other node.
+    ``edges`` has the columns ``one`` and ``other``, of one type. Direction and repeats do not matter. No step lists
+    a node's neighbours, so a hub costs no more than any other node.
     """
     moves: list[Lookup] = []
     edges, remaining = written(_simplified(edges))
     while remaining:
-        moves.append(lookup(_choose_targets(edges, seed=len(moves))))
+        moves.append(lookup(_choose_targets(edges.coalesce(-(-remaining // EDGES_PER_BATCH)), seed=len(moves))))
         edges, remaining = written(_simplified(_moved(edges, moves[-1].table)))
 
     components = (moves.pop().table if moves else edges).toDF("node", "component")
@@ -75,9 +75,10 @@ def _choose_targets(edges: DataFrame, seed: int) -> DataFrame:
         if held:
             yield shrink(pa.Table.from_batches(held))
 
+    node_type = edges.schema["one"].dataType.simpleString()
     return (
         edges.selectExpr("*", f"xxhash64({seed}, one) AS one_hash", f"xxhash64({seed}, other) AS other_hash")
-        .mapInArrow(shrink_batches, "node string, target string")
+        .mapInArrow(shrink_batches, f"node {node_type}, target {node_type}")
         .groupBy("node")
         .agg(F.expr(f"min_by(target, xxhash64({seed}, target)) AS target"))
     )
