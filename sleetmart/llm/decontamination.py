@@ -72,7 +72,7 @@ def _shards(benchmark: DataFrame, shard_bytes: int) -> Iterator[pa.Table]:
     before = buckets.select("bucket", (F.sum("size").over(Window.orderBy("bucket")) - F.col("size")).alias("before"))
     in_bucket = Window.partitionBy("bucket").orderBy("item_id").rowsBetween(Window.unboundedPreceding, 0)
     offset = F.col("before") + F.sum("size").over(in_bucket) - F.col("size")
-    dealt = store(items.join(F.broadcast(before), "bucket").withColumn("shard", F.floor(offset / shard_bytes))).table
+    dealt = store(items.join(F.broadcast(before), "bucket").withColumn("shard", F.floor(offset / shard_bytes)))
     for shard in range(-(-total // shard_bytes)):
         if (table := dealt.where(F.col("shard") == shard).toArrow()).num_rows:
             yield table
@@ -114,7 +114,7 @@ def _with_further_matches(found: DataFrame, docs: DataFrame, further: Sequence[C
 
     return (
         found.withColumn(digest, text_digest)
-        .join(store(per_digest).table, digest, "left")
+        .join(store(per_digest), digest, "left")
         .withColumn("hit_spans", merged_spans(pooled("hit_spans", spans)))
         .withColumn("item_ids", F.sort_array(F.array_distinct(pooled("item_ids", items))))
         .drop(digest, spans, items)
@@ -239,7 +239,8 @@ class _PrefixJoin:
                 windows = self.postings[self.posting_offsets[prefixes[portion]][owners] + places]
                 rows = row_at(words.offsets, positions[portion])[owners]
                 starts = positions[portion][owners] - self.rarest_place[windows]
-                has_room = (starts >= words.offsets[rows]) & (starts + index.lengths[windows] <= words.offsets[rows + 1])
+                ends = starts + index.lengths[windows]
+                has_room = (starts >= words.offsets[rows]) & (ends <= words.offsets[rows + 1])
                 starts, windows = starts[has_room], windows[has_room]
                 second = self.second_place[windows]
                 in_place = hashes.take(starts + second, mode="clip") == index.shingle_at[index.starts[windows] + second]

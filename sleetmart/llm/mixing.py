@@ -57,8 +57,8 @@ def mix_sources(
     )
     with Scratch(docs.sparkSession) as scratch:
         lots = scratch.store(docs.select(lot.alias("lot")).select("lot.*").groupBy("source", "size", "lot").count())
-        targets = _source_targets(lots.table, weights, budget_share, max_passes)
-        quotas = store(_lot_quotas(lots.table, targets, seed)).table
+        targets = _source_targets(lots, weights, budget_share, max_passes)
+        quotas = store(_lot_quotas(lots, targets, seed))
 
     key, plan = spare_name(), spare_name()
     planned = docs.withColumn(key, lot).join(quotas.toDF(key, plan), key)

@@ -5,15 +5,25 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sleetmart.llm.blocks import utf8
 from sleetmart.llm.decontamination import find_contamination
+from sleetmart.llm.exact_duplicates import ExactDeduplicator
 from sleetmart.llm.language import identify_languages, train_language_model
 from sleetmart.llm.main_text import extract_main_text
 from sleetmart.llm.mixing import mix_sources, word_count
+from sleetmart.llm.near_duplicates import Similarity, near_duplicate_groups
+from sleetmart.llm.personal_data import LEARNT, RULES, find_personal_data
+from sleetmart.llm.repeated_passages import remove_repeated_passages
 from sleetmart.llm.scratch import store
+from sleetmart.llm.spans import covered
 from sleetmart.llm.token_counts import count_tokens
+from sleetmart.llm.toxicity import score_toxicity, train_toxicity_model
+from sleetmart.operators.checkpoints import lookup
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
 TOKEN_LIMIT = 512
+TOXIC_FROM = 0.3
+NEAR_COPIES = Similarity(threshold=0.85)
 MIX = {"weights": (5, 2, 1), "budget_share": 1.5, "max_passes": 2}
 
 
@@ -40,6 +50,19 @@ def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely every document is to be toxic, by a model that has not seen the labels of the held-out quarter."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text", in_fold(2, 4).alias("held_out"))
+    labels = lookup(read_table(spark, folder, "labels").where(~in_fold(2, 4)).select("doc_id", "toxic").distinct())
+    scored = score_toxicity(docs, train_toxicity_model(docs.join(labels.table, "doc_id")))
+    return scored.select("doc_id", "held_out", "score", (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted"))
+
+
+def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's group of near copies, named by its smallest id, and whether it is the one that stays."""
+    return near_duplicate_groups(read_table(spark, folder, "documents"), NEAR_COPIES)
+
+
 def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     """The main text of every web page, and its length in code points."""
     extracted = extract_main_text(read_table(spark, folder, "pages"))
@@ -60,7 +83,41 @@ def token_counts(spark: SparkSession, folder: str, tokenizer_path: str | None =
     return counted.select("doc_id", "n_bytes", "n_tokens", (F.col("n_tokens") > TOKEN_LIMIT).alias("over_limit"))
 
 
+def exact_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's group of identical texts, and the largest id in it, which stays."""
+    decisions = ExactDeduplicator(spark, f"{folder}/documents.parquet").catch_up().decisions()
+    return decisions.select("doc_id", "keep_id", "group_size", "kept", F.col("digest").alias("text_sha256"))
+
+
+def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document, how many identifiers each rule finds, a digest of those, and all spans including the learnt."""
+
+    def of_kind(name: str) -> Column:
+        return F.filter("spans", lambda span: span["kind"] == name)
+
+    def written(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    return find_personal_data(read_table(spark, folder, "documents")).select(
+        "doc_id",
+        *(F.size(of_kind(rule.name)).cast("bigint").alias(f"n_{rule.name}") for rule in RULES),
+        F.sha2(written(F.filter("spans", lambda span: span["kind"] != LEARNT.name)), 256).alias("base_sha256"),
+        written(F.col("spans")).alias("spans"),
+    )
+
+
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """The words that a weighted mix of one and a half times the corpus takes from each document."""
-    sized = store(read_table(spark, folder, "documents").select("doc_id", "source", word_count().alias("size"))).table
+    sized = store(read_table(spark, folder, "documents").select("doc_id", "source", word_count().alias("size")))
     return mix_sources(sized, size=F.col("size"), **MIX).select("doc_id", "size", "source_size", "target", "taken")
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document, the bytes that lie in repeated passages of 200 bytes or more, and a digest of what remains."""
+    return remove_repeated_passages(read_table(spark, folder, "documents")).select(
+        "doc_id",
+        F.octet_length(utf8()).cast("bigint").alias("n_bytes"),
+        covered(F.col("removed_spans")).alias("n_removed"),
+        F.size("removed_spans").cast("bigint").alias("n_spans"),
+        F.sha2("kept_bytes", 256).alias("kept_sha256"),
+    )

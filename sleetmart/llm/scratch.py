@@ -1,33 +1,22 @@
 """Intermediate tables in the cluster's shared folder, where they outlive any executor."""
 
 from contextlib import AbstractContextManager
-from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
 from sleetmart.session import session_settings
 from sleetmart.storage.files import Folder, output_folder
-from sleetmart.storage.staging import counted
 
 # Nothing reads the shuffle files behind a table once it is written, so they need not wait for a garbage collection.
 _RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
-class Stored(NamedTuple):
-    """A written table and its number of rows."""
-
-    table: DataFrame
-    rows: int
-
-
-def store(frame: DataFrame, folder: Folder | None = None) -> Stored:
+def store(frame: DataFrame, folder: Folder | None = None) -> DataFrame:
     """Write a frame as a Parquet table, by default in a new folder that stays for as long as results may read it."""
-    spark = frame.sparkSession
-    path = (folder or output_folder(spark)).path
-    observed, observation = counted(frame)
-    with session_settings(spark, _RELEASE_SHUFFLES):
-        observed.write.parquet(path)
-    return Stored(spark.read.schema(frame.schema).parquet(path), observation.get["rows"])
+    folder = folder or output_folder(frame.sparkSession)
+    with session_settings(frame.sparkSession, _RELEASE_SHUFFLES):
+        frame.write.parquet(folder.path)
+    return folder.spark.read.schema(frame.schema).parquet(folder.path)
 
 
 class Scratch(AbstractContextManager):
@@ -37,7 +26,7 @@ class Scratch(AbstractContextManager):
         self._folder = output_folder(spark)
         self._tables = 0
 
-    def store(self, frame: DataFrame) -> Stored:
+    def store(self, frame: DataFrame) -> DataFrame:
         """Write a frame as the next table."""
         self._tables += 1
         return store(frame, self._folder / f"table-{self._tables}")
