@@ -6,14 +6,15 @@ import json
 import logging
 import sys
 from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from sleetmart.catalogue import jobs
-from sleetmart.loads.commands import COMMANDS, MartLoad, MissingInput, require_finished
-from sleetmart.loads.delivery import load_delivery
-from sleetmart.loads.incremental import merge_collisions, merge_readings
+from sleetmart.loads.commands import COMMANDS, FIRST_DELIVERY, MartLoad, MissingInput, require_finished
+from sleetmart.loads.delivery import CsvLoad
+from sleetmart.loads.merge import MERGED_TABLES, READINGS, Merge, withdraw_readings
 from sleetmart.quality.audits import BrokenKeys, key_statistics, require_sound_keys
 from sleetmart.session import build_session
 from sleetmart.settings import DEFAULT_RULES
@@ -21,6 +22,7 @@ from sleetmart.sources.delivery import FILE_KINDS
 from sleetmart.sources.line_files import DeliveredFiles, scan_files
 from sleetmart.sources.schemas import COLLISION_TABLES
 from sleetmart.sources.tables import Sources
+from sleetmart.storage.jdbc import configured_database
 from sleetmart.storage.store import MartStore
 from sleetmart.streaming.collisions import CollisionWeatherMatch, HourlyCollisionCounts, LocationBursts
 from sleetmart.streaming.weather import CleanReadings, DailyStationWeather, LatestStationReading
@@ -79,7 +81,20 @@ def _geocode(spark: SparkSession, options: argparse.Namespace) -> None:
 def _load(spark: SparkSession, options: argparse.Namespace) -> None:
     """Load the star, or parts of it, from raw Parquet tables."""
     store = _store(spark, options)
-    load = MartLoad(Sources(spark, options.sources), store, store.rules().updated(dict(options.rule)), _print_count)
+    rules = store.rules().updated(dict(options.rule))
+    _run_load(MartLoad(Sources(spark, options.sources), store, rules, _print_count), options)
+
+
+def _load_csv(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Load the star, or parts of it, from raw CSV files."""
+    lookups, store = Sources(spark, options.sources), _store(spark, options)
+    if options.neighbourhoods:
+        lookups = lookups.with_place_list(options.neighbourhoods)
+    scan, rules = partial(scan_files, spark, options.files), store.rules().updated(dict(options.rule))
+    _run_load(CsvLoad(scan, lookups, store, rules=rules, on_published=_print_count), options)
+
+
+def _run_load(load: MartLoad, options: argparse.Namespace) -> None:
     if options.resume:
         load.resume()
     elif options.only:
@@ -88,26 +103,56 @@ def _load(spark: SparkSession, options: argparse.Namespace) -> None:
         load.run_all()
 
 
-def _load_csv(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Load the star from raw CSV files."""
-    lookups, store = Sources(spark, options.sources), _store(spark, options)
-    if options.neighbourhoods:
-        lookups = lookups.with_place_list(options.neighbourhoods)
-    rules = store.rules().updated(dict(options.rule))
-    for table, rows in load_delivery(scan_files(spark, options.files), lookups, store, rules).items():
-        _print_count(table, rows)
+def _merge(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Merge all readings and reports that the sources hold, such as a new year's, into a loaded mart."""
+    if not (present := [name for name in MERGED_TABLES if name in Sources(spark, options.sources)]):
+        raise MissingInput(f"{options.sources} holds none of {', '.join(MERGED_TABLES)}")
+    _merge_tables(spark, options, *present)
 
 
 def _merge_collisions(spark: SparkSession, options: argparse.Namespace) -> None:
     """Merge one city's reports from the sources into a loaded mart."""
-    city = _CITIES[options.city]
-    merge_collisions(_store(spark, options), Sources(spark, options.sources)[COLLISION_TABLES[city]], city)
+    _merge_tables(spark, options, COLLISION_TABLES[_CITIES[options.city]])
 
 
 def _merge_weather(spark: SparkSession, options: argparse.Namespace) -> None:
     """Merge the sources' readings into a loaded mart, and revise the facts that they affect."""
-    changes = merge_readings(_store(spark, options), Sources(spark, options.sources)["weather_readings"])
-    _print_count("changed facts", changes.count())
+    _merge_tables(spark, options, READINGS)
+
+
+def _merge_tables(spark: SparkSession, options: argparse.Namespace, *tables: str) -> None:
+    sources, store = Sources(spark, options.sources), _store(spark, options)
+    merge = Merge(store, options.delivery, store.rules().updated(dict(options.rule)), sources)
+    tallies, changed_facts = merge.run(**{name: sources[name] for name in tables})
+    for name, tally in tallies.items():
+        print(f"{name}: {tally.added} rows added, {tally.replayed} replayed, {tally.quarantined} quarantined")
+    _print_count("changed facts", changed_facts.count())
+
+
+def _withdraw(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Withdraw faulty readings from a loaded mart, and revise the facts that used them."""
+    faulty = spark.read.parquet(options.readings).select("weather_key")
+    _print_count("changed facts", withdraw_readings(_store(spark, options), faulty).count())
+
+
+def _create_database(spark: SparkSession, _: argparse.Namespace) -> None:
+    """Create the star's five tables in the configured relational database if they are absent."""
+    with configured_database(spark) as database:
+        database.create()
+
+
+def _drop_database(spark: SparkSession, _: argparse.Namespace) -> None:
+    """Drop the star's five tables from the configured relational database."""
+    with configured_database(spark) as database:
+        database.drop()
+
+
+def _export(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Bring the configured relational database up to date with a loaded mart."""
+    store = _store(spark, options)
+    require_finished(store, *COMMANDS)
+    with configured_database(spark) as database:
+        database.export(store.warehouse.star())
 
 
 def _audit(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -133,7 +178,8 @@ def _run(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
     """Process the files in a streaming job's inboxes, once or for good."""
-    job = STREAMS[options.job](Sources(spark, options.sources), options.output)
+    rules = MartStore(spark, options.like).rules() if options.like else DEFAULT_RULES
+    job = STREAMS[options.job](Sources(spark, options.sources), options.output, rules.updated(dict(options.rule)))
     if options.every:
         job.start(processingTime=options.every).awaitTermination()
     else:
@@ -147,11 +193,15 @@ def _parser() -> argparse.ArgumentParser:
     parser.add_argument("--conf", type=_pair, help="Spark setting", **_REPEATABLE)
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
-    mart, sources, rules, result = (argparse.ArgumentParser(add_help=False) for _ in range(4))
+    mart, sources, rules, extent, late, result = (argparse.ArgumentParser(add_help=False) for _ in range(6))
     mart.add_argument("--mart", required=True, help="the mart's root folder")
     mart.add_argument("--database", help="the name of the star's database in Spark's catalog")
     sources.add_argument("--sources", required=True, help="folder of raw Parquet tables")
     rules.add_argument("--rule", type=_rule, help="change one of the rules, as in radius_km=50", **_REPEATABLE)
+    parts = extent.add_mutually_exclusive_group()
+    parts.add_argument("--only", nargs="+", choices=COMMANDS, help="run just these commands")
+    parts.add_argument("--resume", action="store_true", help="skip the commands that have finished")
+    late.add_argument("--delivery", type=int, default=FIRST_DELIVERY, help="a number for files numbered afresh")
     result.add_argument("--save", metavar="FOLDER", help="write the whole result to a new Parquet folder")
     result.add_argument("--rows", type=int, default=50, help="how many rows to print otherwise")
 
@@ -163,19 +213,21 @@ def _parser() -> argparse.ArgumentParser:
     command("create", _create, mart)
     command("drop", _drop, mart)
     command("geocode", _geocode, mart, sources)
+    command("load", _load, mart, sources, rules, extent)
 
-    extent = command("load", _load, mart, sources, rules).add_mutually_exclusive_group()
-    extent.add_argument("--only", nargs="+", choices=COMMANDS, help="run just these commands")
-    extent.add_argument("--resume", action="store_true", help="skip the commands that have finished")
-
-    load_csv = command("load-csv", _load_csv, mart, rules)
+    load_csv = command("load-csv", _load_csv, mart, rules, extent)
     load_csv.add_argument("files", nargs="+", type=_files, metavar="KIND[:GROUP]=PATH", help="as in weather:1=a.csv")
     lookups = load_csv.add_mutually_exclusive_group(required=True)
     lookups.add_argument("--sources", help="folder with the neighbourhood names, the gazetteer and any holidays")
     lookups.add_argument("--neighbourhoods", metavar="CSV", help="geocoded list: number, name, latitude, longitude")
 
-    command("merge-collisions", _merge_collisions, mart, sources).add_argument("city", choices=_CITIES)
-    command("merge-weather", _merge_weather, mart, sources)
+    command("merge", _merge, mart, sources, rules, late)
+    command("merge-collisions", _merge_collisions, mart, sources, rules, late).add_argument("city", choices=_CITIES)
+    command("merge-weather", _merge_weather, mart, sources, rules, late)
+    command("withdraw", _withdraw, mart).add_argument("readings", help="a Parquet table with their weather_key")
+    command("db-create", _create_database)
+    command("db-drop", _drop_database)
+    command("db-export", _export, mart)
     command("audit", _audit, mart)
     command("sql", _sql, mart, result).add_argument("statement")
 
@@ -184,7 +236,8 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("folder", help="a loaded mart or a folder of raw tables")
     run.add_argument("--set", type=_parameter, help="job parameter", **_REPEATABLE)
 
-    stream = command("stream", _stream, sources, result)
+    stream = command("stream", _stream, sources, rules, result)
+    stream.add_argument("--like", metavar="MART", help="apply the rules under which this mart was loaded")
     stream.add_argument("job", choices=STREAMS)
     stream.add_argument("--output", required=True, help="folder for the job's inboxes, checkpoint and table")
     stream.add_argument("--every", metavar="INTERVAL", help="keep running, with a batch every so often")

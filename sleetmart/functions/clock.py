@@ -48,6 +48,14 @@ def written_date(text: Column) -> Column:
     return F.when(matches(date, _YEAR + r"-[0-9]{2}-[0-9]{2}"), date.try_cast("date"))
 
 
+# Readers of the date that opens a text, by the name of its format.
+DATE_FORMATS = {
+    "iso": written_date,
+    "year/month/day": lambda text: year_first_date(F.translate(F.substring_index(text, " ", 1), "/-", "-/")),
+    "month/day/year": lambda text: month_first_date(F.substring_index(text, " ", 1)),
+}
+
+
 def from_twelve_hour_clock(text: Column) -> Column:
     """``8:29:00 PM`` as ``20:29:00``."""
     afternoon = F.substring(text, -2, 1).isin("P", "p")

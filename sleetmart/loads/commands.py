@@ -7,6 +7,7 @@ from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from sleetmart.concurrency import side_by_side
 from sleetmart.plans.collisions import clean_ottawa, clean_toronto, conform
@@ -36,6 +37,9 @@ from sleetmart.storage.store import PLACES, MartStore
 
 log = logging.getLogger(__name__)
 
+# Staged rows carry the number of the delivery whose ``row_id`` they have. This is that of a load's own sources.
+FIRST_DELIVERY = -1
+
 
 class Command(NamedTuple):
     """The commands whose output a command reads, and the tables that it stages and publishes itself."""
@@ -86,7 +90,8 @@ class MartLoad:
     """Loads raw tables into a store. Every command replaces its own output, so all are safe to repeat.
 
     ``rules`` default to those of the store's last load; new ones must start from the hours command.
-    ``on_published`` is called with each table's name and row count as soon as the table is written.
+    ``on_published`` is called with each table's name and row count as soon as the table is written, and
+    ``before_publishing`` with its name just before.
     """
 
     def __init__(
@@ -95,12 +100,14 @@ class MartLoad:
         store: MartStore,
         rules: Rules | None = None,
         on_published: Callable[[str, int], None] | None = None,
+        before_publishing: Callable[[str], None] | None = None,
     ):
         self.sources = sources
         self.store = store
         self.rules = rules or store.rules()
         self.row_counts: dict[str, int] = {}
         self._on_published = on_published
+        self._before_publishing = before_publishing
 
     def run_all(self) -> None:
         """Load everything afresh, in order of need. Weather and collisions are independent and run side by side."""
@@ -124,6 +131,13 @@ class MartLoad:
         """Store the neighbourhood list that the collisions command reads."""
         self.store.write_places(neighbourhood_points(self.sources))
 
+    def _inputs(self, command: str) -> Sources:
+        """The raw tables for one command."""
+        return self.sources
+
+    def _stage_rows(self, name: str, rows: DataFrame) -> DataFrame:
+        return self.store.staging.replace(name, rows.withColumn("delivery_no", F.lit(FIRST_DELIVERY)))
+
     def _begin_attempt(self) -> int:
         self.store.warehouse.create()
         return self.store.journal.next_attempt()
@@ -146,45 +160,47 @@ class MartLoad:
 
     def _load_hours(self) -> None:
         self.store.write_rules(self.rules)
-        stamps = first_file_stamps(self.sources["weather_readings"], self.rules)
+        stamps = first_file_stamps(self._inputs("hours")["weather_readings"], self.rules)
         hours = self.store.staging.replace("observed_hours", key_hours(stamps))
         self._publish(HOURS, hour_dimension(hours, self.sources))
 
     def _load_weather(self) -> None:
-        staging = self.store.staging
-        nearby = stations_near_cities(self.sources["station_inventory"], self.rules)
+        staging, raw = self.store.staging, self._inputs("weather")
+        nearby = stations_near_cities(raw["station_inventory"], self.rules)
         stations = station_points(staging.replace("priority_stations", nearby))
-        valid = valid_readings(self.sources["weather_readings"], stations.table, staging["observed_hours"], self.rules)
-        self._publish(WEATHER, weather_dimension(staging.replace("clean_readings", key_readings(valid))))
+        valid = valid_readings(raw["weather_readings"], stations.table, staging["observed_hours"], self.rules)
+        readings = self._stage_rows("clean_readings", key_readings(valid))
+        self.store.forget_withdrawals()
+        self._publish(WEATHER, weather_dimension(readings))
 
     def _load_collisions(self) -> None:
-        staging = self.store.staging
+        staging, raw = self.store.staging, self._inputs("collisions")
         if PLACES not in staging:
             self.geocode()
         hours = staging["observed_hours"]
         ottawa, toronto, places = side_by_side(
             self.store.spark,
-            lambda: staging.replace("clean_ottawa", clean_ottawa(self.sources["ottawa_collisions"], hours, self.rules)),
-            lambda: staging.replace("clean_toronto", clean_toronto(self.sources["toronto_collisions"], hours)),
+            lambda: self._stage_rows("clean_ottawa", clean_ottawa(raw["ottawa_collisions"], hours, self.rules)),
+            lambda: self._stage_rows("clean_toronto", clean_toronto(raw["toronto_collisions"], hours, self.rules)),
             lambda: index_places(self.store.places()),
         )
         collisions = conform(ottawa, toronto, self.rules)
         locations, accidents = side_by_side(
             self.store.spark,
-            lambda: staging.replace("locations", distinct_locations(collisions, places, first_key=0)),
+            lambda: staging.replace("locations", distinct_locations(collisions, places, 0, self.rules)),
             lambda: key_accidents(collisions),
         )
         side_by_side(
             self.store.spark,
             lambda: self._publish(LOCATIONS, locations),
-            lambda: staging.replace("accidents", link_accidents(accidents, locations)),
+            lambda: self._stage_rows("accidents", link_accidents(accidents, locations, self.rules)),
         )
         self._publish(ACCIDENTS, staging["accidents"])
 
     def _load_facts(self) -> None:
         staging = self.store.staging
         matched = accident_facts(
-            staging["accidents"], staging["locations"], staging["clean_readings"], self.store.station_count()
+            staging["accidents"], staging["locations"], self.store.readings(), self.store.station_count()
         )
         facts = staging.replace("accident_facts", matched)
         side_by_side(
@@ -195,6 +211,8 @@ class MartLoad:
         self._publish(FACTS, facts)
 
     def _publish(self, table: StarTable, rows: DataFrame) -> None:
+        if self._before_publishing:
+            self._before_publishing(table.name)
         count = self.row_counts[table.name] = self.store.warehouse.replace(table, rows)
         log.info("Published %d rows in %s", count, self.store.warehouse.name_of(table))
         if self._on_published:

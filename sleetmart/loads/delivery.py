@@ -3,17 +3,47 @@
 Those that take a ``folder`` find the delivery there as the table ``file_lines``, one row per line.
 """
 
+from collections.abc import Callable, Collection
+from functools import partial
+from typing import Any
+
 from pyspark.sql import DataFrame, SparkSession
 
 from sleetmart.loads.commands import MartLoad
 from sleetmart.plans.star import star_join
-from sleetmart.settings import Rules
 from sleetmart.sources.delivery import FILE_KINDS, LINE_VERDICTS, Delivery
 from sleetmart.sources.line_files import number_lines, scan_unpacked, unpack
 from sleetmart.sources.tables import Sources
 from sleetmart.storage.staging import TableFolder, output_tables
 from sleetmart.storage.store import MartStore
 
+# The kinds of file that each command reads. The facts command reads none.
+COMMAND_FILES = {"hours": ("weather",), "weather": ("stations", "weather"), "collisions": ("ottawa", "toronto")}
+
+Scanner = Callable[[Collection[str], int | None], DataFrame]
+
+
+class CsvLoad(MartLoad):
+    """A load whose commands each read their own delivered files, so they can run singly and be resumed.
+
+    ``scan`` gives the lines of the files of some kinds and of one group or all, and is called only by a command that
+    runs. ``lookups`` supplies the neighbourhood names, the gazetteer and the holidays. Faulty files and lines are
+    skipped, and are listed in the quarantine under the command's name.
+    """
+
+    def __init__(self, scan: Scanner, lookups: Sources, store: MartStore, **options: Any):
+        super().__init__(lookups, store, **options)
+        self._scan = scan
+
+    def _inputs(self, command: str) -> Sources:
+        staging, kinds = self.store.staging, COMMAND_FILES[command]
+        lines = self._scan(kinds, self.rules.hours_file if command == "hours" else None)
+        delivery = Delivery(number_lines(staging.replace(f"{command}_lines", lines)))
+        quarantine_faults(delivery, TableFolder(self.store.quarantine.folder / command))
+        staging.replace(f"{command}_files", delivery.file_ranks.stored)
+        parsed = {kind: staging.replace(f"{command}_parsed_{kind}", delivery.raw_table(kind)) for kind in kinds}
+        return self.sources.replacing(**{FILE_KINDS[kind].table: rows for kind, rows in parsed.items()})
+
 
 def quarantine_faults(delivery: Delivery, quarantine: TableFolder) -> DataFrame:
     """Set aside the bad lines, list the refused files with the headers they lack, and return a row per file."""
@@ -24,28 +54,17 @@ def quarantine_faults(delivery: Delivery, quarantine: TableFolder) -> DataFrame:
     return files.select("file_name", "file_kind", "missing_headers", "accepted", *counts)
 
 
-def load_delivery(scanned: DataFrame, lookups: Sources, store: MartStore, rules: Rules | None = None) -> dict[str, int]:
-    """Load the star from scanned files, and return each table's row count. Faulty files and lines are skipped.
-
-    ``lookups`` supplies the neighbourhood names, the gazetteer and the holidays.
-    """
-    delivery = Delivery(number_lines(store.staging.replace("delivered_lines", scanned)))
-    quarantine_faults(delivery, store.quarantine)
-    tables = {
-        kind.table: store.staging.replace(f"delivered_{kind.table}", delivery.raw_table(name))
-        for name, kind in FILE_KINDS.items()
-    }
-    load = MartLoad(lookups.replacing(**tables), store, rules)
-    load.run_all()
-    return load.row_counts
+def unpack_delivery(sources: Sources, store: MartStore) -> Scanner:
+    """Lay the lines of an archived delivery out as files in the mart's input folder, and return their scanner."""
+    files = store.root / "unpacked_input"
+    unpack(sources["file_lines"], files)
+    return partial(scan_unpacked, files)
 
 
 def import_csv_delivery(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Unpack the delivery into the mart's input folder, load the star from those files, and return it joined."""
     sources, store = Sources(spark, folder), MartStore(spark, output)
-    files = store.root / "unpacked_input"
-    unpack(sources["file_lines"], files)
-    load_delivery(scan_unpacked(files), sources, store)
+    CsvLoad(unpack_delivery(sources, store), sources, store).run_all()
     return star_join(store.warehouse.star())
 
 

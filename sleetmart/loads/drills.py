@@ -5,10 +5,12 @@ from contextlib import suppress
 from pyspark.sql import DataFrame, SparkSession
 
 from sleetmart.loads.commands import COMMANDS, MartLoad, finished_commands
+from sleetmart.loads.delivery import CsvLoad, unpack_delivery
 from sleetmart.operators.checkpoints import small_table
 from sleetmart.operators.rows import count_rows
-from sleetmart.plans.star import LOCATIONS, STAR_TABLES
+from sleetmart.plans.star import FACT_COLUMNS, FACTS, LOCATIONS, STAR_TABLES
 from sleetmart.quality.audits import key_statistics
+from sleetmart.sources.delivery import with_source_line
 from sleetmart.sources.tables import Sources
 from sleetmart.storage.store import MartStore
 from sleetmart.storage.warehouse import Warehouse
@@ -44,6 +46,35 @@ def resume_staged_import(spark: SparkSession, folder: str) -> DataFrame:
     return history.join(key_statistics(store.warehouse.star()), "table_name")
 
 
+def resume_csv_import(spark: SparkSession, folder: str) -> DataFrame:
+    """Stop a load of CSV files just before it publishes the facts, then resume it without reading any file again.
+
+    Returns every stored fact with the files and lines that its accident and its reading came from.
+    """
+
+    def stop_before_facts(table: str) -> None:
+        if table == FACTS.name:
+            raise _Interruption
+
+    sources, interrupted = Sources(spark, folder), MartStore(spark)
+    scan = unpack_delivery(sources, interrupted)
+    with suppress(_Interruption):
+        CsvLoad(scan, sources, interrupted, before_publishing=stop_before_facts).run(*COMMANDS)
+
+    store = MartStore(spark, interrupted.root.path)
+    CsvLoad(scan, sources, store).resume()
+
+    reports = with_source_line(store.staging["accidents"], store.staging["collisions_files"])
+    readings = with_source_line(store.readings(), store.staging["weather_files"])
+    readings = readings.selectExpr("weather_key", "file_name AS reading_file_name", "line_no AS reading_line_no")
+    return (
+        store.warehouse.read(FACTS)
+        .join(reports.select("accident_key", "file_name", "line_no"), "accident_key")
+        .join(readings, "weather_key")
+        .select(*FACT_COLUMNS, "file_name", "line_no", "reading_file_name", "reading_line_no")
+    )
+
+
 def reset_and_reload_mart(spark: SparkSession, folder: str) -> DataFrame:
     """Create, load, create again, load again and drop twice, to show that each command is safe to repeat.
 

@@ -7,6 +7,7 @@ places no neighbourhoods and matches no stations unless a requested column depen
 
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Collection, Iterable
+from copy import copy
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,21 +15,31 @@ from pyspark.sql import functions as F
 from sleetmart.concurrency import computed_once, side_by_side
 from sleetmart.loads.commands import COMMANDS, MartLoad, require_finished
 from sleetmart.operators.checkpoints import Lookup, checkpoint, lookup
-from sleetmart.operators.keys import assign_keys
+from sleetmart.operators.counts import COUNT, count_by, dice_rows
+from sleetmart.operators.keys import assign_keys, keys_among
 from sleetmart.operators.nearest import SiteIndex
+from sleetmart.operators.rows import union_all
 from sleetmart.plans import weather
-from sleetmart.plans.collisions import CONFORMED_COLUMNS, at_known_hours, conform, parse_ottawa, parse_toronto
+from sleetmart.plans.collisions import (
+    CONFORMED_COLUMNS,
+    at_known_hours,
+    conform,
+    conform_reports,
+    parse_ottawa,
+    parse_toronto,
+)
 from sleetmart.plans.facts import index_readings, with_nearest_reading
 from sleetmart.plans.hours import HOLIDAY_COLUMNS, first_file_stamps, hour_dimension, with_calendar
 from sleetmart.plans.locations import (
-    LOCATION_IDENTITY,
     distinct_locations,
     index_places,
+    join_locations,
     key_accidents,
     neighbourhood_points,
 )
-from sleetmart.plans.star import HOURS, LOCATIONS, WEATHER, star_join
-from sleetmart.settings import DEFAULT_RULES, Rules
+from sleetmart.plans.star import FACTS, HOURS, LOCATIONS, WEATHER, star_join
+from sleetmart.settings import DEFAULT_RULES, OTTAWA, TORONTO, City, Rules
+from sleetmart.sources.schemas import COLLISION_TABLES
 from sleetmart.sources.tables import Sources
 from sleetmart.storage.store import MartStore
 
@@ -40,6 +51,7 @@ class Mart(ABC):
     """The stages of the load and the joined star. Each method returns exactly the columns named."""
 
     spark: SparkSession
+    rules: Rules
 
     @property
     @abstractmethod
@@ -82,8 +94,19 @@ class Mart(ABC):
         """All accidents, with or without weather, with the attributes of their hour and location."""
 
     @abstractmethod
-    def facts(self, *columns: str) -> DataFrame:
-        """The accidents that have a reading, with any column of the joined star."""
+    def facts(self, *columns: str, **values: object) -> DataFrame:
+        """The accidents that have a reading and all the given attribute values, with any column of the joined star."""
+
+    @abstractmethod
+    def location_counts(self, *columns: str, city: str | None = None, facts_only: bool = False) -> DataFrame:
+        """Columns of the locations that have accidents, or facts, and their ``accident_count``.
+
+        Accidents are counted before they meet their locations, so no shuffle gathers the rows of a busy one.
+        """
+
+    @abstractmethod
+    def with_weather_key(self, rows: DataFrame) -> DataFrame:
+        """Add the ``weather_key`` of each row's ``reading_order``, at less cost than keying all readings."""
 
     @abstractmethod
     def stored(self) -> MartStore:
@@ -102,6 +125,7 @@ class StoredMart(Mart):
         require_finished(store, *COMMANDS)
         self.spark = store.spark
         self.store = store
+        self.rules = store.rules()
 
     @computed_once
     def station_count(self) -> int:
@@ -115,7 +139,7 @@ class StoredMart(Mart):
         return self.store.warehouse.read(HOURS).join(stamps, "hour_key").select(*columns)
 
     def readings(self, *columns: str) -> DataFrame:
-        return self.store.staging["clean_readings"].withColumn("reading_order", F.col("weather_key")).select(*columns)
+        return self.store.readings().withColumn("reading_order", F.col("weather_key")).select(*columns)
 
     def ottawa(self, *columns: str) -> DataFrame:
         return self.store.staging["clean_ottawa"].select(*columns)
@@ -124,7 +148,7 @@ class StoredMart(Mart):
         return self.store.staging["clean_toronto"].select(*columns)
 
     def collisions(self, *columns: str) -> DataFrame:
-        return conform(self.ottawa("*"), self.toronto("*"), self.store.rules()).select(*columns)
+        return conform(self.ottawa("*"), self.toronto("*"), self.rules).select(*columns)
 
     def locations(self, *columns: str) -> DataFrame:
         return self.store.staging["locations"].select(*columns)
@@ -137,8 +161,17 @@ class StoredMart(Mart):
             rows = rows.join(self.store.warehouse.read(HOURS), "hour_key")
         return rows.select(*columns)
 
-    def facts(self, *columns: str) -> DataFrame:
-        return star_join(self.store.warehouse.star(), columns)
+    def facts(self, *columns: str, **values: object) -> DataFrame:
+        joined = star_join(self.store.warehouse.star(), _distinct(*columns, *values))
+        return dice_rows(joined, **values).select(*columns)
+
+    def location_counts(self, *columns: str, city: str | None = None, facts_only: bool = False) -> DataFrame:
+        counted = self.store.warehouse.read(FACTS) if facts_only else self.store.staging["accidents"]
+        locations = self.store.staging["locations"].where(F.lit(city is None) | (F.col("city") == city))
+        return locations.join(count_by(counted, "location_key"), "location_key").select(*columns, COUNT)
+
+    def with_weather_key(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumn("weather_key", F.col("reading_order"))
 
     def stored(self) -> MartStore:
         return self.store
@@ -151,6 +184,7 @@ class DerivedMart(Mart):
         self.spark = sources.spark
         self.sources = sources
         self.rules = rules
+        self._cities = [TORONTO, OTTAWA]
 
     @computed_once
     def stations(self) -> Lookup:
@@ -182,49 +216,82 @@ class DerivedMart(Mart):
         return self._readings_for(columns).select(*columns)
 
     def ottawa(self, *columns: str) -> DataFrame:
-        return self._at_known_hours(self._parsed_ottawa, columns)
+        return self._at_known_hours(lambda: self._parsed(OTTAWA), columns)
 
     def toronto(self, *columns: str) -> DataFrame:
-        return self._at_known_hours(self._parsed_toronto, columns)
+        return self._at_known_hours(lambda: self._parsed(TORONTO), columns)
 
     def collisions(self, *columns: str) -> DataFrame:
-        return self._at_known_hours(lambda: conform(self._parsed_ottawa(), self._parsed_toronto(), self.rules), columns)
+        conformed = (conform_reports(city, self._parsed(city), self.rules) for city in self._cities)
+        return self._at_known_hours(lambda: union_all(conformed), columns)
 
     def locations(self, *columns: str) -> DataFrame:
         return self._locations_of(self._collision_columns(columns, reused=False), columns).select(*columns)
 
     def accidents(self, *columns: str) -> DataFrame:
-        from_location = _among(columns, _FROM_LOCATION)
+        identity = self.rules.location_identity
+        from_location = _among(columns, _FROM_LOCATION - set(identity))
         collisions = self._collision_columns(columns, reused=bool(from_location) or "accident_key" in columns)
 
         def numbered() -> DataFrame:
             return key_accidents(collisions) if "accident_key" in columns else collisions
 
         def locations() -> Lookup:
-            return lookup(self._locations_of(collisions, from_location).select(*LOCATION_IDENTITY, *from_location))
+            return lookup(self._locations_of(collisions, from_location).select(*identity, *from_location))
 
         if from_location:
             rows, located = side_by_side(self.spark, numbered, locations)
-            rows = rows.drop(*from_location).join(located.table, LOCATION_IDENTITY)
+            rows = join_locations(rows.drop(*from_location), located.table, self.rules)
         else:
             rows = numbered()
         return self._with_hour_attributes(rows, columns).select(*columns)
 
-    def facts(self, *columns: str) -> DataFrame:
-        from_reading = _among(columns, [WEATHER.key, *WEATHER.joined_attributes])
-        own = [name for name in dict.fromkeys([*columns, "observed_at"]) if name not in from_reading]
+    def facts(self, *columns: str, **values: object) -> DataFrame:
+        needed = _distinct(*columns, *values, "observed_at")
+        from_reading = _among(needed, [WEATHER.key, *WEATHER.joined_attributes])
+        own_values = {name: value for name, value in values.items() if name not in from_reading}
+        mart = self._narrowed(values.get("city"), needed)
+
+        def diced_accidents(*further: str) -> DataFrame:
+            own = _distinct(*(name for name in needed if name not in from_reading), *further)
+            return dice_rows(mart.accidents(*own), **own_values)
+
         if not from_reading:
-            accidents, hours = side_by_side(self.spark, lambda: self.accidents(*own), lambda: self.reporting_hours)
+            accidents, hours = side_by_side(self.spark, diced_accidents, lambda: mart.reporting_hours)
             return accidents.join(hours.table, "observed_at", "left_semi").select(*columns)
 
-        accidents, index, readings = side_by_side(
-            self.spark,
-            lambda: self.accidents(*dict.fromkeys([*own, "observed_at", "latitude", "longitude"])),
-            lambda: self._reading_index,
-            lambda: weather.weather_dimension(self._readings_for(from_reading)),
-        )
-        attributes = readings.withColumnsRenamed(WEATHER.joined_names).select("reading_order", *from_reading)
-        return with_nearest_reading(accidents, index).join(attributes, "reading_order").select(*columns)
+        if own_values and WEATHER.key not in needed:
+            accidents = checkpoint(diced_accidents("latitude", "longitude"))
+            hours = lookup(accidents.select("observed_at").distinct())
+            readings = mart._readings_for((), values.get("year"))
+            readings = checkpoint(readings.join(hours.table, "observed_at", "left_semi"))
+            index = index_readings(readings, "reading_order", mart.station_count)
+        else:
+            accidents, index, readings = side_by_side(
+                self.spark,
+                lambda: diced_accidents("latitude", "longitude"),
+                lambda: mart._reading_index,
+                lambda: mart._readings_for(from_reading),
+            )
+        attributes = weather.weather_dimension(readings).withColumnsRenamed(WEATHER.joined_names)
+        matched = with_nearest_reading(accidents, index)
+        joined = matched.join(attributes.select("reading_order", *from_reading), "reading_order")
+        return dice_rows(joined, **values).select(*columns)
+
+    def location_counts(self, *columns: str, city: str | None = None, facts_only: bool = False) -> DataFrame:
+        mart = self._narrowed(city, columns)
+        if facts_only:
+            collisions, hours = side_by_side(
+                self.spark, lambda: mart._collision_columns(columns, reused=False), lambda: mart.reporting_hours
+            )
+            collisions = collisions.join(hours.table.withColumn(COUNT, F.lit(1)), "observed_at", "left")
+        else:
+            collisions = mart._collision_columns(columns, reused=False).withColumn(COUNT, F.lit(1))
+        in_city = F.lit(city is None) | (F.col("city") == city)
+        return mart._locations_of(collisions, columns).where(in_city & (F.col(COUNT) > 0)).select(*columns, COUNT)
+
+    def with_weather_key(self, rows: DataFrame) -> DataFrame:
+        return keys_among(rows, self.readings("reading_order"), "weather_key", "reading_order")
 
     def stored(self) -> MartStore:
         store = MartStore(self.spark)
@@ -239,20 +306,27 @@ class DerivedMart(Mart):
     def _reading_index(self) -> SiteIndex:
         return index_readings(self._readings_for(()), "reading_order", self.station_count)
 
+    def _narrowed(self, city: object, columns: Collection[str]) -> "DerivedMart":
+        """This mart without the reports of other cities than the one named, unless a key has to count them too."""
+        cities = [each for each in self._cities if each.name == city]
+        if not cities or _among(columns, ["accident_key", "location_key"]):
+            return self
+        narrowed = copy(self)
+        narrowed._cities = cities
+        return narrowed
+
     def _hours_for(self, columns: Collection[str]) -> DataFrame:
         return self.hour_keys.table if "hour_key" in columns else self.stamps.table.withColumn("hour_key", F.lit(None))
 
-    def _readings_for(self, columns: Collection[str]) -> DataFrame:
+    def _readings_for(self, columns: Collection[str], year: object = None) -> DataFrame:
         stations, hours = side_by_side(self.spark, lambda: self.stations, lambda: self._hours_for(columns))
-        rows = weather.valid_readings(self.sources["weather_readings"], stations.table, hours, self.rules)
+        raw = self.sources["weather_readings"].where(F.lit(year is None) | (F.col("obs_year") == year))
+        rows = weather.valid_readings(raw, stations.table, hours, self.rules)
         rows = rows.withColumn("reading_order", F.col("row_id"))
         return weather.key_readings(rows) if "weather_key" in columns else rows
 
-    def _parsed_ottawa(self) -> DataFrame:
-        return parse_ottawa(self.sources["ottawa_collisions"], self.rules)
-
-    def _parsed_toronto(self) -> DataFrame:
-        return parse_toronto(self.sources["toronto_collisions"])
+    def _parsed(self, city: City) -> DataFrame:
+        return (parse_ottawa if city == OTTAWA else parse_toronto)(self.sources[COLLISION_TABLES[city]], self.rules)
 
     def _at_known_hours(self, parse: Callable[[], DataFrame], columns: Collection[str]) -> DataFrame:
         reports, hours = side_by_side(self.spark, parse, lambda: self._hours_for(columns))
@@ -260,7 +334,7 @@ class DerivedMart(Mart):
 
     def _collision_columns(self, columns: Collection[str], reused: bool) -> DataFrame:
         """What the conformed collisions contribute to these columns; parsed only once if it will be reused."""
-        needed = {"row_id", "observed_at", *LOCATION_IDENTITY, *columns}
+        needed = {"row_id", "observed_at", *self.rules.location_identity, *columns}
 
         def collisions() -> DataFrame:
             rows = self.collisions(*_among(CONFORMED_COLUMNS, needed))
@@ -273,7 +347,7 @@ class DerivedMart(Mart):
 
     def _locations_of(self, collisions: DataFrame, columns: Collection[str]) -> DataFrame:
         places = self._place_index if "neighbourhood" in columns else None
-        return distinct_locations(collisions, places, first_key=0 if "location_key" in columns else None)
+        return distinct_locations(collisions, places, 0 if "location_key" in columns else None, self.rules)
 
     def _with_hour_attributes(self, rows: DataFrame, columns: Collection[str]) -> DataFrame:
         if _among(columns, HOLIDAY_COLUMNS):
@@ -289,3 +363,7 @@ def open_mart(spark: SparkSession, folder: str) -> Mart:
 
 def _among(columns: Iterable[str], candidates: Collection[str]) -> list[str]:
     return [name for name in columns if name in candidates]
+
+
+def _distinct(*columns: str) -> list[str]:
+    return list(dict.fromkeys(columns))

@@ -10,7 +10,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from sleetmart.operators.checkpoints import measured_checkpoint, small_table
+from sleetmart.operators.checkpoints import checkpoint, measured_checkpoint, small_table
 
 BUCKET_BITS = 14
 MAX_COLLECTED_BUCKETS = 4096
@@ -33,6 +33,26 @@ def assign_keys(
     return placed.select(F.expr("_start + _place - 1").alias(key), *frame.columns)
 
 
+def rank_rows(frame: DataFrame, key: str, *order: Column | str, start: int = 0) -> DataFrame:
+    """Add the column ``key``, counting from ``start`` in any order without ties, by a range-partitioned sort."""
+    placed = checkpoint(frame.orderBy(*order).withColumn("_position", F.monotonically_increasing_id()))
+    return assign_keys(placed, key, "_position", start=start).drop("_position")
+
+
+def keys_among(chosen: DataFrame, population: DataFrame, key: str, order: str) -> DataFrame:
+    """Add to a few rows the ``key`` that :func:`assign_keys` would give them in a large population; null if absent.
+
+    The population is neither sorted nor moved. Each task reduces it to one bit per row, and a key is the number of
+    bits before a row's own.
+    """
+    word, bit = F.shiftright(order, 6).alias("_bucket"), f"int(`{order}` & 63)"
+    words = checkpoint(population.groupBy(word).agg(F.expr(f"bit_or(shiftleft(1L, {bit})) AS _bits")))
+    starts = _bucket_starts(words.selectExpr("0 AS _section", "_bucket", "bigint(bit_count(_bits)) AS _size"), 0)
+    place = F.expr(f"if(getbit(_bits, {bit}) = 1, _start + bit_count(_bits & ~shiftleft(-1L, {bit})), NULL)")
+    located = chosen.select("*", word).join(words.join(starts, "_bucket"), "_bucket", "left")
+    return located.select(*chosen.columns, place.alias(key))
+
+
 def _bucket_starts(sizes: DataFrame, start: int) -> DataFrame:
     """The running total before each bucket. Too many buckets to add up in one place are bucketed in turn."""
     sizes, found = measured_checkpoint(sizes, buckets=F.count("*"))

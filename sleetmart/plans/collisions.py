@@ -11,7 +11,7 @@ from sleetmart.functions.labels import FATAL_INJURY
 from sleetmart.functions.locations import STREET_COLUMNS, location_parts, location_shape
 from sleetmart.functions.text import trimmed, without_area_codes, without_code_prefix
 from sleetmart.operators.rows import missing_to_null, with_columns_once
-from sleetmart.settings import DEFAULT_RULES, OTTAWA, TORONTO, Rules
+from sleetmart.settings import DEFAULT_RULES, OTTAWA, TORONTO, City, Rules
 
 OTTAWA_LABELS = (
     "environment",
@@ -47,6 +47,11 @@ def ottawa_date(rules: Rules = DEFAULT_RULES) -> Column:
     return F.when(month_first, clock.month_first_date(text)).otherwise(clock.year_first_date(text))
 
 
+def toronto_date(rules: Rules = DEFAULT_RULES) -> Column:
+    """The date of a raw Toronto report, in the first of the accepted formats that fits."""
+    return F.coalesce(*(clock.DATE_FORMATS[name](F.col("collision_date")) for name in rules.toronto_date_formats))
+
+
 def combine_years(ottawa: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """All of Ottawa's yearly files with ``collision_date`` as a date, null where it cannot be read."""
     return missing_to_null(with_columns_once(ottawa, {"collision_date": ottawa_date(rules)})).select(*ottawa.columns)
@@ -77,9 +82,9 @@ def parse_ottawa(ottawa: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     )
 
 
-def parse_toronto(toronto: DataFrame) -> DataFrame:
+def parse_toronto(toronto: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Toronto's reports without neighbourhood area codes, and with their stated hour as ``observed_at``."""
-    dated = with_columns_once(toronto, {"collision_date": clock.written_date(F.col("collision_date"))})
+    dated = with_columns_once(toronto, {"collision_date": toronto_date(rules)})
     stamped = _with_hour_stamp(missing_to_null(dated).select(*toronto.columns), "collision_hour")
     return stamped.withColumn("hood_name", without_area_codes("hood_name"))
 
@@ -95,9 +100,14 @@ def clean_ottawa(ottawa: DataFrame, hours: DataFrame, rules: Rules = DEFAULT_RUL
     return at_known_hours(parse_ottawa(ottawa, rules), hours)
 
 
-def clean_toronto(toronto: DataFrame, hours: DataFrame) -> DataFrame:
+def clean_toronto(toronto: DataFrame, hours: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Toronto's parsed reports at the mart's hours."""
-    return at_known_hours(parse_toronto(toronto), hours)
+    return at_known_hours(parse_toronto(toronto, rules), hours)
+
+
+def clean_reports(city: City, reports: DataFrame, hours: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Either city's parsed reports at the mart's hours."""
+    return (clean_ottawa if city == OTTAWA else clean_toronto)(reports, hours, rules)
 
 
 def with_streets(rows: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
@@ -123,7 +133,7 @@ def conform_ottawa(reports: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFram
 def conform_toronto(reports: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Parsed Toronto reports in the common schema. A missing first street drops the report.
 
-    The mart takes the whole feed as fatal collisions and identifies a location by its first street alone.
+    The mart takes the whole feed as fatal collisions and by default identifies a location by its first street.
     The feed's ``visibility`` is a weather condition, whereas the mart's is the light.
     """
     street = trimmed("street1")
@@ -145,6 +155,11 @@ def conform_toronto(reports: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFra
     return _conformed(reports.where("street1 IS NOT NULL").withColumns(columns))
 
 
+def conform_reports(city: City, reports: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Either city's parsed reports in the common schema."""
+    return (conform_ottawa if city == OTTAWA else conform_toronto)(reports, rules)
+
+
 def conform(ottawa: DataFrame, toronto: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Both cities' parsed reports as one table, identified by ``city`` and ``row_id``."""
     return conform_toronto(toronto, rules).unionByName(conform_ottawa(ottawa, rules))

@@ -8,11 +8,12 @@ from pyspark.sql import functions as F
 from sleetmart.functions.geo import is_located, point
 from sleetmart.functions.locations import STREET_COLUMNS
 from sleetmart.operators.checkpoints import measured_checkpoint, small_table
+from sleetmart.operators.counts import COUNT
 from sleetmart.operators.keys import assign_keys
 from sleetmart.operators.nearest import SiteIndex
 from sleetmart.operators.rows import first_rows
 from sleetmart.plans.collisions import ACCIDENT_DETAILS
-from sleetmart.settings import OTTAWA, TORONTO
+from sleetmart.settings import DEFAULT_RULES, OTTAWA, TORONTO, Rules
 from sleetmart.sources.schemas import SOURCE_SCHEMAS
 from sleetmart.sources.tables import Sources
 
@@ -52,15 +53,19 @@ def with_nearest_place(points: DataFrame, places: SiteIndex, point_count: int) -
 
 
 def distinct_locations(
-    collisions: DataFrame, places: SiteIndex | None = None, first_key: int | None = None
+    collisions: DataFrame, places: SiteIndex | None = None, first_key: int | None = None, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
-    """One row per city and location text, with those details of the first collision there that the input has.
+    """One row per location, with those details of the first collision there that the input has.
 
     Given ``places``, adds ``neighbourhood``: Toronto's reports name it, and Ottawa's locations take the nearest place.
-    Given a ``first_key``, adds ``location_key`` in order of first appearance.
+    Given a ``first_key``, adds ``location_key`` in order of first appearance. An ``accident_count`` is added up.
     """
-    details = [name for name in LOCATION_DETAILS if name in collisions.columns]
-    locations = first_rows(collisions.select(*LOCATION_IDENTITY, "row_id", *details), LOCATION_IDENTITY, "row_id")
+    identity = rules.location_identity
+    details = [name for name in LOCATION_DETAILS if name in collisions.columns and name not in identity]
+    first = F.min_by(F.struct("row_id", *details), "row_id").alias("first")
+    totals = [COUNT] if COUNT in collisions.columns else []
+    grouped = collisions.groupBy(*identity).agg(first, *(F.sum(name).alias(name) for name in totals))
+    locations = grouped.select(*identity, "first.*", *totals)
     if places is None and first_key is None:
         return locations
 
@@ -79,10 +84,20 @@ def key_accidents(collisions: DataFrame, first_key: int = 0) -> DataFrame:
     return assign_keys(collisions, "accident_key", "row_id", section=_city_order(), start=first_key)
 
 
-def link_accidents(accidents: DataFrame, locations: DataFrame) -> DataFrame:
+def link_accidents(accidents: DataFrame, locations: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Keyed accidents as they are staged, each with its ``location_key``."""
     columns = ("accident_key", *LOCATION_IDENTITY, "row_id", "hour_key", "observed_at", *ACCIDENT_DETAILS, "is_fatal")
-    return accidents.select(*columns).join(locations.select(*LOCATION_IDENTITY, "location_key"), LOCATION_IDENTITY)
+    linked = join_locations(accidents, locations.select(*rules.location_identity, "location_key"), rules)
+    return linked.select(*columns, "location_key")
+
+
+def join_locations(rows: DataFrame, locations: DataFrame, rules: Rules, how: str = "inner") -> DataFrame:
+    """Join on the columns that identify a location. A missing cross street is a value like any other."""
+    nullable = [name for name in rules.location_identity if name not in LOCATION_IDENTITY]
+    if not nullable:
+        return rows.join(locations, LOCATION_IDENTITY, how)
+    left, right = (side.withColumn("_identity", F.struct(*nullable)) for side in (rows, locations))
+    return left.join(right.drop(*nullable), [*LOCATION_IDENTITY, "_identity"], how).drop("_identity")
 
 
 def _city_order() -> Column:

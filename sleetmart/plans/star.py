@@ -34,6 +34,11 @@ class StarTable:
         """The primary key's columns as they are stored."""
         return (STORED_KEY,) if len(self.primary_key) == 1 else self.primary_key
 
+    @property
+    def own_stored_key(self) -> str:
+        """The stored name of ``key``, the one column that tells the table's rows apart."""
+        return STORED_KEY if len(self.primary_key) == 1 else self.key
+
     @property
     def stored_types(self) -> dict[str, str]:
         """The type of each column under its stored name."""

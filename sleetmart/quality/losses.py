@@ -2,27 +2,20 @@
 
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sleetmart.concurrency import side_by_side
-from sleetmart.functions.clock import at_hour, from_twelve_hour_clock, nearest_hour, written_date
-from sleetmart.functions.conditions import first_failure
-from sleetmart.functions.locations import location_shape
+from sleetmart.functions.conditions import all_of
 from sleetmart.mart import DerivedMart
 from sleetmart.operators.checkpoints import checkpoint
-from sleetmart.operators.rows import count_rows, union_all, with_columns_once
-from sleetmart.plans.collisions import ottawa_date
-from sleetmart.plans.hours import STAMP_FIELDS, reading_stamp, with_stamp
+from sleetmart.operators.counts import COUNT, count_by
+from sleetmart.operators.rows import count_rows, union_all
+from sleetmart.plans.hours import STAMP_FIELDS, with_stamp
 from sleetmart.plans.locations import LOCATION_IDENTITY
-from sleetmart.plans.weather import (
-    complete_readings,
-    is_complete,
-    plausible_readings,
-    range_checks,
-    stations_near_cities,
-)
-from sleetmart.settings import OTTAWA, TORONTO, City
+from sleetmart.plans.rejections import with_reading_reason, with_report_hour, with_report_reason
+from sleetmart.plans.weather import is_complete, plausible_readings, range_checks, stations_near_cities
+from sleetmart.settings import City
 from sleetmart.sources.schemas import COLLISION_TABLES
 from sleetmart.sources.tables import Sources
 from sleetmart.storage.staging import output_tables
@@ -32,69 +25,47 @@ def stage_counts(spark: SparkSession, folder: str) -> DataFrame:
     """The row count of every input, stage and loaded table."""
     sources = Sources(spark, folder)
     mart = DerivedMart(sources)
-    accidents, reporting = side_by_side(
-        spark, lambda: checkpoint(mart.collisions(*LOCATION_IDENTITY, "observed_at")), lambda: mart.reporting_hours
+    accidents, readings = side_by_side(
+        spark, lambda: checkpoint(mart.collisions(*LOCATION_IDENTITY, "observed_at")), lambda: _reading_stages(mart)
     )
+    facts = count_by(accidents, "observed_at").join(readings.where("clean_readings > 0"), "observed_at", "left_semi")
     stages = {
-        **{name: sources[name] for name in ("station_inventory", "weather_readings", *COLLISION_TABLES.values())},
+        **{name: sources[name] for name in ("station_inventory", *COLLISION_TABLES.values())},
         "priority_stations": stations_near_cities(sources["station_inventory"]),
-        "priority_readings": complete_readings(sources["weather_readings"], mart.stations.table),
         "observed_hours": mart.hours("observed_at"),
-        "clean_readings": mart.readings("row_id"),
         "clean_ottawa_collisions": mart.ottawa("row_id"),
         "clean_toronto_collisions": mart.toronto("row_id"),
         "import_locations": accidents.select(*LOCATION_IDENTITY).distinct(),
         "import_accidents": accidents,
-        "build_fact_table": accidents.join(reporting.table, "observed_at", "left_semi"),
     }
-    return count_rows(stages, "stage_name")
+    summed = [_total(readings, name, name) for name in readings.drop("observed_at").columns]
+    return union_all([count_rows(stages, "stage_name"), *summed, _total(facts, COUNT, "build_fact_table")])
 
 
 def rejected_readings(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Quarantine, whole, every reading that the load drops, with the first reason that applies."""
     mart = DerivedMart(Sources(spark, folder))
-    raw = mart.sources["weather_readings"]
     stations, stamps = side_by_side(spark, lambda: mart.stations.table, lambda: mart.stamps.table)
-    checks = {
-        "not_priority_station": F.isnotnull("latitude"),
-        "missing_field": is_complete(),
-        "bad_stamp": F.coalesce("observed_at", reading_stamp()).isNotNull(),
-        **range_checks(mart.rules),
-        "no_hour": F.isnotnull("observed_at"),
-    }
-    looked_up = raw.join(stations, "station_name", "left").join(stamps, list(STAMP_FIELDS), "left")
-    judged = with_columns_once(looked_up, {"reason": first_failure(checks)})
-    rejected = judged.where("reason IS NOT NULL").select(*raw.columns, "reason")
-    return output_tables(spark, output).replace("rejected_readings", rejected).select("row_id", "file_no", "reason")
+    judged = with_reading_reason(mart.sources["weather_readings"], stations, stamps, mart.rules)
+    stored = output_tables(spark, output).replace("rejected_readings", judged.where("reason IS NOT NULL"))
+    return stored.select("row_id", "file_no", "reason")
 
 
 def rejected_collisions(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Quarantine, whole and per city, every collision that gets no fact, with the first reason that applies."""
     mart, tables = DerivedMart(Sources(spark, folder)), output_tables(spark, output)
 
-    def quarantine(city: City, **location_checks: Column) -> DataFrame:
-        checks = {
-            "bad_date": F.isnotnull("date"),
-            "bad_time": F.isnotnull("observed_at"),
-            "no_hour": F.isnotnull("first_row_id"),
-            **location_checks,
-            "no_weather": F.col("has_weather"),
-        }
+    def quarantine(city: City, table: str) -> DataFrame:
+        reason = F.coalesce("reason", F.when(F.isnull("has_weather"), "no_weather"))
         rejected = (
-            _with_collision_hour(mart, city)
+            with_report_reason(mart.sources[table], city, mart.stamps.table, mart.rules)
             .join(mart.reporting_hours.table.withColumn("has_weather", F.lit(True)), "observed_at", "left")
-            .join(mart.stamps.table, "observed_at", "left")
-            .select(*mart.sources[COLLISION_TABLES[city]].columns, first_failure(checks).alias("reason"))
+            .select(*mart.sources[table].columns, reason.alias("reason"))
             .where("reason IS NOT NULL")
         )
-        stored = tables.replace(f"rejected_{COLLISION_TABLES[city]}", rejected)
-        return stored.select(F.lit(city.name).alias("city"), "row_id", "reason")
+        return tables.replace(f"rejected_{table}", rejected).select(F.lit(city.name).alias("city"), "row_id", "reason")
 
-    text = F.col("location_text")
-    has_shape = location_shape(text, mart.rules.location_shapes).isNotNull()
-    ottawa = partial(quarantine, OTTAWA, no_location=text != "", unparsed_location=has_shape)
-    toronto = partial(quarantine, TORONTO, no_location=F.col("street1") != "")
-    return union_all(side_by_side(spark, ottawa, toronto))
+    return union_all(side_by_side(spark, *(partial(quarantine, *source) for source in COLLISION_TABLES.items())))
 
 
 def hour_coverage_losses(spark: SparkSession, folder: str) -> DataFrame:
@@ -107,7 +78,8 @@ def hour_coverage_losses(spark: SparkSession, folder: str) -> DataFrame:
     stations, stamps = side_by_side(spark, lambda: mart.stations.table, lambda: mart.stamps.table)
     sound = plausible_readings(mart.sources["weather_readings"], stations, mart.rules)
     readings = with_stamp(sound.join(stamps, list(STAMP_FIELDS), "left_anti"))
-    collisions = union_all(_with_collision_hour(mart, city).select("observed_at") for city in COLLISION_TABLES)
+    reports = (with_report_hour(mart.sources[table], city, mart.rules) for city, table in COLLISION_TABLES.items())
+    collisions = union_all(rows.select("observed_at") for rows in reports)
     return (
         readings.selectExpr("observed_at", "true AS is_reading")
         .unionByName(collisions.join(stamps, "observed_at", "left_anti").withColumn("is_reading", F.lit(False)))
@@ -124,12 +96,20 @@ def hour_coverage_losses(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def _with_collision_hour(mart: DerivedMart, city: City) -> DataFrame:
-    """A city's raw reports with their ``date`` and the ``observed_at`` of their hour, null where unreadable."""
-    if city == OTTAWA:
-        parsers = {"date": ottawa_date(mart.rules), "clock": from_twelve_hour_clock(F.col("collision_time"))}
-        hour = nearest_hour("clock")
-    else:
-        parsers, hour = {"date": written_date(F.col("collision_date"))}, F.col("collision_hour")
-    parsed = with_columns_once(mart.sources[COLLISION_TABLES[city]], parsers)
-    return parsed.withColumn("observed_at", at_hour(F.col("date"), hour))
+def _reading_stages(mart: DerivedMart) -> DataFrame:
+    """Per hour of the mart, or null, how many readings reach each stage; all are counted in one scan."""
+    stations, stamps = side_by_side(mart.spark, lambda: mart.stations.table, lambda: mart.stamps.table)
+    is_priority = F.isnotnull("latitude") & is_complete()
+    is_clean = all_of([is_priority, F.isnotnull("observed_at"), *range_checks(mart.rules).values()])
+    stages = {"weather_readings": F.lit(True), "priority_readings": is_priority, "clean_readings": is_clean}
+    return checkpoint(
+        mart.sources["weather_readings"]
+        .join(stations, "station_name", "left")
+        .join(stamps, list(STAMP_FIELDS), "left")
+        .groupBy("observed_at")
+        .agg(*(F.count_if(reached).alias(name) for name, reached in stages.items()))
+    )
+
+
+def _total(counts: DataFrame, column: str, stage: str) -> DataFrame:
+    return counts.select(F.lit(stage).alias("stage_name"), F.coalesce(F.sum(column), F.lit(0)).alias("row_count"))

@@ -6,21 +6,26 @@ from pyspark.sql import functions as F
 from sleetmart.concurrency import side_by_side
 from sleetmart.functions.geo import distance_km, point
 from sleetmart.mart import open_mart
-from sleetmart.operators.checkpoints import lookup
+from sleetmart.operators.checkpoints import checkpoint, lookup
 from sleetmart.operators.counts import COUNT, count_by
 from sleetmart.operators.nearest import SiteIndex
+from sleetmart.operators.rows import first_rows
 from sleetmart.operators.spelling import suggest_spellings
-from sleetmart.plans.locations import LOCATION_IDENTITY
+from sleetmart.plans.collisions import conform_toronto
+from sleetmart.plans.locations import distinct_locations, join_locations
+from sleetmart.settings import Rules
+
+BY_CROSSING = Rules(location_columns=("original_location", "intersection_2"))
 
 
 def location_point_drift(spark: SparkSession, folder: str, far_km: float = 0.5) -> DataFrame:
     """Per location, how far its collisions lie from the single point that the mart keeps for it."""
     mart = open_mart(spark, folder)
-    locations = mart.locations(*LOCATION_IDENTITY, "location_key", "latitude", "longitude")
+    identity = mart.rules.location_identity
+    locations = mart.locations(*identity, "location_key", "latitude", "longitude")
     kept = lookup(locations.withColumnsRenamed({"latitude": "kept_latitude", "longitude": "kept_longitude"}))
     return (
-        mart.collisions(*LOCATION_IDENTITY, "latitude", "longitude")
-        .join(kept.table, LOCATION_IDENTITY)
+        join_locations(mart.collisions(*identity, "latitude", "longitude"), kept.table, mart.rules)
         .withColumn("km", distance_km(point(), point("kept_")))
         .groupBy("location_key", "city")
         .agg(
@@ -33,6 +38,54 @@ def location_point_drift(spark: SparkSession, folder: str, far_km: float = 0.5)
     )
 
 
+def locations_by_crossing(spark: SparkSession, folder: str) -> DataFrame:
+    """Toronto's locations as a load would have them if it told them apart by both streets, and what that would change.
+
+    Counts, per crossing, the facts that would get another neighbourhood or station than that of their whole street.
+    """
+    mart = open_mart(spark, folder)
+    columns = (*BY_CROSSING.location_identity, "row_id", "observed_at", "latitude", "longitude", "hood_name")
+    reports = checkpoint(conform_toronto(mart.toronto("*"), mart.rules).select(*columns, F.lit(1).alias(COUNT)))
+    crossings = checkpoint(distinct_locations(reports, first_key=0, rules=BY_CROSSING))
+    streets = distinct_locations(crossings, first_key=0).selectExpr(
+        "original_location", "location_key", "struct(latitude, longitude, hood_name) AS street"
+    )
+    crossings = crossings.withColumnRenamed("location_key", "crossing_key")
+    crossings = lookup(crossings.join(lookup(streets).table, "original_location"))
+
+    readings = mart.readings("observed_at", "latitude", "longitude", "reading_order", "station_name")
+    candidates = first_rows(readings, ["observed_at", "latitude", "longitude"], "reading_order")
+    stations = SiteIndex(candidates, order="reading_order", on=["observed_at"], max_sites=mart.station_count)
+    hourly = count_by(reports, *BY_CROSSING.location_identity, "observed_at").withColumnRenamed(COUNT, "facts")
+    from_crossing = stations.nearest(join_locations(hourly, crossings.table, BY_CROSSING)).selectExpr(
+        "crossing_key",
+        "observed_at",
+        "facts",
+        "street.latitude",
+        "street.longitude",
+        "nearest.station_name AS own_station",
+        "hood_name IS DISTINCT FROM street.hood_name AS moved",
+    )
+    other_station = F.col("own_station") != F.col("nearest.station_name")
+    counted = {
+        "fact_count": F.lit(True),
+        "neighbourhood_changes": F.col("moved"),
+        "station_changes": other_station,
+        "changed_facts": F.col("moved") | other_station,
+    }
+    changes = (
+        stations.nearest(checkpoint(from_crossing.where("own_station IS NOT NULL")))
+        .groupBy("crossing_key")
+        .agg(*(F.sum(F.when(condition, F.col("facts"))).alias(name) for name, condition in counted.items()))
+    )
+    described = ("location_key", "original_location", "intersection_2", "longitude", "latitude")
+    return (
+        crossings.stored.join(changes, "crossing_key", "left")
+        .select("crossing_key", *described, F.col("hood_name").alias("neighbourhood"), COUNT, *counted)
+        .fillna(0, list(counted))
+    )
+
+
 def match_distance_report(spark: SparkSession, folder: str) -> DataFrame:
     """Per city and matched station, how far away the weather was measured and how often a nearer station was silent."""
     mart = open_mart(spark, folder)

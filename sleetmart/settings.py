@@ -69,6 +69,17 @@ class Rules:
     # Toronto's clock is taken as UTC and published as Eastern Standard Time.
     toronto_clock_shift: int = -5
 
+    # How Toronto's dates may be written: any of "iso", "year/month/day" and "month/day/year".
+    toronto_date_formats: tuple[str, ...] = ("iso",)
+
+    # What tells a city's locations apart. Adding "intersection_2" splits Toronto's streets by their cross streets.
+    location_columns: tuple[str, ...] = ("original_location",)
+
+    @property
+    def location_identity(self) -> list[str]:
+        """The columns that identify a location. The city and the location's own text always do."""
+        return list(dict.fromkeys(["city", "original_location", *self.location_columns]))
+
     def updated(self, values: Mapping[str, Any]) -> "Rules":
         """These rules with some replaced by plain values, as JSON gives them."""
 

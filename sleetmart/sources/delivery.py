@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 from sleetmart.functions.cells import ends_inside_quotes, split_fields, typed_cell, unquoted
 from sleetmart.functions.conditions import first_case
 from sleetmart.operators.checkpoints import Lookup, checkpoint, lookup
-from sleetmart.operators.keys import assign_keys
+from sleetmart.operators.keys import rank_rows
 from sleetmart.sources.schemas import SOURCE_SCHEMAS
 
 
@@ -156,10 +156,15 @@ class Delivery:
 
     def raw_table(self, kind_name: str) -> DataFrame:
         """One kind's rows as the raw table that they feed, with a ``row_id`` in order of file name and line."""
-        rows = self.rows(kind_name).join(self._file_ranks.table, "file_name")
+        rows = self.rows(kind_name).join(self.file_ranks.table, "file_name")
         row_id = F.shiftleft("file_rank", _LINE_NUMBER_BITS) + F.col("line_no")
         return rows.select(row_id.alias("row_id"), "*").drop("file_name", "file_rank", "line_no")
 
+    @cached_property
+    def file_ranks(self) -> Lookup:
+        """Each ``file_name`` with its ``file_rank``, which :func:`with_source_line` needs to trace a row back."""
+        return lookup(rank_rows(self._headers.stored.select("file_name"), "file_rank", "file_name"))
+
     @cached_property
     def _headers(self) -> Lookup:
         """Per file: its number of fields, the position of each required header, and those that it lacks."""
@@ -180,12 +185,6 @@ class Delivery:
             )
         )
 
-    @cached_property
-    def _file_ranks(self) -> Lookup:
-        names = self._headers.stored.select("file_name").orderBy("file_name")
-        placed = checkpoint(names.withColumn("place", F.monotonically_increasing_id()))
-        return lookup(assign_keys(placed, "file_rank", "place").drop("place"))
-
     def _judged(self, lines: DataFrame) -> DataFrame:
         """Lines with their ``fields`` and a ``verdict``, which is null up to and including the header."""
         fields = F.col("fields")
@@ -199,6 +198,13 @@ class Delivery:
         )
 
 
+def with_source_line(rows: DataFrame, file_ranks: DataFrame) -> DataFrame:
+    """Add the ``file_name`` and ``line_no`` that the ``row_id`` of a delivery's raw table stands for."""
+    rank, line = F.shiftright("row_id", _LINE_NUMBER_BITS), F.col("row_id") % (1 << _LINE_NUMBER_BITS)
+    traced = rows.withColumns({"file_rank": rank, "line_no": line.cast("int")})
+    return traced.join(file_ranks, "file_rank").drop("file_rank")
+
+
 def _without_carriage_return() -> Column:
     line = F.col("line_text")
     return F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)

@@ -1,6 +1,6 @@
 """Between files on disk and rows of numbered lines, without sending any file through a single task."""
 
-from collections.abc import Iterable
+from collections.abc import Collection, Iterable
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -25,8 +25,19 @@ class DeliveredFiles(NamedTuple):
     group: int = 0
 
 
-def scan_files(spark: SparkSession, deliveries: Iterable[DeliveredFiles]) -> DataFrame:
-    """The lines of plain files, each file named by its path. Store them before :func:`number_lines`."""
+def scan_files(
+    spark: SparkSession,
+    deliveries: Iterable[DeliveredFiles],
+    kinds: Collection[str] = FILE_KINDS,
+    group: int | None = None,
+) -> DataFrame:
+    """The lines of plain files, each file named by its path. Store them before :func:`number_lines`.
+
+    Files of other ``kinds``, or of another ``group`` if one is given, are not touched.
+    """
+    deliveries = [files for files in deliveries if files.kind in kinds and group in (None, files.group)]
+    if not deliveries:
+        return small_table(spark, [], _SCANNED_SCHEMA)
     return union_all(
         spark.read.text(files.path, lineSep="\n").select(
             F.lit(files.kind).alias("file_kind"),
@@ -47,11 +58,12 @@ def unpack(lines: DataFrame, folder: Folder) -> None:
     writer.partitionBy(*_FILE_COLUMNS).text(folder.claim().path, lineSep="\n")
 
 
-def scan_unpacked(folder: Folder) -> DataFrame:
-    """The lines of the files that :func:`unpack` wrote. Store them before :func:`number_lines`."""
+def scan_unpacked(folder: Folder, kinds: Collection[str] = FILE_KINDS, group: int | None = None) -> DataFrame:
+    """Like :func:`scan_files`, for the files that :func:`unpack` wrote."""
     if not any(name.startswith("file_kind=") for name in folder.names()):
         return small_table(folder.spark, [], _SCANNED_SCHEMA)
     text = folder.spark.read.schema(f"value string, {_FILE_SCHEMA}").text(folder.path, lineSep="\n")
+    text = text.where(F.col("file_kind").isin(*kinds) & (F.lit(group is None) | (F.col("file_group") == group)))
     name = F.url_decode(F.coalesce("file_name", F.lit("")))
     return text.select(*_FILE_COLUMNS, *_line_and_place()).withColumn("file_name", name)
 

@@ -41,3 +41,4 @@ SOURCE_SCHEMAS = {
     "gazetteer": "row_id bigint, place_name string, latitude double, longitude double",
     "holiday_dates": "holiday_date date, holiday_name string",
 }
+SOURCE_SCHEMAS["toronto_late_collisions"] = f"{SOURCE_SCHEMAS['toronto_collisions']}, delivery_no int"

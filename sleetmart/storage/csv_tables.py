@@ -5,6 +5,9 @@ from pyspark.sql.types import StructType
 
 from sleetmart.storage.files import Folder
 
+# A cell may hold a line break, so a file cannot be split for reading. This bounds what one task has to read.
+MAX_ROWS_PER_FILE = 500_000
+
 # Quotes are doubled as in RFC 4180, null is an empty cell, and white space is data.
 _DIALECT = {
     "header": True,
@@ -18,7 +21,7 @@ _DIALECT = {
 
 def write_csv(frame: DataFrame, folder: Folder) -> None:
     """Write CSV files with headers, in place of an earlier export to the same folder."""
-    frame.write.mode("overwrite").options(**_DIALECT).csv(folder.claim().path)
+    frame.write.mode("overwrite").options(**_DIALECT, maxRecordsPerFile=MAX_ROWS_PER_FILE).csv(folder.claim().path)
 
 
 def read_csv(folder: Folder, schema: StructType | str) -> DataFrame:

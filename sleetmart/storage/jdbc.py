@@ -1,15 +1,17 @@
 """The star in a relational database, with its primary and foreign keys. Written for PostgreSQL and Derby."""
 
 import uuid
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping
 from contextlib import closing, contextmanager
 from dataclasses import dataclass, field
 from functools import partial
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from sleetmart.concurrency import side_by_side
+from sleetmart.operators.checkpoints import checkpoint
 from sleetmart.plans.star import DIMENSIONS, FACTS, STAR_TABLES, STORED_KEY, Star, StarTable
 from sleetmart.session import runs_in_one_process
 
@@ -17,8 +19,18 @@ SETTING_PREFIX = "spark.sleetmart.jdbc."
 CONNECTIONS_PER_TABLE = 8
 ROWS_PER_BATCH = 10_000
 
+# The only values that these columns accept.
+ENUMERATIONS = {
+    "day_of_week": "MONDAY TUESDAY WEDNESDAY THURSDAY FRIDAY SATURDAY SUNDAY".split(),
+    "month": "JANUARY FEBRUARY MARCH APRIL MAY JUNE JULY AUGUST SEPTEMBER OCTOBER NOVEMBER DECEMBER".split(),
+}
+
 _SQL_TYPES = {"bigint": "BIGINT", "int": "INTEGER", "double": "DOUBLE PRECISION", "boolean": "BOOLEAN", "date": "DATE"}
 
+# Columns that are text in Spark but have a type of their own in the database. They cross over as short text.
+_SHORT_TEXT = "VARCHAR(16)"
+_NARROW_TYPES = {"accident_time": "TIME", **dict.fromkeys(ENUMERATIONS, _SHORT_TEXT)}
+
 # Derby is to leave no log file behind, and a writer is to outwait another that has locked a whole table.
 _DERBY_PROPERTIES = {"derby.stream.error.method": "java.io.Writer.nullWriter", "derby.locks.waitTimeout": "-1"}
 _DERBY_DROPPED = "08006"
@@ -31,53 +43,98 @@ class Database:
     spark: SparkSession
     url: str
     properties: Mapping[str, str] = field(default_factory=dict, repr=False)
+    connections: int = CONNECTIONS_PER_TABLE
+
+    def create(self) -> None:
+        """Create those of the five tables that are absent."""
+        self._execute(self._definition(table) for table in STAR_TABLES if not self.exists(table))
+
+    def drop(self) -> None:
+        """Drop the five tables, filled or not. Other tables stay, and absent ones are no error."""
+        self._execute(f'DROP TABLE "{table.name}"' for table in reversed(STAR_TABLES) if self.exists(table))
+
+    def exists(self, table: StarTable) -> bool:
+        """Whether the database has the table."""
+        with closing(self._connect()) as connection:
+            with closing(connection.getMetaData().getTables(None, connection.getSchema(), table.name, None)) as found:
+                return found.next()
 
-    def load(self, star: Star) -> None:
-        """Create the absent tables and append the star, dimensions first so that the foreign keys hold.
+    def export(self, star: Star) -> None:
+        """Make the database hold exactly the star's rows: add the new, replace the changed and remove the others.
 
-        Rows whose key is already there are skipped, so running it again completes an interrupted export.
+        Spark finds the differences and sends only those, in parallel, to tables made for this export. One transaction
+        then applies them, dimensions before facts, so an export that fails leaves the five tables as they were.
         """
-        with closing(self._connect()) as connection, closing(connection.createStatement()) as statement:
-            catalog, schema = connection.getMetaData(), connection.getSchema()
-            for table in STAR_TABLES:
-                with closing(catalog.getTables(None, schema, table.name, None)) as found:
-                    exists = found.next()
-                if not exists:
-                    statement.executeUpdate(self._definition(table))
-        side_by_side(self.spark, *(partial(self._append, table, star[table]) for table in DIMENSIONS))
-        self._append(FACTS, star[FACTS])
+        self.create()
+        inboxes = {table: f'"{table.name}_{uuid.uuid4().hex}"' for table in STAR_TABLES}
+        self._execute(self._inbox_definition(table, inbox) for table, inbox in inboxes.items())
+        try:
+            side_by_side(self.spark, *(partial(self._send, table, star[table], inboxes[table]) for table in inboxes))
+            filled = [table for table in reversed(STAR_TABLES) if self._key_range(table)]
+            # A changed dimension row is deleted and inserted again while facts still point at it.
+            deferral = ["SET CONSTRAINTS ALL DEFERRED"] if filled else []
+            deletes = [_delete_statement(table, inboxes[table]) for table in filled]
+            self._execute([*deferral, *deletes, *(_insert_statement(table, inbox) for table, inbox in inboxes.items())])
+        finally:
+            self._execute(f"DROP TABLE {inbox}" for inbox in inboxes.values())
 
     def read(self, table: StarTable) -> DataFrame:
         """A table's rows, fetched in parallel by ranges of its key."""
-        return self._read(table, self._key_range(table) or (0, 0))
-
-    def _append(self, table: StarTable, rows: DataFrame) -> None:
-        if key_range := self._key_range(table):
-            rows = rows.join(self._read(table, key_range), table.key, "left_anti")
-        writer = table.to_stored(rows).write.options(batchsize=ROWS_PER_BATCH, numPartitions=CONNECTIONS_PER_TABLE)
-        writer.jdbc(self.url, f'"{table.name}"', "append", dict(self.properties))
-
-    def _read(self, table: StarTable, key_range: tuple[int, int]) -> DataFrame:
-        reader = self.spark.read.options(**self.properties, fetchsize=ROWS_PER_BATCH)
-        rows = reader.jdbc(self.url, f'"{table.name}"', _own_key(table), *key_range, CONNECTIONS_PER_TABLE)
-        return table.from_stored(rows)
+        columns = ", ".join(f'{_in_transit(name)} AS "{name}"' for name in table.stored_types)
+        reader = self.spark.read.options(**self.properties, fetchsize=ROWS_PER_BATCH, pushDownPredicate=False)
+        source, bounds = f'(SELECT {columns} FROM "{table.name}") AS stored', self._key_range(table) or (0, 0)
+        rows = reader.jdbc(self.url, source, table.own_stored_key, *bounds, self.connections)
+        return table.from_stored(rows.select(*(F.col(name).cast(kind) for name, kind in table.stored_types.items())))
+
+    def _send(self, table: StarTable, rows: DataFrame, inbox: str) -> None:
+        """Fill a table's inbox with the rows that differ; those that the star lacks are marked ``is_gone``."""
+        changes = table.to_stored(rows).withColumn("is_gone", F.lit(False))
+        if self._key_range(table):
+            key, whole = table.own_stored_key, F.struct(*table.stored_types)
+            held = table.to_stored(self.read(table)).select(key, whole.alias("held"))
+            paired = changes.select(key, whole.alias("wanted")).join(held, key, "full").where("NOT wanted <=> held")
+            marked = paired.selectExpr("coalesce(wanted, held) AS changed", "wanted IS NULL AS is_gone")
+            changes = checkpoint(marked.select("changed.*", "is_gone"))
+        # A shuffle, because merely limiting the writer's connections would squeeze the scan into as few tasks.
+        writer = changes.repartition(self.connections, table.own_stored_key).write.options(batchsize=ROWS_PER_BATCH)
+        writer.jdbc(self.url, inbox, "append", dict(self.properties))
 
     def _key_range(self, table: StarTable) -> tuple[int, int] | None:
-        key = _own_key(table)
+        key = table.own_stored_key
         with closing(self._connect()) as connection, closing(connection.createStatement()) as statement:
             result = statement.executeQuery(f'SELECT MIN("{key}"), MAX("{key}") FROM "{table.name}"')
             result.next()
             return None if result.getObject(1) is None else (result.getLong(1), result.getLong(2))
 
     def _definition(self, table: StarTable) -> str:
-        types = {**_SQL_TYPES, "string": "CLOB" if self.url.startswith("jdbc:derby:") else "TEXT"}
-        parts = [f'"{name}" {types[data_type]}' for name, data_type in table.stored_types.items()]
-        primary_key = ", ".join(f'"{name}"' for name in table.stored_key)
-        parts.append(f"PRIMARY KEY ({primary_key})")
-        if table is FACTS:
-            parts += [f'FOREIGN KEY ("{each.key}") REFERENCES "{each.name}" ("{STORED_KEY}")' for each in DIMENSIONS]
+        parts = [f'"{name}" {_NARROW_TYPES.get(name, plain)}' for name, plain in self._plain_types(table).items()]
+        parts.append(f"PRIMARY KEY ({_quoted(table.stored_key)})")
+        for name in sorted(ENUMERATIONS.keys() & table.attributes):
+            parts.append(f'CHECK ("{name}" IN {tuple(ENUMERATIONS[name])})')
+        for dimension in DIMENSIONS if table is FACTS else ():
+            parts.append(f'FOREIGN KEY ("{dimension.key}") REFERENCES "{dimension.name}" ("{STORED_KEY}") DEFERRABLE')
         return f'CREATE TABLE "{table.name}" ({", ".join(parts)})'
 
+    def _inbox_definition(self, table: StarTable, inbox: str) -> str:
+        columns = ", ".join(f'"{name}" {plain}' for name, plain in self._plain_types(table).items())
+        return f'CREATE TABLE {inbox} ({columns}, "is_gone" BOOLEAN, PRIMARY KEY ("{table.own_stored_key}"))'
+
+    def _plain_types(self, table: StarTable) -> dict[str, str]:
+        types = {**_SQL_TYPES, "string": "CLOB" if self.url.startswith("jdbc:derby:") else "TEXT"}
+        return {name: types[kind] for name, kind in table.stored_types.items()}
+
+    def _execute(self, statements: Iterable[str]) -> None:
+        """Run statements as one transaction."""
+        statements = list(statements)
+        with closing(self._connect()) as connection, closing(connection.createStatement()) as runner:
+            connection.setAutoCommit(False)
+            try:
+                for statement in statements:
+                    runner.execute(statement)
+                connection.commit()
+            finally:
+                connection.rollback()
+
     def _connect(self):
         java = self.spark._jvm.java
         properties = java.util.Properties()
@@ -88,14 +145,15 @@ class Database:
 
 @contextmanager
 def configured_database(spark: SparkSession) -> Iterator[Database]:
-    """The database in ``spark.sleetmart.jdbc.url``, with the optional settings ``user`` and ``password``.
+    """The database in ``spark.sleetmart.jdbc.url``, with any settings ``user``, ``password`` and ``connections``.
 
     Without a URL, an in-memory Derby database stands in until the block ends. It starts no server and only this
     process can see it, so a cluster must name a real one.
     """
+    connections = int(spark.conf.get(f"{SETTING_PREFIX}connections", str(CONNECTIONS_PER_TABLE)))
     if url := spark.conf.get(f"{SETTING_PREFIX}url", None):
         settings = {name: spark.conf.get(SETTING_PREFIX + name, None) for name in ("user", "password")}
-        yield Database(spark, url, {name: value for name, value in settings.items() if value is not None})
+        yield Database(spark, url, {name: value for name, value in settings.items() if value is not None}, connections)
         return
     if not runs_in_one_process(spark):
         raise ValueError(f"Set {SETTING_PREFIX}url: executors cannot see a database inside this process")
@@ -106,7 +164,7 @@ def configured_database(spark: SparkSession) -> Iterator[Database]:
     url = f"jdbc:derby:memory:sleetmart{uuid.uuid4().hex}"
     java.sql.DriverManager.getConnection(f"{url};create=true").close()
     try:
-        yield Database(spark, url)
+        yield Database(spark, url, connections=connections)
     finally:
         try:
             java.sql.DriverManager.getConnection(f"{url};drop=true")
@@ -116,5 +174,22 @@ def configured_database(spark: SparkSession) -> Iterator[Database]:
                 raise
 
 
-def _own_key(table: StarTable) -> str:
-    return table.key if table is FACTS else STORED_KEY
+def _quoted(names: Iterable[str]) -> str:
+    return ", ".join(f'"{name}"' for name in names)
+
+
+def _in_transit(name: str) -> str:
+    return f'CAST("{name}" AS {_SHORT_TEXT})' if name in _NARROW_TYPES else f'"{name}"'
+
+
+def _delete_statement(table: StarTable, inbox: str) -> str:
+    key = table.own_stored_key
+    return f'DELETE FROM "{table.name}" WHERE "{key}" IN (SELECT "{key}" FROM {inbox})'
+
+
+def _insert_statement(table: StarTable, inbox: str) -> str:
+    def typed(name: str) -> str:
+        return f"CAST({_in_transit(name)} AS {_NARROW_TYPES[name]})" if name in _NARROW_TYPES else f'"{name}"'
+
+    columns, values = _quoted(table.stored_types), ", ".join(map(typed, table.stored_types))
+    return f'INSERT INTO "{table.name}" ({columns}) SELECT {values} FROM {inbox} WHERE NOT "is_gone"'

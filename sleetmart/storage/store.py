@@ -14,6 +14,7 @@ from sleetmart.storage.staging import TableFolder
 from sleetmart.storage.warehouse import Warehouse
 
 PLACES = "neighbourhoods_csv"
+WITHDRAWN = "withdrawn_readings"
 
 _RULES_FILE = "rules.json"
 
@@ -56,6 +57,18 @@ class MartStore:
         """The stored neighbourhood list."""
         return read_csv(self.staging.folder / PLACES, SOURCE_SCHEMAS["gazetteer"])
 
+    def readings(self) -> DataFrame:
+        """The staged readings that have not been withdrawn. The others stay staged, so that a resend is recognised."""
+        staged = self.staging["clean_readings"]
+        if WITHDRAWN not in self.quarantine:
+            return staged
+        return staged.join(self.quarantine[WITHDRAWN], "weather_key", "left_anti")
+
+    def forget_withdrawals(self) -> None:
+        """Empty the list of withdrawn readings, whose keys mean nothing once the weather is loaded afresh."""
+        if WITHDRAWN in self.quarantine:
+            self.quarantine.replace(WITHDRAWN, self.staging["clean_readings"].limit(0))
+
     def station_count(self) -> int:
         """The number of staged stations, which bounds the candidates of any weather match."""
         return self.staging["priority_stations"].count()

@@ -1,63 +1,48 @@
-"""Upserts into a plain partitioned Parquet table."""
+"""Upserts and deletes on plain Parquet that cost what the change costs, however large the table is."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from sleetmart.operators.checkpoints import measured_checkpoint
+from sleetmart.operators.rows import first_rows
 from sleetmart.storage.files import Folder
+from sleetmart.storage.segments import SegmentLog
 
-_READY = "_ready-"
-_APPLIED = "_applied"
+IS_DELETED = "is_deleted"
 
 
-class UpsertTable:
-    """A table whose changes rewrite only the partitions that they touch, each change exactly once.
+class UpsertTable(SegmentLog):
+    """A keyed table kept as a log of changes. Readers take each key's latest version, and merging drops the others."""
 
-    The new content of those partitions goes to a folder beside the table first, and is marked ready before it
-    is copied in. A job that dies earlier has left the table as it was; one that dies later is completed by
-    :meth:`recover`. A table has one writer at a time.
-    """
+    def __init__(self, folder: Folder, schema: str, keys: Sequence[str], order: Sequence[str] = ()):
+        super().__init__(folder, f"{schema}, {IS_DELETED} boolean", order or keys)
+        self.keys = list(keys)
 
-    def __init__(self, folder: Folder, schema: StructType | str, partition: str):
-        self.folder = folder
-        self.schema = schema
-        self.partition = partition
-        self._pending = Folder(folder.spark, f"{folder}_pending")
+    def upsert(self, version: int, rows: DataFrame) -> None:
+        """Put rows in place of the stored ones with their keys, or delete those where a row has ``is_deleted`` set.
+
+        Repeating a version has no effect, which is what a restarted stream needs.
+        """
+        self.add(version, rows if IS_DELETED in rows.columns else rows.withColumn(IS_DELETED, F.lit(False)))
 
     def read(self) -> DataFrame:
-        """The current rows; none before the first change."""
-        self.folder.create()
-        return self._read(self.folder)
+        """The current rows. The oldest segment, which soon holds most of them, is only filtered and never grouped."""
+        segments = self.segments()
+        return self._changed(_without_deleted(self.scan(segments[:1])), self.scan(segments[1:]))
 
-    def upsert(self, change_id: int | str, rows: DataFrame, keys: Sequence[str]) -> None:
-        """Insert rows in place of the stored ones with the same keys. A key never changes its partition.
+    def applied_to(self, base: DataFrame) -> DataFrame:
+        """Another table of the same columns as it is after all these changes."""
+        return self._changed(base, self.scan(self.segments()))
 
-        Repeating the latest ``change_id`` has no effect, which is what a restarted stream needs.
-        """
-        # A stream commits its state only when its batch is consumed, so this comes before any shortcut.
-        rows, found = measured_checkpoint(rows, partitions=F.collect_set(self.partition))
-        self.recover()
-        marker = f"{_READY}{change_id}"
-        if not found["partitions"] or (self._pending / marker).exists():
-            return
-        touched = self.read().where(F.col(self.partition).isin(list(found["partitions"])))
-        merged = touched.join(rows, list(keys), "left_anti").unionByName(rows.select(*touched.columns))
-        merged.hint("rebalance", self.partition).write.mode("overwrite").parquet(self._pending.claim().path)
-        self._pending.mark(marker)
-        self._apply_pending()
-
-    def recover(self) -> None:
-        """Finish a change that was interrupted after it had been marked ready."""
-        if not (self._pending / _APPLIED).exists() and any(name.startswith(_READY) for name in self._pending.names()):
-            self._apply_pending()
-
-    def _apply_pending(self) -> None:
-        writer = self._read(self._pending).write.partitionBy(self.partition)
-        writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(self.folder.claim().path)
-        self._pending.mark(_APPLIED)
-
-    def _read(self, folder: Folder) -> DataFrame:
-        return folder.spark.read.schema(self.schema).parquet(folder.path)
+    def _changed(self, base: DataFrame, changes: DataFrame) -> DataFrame:
+        untouched = base.join(changes, self.keys, "left_anti").select(*base.columns)
+        return untouched.unionByName(_without_deleted(self._condensed(changes, is_whole_log=False)))
+
+    def _condensed(self, rows: DataFrame, is_whole_log: bool) -> DataFrame:
+        latest = first_rows(rows, self.keys, -F.col("version"))
+        return latest.where(~F.col(IS_DELETED)) if is_whole_log else latest
+
+
+def _without_deleted(rows: DataFrame) -> DataFrame:
+    return rows.where(~F.col(IS_DELETED)).drop(IS_DELETED, "version")

@@ -1,22 +1,32 @@
-"""The star's five tables as Parquet tables in a database of Spark's catalog."""
+"""The star's five tables as Parquet tables in a database of Spark's catalog.
+
+Loads replace a table and merges append to it. Rows that are revised or withdrawn later go to a log of changes beside
+it, which readers lay over the table; in the catalog its name is then a view that does the same. Once the changes are
+a good part of the table, they are folded into it.
+"""
 
 import hashlib
-import uuid
 from itertools import filterfalse
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.catalog import Table
 
 from sleetmart.operators.checkpoints import small_table
 from sleetmart.plans.star import FACTS, STAR_TABLES, Star, StarTable
 from sleetmart.storage.files import Folder
 from sleetmart.storage.staging import counted
-from sleetmart.storage.upserts import UpsertTable
+from sleetmart.storage.upserts import IS_DELETED, UpsertTable
 
-# Facts are partitioned by runs of hour keys, about a quarter of a year each, so late weather rewrites few files.
+# Facts are partitioned by runs of hour keys, about a quarter of a year each, so a merge reads few files.
 FACT_PARTITION = "hour_block"
 HOURS_PER_BLOCK = 2048
 
+# Changes are folded in when there are this many per row of the table.
+FOLD_SHARE = 0.5
+
+_FOLDED = "_folded"
+
 
 class Warehouse:
     """Tables whose files lie under ``folder``, so that a later session can attach them to its own catalog."""
@@ -35,86 +45,140 @@ class Warehouse:
 
     def exists(self, table: StarTable) -> bool:
         """Whether the session's catalog knows the table. Somebody else's table under its name is an error."""
-        name = self.name_of(table)
-        if not self.spark.catalog.tableExists(name):
-            return False
-        if self.spark.catalog.getTable(name).description != self._description:
-            raise FileExistsError(f"The table {name} does not belong to the star in {self.folder}")
-        return True
+        return self._entry(self.name_of(table)) is not None
 
     def create(self) -> None:
         """Create the database and those of the five tables that are absent. Stored rows are kept."""
         home = _literal(self.folder.absolute_path())
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.database} LOCATION {home}")
         for table in filterfalse(self.exists, STAR_TABLES):
-            location = (self.folder / table.name).claim()
-            location.create()
-            partitioning = f"PARTITIONED BY ({FACT_PARTITION})" if table is FACTS else ""
-            self.spark.sql(
-                f"CREATE TABLE IF NOT EXISTS {self.name_of(table)} ({_schema(table)}) USING parquet "
-                f"OPTIONS (partitionOverwriteMode 'static') {partitioning} "
-                f"LOCATION {_literal(location.absolute_path())} COMMENT {_literal(self._description)}"
-            )
-        if (self.folder / FACTS.name).names():
-            self.spark.catalog.recoverPartitions(self.name_of(FACTS))
+            self._register(table)
 
     def drop(self) -> None:
         """Drop the five tables and their rows, facts first. Other tables stay, and absent ones are no error."""
         self.recover()
         for table in reversed(STAR_TABLES):
-            if self.exists(table):
-                self.spark.sql(f"DROP TABLE {self.name_of(table)}")
-            location = self.folder / table.name
-            if location.exists():
-                small_table(self.spark, [], _schema(table)).write.mode("overwrite").parquet(location.claim().path)
+            self._unregister(table)
+            self._empty(self._changes(table).folder, table)
+            self._empty(self.folder / table.name, table)
 
     def read(self, table: StarTable) -> DataFrame:
         """The stored rows of a table."""
-        return table.from_stored(self.spark.read.schema(_schema(table)).parquet((self.folder / table.name).path))
+        rows, changes = self._read_base(table).select(*table.stored_types), self._changes(table)
+        return table.from_stored(changes.applied_to(rows) if changes.segments() else rows)
+
+    def is_revised(self, table: StarTable) -> bool:
+        """Whether the table has changes that are not folded in yet."""
+        return bool(self._changes(table).segments())
 
     def star(self) -> Star:
         """All five tables."""
         return {table: self.read(table) for table in STAR_TABLES}
 
     def replace(self, table: StarTable, rows: DataFrame) -> int:
-        """Publish rows in place of the table's content, and return how many."""
-        if table is FACTS:
-            self.recover()
-        return self._insert(table, rows, overwrite=True)
+        """Publish rows in place of the table's content and its changes, and return how many."""
+        if self.is_revised(table):
+            self._unregister(table)
+            self._empty(self._changes(table).folder, table)
+            self._register(table)
+        count = self._insert(table, rows, overwrite=True)
+        if self._folded_copy(table).exists():
+            self._folded_copy(table).mark(_FOLDED)
+        return count
 
     def append(self, table: StarTable, rows: DataFrame) -> int:
-        """Add rows to a table, and return how many."""
+        """Add rows whose keys the table has never held, and return how many."""
         return self._insert(table, rows, overwrite=False)
 
-    def upsert_facts(self, facts: DataFrame) -> None:
-        """Insert facts in place of those of the same accidents."""
-        self._facts().upsert(uuid.uuid4().hex, _stored(FACTS, facts), [FACTS.key])
-        self.spark.catalog.recoverPartitions(self.name_of(FACTS))
+    def revise(self, table: StarTable, rows: DataFrame) -> None:
+        """Put rows in place of any with their keys, or delete those where a row has ``is_deleted`` set."""
+        changes, flags = self._changes(table), [name for name in rows.columns if name == IS_DELETED]
+        changes.upsert(changes.next_version(), rows.select(*table.columns, *flags).toDF(*table.stored_types, *flags))
+        self._register(table)
+        if sum(segment.rows for segment in changes.segments()) > FOLD_SHARE * self._read_base(table).count():
+            self.read(table).write.mode("overwrite").parquet(self._folded_copy(table).claim().path)
+            self.recover()
 
     def recover(self) -> None:
-        """Finish an upsert of facts that was interrupted."""
-        self._facts().recover()
-
-    def _facts(self) -> UpsertTable:
-        return UpsertTable(self.folder / FACTS.name, _schema(FACTS), FACT_PARTITION)
+        """Finish a revision that was interrupted: copy in a folded table that is complete, and renew the views."""
+        for table in STAR_TABLES:
+            copy = self._folded_copy(table)
+            if (copy / "_SUCCESS").exists() and not (copy / _FOLDED).exists():
+                self.create()
+                self.replace(table, self.spark.read.parquet(copy.path))
+            elif self.is_revised(table) and self.exists(table):
+                self._register(table)
+
+    def _changes(self, table: StarTable) -> UpsertTable:
+        folder = self.folder / f"{table.name}_changes"
+        return UpsertTable(folder, _columns(table.stored_types), [table.own_stored_key], table.stored_key)
+
+    def _folded_copy(self, table: StarTable) -> Folder:
+        return self.folder / f"{table.name}_folded"
+
+    def _read_base(self, table: StarTable) -> DataFrame:
+        return self.spark.read.schema(_schema(table)).parquet((self.folder / table.name).path)
+
+    def _base_name(self, table: StarTable) -> str:
+        return self.name_of(table) + ("_base" if self.is_revised(table) else "")
+
+    def _entry(self, name: str) -> Table | None:
+        entry = self.spark.catalog.getTable(name) if self.spark.catalog.tableExists(name) else None
+        if entry and entry.description != self._description:
+            raise FileExistsError(f"The table {name} does not belong to the star in {self.folder}")
+        return entry
+
+    def _register(self, table: StarTable) -> None:
+        self._unregister(table)
+        base, comment = self._base_name(table), _literal(self._description)
+        location = (self.folder / table.name).claim()
+        location.create()
+        partitioning = f"PARTITIONED BY ({FACT_PARTITION})" if table is FACTS else ""
+        self.spark.sql(
+            f"CREATE TABLE {base} ({_schema(table)}) USING parquet OPTIONS (partitionOverwriteMode 'static') "
+            f"{partitioning} LOCATION {_literal(location.absolute_path())} COMMENT {comment}"
+        )
+        if table is FACTS and location.names():
+            self.spark.catalog.recoverPartitions(base)
+        if base != self.name_of(table):
+            self.spark.sql(f"CREATE VIEW {self.name_of(table)} COMMENT {comment} AS {self._changed_rows_sql(table)}")
+
+    def _changed_rows_sql(self, table: StarTable) -> str:
+        log, key = self._changes(table), table.own_stored_key
+        columns = ", ".join(f"`{name}`" for name in table.stored_types)
+        paths = (log.location(segment).absolute_path().replace("`", "``") for segment in log.segments())
+        changes = " UNION ALL ".join(f"SELECT * FROM parquet.`{path}`" for path in paths)
+        return f"""
+            SELECT {columns} FROM {self._base_name(table)} ANTI JOIN ({changes}) USING ({key})
+            UNION ALL
+            SELECT {columns} FROM (SELECT *, max(version) OVER (PARTITION BY {key}) AS latest FROM ({changes}))
+            WHERE version = latest AND NOT {IS_DELETED}"""
+
+    def _unregister(self, table: StarTable) -> None:
+        for name in (self.name_of(table), f"{self.name_of(table)}_base"):
+            if entry := self._entry(name):
+                self.spark.sql(f"DROP {'VIEW' if entry.tableType == 'VIEW' else 'TABLE'} {name}")
+
+    def _empty(self, location: Folder, table: StarTable) -> None:
+        if location.exists():
+            small_table(self.spark, [], _schema(table)).write.mode("overwrite").parquet(location.claim().path)
 
     def _insert(self, table: StarTable, rows: DataFrame, overwrite: bool) -> int:
-        stored = _stored(table, rows)
-        stored, observation = counted(stored.hint("rebalance", FACT_PARTITION) if table is FACTS else stored)
-        stored.write.insertInto(self.name_of(table), overwrite=overwrite)
+        stored = table.to_stored(rows)
+        if table is FACTS:
+            block = F.floor(F.col("hour_key") / HOURS_PER_BLOCK)
+            stored = stored.withColumn(FACT_PARTITION, block).hint("rebalance", FACT_PARTITION)
+        stored, observation = counted(stored)
+        stored.write.insertInto(self._base_name(table), overwrite=overwrite)
         return observation.get["rows"]
 
 
-def _schema(table: StarTable) -> str:
-    types = {**table.stored_types, FACT_PARTITION: "bigint"} if table is FACTS else table.stored_types
+def _columns(types: dict[str, str]) -> str:
     return ", ".join(f"`{name}` {data_type}" for name, data_type in types.items())
 
 
-def _stored(table: StarTable, rows: DataFrame) -> DataFrame:
-    stored = table.to_stored(rows)
-    if table is FACTS:
-        return stored.withColumn(FACT_PARTITION, F.floor(F.col("hour_key") / HOURS_PER_BLOCK))
-    return stored
+def _schema(table: StarTable) -> str:
+    return _columns({**table.stored_types, FACT_PARTITION: "bigint"} if table is FACTS else table.stored_types)
 
 
 def _literal(text: str) -> str:

@@ -1,23 +1,28 @@
 """Streaming jobs over arriving collision reports."""
 
+from collections.abc import Collection
+from itertools import chain, pairwise
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from sleetmart.functions.clock import SECONDS_PER_HOUR, at_clock, from_seconds, to_seconds
+from sleetmart.functions.clock import SECONDS_PER_HOUR, at_clock
 from sleetmart.functions.geo import is_located, point
-from sleetmart.operators.checkpoints import checkpoint, measured_checkpoint
+from sleetmart.operators.checkpoints import checkpoint, lookup, measured_checkpoint
 from sleetmart.operators.counts import COUNT
 from sleetmart.operators.rows import first_rows
 from sleetmart.operators.runs import as_intervals, merge_runs
 from sleetmart.plans.collisions import clean_ottawa, clean_toronto, combine_years, conform, with_accident_time
 from sleetmart.plans.facts import index_readings, with_nearest_reading
 from sleetmart.plans.weather import valid_readings
+from sleetmart.settings import DEFAULT_RULES, Rules
 from sleetmart.sources.tables import Sources
-from sleetmart.storage.upserts import UpsertTable
-from sleetmart.streaming.jobs import SMALL_STATE, BatchLog, StreamJob
+from sleetmart.storage.upserts import IS_DELETED, UpsertTable
+from sleetmart.streaming.jobs import BatchLog, StreamJob, small_state_partitions
 
 BURST_GAP_SECONDS = 2 * SECONDS_PER_HOUR
+MAX_DAY_RANGES = 32
 
 
 class HourlyCollisionCounts(StreamJob):
@@ -25,37 +30,38 @@ class HourlyCollisionCounts(StreamJob):
 
     name = "hourly_collision_counts"
     inputs = ("ottawa_collisions", "toronto_collisions")
-    stream_settings = SMALL_STATE
 
-    def __init__(self, sources: Sources, output: str | None = None):
-        super().__init__(sources, output)
+    def __init__(self, sources: Sources, output: str | None = None, rules: Rules = DEFAULT_RULES):
+        super().__init__(sources, output, rules)
         self._counts = UpsertTable(
             self.home / "table",
             "city string, hour_key bigint, hour_at timestamp_ntz, accident_count bigint, fatal_count bigint, "
-            "intersection_count bigint, year int",
-            partition="year",
+            "intersection_count bigint",
+            keys=["hour_key", "city"],
         )
 
     def table(self) -> DataFrame:
-        return self._counts.read().drop("year")
+        return self._counts.read()
 
     def _writer(self) -> DataStreamWriter:
         hours = self.known.hour_keys.table
         ottawa, toronto = map(self._arrivals, self.inputs)
         counts = (
-            conform(clean_ottawa(ottawa, hours), clean_toronto(toronto, hours))
+            conform(clean_ottawa(ottawa, hours, self.rules), clean_toronto(toronto, hours, self.rules), self.rules)
             .groupBy("city", "hour_key", F.col("observed_at").alias("hour_at"))
             .agg(
                 F.count("*").alias(COUNT),
                 F.count_if("is_fatal").alias("fatal_count"),
                 F.count_if("is_intersection").alias("intersection_count"),
             )
-            .withColumn("year", F.year("hour_at"))
         )
         return counts.writeStream.outputMode("update").foreachBatch(
-            lambda changed, batch_id: self._counts.upsert(batch_id, changed, ["city", "hour_key"])
+            lambda changed, batch_id: self._counts.upsert(batch_id, changed)
         )
 
+    def _partitions(self) -> int | None:
+        return small_state_partitions(self.known.hour_keys)
+
 
 class CollisionWeatherMatch(StreamJob):
     """Matches Ottawa's collisions with readings, whichever arrives first, and revises a match that is bettered.
@@ -70,8 +76,8 @@ class CollisionWeatherMatch(StreamJob):
     _POINT = ("row_id", "hour_key", "observed_at", "latitude", "longitude")
     _WEATHER = ("station_name", "temperature", "weather")
 
-    def __init__(self, sources: Sources, output: str | None = None):
-        super().__init__(sources, output)
+    def __init__(self, sources: Sources, output: str | None = None, rules: Rules = DEFAULT_RULES):
+        super().__init__(sources, output, rules)
         self._log = BatchLog(
             self.home / "log",
             "row_id bigint, reading_row_id bigint, hour_key bigint, observed_at timestamp_ntz, latitude double, "
@@ -80,107 +86,112 @@ class CollisionWeatherMatch(StreamJob):
         self._matches = UpsertTable(
             self.home / "table",
             "row_id bigint, hour_key bigint, reading_row_id bigint, station_name string, distance_km double, "
-            "temperature double, weather string, quarter int",
-            partition="quarter",
+            "temperature double, weather string",
+            keys=["row_id"],
         )
 
     def table(self) -> DataFrame:
-        return self._matches.read().drop("quarter")
+        return self._matches.read()
 
     def _writer(self) -> DataStreamWriter:
         hours = self.known.hour_keys.table
         ottawa, weather = map(self._arrivals, self.inputs)
-        collisions = clean_ottawa(ottawa, hours).where(is_located(point())).select(*self._POINT)
-        readings = valid_readings(weather, self.known.stations.table, hours).select(*self._POINT, *self._WEATHER)
-        both = readings.withColumnRenamed("row_id", "reading_row_id").unionByName(collisions, allowMissingColumns=True)
-        return both.writeStream.foreachBatch(self._absorb)
+        collisions = clean_ottawa(ottawa, hours, self.rules).where(is_located(point())).select(*self._POINT)
+        readings = valid_readings(weather, self.known.stations.table, hours, self.rules)
+        readings = readings.select(*self._POINT, *self._WEATHER).withColumnRenamed("row_id", "reading_row_id")
+        return readings.unionByName(collisions, allowMissingColumns=True).writeStream.foreachBatch(self._absorb)
 
     def _absorb(self, batch: DataFrame, batch_id: int) -> None:
         # Only collisions have a row_id, so each of them stays, while a station's repeats shrink to the first.
         kept = first_rows(batch, ["row_id", "observed_at", "latitude", "longitude"], F.struct("reading_row_id"))
-        logged = self._log.add(batch_id, kept)
+        logged = self._log.extend(batch_id, kept)
 
         is_new = F.col("batch") == batch_id
         readings = logged.where("reading_row_id IS NOT NULL")
         collisions = logged.where("row_id IS NOT NULL").select(*self._POINT, "batch")
         revisited = collisions.where(~is_new).join(readings.where(is_new), "observed_at", "left_semi")
         affected = collisions.where(is_new).unionByName(revisited)
-        matches = (
-            with_nearest_reading(affected, index_readings(readings, "reading_row_id", self.known.station_count))
-            .join(readings.select("reading_row_id", *self._WEATHER), "reading_row_id")
-            .withColumn("quarter", _quarter("observed_at"))
-        )
-        self._matches.upsert(batch_id, matches, ["row_id"])
+        matches = with_nearest_reading(affected, index_readings(readings, "reading_row_id", self.known.station_count))
+        weather = readings.select("reading_row_id", *self._WEATHER)
+        self._matches.upsert(batch_id, matches.join(weather, "reading_row_id"))
 
 
 class LocationBursts(StreamJob):
     """Detects runs of collisions at one Ottawa location, each within two hours of the one before.
 
-    The table holds all runs, lone reports too, since a late report can extend one or join two. A run that was
-    absorbed into another stays behind with no reports, so an upsert is all that a batch needs.
+    The table holds all runs, lone reports too, since a late report can extend one or join two. It is sorted by day,
+    and a batch reads only the runs around the days of its own reports.
     """
 
     name = "location_bursts"
     inputs = ("ottawa_collisions",)
 
-    def __init__(self, sources: Sources, output: str | None = None):
-        super().__init__(sources, output)
+    def __init__(self, sources: Sources, output: str | None = None, rules: Rules = DEFAULT_RULES):
+        super().__init__(sources, output, rules)
         self._runs = UpsertTable(
             self.home / "table",
-            "location_text string, first_at timestamp_ntz, last_at timestamp_ntz, report_count bigint, quarter int",
-            partition="quarter",
+            "location_text string, first_at timestamp_ntz, last_at timestamp_ntz, report_count bigint, "
+            "first_day int, last_day int",
+            keys=["location_text", "first_at"],
+            order=["first_day"],
         )
 
     def table(self) -> DataFrame:
-        return self._current_runs().where("first_at < last_at")
-
-    def _current_runs(self) -> DataFrame:
-        return self._runs.read().where("report_count > 0").drop("quarter")
+        return self._runs.read().where("first_at < last_at").drop("first_day", "last_day")
 
     def _writer(self) -> DataStreamWriter:
-        reports = with_accident_time(combine_years(self._arrivals("ottawa_collisions").where("location_text != ''")))
+        located = self._arrivals("ottawa_collisions").where("location_text != ''")
+        reports = with_accident_time(combine_years(located, self.rules))
         moment = at_clock(F.col("collision_date"), F.col("accident_time"))
         return reports.select("location_text", moment.alias("moment")).writeStream.foreachBatch(self._absorb)
 
     def _absorb(self, batch: DataFrame, batch_id: int) -> None:
-        self._runs.recover()
-        second = to_seconds(F.col("moment"))
         counted = batch.groupBy("location_text", "moment").agg(F.count("moment").alias("report_count"))
-        moments, span = measured_checkpoint(counted.where("report_count > 0"), start=F.min(second), end=F.max(second))
-        if span["start"] is None:
+        moments, found = measured_checkpoint(counted.where("report_count > 0"), days=F.collect_set(_day("moment")))
+        if not found["days"]:
             return
 
-        within_reach = (
-            self._current_runs()
-            .where(F.col("last_at") >= from_seconds(F.lit(span["start"] - BURST_GAP_SECONDS)))
-            .where(F.col("first_at") <= from_seconds(F.lit(span["end"] + BURST_GAP_SECONDS)))
-            .join(moments.select("location_text").distinct(), "location_text", "left_semi")
-        )
+        nearby = self._runs.read().where(_is_near(found["days"])).drop("first_day", "last_day")
+        locations = lookup(moments.select("location_text").distinct())
+        within_reach = checkpoint(nearby.join(locations.table, "location_text", "left_semi"))
         new = as_intervals(moments, F.col("moment")).drop("moment").withColumn("is_changed", F.lit(True))
         intervals = within_reach.withColumn("is_changed", F.lit(False)).unionByName(new)
         totals = {"report_count": F.sum, "is_changed": F.max}
         runs = checkpoint(merge_runs(intervals, ["location_text"], BURST_GAP_SECONDS, totals))
 
-        keys = ["location_text", "first_at"]
-        absorbed = within_reach.join(runs, keys, "left_anti").withColumn("report_count", F.lit(0))
-        changes = runs.where("is_changed").drop("is_changed").unionByName(absorbed)
-        self._runs.upsert(batch_id, changes.withColumn("quarter", _quarter("first_at")), keys)
+        absorbed = within_reach.join(runs, self._runs.keys, "left_anti").withColumn(IS_DELETED, F.lit(True))
+        changes = runs.where("is_changed").drop("is_changed").withColumn(IS_DELETED, F.lit(False)).unionByName(absorbed)
+        self._runs.upsert(batch_id, changes.withColumns({"first_day": _day("first_at"), "last_day": _day("last_at")}))
 
 
-def stream_hourly_collision_counts(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+def stream_hourly_collision_counts(
+    spark: SparkSession, folder: str, output: str | None = None, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
     """Replay both cities' reports in ``folder`` through :class:`HourlyCollisionCounts`."""
-    return HourlyCollisionCounts(Sources(spark, folder), output).replay()
+    return HourlyCollisionCounts(Sources(spark, folder), output, rules).replay()
 
 
-def stream_collision_weather_match(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+def stream_collision_weather_match(
+    spark: SparkSession, folder: str, output: str | None = None, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
     """Replay Ottawa's reports and the readings in ``folder`` through :class:`CollisionWeatherMatch`."""
-    return CollisionWeatherMatch(Sources(spark, folder), output).replay()
+    return CollisionWeatherMatch(Sources(spark, folder), output, rules).replay()
 
 
-def stream_location_bursts(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+def stream_location_bursts(
+    spark: SparkSession, folder: str, output: str | None = None, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
     """Replay Ottawa's reports in ``folder`` through :class:`LocationBursts`."""
-    return LocationBursts(Sources(spark, folder), output).replay()
+    return LocationBursts(Sources(spark, folder), output, rules).replay()
+
+
+def _day(moment: str) -> Column:
+    return F.unix_date(F.col(moment).cast("date"))
 
 
-def _quarter(moment: str) -> Column:
-    return F.year(moment) * 10 + F.quarter(moment)
+def _is_near(days: Collection[int]) -> Column:
+    """Whether a run may come within a day of any of these, as a few ranges that Parquet can skip the rest by."""
+    gaps = sorted(pairwise(sorted(days)), key=lambda gap: gap[0] - gap[1])[: MAX_DAY_RANGES - 1]
+    edges = sorted([min(days), max(days), *chain.from_iterable(gaps)])
+    ranges = (f"last_day >= {first - 1} AND first_day <= {last + 1}" for first, last in zip(edges[::2], edges[1::2]))
+    return F.expr(" OR ".join(ranges))

@@ -5,7 +5,6 @@ state store only what the inventory and the calendar bound, and keeps whatever g
 """
 
 from abc import ABC, abstractmethod
-from collections.abc import Mapping
 from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, Observation
@@ -14,16 +13,20 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from sleetmart.concurrency import side_by_side
 from sleetmart.mart import DerivedMart
+from sleetmart.operators.checkpoints import Lookup
 from sleetmart.session import session_settings
+from sleetmart.settings import DEFAULT_RULES, Rules
 from sleetmart.sources.schemas import SOURCE_SCHEMAS
 from sleetmart.sources.tables import Sources
 from sleetmart.storage.files import Folder, output_folder
+from sleetmart.storage.segments import SegmentLog
 
 MAX_BYTES_PER_BATCH = 256 * 1024**3
 REPLAY_WAVES = 3
+PARTITIONS_SETTING = "spark.sleetmart.stream.partitions"
 
 # State of one row per station or per hour needs few partitions, and each partition costs files in every batch.
-SMALL_STATE = {"spark.sql.shuffle.partitions": "4"}
+SMALL_STATE_PARTITIONS = 4
 
 
 class StreamJob(ABC):
@@ -31,15 +34,16 @@ class StreamJob(ABC):
 
     Everything that it stores lies in ``<output>/<name>``, so a new instance on the same folder resumes it.
     ``sources`` supplies what is known beforehand: the station inventory and the file that defines the hours.
+    A job that is to agree with a mart needs that mart's ``rules``.
     """
 
     name: str
     inputs: tuple[str, ...]
-    stream_settings: Mapping[str, str] = {}
 
-    def __init__(self, sources: Sources, output: str | None = None):
+    def __init__(self, sources: Sources, output: str | None = None, rules: Rules = DEFAULT_RULES):
         self.spark = sources.spark
-        self.known = DerivedMart(sources)
+        self.rules = rules
+        self.known = DerivedMart(sources, rules)
         self.home = output_folder(self.spark, output) / self.name
 
     @abstractmethod
@@ -57,7 +61,8 @@ class StreamJob(ABC):
     def start(self, **trigger: object) -> StreamingQuery:
         """Start or resume the stream with a trigger such as ``processingTime="1 minute"``."""
         writer = self._checkpointed_writer.trigger(**trigger)
-        with session_settings(self.spark, self.stream_settings):
+        partitions = self.spark.conf.get(PARTITIONS_SETTING, None) or self._partitions()
+        with session_settings(self.spark, {"spark.sql.shuffle.partitions": str(partitions)} if partitions else {}):
             return writer.start()
 
     def catch_up(self) -> None:
@@ -68,21 +73,31 @@ class StreamJob(ABC):
         """Feed the sources' whole tables through the job, and return its final table.
 
         Rows are dealt out to the waves with no regard to time, and the job stops and resumes after each wave.
+        A replay that was stopped goes on where it was when it is called again on the same output.
         """
         holding = self.home / "holding"
 
         def deal(table: str) -> None:
-            dealt = self.known.sources[table].withColumn("wave", F.pmod(F.xxhash64("row_id"), F.lit(waves)))
-            dealt.write.partitionBy("wave").parquet((holding / table).path)
+            if not (holding / table / "_SUCCESS").exists():
+                dealt = self.known.sources[table].withColumn("wave", F.pmod(F.xxhash64("row_id"), F.lit(waves)))
+                writer = dealt.write.mode("overwrite").option("partitionOverwriteMode", "static")
+                writer.partitionBy("wave").parquet((holding / table).claim().path)
 
         side_by_side(self.spark, lambda: self._checkpointed_writer, *(partial(deal, table) for table in self.inputs))
-        for wave in range(waves):
+        waiting = {name for table in self.inputs for name in (holding / table).names() if name.startswith("wave=")}
+        for wave in sorted(waiting):
             for table in self.inputs:
-                if (files := holding / table / f"wave={wave}").exists():
-                    files.move_to(self.inbox(table) / f"wave-{wave}")
+                if (files := holding / table / wave).exists():
+                    files.move_to(self.inbox(table) / wave.replace("=", "-"))
+            self.catch_up()
+        if not waiting:
             self.catch_up()
         return self.table()
 
+    def _partitions(self) -> int | None:
+        """How many shuffle partitions the job wants unless a setting says otherwise; by default the session's."""
+        return None
+
     @cached_property
     def _checkpointed_writer(self) -> DataStreamWriter:
         return self._writer().option("checkpointLocation", (self.home / "checkpoint").path)
@@ -93,23 +108,23 @@ class StreamJob(ABC):
         return reader.schema(SOURCE_SCHEMAS[table]).parquet(self.inbox(table).path)
 
 
-class BatchLog:
-    """The rows that each batch contributed, in a folder per batch, so that a repeated batch replaces itself.
-
-    Rows have an ``observed_at`` and are sorted by its day, which lets a reader skip the days it does not need.
-    """
+class BatchLog(SegmentLog):
+    """The rows that each batch contributed, sorted by the day of their ``observed_at`` to skip other days."""
 
     def __init__(self, folder: Folder, schema: str):
-        self.folder = folder
-        self.schema = f"{schema}, day_no int, batch bigint"
+        super().__init__(folder, f"{schema}, day_no int", order=["day_no"])
 
-    def add(self, batch_id: int, rows: DataFrame) -> DataFrame:
+    def extend(self, batch_id: int, rows: DataFrame) -> DataFrame:
         """Log a batch, and return all logged rows of the days that it touches, each with its ``batch``."""
         observation = Observation()
         dated = rows.withColumn("day_no", F.unix_date(F.col("observed_at").cast("date")))
-        observed = dated.sortWithinPartitions("day_no").observe(observation, F.collect_set("day_no").alias("days"))
-        observed.write.mode("overwrite").parquet((self.folder.claim() / f"batch={batch_id}").path)
+        self.add(batch_id, dated.observe(observation, F.collect_set("day_no").alias("days")))
 
         days = ", ".join(map(str, observation.get["days"]))
-        logged = self.folder.spark.read.schema(self.schema).parquet(self.folder.path)
+        logged = self.scan(self.segments()).withColumnRenamed("version", "batch")
         return logged.where(f"day_no IN ({days})" if days else "false").drop("day_no")
+
+
+def small_state_partitions(joined: Lookup) -> int | None:
+    """Few partitions for a job with little state, unless its lookup is too large to broadcast and must be shuffled."""
+    return SMALL_STATE_PARTITIONS if joined.is_small else None

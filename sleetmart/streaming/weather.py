@@ -8,12 +8,10 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from sleetmart.plans.hours import with_stamp
 from sleetmart.plans.weather import complete_readings, is_in_season, valid_readings
+from sleetmart.settings import DEFAULT_RULES, Rules
 from sleetmart.sources.tables import Sources
 from sleetmart.storage.upserts import UpsertTable
-from sleetmart.streaming.jobs import SMALL_STATE, BatchLog, StreamJob
-
-# The table of latest readings has one row per station, so it needs hardly any partitions.
-STATION_BUCKETS = 2
+from sleetmart.streaming.jobs import BatchLog, StreamJob, small_state_partitions
 
 
 class CleanReadings(StreamJob):
@@ -31,7 +29,8 @@ class CleanReadings(StreamJob):
 
     @cached_property
     def _valid(self) -> DataFrame:
-        return valid_readings(self._arrivals("weather_readings"), self.known.stations.table, self.known.hour_keys.table)
+        stations, hours = self.known.stations.table, self.known.hour_keys.table
+        return valid_readings(self._arrivals("weather_readings"), stations, hours, self.rules)
 
 
 class DailyStationWeather(StreamJob):
@@ -43,27 +42,28 @@ class DailyStationWeather(StreamJob):
     name = "daily_station_weather"
     inputs = ("weather_readings",)
 
-    def __init__(self, sources: Sources, output: str | None = None):
-        super().__init__(sources, output)
+    def __init__(self, sources: Sources, output: str | None = None, rules: Rules = DEFAULT_RULES):
+        super().__init__(sources, output, rules)
         self._seen = BatchLog(self.home / "seen", "station_name string, observed_at timestamp_ntz, temperature double")
         self._days = UpsertTable(
             self.home / "table",
             "station_name string, date date, reading_count bigint, min_temperature double, max_temperature double, "
-            "mean_temperature double, year int",
-            partition="year",
+            "mean_temperature double",
+            keys=["date", "station_name"],
         )
 
     def table(self) -> DataFrame:
-        return self._days.read().drop("year")
+        return self._days.read()
 
     def _writer(self) -> DataStreamWriter:
-        plausible = self._arrivals("weather_readings").where("station_name != ''").where(is_in_season("temperature"))
+        named = self._arrivals("weather_readings").where("station_name != ''")
+        plausible = named.where(is_in_season("temperature", self.rules))
         readings = with_stamp(plausible).select("station_name", "observed_at", "temperature").dropna()
         return readings.writeStream.foreachBatch(self._absorb)
 
     def _absorb(self, batch: DataFrame, batch_id: int) -> None:
         days = (
-            self._seen.add(batch_id, batch.distinct())
+            self._seen.extend(batch_id, batch.distinct())
             .groupBy("station_name", "observed_at", "temperature")
             .agg(F.min("batch").alias("batch"))
             .groupBy("station_name", F.col("observed_at").cast("date").alias("date"))
@@ -76,7 +76,7 @@ class DailyStationWeather(StreamJob):
             )
             .where(F.col("changed_in") == batch_id)
         )
-        self._days.upsert(batch_id, days.withColumn("year", F.year("date")), ["station_name", "date"])
+        self._days.upsert(batch_id, days)
 
 
 class LatestStationReading(StreamJob):
@@ -84,19 +84,18 @@ class LatestStationReading(StreamJob):
 
     name = "latest_station_reading"
     inputs = ("weather_readings",)
-    stream_settings = SMALL_STATE
 
-    def __init__(self, sources: Sources, output: str | None = None):
-        super().__init__(sources, output)
+    def __init__(self, sources: Sources, output: str | None = None, rules: Rules = DEFAULT_RULES):
+        super().__init__(sources, output, rules)
         self._latest = UpsertTable(
             self.home / "table",
             "station_name string, observed_at timestamp_ntz, row_id bigint, temperature double, "
-            "relative_humidity double, weather string, reading_count bigint, bucket int",
-            partition="bucket",
+            "relative_humidity double, weather string, reading_count bigint",
+            keys=["station_name"],
         )
 
     def table(self) -> DataFrame:
-        return self._latest.read().drop("bucket")
+        return self._latest.read()
 
     def _writer(self) -> DataStreamWriter:
         reading = F.struct("observed_at", "row_id", "temperature", "relative_humidity", "weather")
@@ -107,23 +106,31 @@ class LatestStationReading(StreamJob):
             .groupBy("station_name")
             .agg(F.max_by(reading, recency).alias("latest"), F.count("*").alias("reading_count"))
             .select("station_name", "latest.*", "reading_count")
-            .withColumn("bucket", F.pmod(F.hash("station_name"), F.lit(STATION_BUCKETS)))
         )
         return stations.writeStream.outputMode("update").foreachBatch(
-            lambda changed, batch_id: self._latest.upsert(batch_id, changed, ["station_name"])
+            lambda changed, batch_id: self._latest.upsert(batch_id, changed)
         )
 
+    def _partitions(self) -> int | None:
+        return small_state_partitions(self.known.stations)
+
 
-def stream_clean_readings(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+def stream_clean_readings(
+    spark: SparkSession, folder: str, output: str | None = None, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
     """Replay the readings in ``folder`` through :class:`CleanReadings`."""
-    return CleanReadings(Sources(spark, folder), output).replay()
+    return CleanReadings(Sources(spark, folder), output, rules).replay()
 
 
-def stream_daily_station_weather(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+def stream_daily_station_weather(
+    spark: SparkSession, folder: str, output: str | None = None, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
     """Replay the readings in ``folder`` through :class:`DailyStationWeather`."""
-    return DailyStationWeather(Sources(spark, folder), output).replay()
+    return DailyStationWeather(Sources(spark, folder), output, rules).replay()
 
 
-def stream_latest_station_reading(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+def stream_latest_station_reading(
+    spark: SparkSession, folder: str, output: str | None = None, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
     """Replay the readings in ``folder`` through :class:`LatestStationReading`."""
-    return LatestStationReading(Sources(spark, folder), output).replay()
+    return LatestStationReading(Sources(spark, folder), output, rules).replay()

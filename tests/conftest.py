@@ -1,5 +1,7 @@
 """One Spark session and one small set of raw tables for all tests."""
 
+import shutil
+
 import pytest
 
 from sleetmart.loads.commands import MartLoad
@@ -31,3 +33,12 @@ def loaded(spark, sources, tmp_path_factory):
     store = MartStore(spark, str(tmp_path_factory.mktemp("mart")))
     MartLoad(sources, store).run_all()
     return store
+
+
+@pytest.fixture
+def copy(spark, loaded, tmp_path):
+    """A loaded mart that a test may change."""
+    shutil.copytree(loaded.root.path, tmp_path / "mart")
+    store = MartStore(spark, str(tmp_path / "mart"))
+    store.warehouse.create()
+    return store

@@ -7,26 +7,18 @@ from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from sleetmart.loads.commands import COMMANDS, MartLoad, MissingInput, finished_commands
-from sleetmart.loads.incremental import merge_collisions, merge_readings
+from sleetmart.loads.delivery import CsvLoad, unpack_delivery
 from sleetmart.mart import DerivedMart, open_mart
 from sleetmart.plans.star import ACCIDENTS, FACTS, HOURS, JOINED_COLUMNS, LOCATIONS, STAR_TABLES, WEATHER, star_join
 from sleetmart.quality.audits import BrokenKeys, foreign_key_violations, primary_key_violations, require_sound_keys
-from sleetmart.settings import TORONTO, Limits, Rules
+from sleetmart.quality.places import BY_CROSSING
+from sleetmart.settings import Limits, Rules
 from sleetmart.sources.tables import Sources
 from sleetmart.storage.store import MartStore
 from sleetmart.storage.warehouse import Warehouse
 from tests.support import assert_same_rows, expected_rows
 
 
-@pytest.fixture
-def copy(spark, loaded, tmp_path):
-    """A loaded mart that a test may change."""
-    shutil.copytree(loaded.root.path, tmp_path / "mart")
-    store = MartStore(spark, str(tmp_path / "mart"))
-    store.warehouse.create()
-    return store
-
-
 @pytest.mark.parametrize("command", ["weather", "collisions", "facts"])
 def test_a_command_without_its_inputs_is_refused(spark, sources, command):
     store = MartStore(spark)
@@ -94,16 +86,32 @@ def test_holidays_and_neighbourhoods_are_optional(spark, sources, loaded):
     assert ottawa.distinct().collect() == [("Ottawa", None)]
 
 
-def test_late_toronto_reports_take_the_next_keys(spark, sources, loaded, copy):
-    resent = sources["toronto_collisions"].withColumn("row_id", -1 - F.col("row_id"))
-    merge_collisions(copy, resent, TORONTO)
-    require_sound_keys(copy.warehouse.star())
-    assert_same_rows(copy.warehouse.read(LOCATIONS), loaded.warehouse.read(LOCATIONS))
+def test_locations_can_be_told_apart_by_their_cross_streets(spark, raw, sources, tmp_path):
+    store = MartStore(spark, str(tmp_path))
+    MartLoad(sources, store, BY_CROSSING).run_all()
+    assert_same_rows(DerivedMart(sources, BY_CROSSING).facts(*JOINED_COLUMNS), star_join(store.warehouse.star()))
+
+    columns = ["original_location", "intersection_2", "neighbourhood"]
+    counts = open_mart(spark, store.root.path).location_counts("location_key", *columns, city="Toronto")
+    wanted = expected_rows("locations_by_crossing", raw).select(["crossing_key", *columns, "accident_count"])
+    assert_same_rows(counts.withColumnRenamed("location_key", "crossing_key"), wanted)
 
-    before, after = star_join(loaded.warehouse.star()), star_join(copy.warehouse.star())
-    is_new = F.col("accident_key") >= loaded.warehouse.read(ACCIDENTS).count()
-    assert_same_rows(after.where(~is_new), before)
-    assert_same_rows(after.where(is_new).drop("accident_key"), before.where("city = 'Toronto'").drop("accident_key"))
+
+def test_csv_commands_read_only_their_own_files_and_a_resumed_load_reads_none(spark, raw, sources, tmp_path):
+    store, scanned = MartStore(spark, str(tmp_path)), []
+    scan = unpack_delivery(sources, store)
+
+    def noting_scan(kinds, group):
+        scanned.append((*kinds, group))
+        return scan(kinds, group)
+
+    with pytest.raises(MissingInput):
+        CsvLoad(noting_scan, sources, store).run("weather")
+    for command in ("hours", "weather", "collisions"):
+        CsvLoad(noting_scan, sources, MartStore(spark, str(tmp_path))).run(command)
+    CsvLoad(noting_scan, sources, store).resume()
+    assert scanned == [("weather", 1), ("stations", "weather", None), ("ottawa", "toronto", None)]
+    assert_same_rows(star_join(store.warehouse.star()), expected_rows("import_csv_delivery", raw))
 
 
 def test_a_command_whose_staged_table_is_lost_counts_as_unfinished(spark, loaded, tmp_path):
@@ -143,55 +151,3 @@ def test_audits_find_exactly_the_planted_faults(loaded):
         (fact.accident_key, "accident_key", fact.accident_key),
         (fact.accident_key, "weather_key", None),
     }
-
-
-def _die_on_append_to(patch, victim):
-    append = Warehouse.append
-
-    def append_or_die(warehouse, table, rows):
-        if table is victim:
-            raise ConnectionError
-        return append(warehouse, table, rows)
-
-    patch.setattr(Warehouse, "append", append_or_die)
-
-
-def _data_files(root):
-    return sorted(path for path in root.rglob("*.parquet"))
-
-
-def test_an_interrupted_collision_merge_is_completed_exactly_once(spark, raw, sources, tmp_path, monkeypatch):
-    store, reports = MartStore(spark, str(tmp_path)), sources["ottawa_collisions"]
-    MartLoad(sources.replacing(ottawa_collisions=reports.where("file_year != 2017")), store).run_all()
-    before, late = _data_files(tmp_path), reports.where("file_year = 2017")
-    with monkeypatch.context() as patch, pytest.raises(ConnectionError):
-        _die_on_append_to(patch, ACCIDENTS)
-        merge_collisions(store, late)
-    merge_collisions(store, late)
-
-    require_sound_keys(store.warehouse.star())
-    keys = list(FACTS.primary_key)
-    wanted = expected_rows("append_collision_year", raw).select(keys).drop_null()
-    assert_same_rows(spark.table(store.warehouse.name_of(FACTS)).select(keys), wanted)
-    after = _data_files(tmp_path)
-    assert set(before) < set(after)
-    merge_collisions(store, late)
-    assert _data_files(tmp_path) == after
-
-
-def test_an_interrupted_weather_merge_is_completed_exactly_once(spark, raw, sources, tmp_path, monkeypatch):
-    store, readings = MartStore(spark, str(tmp_path)), sources["weather_readings"]
-    MartLoad(sources.replacing(weather_readings=readings.where("file_no != 6")), store).run_all()
-    late = readings.where("file_no = 6")
-    with monkeypatch.context() as patch, pytest.raises(ConnectionError):
-        _die_on_append_to(patch, WEATHER)
-        merge_readings(store, late)
-    assert not merge_readings(store, late).isEmpty()
-
-    require_sound_keys(store.warehouse.star())
-    keys = list(FACTS.primary_key)
-    wanted = expected_rows("merge_late_weather", raw).select(keys)
-    assert_same_rows(spark.table(store.warehouse.name_of(FACTS)).select(keys), wanted)
-    after = _data_files(tmp_path)
-    assert merge_readings(store, late).isEmpty()
-    assert _data_files(tmp_path) == after

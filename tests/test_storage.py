@@ -5,9 +5,9 @@ from py4j.protocol import Py4JJavaError
 from pyspark.sql import functions as F
 
 from sleetmart.operators.checkpoints import small_table
-from sleetmart.plans.star import FACTS, STAR_TABLES, WEATHER
+from sleetmart.plans.star import ACCIDENTS, FACTS, HOURS, STAR_TABLES, WEATHER
 from sleetmart.session import session_settings
-from sleetmart.storage import jdbc
+from sleetmart.storage import jdbc, segments
 from sleetmart.storage.csv_tables import read_csv, write_csv
 from sleetmart.storage.files import Folder, output_folder, shared_folder
 from sleetmart.storage.staging import TableFolder
@@ -50,37 +50,60 @@ def test_default_output_is_new_and_in_the_shared_folder(spark):
 
 
 class TestUpserts:
-    SCHEMA = "key string, value int, part int"
+    SCHEMA = "key int, value int"
 
     @pytest.fixture
     def table(self, spark, tmp_path):
-        table = UpsertTable(Folder(spark, tmp_path / "table"), self.SCHEMA, "part")
-        self.upsert(table, 0, ("a", 1, 1), ("b", 1, 1), ("c", 1, 2))
+        table = UpsertTable(Folder(spark, tmp_path / "table"), self.SCHEMA, ["key"])
+        self.upsert(table, 0, dict.fromkeys(range(1000), 1))
         return table
 
-    def upsert(self, table, change_id, *rows):
-        table.upsert(change_id, small_table(table.folder.spark, rows, self.SCHEMA), ["key"])
+    def upsert(self, table, version, values):
+        rows = small_table(table.folder.spark, list(values.items()), self.SCHEMA)
+        table.upsert(version, rows.withColumn("is_deleted", F.isnull("value")))
 
-    def test_only_touched_partitions_are_rewritten(self, table):
-        untouched = (table.folder / "part=2").names()
-        self.upsert(table, 1, ("a", 2, 1), ("d", 2, 3))
-        assert sorted(table.read().collect()) == [("a", 2, 1), ("b", 1, 1), ("c", 1, 2), ("d", 2, 3)]
-        assert (table.folder / "part=2").names() == untouched
+    def test_a_change_writes_only_its_own_rows(self, table):
+        self.upsert(table, 1, {5: 2, 6: None, 1000: 2})
+        assert [segment.rows for segment in table.segments()] == [1000, 3]
+        assert sorted(table.read().where("key IN (4, 5, 6, 1000)").collect()) == [(4, 1), (5, 2), (1000, 2)]
 
     def test_a_repeated_change_has_no_effect(self, table):
-        self.upsert(table, 0, ("a", 99, 1))
+        self.upsert(table, 0, {5: 99})
         assert {row.value for row in table.read().collect()} == {1}
 
-    def test_an_interrupted_change_is_completed(self, table, monkeypatch):
-        def lose_partition_and_die():
-            small_table(table.folder.spark, [], "key string").write.parquet((table.folder / "part=1").path, "overwrite")
-            raise ConnectionError
-
+    def test_an_interrupted_change_is_invisible_until_it_is_repeated(self, table, monkeypatch):
         with monkeypatch.context() as patch, pytest.raises(ConnectionError):
-            patch.setattr(table, "_apply_pending", lose_partition_and_die)
-            self.upsert(table, 1, ("a", 2, 1))
-        self.upsert(table, 1, ("a", 2, 1))
-        assert sorted(table.read().collect()) == [("a", 2, 1), ("b", 1, 1), ("c", 1, 2)]
+            patch.setattr(table.folder, "mark", die)
+            self.upsert(table, 1, {5: 2})
+        assert table.read().where("key = 5").collect() == [(5, 1)]
+        self.upsert(table, 1, {5: 2})
+        assert table.read().where("key = 5").collect() == [(5, 2)]
+
+    def test_small_segments_are_merged_and_a_large_one_only_when_outweighed(self, table, monkeypatch):
+        monkeypatch.setattr(segments, "MAX_SEGMENTS", 2)
+        self.upsert(table, 1, {0: None, 1: 2})
+        self.upsert(table, 2, {1: 3, 2: None})
+        assert table.segments() == [(0, 0, 1000), (1, 2, 3)]
+        assert sorted(table.read().collect())[:2] == [(1, 3), (3, 1)]
+
+        self.upsert(table, 3, dict.fromkeys(range(3, 1003), 4))
+        assert table.segments() == [(0, 3, 1001)]
+        assert sorted(table.read().collect())[:2] == [(1, 3), (3, 4)]
+
+
+def die(*_, **__):
+    raise ConnectionError
+
+
+def test_many_revisions_are_folded_in_even_if_that_is_interrupted(spark, loaded, copy, monkeypatch):
+    revised, warehouse = loaded.warehouse.read(FACTS).withColumn("is_fatal", ~F.col("is_fatal")), copy.warehouse
+    with monkeypatch.context() as patch, pytest.raises(ConnectionError):
+        patch.setattr(warehouse, "_insert", die)
+        warehouse.revise(FACTS, revised)
+    warehouse.recover()
+    assert not warehouse.is_revised(FACTS)
+    assert_same_rows(warehouse.read(FACTS), revised)
+    assert_same_rows(FACTS.from_stored(spark.table(warehouse.name_of(FACTS))), revised)
 
 
 def test_drop_leaves_other_tables_and_no_rows_behind(spark, loaded, tmp_path):
@@ -112,23 +135,44 @@ def test_another_catalog_can_attach_the_stored_star(spark, loaded):
         assert_same_rows(table.from_stored(spark.table(attached.name_of(table))), loaded.warehouse.read(table))
 
 
-def test_database_holds_exactly_the_star_even_after_an_interrupted_export(spark, loaded):
+def test_an_export_adds_replaces_and_removes_rows_until_the_database_equals_the_star(spark, loaded):
     star = loaded.warehouse.star()
-    unfinished = {**star, WEATHER: star[WEATHER].where("temperature > 0"), FACTS: star[FACTS].where("false")}
+    surplus = star[WEATHER].where("weather_key = 0").withColumn("weather_key", F.lit(-1).cast("bigint"))
+    stale = {
+        **star,
+        ACCIDENTS: star[ACCIDENTS].withColumn("accident_time", F.lit("00:00:01")),
+        WEATHER: star[WEATHER].where("temperature > 0").union(surplus),
+        FACTS: star[FACTS].where("is_fatal").withColumn("weather_key", F.lit(-1).cast("bigint")),
+    }
     with jdbc.configured_database(spark) as embedded:
-        embedded.load(unfinished)
-        with session_settings(spark, {"spark.sleetmart.jdbc.url": embedded.url}):
-            with jdbc.configured_database(spark) as configured:
-                configured.load(star)
+        embedded.export(stale)
+        settings = {"spark.sleetmart.jdbc.url": embedded.url, "spark.sleetmart.jdbc.connections": "3"}
+        with session_settings(spark, settings), jdbc.configured_database(spark) as configured:
+            configured.export(star)
         for table in STAR_TABLES:
             assert_same_rows(embedded.read(table), star[table])
 
+        spark.range(2).write.jdbc(embedded.url, "notes")
+        embedded.drop()
+        embedded.drop()
+        assert not any(map(embedded.exists, STAR_TABLES))
+        assert spark.read.jdbc(embedded.url, "notes").count() == 2
+
 
-def test_database_enforces_foreign_keys(spark, loaded):
+@pytest.mark.parametrize(
+    ("table", "column", "value", "refusal"),
+    [
+        (FACTS, "weather_key", -1, "foreign key"),
+        (HOURS, "month", "SMARCH", "check constraint"),
+        (ACCIDENTS, "accident_time", "noon", "date/time"),
+    ],
+)
+def test_the_database_refuses_a_bad_value_and_stays_as_it_was(spark, loaded, table, column, value, refusal):
     star = loaded.warehouse.star()
-    dangling = star[FACTS].withColumn("weather_key", F.lit(-1))
-    with jdbc.configured_database(spark) as database, pytest.raises(Py4JJavaError, match="foreign key"):
-        database.load({**star, FACTS: dangling})
+    with jdbc.configured_database(spark) as database:
+        with pytest.raises(Py4JJavaError, match=refusal):
+            database.export({**star, table: star[table].withColumn(column, F.lit(value))})
+        assert database.read(HOURS).isEmpty()
 
 
 def test_a_cluster_must_name_its_database(spark, monkeypatch):

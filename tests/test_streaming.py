@@ -2,14 +2,17 @@
 
 from datetime import datetime
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from sleetmart.mart import DerivedMart
 from sleetmart.operators.checkpoints import small_table
+from sleetmart.settings import Rules
 from sleetmart.sources.schemas import SOURCE_SCHEMAS
 from sleetmart.storage.upserts import UpsertTable
 from sleetmart.streaming.collisions import CollisionWeatherMatch, HourlyCollisionCounts, LocationBursts
-from sleetmart.streaming.weather import DailyStationWeather, LatestStationReading
+from sleetmart.streaming.weather import CleanReadings, DailyStationWeather, LatestStationReading
 from tests.odd_rows import SPRING, ottawa, reading
 from tests.support import assert_same_rows, expected_rows
 
@@ -50,6 +53,42 @@ def test_a_batch_that_was_stored_but_not_committed_counts_once(raw, sources, tmp
     assert_same_rows(restarted.table(), expected_rows(f"stream_{kind.name}", raw))
 
 
+@pytest.mark.parametrize("kind", [DailyStationWeather, CollisionWeatherMatch, LocationBursts])
+def test_a_small_batch_over_five_years_writes_about_as_many_rows_as_it_changes(sources, tmp_path, kind):
+    job, table = kind(sources, str(tmp_path)), kind.inputs[0]
+    late = sources[table].selectExpr("*", "hash(row_id) AS draw").orderBy("draw").limit(100).drop("draw")
+    for name in job.inputs:
+        deliver(job, name, sources[name].exceptAll(late) if name == table else sources[name])
+    job.catch_up()
+    files = set((tmp_path / kind.name / "table").rglob("*.parquet"))
+
+    deliver(job, table, late)
+    job.catch_up()
+    added = set((tmp_path / kind.name / "table").rglob("*.parquet")) - files
+    assert all(path.exists() for path in files)
+    assert 0 < sum(pq.read_metadata(path).num_rows for path in added) <= 110
+
+
+def test_a_killed_replay_goes_on_where_it_was(raw, sources, tmp_path, monkeypatch):
+    job = LocationBursts(sources, str(tmp_path))
+
+    def catch_up_and_die():
+        LocationBursts.catch_up(job)
+        raise ConnectionError
+
+    monkeypatch.setattr(job, "catch_up", catch_up_and_die)
+    with pytest.raises(ConnectionError):
+        job.replay()
+    for _ in range(2):
+        assert_same_rows(LocationBursts(sources, str(tmp_path)).replay(), expected_rows("stream_location_bursts", raw))
+
+
+def test_a_stream_applies_the_rules_that_it_is_given(sources):
+    rules = Rules(radius_km=30, monthly_highs=(5,) * 12)
+    streamed = CleanReadings(sources, rules=rules).replay(waves=1)
+    assert_same_rows(streamed.select("row_id"), DerivedMart(sources, rules).readings("row_id"))
+
+
 def test_a_collision_waits_for_a_reading_and_takes_a_nearer_one(sources):
     job = CollisionWeatherMatch(sources)
 
