@@ -34,7 +34,7 @@ def recover_missing_weather(spark: SparkSession, folder: str, max_age_minutes: i
         spark,
         lambda: _accident_points(mart),
         lambda: _stand_in_stamps(mart.reporting_hours.stored, max_age_minutes * SECONDS_PER_MINUTE),
-        lambda: mart.readings("observed_at", "weather_key", "station_name", "latitude", "longitude"),
+        lambda: mart.readings(*_STATION_READING),
     )
     unmatched = (
         accidents.join(mart.reporting_hours.table, "observed_at", "left_anti")
@@ -42,11 +42,10 @@ def recover_missing_weather(spark: SparkSession, folder: str, max_age_minutes: i
         .join(stand_ins, "silent_hour", "left")
     )
     readings = checkpoint(all_readings.join(stand_ins, "observed_at", "left_semi"))
-    return (
-        with_nearest_reading(unmatched, index_readings(readings, "weather_key", mart.station_count))
-        .join(readings.select("weather_key", "station_name"), "weather_key", "left")
-        .select("accident_key", "weather_key", "station_name", "age_minutes")
-    )
+    matched = with_nearest_reading(unmatched, index_readings(readings, "reading_order", mart.station_count))
+    keyed = mart.with_weather_key(readings.select("reading_order", "station_name"))
+    found = matched.join(checkpoint(keyed), "reading_order", "left")
+    return found.select("accident_key", "weather_key", "station_name", "age_minutes")
 
 
 def interpolate_collision_weather(spark: SparkSession, folder: str, stations: int = 3) -> DataFrame:

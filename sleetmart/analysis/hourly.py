@@ -1,20 +1,21 @@
-"""Each city hour by hour: its accidents beside its weather, the hours without accidents included.
+"""Hourly series: each city's accidents beside its weather, quiet hours included, and each station's readings.
 
 ``folder`` is a loaded mart or a folder of raw tables.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sleetmart.concurrency import side_by_side
-from sleetmart.functions.clock import SECONDS_PER_HOUR
+from sleetmart.functions.clock import SECONDS_PER_HOUR, from_seconds, to_seconds
 from sleetmart.functions.geo import centre_of, distance_km, point
 from sleetmart.functions.labels import mentions, weather_terms
 from sleetmart.mart import Mart, open_mart
 from sleetmart.operators.checkpoints import checkpoint
 from sleetmart.operators.counts import COUNT, count_per_city
+from sleetmart.operators.rows import first_rows
 from sleetmart.operators.runs import as_intervals, merge_runs
 from sleetmart.settings import CITIES, City
 
@@ -24,16 +25,17 @@ def hourly_series(mart: Mart, reading_columns: Sequence[str], hour_columns: Sequ
 
     The reading is that of the reporting station nearest to the city's centre, and null if none reported.
     """
+    carried = list(dict.fromkeys(["reading_order", *reading_columns]))
     hours, accidents, readings = side_by_side(
         mart.spark,
         lambda: mart.hours("observed_at", *hour_columns),
         lambda: mart.accidents("city", "observed_at"),
-        lambda: mart.readings("observed_at", "reading_order", "latitude", "longitude", *reading_columns),
+        lambda: mart.readings("observed_at", "latitude", "longitude", *carried),
     )
 
     def nearest_to(city: City) -> Column:
         distance = distance_km(centre_of(city), point()).alias("km")
-        return F.min(F.struct(distance, "reading_order", *reading_columns)).alias(city.name)
+        return F.min(F.struct(distance, *carried)).alias(city.name)
 
     counts = count_per_city(accidents, hours.where("minute(observed_at) = 0"), "observed_at")
     weather = (
@@ -48,8 +50,42 @@ def hourly_series(mart: Mart, reading_columns: Sequence[str], hour_columns: Sequ
 
 def city_hour_series(spark: SparkSession, folder: str) -> DataFrame:
     """Each city's hourly accident count beside the weather nearest to its centre."""
-    reading_columns = ("weather_key", "temperature", "wind_speed", "visibility", "weather")
-    return hourly_series(open_mart(spark, folder), reading_columns, ["hour_key"])
+    mart, measures = open_mart(spark, folder), ("temperature", "wind_speed", "visibility", "weather")
+    series = mart.with_weather_key(hourly_series(mart, ["reading_order", *measures], ["hour_key"]))
+    return series.select("city", "hour_key", "hour_at", COUNT, "weather_key", *measures)
+
+
+def fill_station_hours(spark: SparkSession, folder: str, max_gap_hours: int = 3) -> DataFrame:
+    """Each station's first reading of every full hour, with the hours of short gaps interpolated and marked ``filled``.
+
+    A filled hour takes its weather text and key from the reading before it. Readings shrink to one per station and hour
+    before the shuffle, so the calendar bounds a station's window however often it reports.
+    """
+    measures = ("temperature", "dew_point", "relative_humidity")
+    mart = open_mart(spark, folder)
+    readings = mart.readings("station_name", "observed_at", "reading_order", *measures, "weather")
+    firsts = first_rows(readings.where("minute(observed_at) = 0"), ["station_name", "observed_at"], "reading_order")
+
+    second = to_seconds(F.col("observed_at"))
+    following = F.lead(F.struct(second.alias("second"), *measures))
+    gap = ((F.col("next.second") - second) / SECONDS_PER_HOUR).cast("int")
+    steps = F.sequence(F.lit(0), F.when(gap <= max_gap_hours, gap - 1).otherwise(0))
+    series = mart.with_weather_key(firsts).select(
+        "*", following.over(Window.partitionBy("station_name").orderBy("observed_at")).alias("next")
+    )
+
+    def on_the_line(name: str) -> Column:
+        rise = F.when(F.col("step") > 0, (F.col(f"next.{name}") - F.col(name)) * F.col("step") / gap)
+        return F.coalesce(F.col(name) + rise, name).alias(name)
+
+    return series.withColumn("step", F.explode(steps)).select(
+        "station_name",
+        from_seconds(second + F.col("step") * SECONDS_PER_HOUR).alias("hour_at"),
+        (F.col("step") > 0).alias("filled"),
+        "weather_key",
+        *map(on_the_line, measures),
+        "weather",
+    )
 
 
 def collision_rate_by_weather(spark: SparkSession, folder: str) -> DataFrame:

@@ -95,9 +95,7 @@ def collision_zones(spark: SparkSession, folder: str, radius_km: float = 75, ite
     """Response zones: the neighbourhood points moved towards Ottawa's accidents by weighted k-means."""
     mart = open_mart(spark, folder)
     nearby = distance_km(centre_of(OTTAWA), point()) <= radius_km
-    accidents = mart.accidents("city", "original_location", "latitude", "longitude")
-    in_town = accidents.where((F.col("city") == OTTAWA.name) & nearby)
-    weighted = count_by(in_town, *accidents.columns).select("latitude", "longitude", COUNT)
+    weighted = mart.location_counts("latitude", "longitude", city=OTTAWA.name).where(nearby)
     seeds = mart.places().where(nearby).groupBy("latitude", "longitude").agg(F.min("row_id").alias("zone_id"))
     locations, starts = side_by_side(spark, lambda: lookup(weighted), lambda: lookup(seeds))
 

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from sleetmart.functions.labels import weather_class
 from sleetmart.mart import open_mart
 from sleetmart.operators.checkpoints import checkpoint, lookup
+from sleetmart.operators.keys import rank_rows
 from sleetmart.storage.staging import output_tables
 
 # Each aspect with the aspects that should explain it. Cities word their labels differently and are learnt apart.
@@ -37,10 +38,10 @@ _RELATION = ["city", "relation"]
 _CASE = [*_RELATION, "context", "value"]
 
 
-def unusual_collisions(spark: SparkSession, folder: str, output: str | None = None, n: int = 500) -> DataFrame:
-    """The ``n`` accidents that fit the usual mix least, most unusual first, each with its oddest aspect.
+def unusual_collisions(spark: SparkSession, folder: str, output: str | None = None, n: int | None = None) -> DataFrame:
+    """Every accident that has a reading, with its oddest aspect and a ``review_rank`` from 1 for the most unusual.
 
-    The model and the scores of all accidents are stored under ``output``.
+    Given ``n``, only the first so many are returned. The model and all scores are stored under ``output``.
     """
     tables, mart = output_tables(spark, output), open_mart(spark, folder)
     facts = mart.facts("accident_key", *_SHOWN, *_LABELS, "visibility", "weekend", "is_intersection")
@@ -48,12 +49,11 @@ def unusual_collisions(spark: SparkSession, folder: str, output: str | None = No
     model = tables.replace("usual_mix_model", learn_usual_mix(accidents))
     scores = tables.replace("surprise_scores", score_surprise(accidents, model))
 
-    # A limit leaves its rows in order in one partition, where increasing ids are consecutive.
-    most_unusual = scores.orderBy(F.desc("surprise_bits"), "accident_key").limit(n)
-    shortlist = most_unusual.withColumn("review_rank", F.monotonically_increasing_id() + 1)
+    ranked = rank_rows(scores, "review_rank", F.desc("surprise_bits"), "accident_key", start=1)
+    if n is not None:
+        ranked = ranked.where(F.col("review_rank") <= n)
     findings = [name for name in scores.columns if name != "accident_key"]
-    described = accidents.join(shortlist, "accident_key")
-    return described.select("review_rank", "accident_key", *_SHOWN, *findings).orderBy("review_rank")
+    return accidents.join(ranked, "accident_key").select("review_rank", "accident_key", *_SHOWN, *findings)
 
 
 def describe_accidents(facts: DataFrame) -> DataFrame:

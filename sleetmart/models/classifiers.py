@@ -14,11 +14,10 @@ from sleetmart.functions.labels import is_injury, is_precipitation
 from sleetmart.functions.locations import location_shape
 from sleetmart.mart import open_mart
 from sleetmart.models.store import HELD_OUT_YEAR, report_quality, store_model
-from sleetmart.operators.checkpoints import measured_checkpoint, small_table
+from sleetmart.operators.checkpoints import checkpoint, measured_checkpoint, small_table
 from sleetmart.operators.rows import missing_to_null
 from sleetmart.plans.collisions import OTTAWA_CONDITIONS
 from sleetmart.plans.hours import with_stamp
-from sleetmart.settings import DEFAULT_RULES
 from sleetmart.sources.tables import Sources
 from sleetmart.storage.staging import TableFolder, output_tables
 
@@ -36,7 +35,8 @@ def injury_risk_model(
     spark: SparkSession, folder: str, output: str | None = None, held_out_year: int = HELD_OUT_YEAR
 ) -> DataFrame:
     """Learn which circumstances make an Ottawa collision cause injury, and score those of the held-out years."""
-    reports = open_mart(spark, folder).ottawa(
+    mart = open_mart(spark, folder)
+    reports = mart.ottawa(
         "row_id", "collision_date", "adjusted_hour", "location_text", "collision_classification", *OTTAWA_CONDITIONS
     )
     features = {
@@ -44,10 +44,10 @@ def injury_risk_model(
         "time_of_day": F.floor(F.col("adjusted_hour") / 3),
         "weekend": F.weekday("collision_date") >= 5,
         "quarter": F.quarter("collision_date"),
-        "shape": location_shape(F.col("location_text"), DEFAULT_RULES.location_shapes),
+        "shape": location_shape(F.col("location_text"), mart.rules.location_shapes),
     }
     label, is_recent = is_injury(F.col("collision_classification")), F.year("collision_date") >= held_out_year
-    scores = learn_and_score(reports, features, label, is_recent, output_tables(spark, output), "injury")
+    scores = learn_and_score(checkpoint(reports), features, label, is_recent, output_tables(spark, output), "injury")
     return scores.toDF("row_id", "injured", "injury_probability")
 
 

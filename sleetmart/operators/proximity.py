@@ -1,27 +1,43 @@
 """Counting the earlier events within a distance and a span of time, without pairing up crowds.
 
 Events at one point and second are reduced to one *spot*. The spots of one small map square and one period form
-a *patch*, which has a bounding box and a timeline of at most one entry per second. A spot meets only the few
-patches around it. A patch wholly within the distance is counted from its timeline, however many events it holds;
-only a patch that the circle's rim cuts through is opened and tested spot by spot.
+a *patch*, which has a bounding box and running totals for at most one entry per second. A spot meets only the few
+patches around it. A patch wholly within the distance is counted from its totals, however many events it holds. One that
+the circle's rim cuts through is tested spot by spot if it is small, and is otherwise divided and met again. The work
+for a spot therefore follows the length of its rim, the square root of the crowd.
 """
 
 import math
+from collections.abc import Iterator
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sleetmart.functions.geo import EARTH_RADIUS_KM, distance_km, point
-from sleetmart.operators.checkpoints import checkpoint, lookup
+from sleetmart.operators.checkpoints import checkpoint, lookup, measured_checkpoint
+from sleetmart.operators.rows import union_all
 from sleetmart.settings import City
 
 PATCHES_PER_RADIUS = 4
 RADII_PER_CELL = 4
+PARTS_PER_SIDE = 2
+MAX_TESTED_SPOTS = 16
 
 _AXES = ("east", "north", "up")
 _SPOT = ["latitude", "longitude", "second"]
 _ROUNDING_KM = 1e-9
 
+# Below this side, rounding would keep patches on the rim however often they were divided.
+_LEAST_SIDE_KM = 1e-7
+
+
+class Meeting(NamedTuple):
+    """What the spots found among the patches of one size, and how many distances that took."""
+
+    found: DataFrame
+    distance_tests: int
+
 
 def with_forerunners(events: DataFrame, radius_km: float, seconds: int, near: City) -> DataFrame:
     """The events that follow others by 1 to ``seconds`` seconds and lie within ``radius_km`` of them.
@@ -30,31 +46,45 @@ def with_forerunners(events: DataFrame, radius_km: float, seconds: int, near: Ci
     ``forerunner``, with the same four fields of the latest one; ties go to the lowest ``row_id``. The map squares
     are true to scale around ``near``. Elsewhere they are distorted, which costs time but never a match.
     """
+    totals = (
+        union_all(meeting.found for meeting in meetings(events, radius_km, seconds, near))
+        .groupBy(*_SPOT)
+        .agg(F.sum("events").alias("forerunner_count"), F.max("entry").dropFields("seniority").alias("forerunner"))
+        .where("forerunner_count > 0")
+    )
+    return events.join(lookup(totals).table, _SPOT)
+
+
+def meetings(events: DataFrame, radius_km: float, seconds: int, near: City) -> Iterator[Meeting]:
+    """Per size of patch, partial counts of ``events`` and a latest ``entry`` for each spot."""
     side = radius_km / PATCHES_PER_RADIUS
     spots = checkpoint(
         events.groupBy(*_SPOT)
         .agg(F.count("*").alias("events"), F.min("row_id").alias("row_id"))
-        .withColumns({**_axes(near), "period": F.floor(F.col("second") / seconds)})
-        .withColumn("patch", F.struct(_square("east", side), _square("north", side), "period"))
+        .withColumns({**_axes(near), "period": F.floor(F.col("second") / seconds), "parent": F.lit(0)})
+        .withColumn("patch", F.array(_square("east", side), _square("north", side), "period"))
         .withColumn("entry", F.expr("struct(second, ~row_id AS seniority, row_id, latitude, longitude)"))
     )
-    met = checkpoint(_meet_patches(spots, radius_km, seconds))
-
-    members = spots.select("patch", "events", "entry")
+    pairs = _neighbouring(spots, _patches(spots), radius_km)
     in_time = (F.col("second") - F.col("entry.second")).between(1, seconds)
-    on_rim = (
-        met.select(*_SPOT, F.explode("rim").alias("patch"))
-        .join(members, "patch")
-        .where(in_time & (distance_km(point(), point("entry.")) <= radius_km))
-    )
-    totals = (
-        met.drop("rim")
-        .unionByName(on_rim.drop("patch"))
-        .groupBy(*_SPOT)
-        .agg(F.sum("events").alias("forerunner_count"), F.max("entry").dropFields("seniority").alias("forerunner"))
-        .where("forerunner_count > 0")
-    )
-    return events.join(lookup(totals).table, _SPOT)
+    while True:
+        met = _meet(pairs, radius_km, seconds, can_divide=side > _LEAST_SIDE_KM)
+        met, measured = measured_checkpoint(met, tests=F.sum("tests"), crowded=F.sum(F.size("crowded")))
+        on_rim = (
+            met.select(*_SPOT, F.explode("rim").alias("patch"))
+            .join(spots.select("patch", "events", "entry"), "patch")
+            .where(in_time & (distance_km(point(), point("entry.")) <= radius_km))
+        )
+        yield Meeting(met.select(*_SPOT, "events", "entry").unionByName(on_rim.drop("patch")), measured["tests"] or 0)
+        if not measured["crowded"]:
+            return
+
+        side /= PARTS_PER_SIDE
+        seekers = met.select(*_SPOT, *_AXES, F.explode("crowded").alias("parent"))
+        part = F.concat("patch", F.array(_square("east", side), _square("north", side)))
+        divided = spots.withColumns({"parent": F.col("patch"), "patch": part})
+        spots = checkpoint(divided.join(lookup(seekers.select("parent").distinct()).table, "parent", "left_semi"))
+        pairs = seekers.join(lookup(_patches(spots)).table, "parent")
 
 
 def _axes(near: City) -> dict[str, Column]:
@@ -74,27 +104,36 @@ def _patches(spots: DataFrame) -> DataFrame:
     ends = {"low": F.min, "high": F.max}
     bounds = {f"{axis}_{end}": (aggregate, axis) for axis in _AXES for end, aggregate in ends.items()}
     per_second = spots.groupBy("patch", "second").agg(
+        F.first("parent").alias("parent"),
+        F.count("*").alias("spots"),
         F.sum("events").alias("events"),
         F.max("entry").alias("entry"),
         *(aggregate(axis).alias(name) for name, (aggregate, axis) in bounds.items()),
     )
-    return per_second.groupBy("patch").agg(
+    so_far = per_second.withColumn("so_far", F.sum("events").over(Window.partitionBy("patch").orderBy("second")))
+    return so_far.groupBy("patch", "parent").agg(
+        F.sum("spots").alias("spots"),
         F.min("second").alias("first_second"),
         F.max("second").alias("last_second"),
-        F.collect_list(F.struct("entry", "events")).alias("timeline"),
+        F.sort_array(F.collect_list(F.struct("entry", "so_far"))).alias("timeline"),
         *(aggregate(name).alias(name) for name, (aggregate, _) in bounds.items()),
     )
 
 
-def _meet_patches(spots: DataFrame, radius_km: float, seconds: int) -> DataFrame:
-    """Per spot: the ``events`` and the latest ``entry`` of the patches wholly in range, and those on the ``rim``."""
+def _neighbouring(spots: DataFrame, patches: DataFrame, radius_km: float) -> DataFrame:
+    """Each spot with the patches of its own and the previous period that come within reach of its map cell."""
     cell, reach = radius_km * RADII_PER_CELL, radius_km + _ROUNDING_KM
-    offers = _patches(spots).withColumn("period", F.expr("explode(array(patch.period, patch.period + 1))"))
+    offers = patches.withColumn("period", F.expr("explode(array(patch[2], patch[2] + 1))"))
     seekers = spots.select(*_SPOT, *_AXES, "period")
     for axis in ("east", "north"):
         covered = F.sequence(_square(f"{axis}_low", cell, -reach), _square(f"{axis}_high", cell, reach))
         offers = offers.withColumn(f"{axis}_cell", F.explode(covered))
         seekers = seekers.withColumn(f"{axis}_cell", _square(axis, cell))
+    return seekers.join(offers, ["east_cell", "north_cell", "period"])
+
+
+def _meet(pairs: DataFrame, radius_km: float, seconds: int, can_divide: bool) -> DataFrame:
+    """Per spot: ``events`` and latest ``entry`` of the patches wholly in range, and ``rim`` and ``crowded`` ones."""
 
     def box_distance(offset: str) -> Column:
         return F.sqrt(F.expr(" + ".join(f"pow({offset.format(axis)}, 2)" for axis in _AXES)))
@@ -102,16 +141,31 @@ def _meet_patches(spots: DataFrame, radius_km: float, seconds: int) -> DataFrame
     chord = 2 * EARTH_RADIUS_KM * math.sin(radius_km / (2 * EARTH_RADIUS_KM))
     touched = box_distance("greatest({0}_low - {0}, {0} - {0}_high, 0)") <= chord + _ROUNDING_KM
     whole = box_distance("greatest({0} - {0}_low, {0}_high - {0})") < chord - _ROUNDING_KM
-    earlier = F.expr(f"filter(timeline, item -> second - item.entry.second BETWEEN 1 AND {seconds})")
-    return (
-        seekers.join(offers, ["east_cell", "north_cell", "period"])
-        .where(f"first_second < second AND last_second >= second - {seconds}")
-        .where(touched)
-        .withColumns({"counted": F.when(whole, earlier), "rim": F.when(~whole, F.col("patch"))})
-        .groupBy(*_SPOT)
-        .agg(
-            F.expr("sum(aggregate(counted.events, 0L, (total, events) -> total + events)) AS events"),
-            F.expr("max(array_max(counted.entry)) AS entry"),
-            F.collect_list("rim").alias("rim"),
-        )
+    verdict = F.when(whole, "whole").when((F.col("spots") > MAX_TESTED_SPOTS) & can_divide, "crowded").otherwise("rim")
+    near = pairs.where(f"first_second < second AND last_second >= second - {seconds}").where(touched)
+    near = _with_entries_before(near, {"start": f"second - {seconds}", "end": "second"}, max_entries=seconds)
+
+    # The timeline is dropped here, while the row is still only a pointer into the joined patch.
+    last, before = F.get("timeline", F.col("end") - 1), F.get("timeline", F.col("start") - 1)
+    counted = {"events": last["so_far"] - F.coalesce(before["so_far"], F.lit(0)), "entry": last["entry"]}
+    in_range = (F.when(whole & (F.col("end") > F.col("start")), value).alias(name) for name, value in counted.items())
+    judged = near.select(*_SPOT, *_AXES, "patch", "spots", verdict.alias("verdict"), *in_range)
+    return judged.groupBy(*_SPOT, *_AXES).agg(
+        F.sum("events").alias("events"),
+        F.max("entry").alias("entry"),
+        F.expr("collect_list(patch) FILTER (WHERE verdict = 'rim') AS rim"),
+        F.expr("collect_list(patch) FILTER (WHERE verdict = 'crowded') AS crowded"),
+        F.expr("sum(if(verdict = 'rim', 1 + spots, 1)) AS tests"),
     )
+
+
+def _with_entries_before(rows: DataFrame, moments: dict[str, str], max_entries: int) -> DataFrame:
+    """Add how many entries of ``timeline`` precede each moment. The binary search is unrolled to be compiled."""
+    others, rows = rows.columns, rows.withColumns(dict.fromkeys(moments, F.lit(0)))
+    for step in (1 << power for power in reversed(range(max_entries.bit_length()))):
+        advanced = (
+            f"if(get(timeline, {name} + {step - 1}).entry.second < {moment}, {name} + {step}, {name}) AS {name}"
+            for name, moment in moments.items()
+        )
+        rows = rows.selectExpr(*others, *advanced)
+    return rows

@@ -100,9 +100,9 @@ def dice_fatal_dark_humid(
 ) -> DataFrame:
     """One city's fatal accidents of a year in the dark and in humid air, per month, humidity and light."""
     groups = ("month", "city", "relative_humidity", "visibility")
-    facts = open_mart(spark, folder).facts(*groups, "year", "is_fatal")
+    facts = open_mart(spark, folder).facts(*groups, city=city, year=year, is_fatal=True)
     dark, humid = F.col("visibility").contains("Dark"), F.col("relative_humidity") > humidity_above
-    return count_by(dice_rows(facts, dark, humid, city=city, year=year, is_fatal=True), *groups)
+    return count_by(dice_rows(facts, dark, humid), *groups)
 
 
 def top_neighbourhoods(spark: SparkSession, folder: str, n: int = 5) -> DataFrame:
@@ -126,5 +126,4 @@ def bottom_months(spark: SparkSession, folder: str, city: str = OTTAWA.name, yea
 
 
 def _counts(spark: SparkSession, folder: str, *groups: str, **values: object) -> DataFrame:
-    facts = open_mart(spark, folder).facts(*dict.fromkeys([*groups, *values]))
-    return count_by(dice_rows(facts, **values), *groups)
+    return count_by(open_mart(spark, folder).facts(*groups, **values), *groups)

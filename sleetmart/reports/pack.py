@@ -4,7 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sleetmart.mart import open_mart
+from sleetmart.operators.checkpoints import checkpoint
 from sleetmart.operators.counts import COUNT
+from sleetmart.operators.keys import assign_keys
 from sleetmart.operators.rows import union_all
 from sleetmart.reports import olap
 
@@ -27,16 +29,31 @@ STANDARD_REPORTS = (
     olap.bottom_months,
 )
 
+# The kinds of report that come sorted by their counts.
+RANKED_KINDS = ("rollup_", "top_", "bottom_")
+
 
 def standard_report_pack(spark: SparkSession, folder: str) -> DataFrame:
     """All sixteen standard reports, one row per report and group. Raw tables are loaded first, once for all of them.
 
-    ``group_values`` holds the group's values joined by `` | ``, with a null as empty text.
+    ``group_values`` maps the grouping columns to their values as text. ``row_no`` counts from 1 in the report's own
+    order, or in the order of the groups if it has none.
     """
     root = open_mart(spark, folder).stored().root.path
-    return union_all(_as_pack_rows(report.__name__, report(spark, root)) for report in STANDARD_REPORTS)
-
-
-def _as_pack_rows(name: str, counts: DataFrame) -> DataFrame:
-    values = (F.expr(f"coalesce(string({column}), '')") for column in counts.columns if column != COUNT)
-    return counts.select(F.lit(name).alias("report"), F.concat_ws(" | ", *values).alias("group_values"), COUNT)
+    reports = (_as_pack_rows(number, job.__name__, job(spark, root)) for number, job in enumerate(STANDARD_REPORTS))
+    placed = checkpoint(assign_keys(checkpoint(union_all(reports)), "place", "position", section=F.col("report_no")))
+    firsts = placed.groupBy("report_no").agg(F.min("place").alias("first_place"))
+    numbered = placed.join(F.broadcast(firsts), "report_no")
+    return numbered.selectExpr("report", "place - first_place + 1 AS row_no", "group_values", COUNT)
+
+
+def _as_pack_rows(number: int, name: str, counts: DataFrame) -> DataFrame:
+    groups = [column for column in counts.columns if column != COUNT]
+    values = F.map_from_arrays(F.lit(groups), F.array(*(F.col(column).cast("string") for column in groups)))
+    return (counts if name.startswith(RANKED_KINDS) else counts.orderBy(*groups)).select(
+        F.lit(number).alias("report_no"),
+        F.lit(name).alias("report"),
+        F.monotonically_increasing_id().alias("position"),
+        values.alias("group_values"),
+        COUNT,
+    )

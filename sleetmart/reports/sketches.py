@@ -20,8 +20,9 @@ QUANTILE_ACCURACY = 2000
 QUANTILES = {"p05": 0.05, "p50": 0.5, "p95": 0.95}
 QUANTILE_MEASURES = ("temperature", "relative_humidity", "wind_speed", "visibility", "pressure")
 
-# A frequent-items count is off by at most 3.5 times the total divided by this, which is 0.04 percent.
+# A frequent-items count is off by at most 3.5 times the total divided by the items tracked, which are at least this.
 TRACKED_STREETS = 8192
+_ERROR_FACTOR = 3.5
 
 
 def approx_distinct_locations(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
@@ -66,10 +67,11 @@ def approx_weather_quantiles(spark: SparkSession, folder: str) -> DataFrame:
 def approx_frequent_streets(spark: SparkSession, folder: str, share: float = 0.01) -> DataFrame:
     """The streets with at least ``share`` of their city's accidents.
 
-    The cut is a tenth lower than ``share``, which exceeds the sketch's error, so no such street is missed.
+    The cut is a tenth lower than ``share``, and the sketch is sized to err by less, so no such street is missed.
     """
     cut = 0.9 * share
-    leaders = F.expr(f"approx_top_k(street_name_highway, {math.ceil(2 / cut)}, {TRACKED_STREETS})")
+    tracked = max(TRACKED_STREETS, math.ceil(_ERROR_FACTOR / (share - cut)))
+    leaders = F.expr(f"approx_top_k(street_name_highway, {math.ceil(2 / cut)}, {tracked})")
     return (
         open_mart(spark, folder)
         .collisions("city", "street_name_highway")

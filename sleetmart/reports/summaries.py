@@ -63,8 +63,9 @@ def top_locations_per_neighbourhood(spark: SparkSession, folder: str, n: int = 3
 
     Spark applies the rank limit in each task before the shuffle, so no task sorts a whole neighbourhood.
     """
-    facts = open_mart(spark, folder).facts("city", "neighbourhood", "location_key", *STREET_COLUMNS)
-    counts = checkpoint(count_by(facts, *facts.columns)).withColumn("area", F.struct("city", "neighbourhood"))
+    columns = ("city", "neighbourhood", "location_key", *STREET_COLUMNS)
+    counts = checkpoint(open_mart(spark, folder).location_counts(*columns, facts_only=True))
+    counts = counts.withColumn("area", F.struct("city", "neighbourhood"))
     totals = lookup(counts.groupBy("area").agg(F.sum(COUNT).alias("area_count")))
     rank = F.row_number().over(Window.partitionBy("area").orderBy(F.desc(COUNT), "location_key"))
     leaders = counts.withColumn("location_rank", rank).where(F.col("location_rank") <= n)

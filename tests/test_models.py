@@ -11,6 +11,7 @@ from pyspark.ml import PipelineModel
 from sleetmart.models.anomalies import unusual_collisions
 from sleetmart.models.classifiers import impute_precipitation, injury_risk_model
 from sleetmart.models.hourly_counts import hourly_collision_model
+from sleetmart.session import session_settings
 from sleetmart.storage.staging import output_tables
 from tests.odd_rows import ottawa, reading, station, write_with_odd_rows
 from tests.support import data_folder, expected_rows
@@ -107,7 +108,20 @@ def test_a_contradictory_report_is_ranked_for_review(spark, tmp_path):
         "weather_readings": [reading("PLANTED", (2014, 7, 15), "12:00", temperature=28.0, dew_point=15.0)],
         "ottawa_collisions": [ottawa("PLANTED ST @ B", "2014-07-15", "12:00:00 PM", **contradiction)],
     }
-    ranking = unusual_collisions(spark, write_with_odd_rows(data_folder("sf0.01"), tmp_path, planted), n=50).collect()
+    folder = write_with_odd_rows(data_folder("sf0.01"), tmp_path, planted)
+    ranking = sorted(unusual_collisions(spark, folder, n=50).collect())
     assert [row.review_rank for row in ranking] == list(range(1, 51))
     assert [row.surprise_bits for row in ranking] == sorted((row.surprise_bits for row in ranking), reverse=True)
     assert "PLANTED ST" in [row.street_name_highway for row in ranking[:3]]
+
+
+def test_every_fact_is_ranked_without_gaps_at_any_partition_count(spark, raw, loaded):
+    def ranking(count):
+        settings = {"spark.sql.shuffle.partitions": count, "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+        with session_settings(spark, settings):
+            return sorted(unusual_collisions(spark, loaded.root.path).select("review_rank", "accident_key").collect())
+
+    ranks, accidents = zip(*ranking("3"))
+    assert list(zip(ranks, accidents)) == ranking("11")
+    assert ranks == tuple(range(1, len(ranks) + 1))
+    assert sorted(accidents) == sorted(expected_rows("build_fact_table", raw)["accident_key"].to_pylist())

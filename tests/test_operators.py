@@ -9,9 +9,9 @@ from itertools import product
 import pytest
 from pyspark.sql import functions as F
 
-from sleetmart.operators import components, counts, keys, nearest
+from sleetmart.operators import components, counts, keys, nearest, proximity
 from sleetmart.operators.checkpoints import BROADCAST_LIMIT_SETTING, lookup, small_table
-from sleetmart.operators.proximity import with_forerunners
+from sleetmart.operators.proximity import meetings, with_forerunners
 from sleetmart.operators.rows import first_rows, missing_to_null
 from sleetmart.operators.runs import merge_runs
 from sleetmart.operators.spelling import suggest_spellings
@@ -80,7 +80,28 @@ def test_nearest_sites_equal_brute_force(spark, monkeypatch, k, limits):
             assert site.distance_km == (None if None in spot else pytest.approx(distance))
 
 
-def test_forerunners_equal_brute_force(spark):
+def test_doubling_a_crowd_far_less_than_quadruples_the_distance_tests(spark):
+    def distance_tests(crowd):
+        place = ("45.4 + rand(1) * 0.002 AS latitude", "-75.7 + rand(2) * 0.004 AS longitude")
+        events = spark.range(0, crowd, 1, 4).selectExpr("id AS row_id", *place, "id % 3600 AS second")
+        return sum(meeting.distance_tests for meeting in meetings(events, 0.25, 3600, near=OTTAWA))
+
+    assert distance_tests(16_000) < 3.2**2 * distance_tests(4000)
+
+
+@pytest.mark.parametrize("collected_buckets", [4096, 2])
+def test_a_few_rows_get_the_keys_that_they_have_among_all(spark, monkeypatch, collected_buckets):
+    monkeypatch.setattr(keys, "MAX_COLLECTED_BUCKETS", collected_buckets)
+    orders = sorted({*random.Random(1).sample(range(-300, 300), 400), 63, 64, -1, 2**40} - {7})
+    chosen = small_table(spark, [(order,) for order in [*orders[::3], 63, 7, None]], "row_id bigint")
+    population = small_table(spark, [(order,) for order in orders], "row_id bigint")
+    found = keys.keys_among(chosen, population, "key", "row_id")
+    assert all(key == (orders.index(order) if order in orders else None) for order, key in found.collect())
+
+
+@pytest.mark.parametrize("tested_spots", [16, 1])
+def test_forerunners_equal_brute_force(spark, monkeypatch, tested_spots):
+    monkeypatch.setattr(proximity, "MAX_TESTED_SPOTS", tested_spots)
     chance = random.Random(3)
     crowds = [(45.4, -75.7, 0.002), (45.5, -75.6, 0.00002), (45.3, -75.5, 0), (-45.4, 104.3, 0.002), (0, 180, 0.002)]
     rows = [

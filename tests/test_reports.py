@@ -3,7 +3,7 @@
 import pytest
 
 from sleetmart.reports import olap, sketches
-from sleetmart.reports.pack import STANDARD_REPORTS, standard_report_pack
+from sleetmart.reports.pack import RANKED_KINDS, STANDARD_REPORTS, standard_report_pack
 from tests.support import data_folder, expected_rows
 
 
@@ -33,12 +33,19 @@ def test_any_city_can_be_drilled(spark, loaded):
 
 
 def test_report_pack_holds_every_report(spark, raw, loaded):
-    wanted = []
+    pack = sorted(standard_report_pack(spark, loaded.root.path).collect(), key=lambda row: row.row_no)
     for report in STANDARD_REPORTS:
-        for row in expected_rows(report.__name__, raw).to_pylist():
-            *values, count = row.values()
-            wanted.append((report.__name__, " | ".join("" if value is None else str(value) for value in values), count))
-    assert sorted(standard_report_pack(spark, loaded.root.path).collect()) == sorted(wanted)
+        rows = [row for row in pack if row.report == report.__name__]
+        found = [{**row.group_values, "accident_count": str(row.accident_count)} for row in rows]
+        assert [row.row_no for row in rows] == list(range(1, len(rows) + 1))
+        wanted = as_text(expected_rows(report.__name__, raw).to_pylist())
+        assert len(found) == len(wanted) and all(row in found for row in wanted)
+        if report.__name__.startswith(RANKED_KINDS):
+            assert found == as_text(row.asDict() for row in report(spark, loaded.root.path).collect())
+
+
+def as_text(rows):
+    return [{name: None if value is None else str(value) for name, value in row.items()} for row in rows]
 
 
 def test_distinct_locations_are_within_five_percent(spark, folder, collisions):

@@ -63,6 +63,47 @@ def test_a_report_joins_only_the_dimensions_that_it_needs(spark, loaded):
     assert "EqualTo(city,Ottawa)" in plan
 
 
+def plans_of(spark, monkeypatch, name, folder):
+    """The physical plans of a job's checkpoints and of its result."""
+    frames, kind = [], type(spark.range(0))
+    store = kind.checkpoint
+    monkeypatch.setattr(kind, "checkpoint", lambda frame: frames.append(frame) or store(frame))
+    result = jobs()[name](spark, folder)
+    with session_settings(spark, {"spark.sql.maxMetadataStringLength": "5000"}):
+        return [executed_plan(frame) for frame in [*frames, result]]
+
+
+def scans_of(plans, table):
+    return [line for plan in plans for line in plan.splitlines() if "FileScan" in line and f"{table}.parquet" in line]
+
+
+@pytest.mark.parametrize("name", ["dice_clear_weather", "dice_fatal_dark_humid"])
+def test_a_dice_reads_one_city_and_one_year_of_readings(spark, raw, monkeypatch, name):
+    plans = plans_of(spark, monkeypatch, name, raw)
+    stamps, readings = scans_of(plans, "weather_readings")
+    assert "EqualTo(file_no,1)" in stamps and "EqualTo(obs_year,2014)" in readings
+    assert not scans_of(plans, "toronto_collisions")
+
+
+def test_stage_counts_scan_the_readings_twice(spark, raw, monkeypatch):
+    assert len(scans_of(plans_of(spark, monkeypatch, "stage_counts", raw), "weather_readings")) == 2
+
+
+@pytest.mark.parametrize("name", ["city_hour_series", "recover_missing_weather"])
+def test_a_few_weather_keys_need_no_ranking_of_all_readings(spark, raw, monkeypatch, name):
+    plans = plans_of(spark, monkeypatch, name, raw)
+    assert not [plan for plan in plans if "row_number" in plan and scans_of([plan], "weather_readings")]
+
+
+@pytest.mark.parametrize("name", ["collision_zones", "top_locations_per_neighbourhood"])
+@pytest.mark.parametrize("is_loaded", [False, True])
+def test_accidents_are_counted_before_they_are_shuffled_by_location(spark, raw, loaded, monkeypatch, name, is_loaded):
+    with session_settings(spark, {**NOTHING_IS_SMALL, **TINY_PARTITIONS}):
+        plans = "\n".join(plans_of(spark, monkeypatch, name, loaded.root.path if is_loaded else raw))
+    inputs = re.findall(r"Exchange hashpartitioning\([^)]*location.*\n((?:.*\n)*?.*(?:partial_|Scan ).*)", plans)
+    assert inputs and all("partial_" in source or "staging/locations" in source for source in inputs)
+
+
 def test_rankings_are_cut_before_they_are_gathered(spark, loaded):
     assert "TakeOrderedAndProject" in executed_plan(olap.top_neighbourhoods(spark, loaded.root.path))
     plan = executed_plan(summaries.top_locations_per_neighbourhood(spark, loaded.root.path))
