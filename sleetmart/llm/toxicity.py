@@ -1,6 +1,6 @@
 """A toxicity classifier on character n-grams that are scaled by their naive Bayes log-count ratios.
 
-The ratios come from all labelled rows and also pick the n-grams that tell the classes apart. A logistic regression on
+The ratios come from all labelled rows and also pick the n-grams that point to toxicity. A logistic regression on
 the scaled features then corrects for their overlap (after Wang and Manning, "Baselines and bigrams", ACL 2012).
 A feature is an n-gram's rate, not its count, so a long text is not toxic merely for holding more of everything.
 """
@@ -33,6 +33,9 @@ _DAMPING_CHARS = 200
 # Every n-gram is taken to occur in this many more rows, shared out like the classes.
 _PRIOR_ROWS = 2
 
+# The likelihood-ratio statistic that chance exceeds once in a thousand times.
+_SIGNIFICANT = 10.83
+
 # A bucket beyond the real ones, in which every row is counted.
 _ALL_ROWS = 1 << BUCKET_BITS
 
@@ -131,7 +134,10 @@ def _count_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _choose_ngrams(counts: DataFrame, clean_rows: int, toxic_rows: int, max_features: int) -> ToxicityModel:
-    """A model without weights, of the n-grams that depend most on the label by the likelihood-ratio test."""
+    """A model without weights, of the n-grams that are most clearly commoner in toxic rows.
+
+    N-grams of clean rows are left out, because harmless words around an insult do not excuse it.
+    """
 
     def log_likelihood(present: Column, rows: int) -> Column:
         return sum(F.when(part > 0, part * F.log(part / rows)).otherwise(0) for part in (present, rows - present))
@@ -141,8 +147,9 @@ def _choose_ngrams(counts: DataFrame, clean_rows: int, toxic_rows: int, max_feat
     gain = apart - log_likelihood(clean + toxic, all_rows)
     prior = _PRIOR_ROWS / all_rows
     ratio = F.log((toxic / toxic_rows + prior) / (clean / clean_rows + prior))
-    ranked = counts.select("bucket", ratio.alias("ratio"), gain.alias("gain")).orderBy(F.desc("gain"), "bucket")
-    chosen = ranked.limit(max_features).toArrow().sort_by("bucket")
+    telling = counts.select("bucket", ratio.alias("ratio"), gain.alias("gain"))
+    telling = telling.where((F.col("ratio") > 0) & (2 * F.col("gain") > _SIGNIFICANT))
+    chosen = telling.orderBy(F.desc("gain"), "bucket").limit(max_features).toArrow().sort_by("bucket")
     return ToxicityModel(chosen["bucket"].to_numpy(), chosen["ratio"].to_numpy(), np.zeros(chosen.num_rows), 0.0)
 
 

@@ -87,3 +87,8 @@ def test_held_out_toxic_texts_score_high(spark, max_fit_rows):
 def test_without_both_classes_every_text_scores_alike(spark, rows, share):
     model = train_toxicity_model(small_table(spark, rows, "text string, toxic int"))
     assert scores(spark, model, ["a", None]) == pytest.approx([share] * 2)
+
+
+def test_without_a_telling_ngram_every_text_scores_the_share_of_toxic_rows(spark):
+    model = train_toxicity_model(small_table(spark, [("a", 1), ("b", 0), ("c", 0), ("d", 0)], "text string, toxic int"))
+    assert scores(spark, model, ["a", "b"]) == pytest.approx([0.25] * 2, abs=0.01)
