@@ -5,21 +5,18 @@ length. Most of it is spread evenly over the lengths, so that short and long doc
 bounded knapsack fits the rest to the word. Seeded draws then decide which documents of each length are taken.
 """
 
-import math
 from collections.abc import Mapping, Sequence
-from fractions import Fraction
-from itertools import cycle
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from sleetmart.functions.conditions import first_case
 from sleetmart.llm.blocks import spare_name, with_fields
 from sleetmart.llm.scratch import Scratch, store
-from sleetmart.operators.checkpoints import small_table
-
-MAX_SOURCES = 100_000
+from sleetmart.operators.checkpoints import lookup
+from sleetmart.operators.keys import rank_rows
 
 # How much of a remainder is left to the knapsack, whose table has one entry per unit of size.
 KNAPSACK_BUDGET = 1 << 16
@@ -47,8 +44,11 @@ def mix_sources(
     Adds ``size``, ``source_size``, ``target``, ``copies`` and ``taken`` (size times copies), in place of any columns of
     those names. The result depends on the rows and the seed alone. A null source is a source, a null size is 0, rows
     of size 0 take part in whole passes only, and repeated rows are separate documents. A source that cannot meet its
-    target with whole documents comes as near as the knapsack can. More than ``MAX_SOURCES`` sources are refused.
+    target with whole documents comes as near as the knapsack can.
     """
+    listed = list(weights.values() if isinstance(weights, Mapping) else weights)
+    if not listed or min([budget_share, max_passes, *listed]) < 0:
+        raise ValueError("Weights must be given, and neither they nor the budget and the passes may be negative")
     draw = F.xxhash64(F.lit(seed), "doc_id")
     lot = F.struct(
         F.col("source").cast("string").alias("source"),
@@ -57,7 +57,7 @@ def mix_sources(
     )
     with Scratch(docs.sparkSession) as scratch:
         lots = scratch.store(docs.select(lot.alias("lot")).select("lot.*").groupBy("source", "size", "lot").count())
-        targets = _source_targets(lots, weights, budget_share, max_passes)
+        targets = source_targets(scratch.store(_weighted_sources(lots, weights)), budget_share, max_passes)
         quotas = store(_lot_quotas(lots, targets, seed))
 
     key, plan = spare_name(), spare_name()
@@ -77,14 +77,21 @@ def taken_rows(mixed: DataFrame) -> DataFrame:
     return mixed.where("copies > 0").withColumn("copy_no", F.explode(F.sequence(F.lit(1), "copies"))).drop("taken")
 
 
-def capped_shares(budget: Fraction, weights: Sequence[Fraction], caps: Sequence[int]) -> list[Fraction]:
-    """Share a budget by weight so that no share is above its cap. What the caps cannot hold is left over."""
-    shares, open_weight = [Fraction(0)] * len(caps), sum(weights)
-    weighted = (number for number, weight in enumerate(weights) if weight)
-    for number in sorted(weighted, key=lambda number: caps[number] / weights[number]):
-        shares[number] = min(Fraction(caps[number]), budget * weights[number] / open_weight)
-        budget, open_weight = budget - shares[number], open_weight - weights[number]
-    return shares
+def source_targets(sources: DataFrame, budget_share: float, max_passes: int) -> DataFrame:
+    """Add a ``target`` to rows of ``source_size`` and ``weight``. What the sources cannot hold is left over.
+
+    The amount per unit of weight is raised until the sources that it fills are the same twice in a row.
+    """
+    cap, weight = max_passes * F.col("source_size"), F.col("weight")
+    level, open_before = 0.0, None
+    while True:
+        is_open, is_full = (weight > 0) & (cap > level * weight), cap <= level * weight
+        total, held, open_weight, open_sources = sources.agg(
+            F.sum("source_size"), F.sum(F.when(is_full, cap)), F.sum(F.when(is_open, weight)), F.count_if(is_open)
+        ).first()
+        if open_sources in (0, open_before):
+            return sources.withColumn("target", F.least(cap.cast("double"), level * weight))
+        level, open_before = max(level, (budget_share * total - (held or 0)) / open_weight), open_sources
 
 
 def fit_budget(sizes: np.ndarray, counts: np.ndarray, budget: int, random: np.random.Generator) -> np.ndarray:
@@ -133,24 +140,13 @@ def bounded_knapsack(sizes: np.ndarray, counts: np.ndarray, budget: int, random:
     return taken
 
 
-def _source_targets(lots: DataFrame, weights: Weights, budget_share: float, max_passes: int) -> DataFrame:
-    totals = lots.groupBy("source").agg(F.sum(F.col("size") * F.col("count")))
-    sources = dict(totals.orderBy(F.col("source").asc_nulls_last()).limit(MAX_SOURCES + 1).collect())
-    if len(sources) > MAX_SOURCES:
-        raise ValueError(f"There are more than {MAX_SOURCES} sources; group them before mixing")
-
-    listed = [weights.get(source, 0) for source in sources] if isinstance(weights, Mapping) else cycle(weights)
-    exact_weights = [Fraction(weight) for _, weight in zip(sources, listed)]
-    if len(exact_weights) < len(sources) or min([budget_share, max_passes, *exact_weights]) < 0:
-        raise ValueError("Weights must be given, and neither they nor the budget and the passes may be negative")
-    budget = Fraction(budget_share) * sum(sources.values())
-    targets = capped_shares(budget, exact_weights, [max_passes * size for size in sources.values()])
-    rows = [
-        (source, number, size, float(target), *divmod(math.floor(target + Fraction(1, 2)), max(size, 1)))
-        for number, ((source, size), target) in enumerate(zip(sources.items(), targets))
-    ]
-    schema = "name string, source_no int, source_size bigint, target double, passes int, remainder bigint"
-    return small_table(lots.sparkSession, rows, schema)
+def _weighted_sources(lots: DataFrame, weights: Weights) -> DataFrame:
+    sizes = lots.groupBy("source").agg(F.sum(F.col("size") * F.col("count")).alias("source_size"))
+    if isinstance(weights, Mapping):
+        weight = first_case((F.col("source").eqNullSafe(name), value) for name, value in weights.items()).otherwise(0)
+    else:
+        weight = F.get(F.lit([float(value) for value in weights]), (F.col("source_no") % len(weights)).cast("int"))
+    return rank_rows(sizes, "source_no", F.col("source").asc_nulls_last()).withColumn("weight", weight.cast("double"))
 
 
 def _lot_quotas(lots: DataFrame, targets: DataFrame, seed: int) -> DataFrame:
@@ -164,13 +160,16 @@ def _lot_quotas(lots: DataFrame, targets: DataFrame, seed: int) -> DataFrame:
         wanted = fit_budget(sizes, counts, lengths["remainder"][0].as_py(), random)
         return pa.table({"source_no": lengths["source_no"], "size": sizes, "wanted": wanted})
 
-    lots = lots.join(F.broadcast(targets), F.col("source").eqNullSafe(F.col("name")))
+    rounded, per_pass = "bigint(round(target))", "greatest(source_size, 1)"
+    split = {"passes": F.expr(f"int({rounded} DIV {per_pass})"), "remainder": F.expr(f"{rounded} % {per_pass}")}
+    sources = lookup(targets.withColumns(split).withColumnRenamed("source", "name"))
+    lots = lots.join(sources.table, F.col("source").eqNullSafe(F.col("name")))
     wanted = (
         lots.where("size > 0 AND remainder > 0")
         .groupBy("source_no", "remainder", "size")
         .agg(F.sum("count").alias("count"))
         .groupBy("source_no")
-        .applyInArrow(fit_source, "source_no int, size bigint, wanted bigint")
+        .applyInArrow(fit_source, "source_no bigint, size bigint, wanted bigint")
     )
     in_earlier_lots = F.sum("count").over(Window.partitionBy("source_no", "size").orderBy("lot")) - F.col("count")
     quota = F.coalesce("wanted", F.lit(0)) - in_earlier_lots

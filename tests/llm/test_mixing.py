@@ -2,7 +2,6 @@
 
 import random
 from collections import Counter
-from fractions import Fraction
 from itertools import product
 
 import numpy as np
@@ -11,16 +10,17 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from sleetmart.llm.mixing import bounded_knapsack, capped_shares, fit_budget, mix_sources, taken_rows, word_count
+from sleetmart.llm.mixing import bounded_knapsack, fit_budget, mix_sources, source_targets, taken_rows, word_count
 from sleetmart.operators.checkpoints import small_table
 
 SCHEMA = "doc_id bigint, source string, text string"
 SETTINGS = {"weights": (5, 2, 1), "budget_share": 1.5, "max_passes": 2}
 
 
-def test_the_excess_over_a_cap_is_shared_until_none_is_left():
-    assert capped_shares(Fraction(100), [5, 2, 1, 0], [10, 50, 1000, 1000]) == [10, 50, 40, 0]
-    assert capped_shares(Fraction(100), [1, 1], [10, 20]) == [10, 20]
+@pytest.mark.parametrize(("budget_share", "targets"), [(0.05, [10, 50, 40, 0]), (3, [10, 50, 940, 0])])
+def test_the_excess_over_a_cap_is_shared_until_none_is_left(spark, budget_share, targets):
+    sources = small_table(spark, [(10, 5.0), (50, 2.0), (940, 1.0), (1000, 0.0)], "source_size bigint, weight double")
+    assert [row.target for row in source_targets(sources, budget_share, max_passes=1).collect()] == targets
 
 
 @settings(deadline=None)
