@@ -74,17 +74,13 @@ def _outside(data: Column, spans: Column) -> Column:
 def _repeated_spans(texts: DataFrame, window: int, slack: int, anchor_bytes: int, scratch: Scratch) -> DataFrame:
     """Byte ranges of the texts, possibly overlapping, that together cover their repeated windows."""
     cuts = _recurring_cuts(texts, window, slack, scratch)
-    pieces = scratch.store(_distinct_pieces(texts, cuts, scratch))
-    sizes = pieces.groupBy("anchor").agg(F.sum(F.col("size") + 1).alias("bytes"))
-    crowded = scratch.store(sizes.where((F.col("bytes") > anchor_bytes) & F.lit(slack > 0)).select("anchor"))
-
-    if not crowded.isEmpty():
-        marks = _marked(pieces.join(crowded, "anchor", "left_anti"), window)
-        as_texts = pieces.join(crowded, "anchor", "left_semi").select(*_PIECE, "text", "copies")
-        as_texts = scratch.store(as_texts.toDF(*_TEXT, "text", "copies").hint("rebalance"))
+    distinct = _distinct_pieces(cuts, anchor_bytes if slack else None, scratch)
+    pieces = scratch.store(_with_bytes(distinct, texts))
+    marks = _marked(pieces.where("NOT is_crowded"), window)
+    if not distinct.where("is_crowded").isEmpty():
+        as_texts = pieces.where("is_crowded").select(*_PIECE, "text", "copies").toDF(*_TEXT, "text", "copies")
+        as_texts = scratch.store(as_texts.hint("rebalance"))
         marks = marks.union(_repeated_spans(as_texts, window, slack // 4, anchor_bytes, scratch))
-    else:
-        marks = _marked(pieces, window)
     placed = cuts.join(scratch.store(marks), _PIECE)
     return placed.selectExpr(*_TEXT, "offset + start AS start", "offset + end AS end")
 
@@ -106,20 +102,27 @@ def _recurring_cuts(texts: DataFrame, window: int, slack: int, scratch: Scratch)
         return scratch.store(cuts.drop("sightings").join(recurring, "anchor", "left_semi"))
 
 
-def _distinct_pieces(texts: DataFrame, cuts: DataFrame, scratch: Scratch) -> DataFrame:
-    """Each piece once, with its number of copies and its bytes, which are cut from any one text that has it."""
+def _distinct_pieces(cuts: DataFrame, anchor_bytes: int | None, scratch: Scratch) -> DataFrame:
+    """Each piece once, with its number of copies, one place where it lies, and whether its anchor ``is_crowded``."""
     origin = [F.first(name).alias(name) for name in [*_TEXT, "offset"]]
     pieces = scratch.store(cuts.groupBy(*_PIECE, "anchor", "size").agg(F.sum("copies").alias("copies"), *origin))
-    wanted = F.collect_list(F.struct(*_PIECE, "anchor", "size", "copies", "offset")).alias("pieces")
+    sizes = pieces.groupBy("anchor").agg(F.sum(F.col("size") + 1).alias("bytes"))
+    crowded = scratch.store(sizes.where(F.col("bytes") > anchor_bytes))
+    return pieces.join(crowded, "anchor", "left").withColumn("is_crowded", F.isnotnull("bytes"))
+
+
+def _with_bytes(pieces: DataFrame, texts: DataFrame) -> DataFrame:
+    """The pieces with their ``text``. Each text meets the list of its pieces once, however long it is."""
+    wanted = F.collect_list(F.struct(*_PIECE, "anchor", "size", "copies", "offset", "is_crowded")).alias("pieces")
 
-    def with_bytes(data: Column) -> Column:
+    def cut_all(data: Column) -> Column:
         def cut_out(piece: Column) -> Column:
             return piece.withField("text", data.substr((piece["offset"] + 1).cast("int"), piece["size"].cast("int")))
 
         return F.transform("pieces", cut_out)
 
     sources = texts.select(*_TEXT, "text").join(pieces.groupBy(*_TEXT).agg(wanted), _TEXT).dropDuplicates(_TEXT)
-    return sources.select(F.inline(let(F.col("text"), with_bytes))).drop("offset")
+    return sources.select(F.inline(let(F.col("text"), cut_all))).drop("offset")
 
 
 def _marked(pieces: DataFrame, window: int) -> DataFrame:
