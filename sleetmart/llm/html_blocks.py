@@ -21,12 +21,13 @@ _IMPLIED_ENDS["tr"] = {"tr", "td", "th"}
 # Elements, and words in a class, id or role, with which pages declare their furniture.
 FURNITURE_TAGS = frozenset("aside button dialog footer form header label menu nav select svg".split())
 LAYOUT_WORDS = frozenset("footer form header masthead menu nav navbar navigation sidebar toolbar topbar".split())
-INSERT_WORDS = frozenset(
-    "ad ads adsbygoogle advert advertisement advertising adverts alert banner breadcrumb breadcrumbs comment comments "
-    "complementary consent contentinfo cookie cookies copyright dialog disclaimer discussion disqus gdpr login modal "
-    "newsletter notice pager pagination popup promo recommended related replies reply respond search share sharing "
-    "signup social sponsor sponsored subscribe widget".split()
+ADVERT_WORDS = frozenset("ad ads adsbygoogle advert advertisement advertising adverts promo sponsor sponsored".split())
+INSERT_WORDS = ADVERT_WORDS | frozenset(
+    "alert banner breadcrumb breadcrumbs comment comments complementary consent contentinfo cookie cookies copyright "
+    "dialog disclaimer discussion gdpr login modal newsletter notice pager pagination popup recommended related "
+    "replies reply respond search share sharing signup social subscribe widget".split()
 )
+ARTICLE_WORDS = frozenset("article entry post story".split())
 
 _ATTRIBUTES = r"""(?:[^>=]+|=\s*"[^"]*"|=\s*'[^']*'|=)*"""
 _MARKUP = re.compile(
@@ -54,7 +55,13 @@ class TagPath:
         is_insert = tag in FURNITURE_TAGS - {"form"} or bool(words & INSERT_WORDS) or "hidden" in words
         self.in_layout = not self.is_main and (is_layout or parent is not None and parent.in_layout)
         self.in_insert = tag != "main" and (is_insert or parent is not None and parent.in_insert)
-        if tag == "h1" and parent.tag == "header" and parent.in_article:
+        continues_article = self.is_article or (self.in_article and parent.is_article_text)
+        self.is_article_text = continues_article and not (is_layout or is_insert)
+
+        # The header of an article is furniture like any other, except for the headline in it.
+        is_header = tag == "header" or "header" in words
+        self.heads_article = is_header and (self.in_article or bool(words & ARTICLE_WORDS))
+        if tag == "h1" and parent.heads_article:
             self.in_layout, self.in_insert = parent.parent.in_layout, parent.parent.in_insert
 
     @property
@@ -120,7 +127,7 @@ class PageReader:
         if tag in VOID_TAGS or tag in ("html", "body"):
             return
         if tag not in BLOCK_TAGS:
-            if attributes.endswith("/") or not (tag in FURNITURE_TAGS or "hidden" in words or words & INSERT_WORDS):
+            if attributes.endswith("/") or not (tag in FURNITURE_TAGS or "hidden" in words or words & ADVERT_WORDS):
                 return
             self._muted += 1
 

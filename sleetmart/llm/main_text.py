@@ -51,7 +51,10 @@ def content_blocks(html: str, threshold: float = THRESHOLD) -> list[str]:
     """The texts of one page's content blocks."""
     page = PageReader(html)
     blocks = [block for block in page.blocks if not block.path.is_furniture]
-    ratios = path_ratios(blocks)
+    if not (ratios := path_ratios(blocks)):
+        # Furniture that was never closed, or a misleading name on a wrapper, may have swallowed the article.
+        blocks = [block for block in page.blocks if block.path.is_article_text]
+        ratios = path_ratios(blocks)
     if not ratios:
         return []
 

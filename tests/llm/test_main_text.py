@@ -22,6 +22,7 @@ LAYOUTS = {
         <div><p>About us</p></div></div><div><p>Copyright 2020.</p></div>""",
     "table": f"<table><tr><td><ul>{MENU}</ul><td>{STORY}<tr><td>Contact the editor</table>",
     "page inside a form": f"<form><div class='nav'>Home</div><main>{STORY}</main><div>Sign in, please.</div></form>",
+    "menu left open": f"<nav><ul>{MENU}</ul><article>{STORY}<aside>{OPINION}</aside></article>",
     "bare": STORY,
 }
 
@@ -31,7 +32,14 @@ def test_only_the_article_is_kept(layout):
     assert content_blocks(LAYOUTS[layout]) == BLOCKS
 
 
-@pytest.mark.parametrize("frame", ["<article><header>{}</header><div>{}</div></article>", "<div>{}<div>{}</div></div>"])
+@pytest.mark.parametrize(
+    "frame",
+    [
+        "<article><header>{}</header><div>{}</div></article>",
+        "<div class='entry-header'>{}<p>By the editor</div><div class='entry-content'>{}</div>",
+        "<div>{}<div>{}</div></div>",
+    ],
+)
 def test_a_headline_beside_the_box_of_paragraphs_is_kept(frame):
     assert content_blocks(frame.format("<h1>Title</h1>", f"<p>{FIRST}<p>{SECOND}")) == ["Title", FIRST, SECOND]
 
@@ -44,6 +52,7 @@ def test_a_headline_beside_the_box_of_paragraphs_is_kept(frame):
         ("<p>a<script>'</p>'</script>b<!-- <p>c --><STYLE>p{}</STYLE>d", ["abd"]),
         ("<p>1 < 2 <span hidden>no</span><svg><text>no</text></svg>> 0</i></div>", ["1 < 2 > 0"]),
         ("<p><b>one<p>two<p style='display: none'>no<p>cut <a href=", ["one", "two", "cut"]),
+        ("<pre>x <span class='comment'># why</span><span class='ad'>Buy</span></pre>", ["x # why"]),
         (f"<nav>{FIRST}</nav><ul>{MENU}</ul>", []),
     ],
 )
