@@ -1,20 +1,25 @@
-"""The ready-made queries on the given tables, against brute force or the held-out labels."""
+"""The ready-made queries on the given tables, against SQL, brute force or the held-out labels."""
 
 import html
 import os
 import re
 import zlib
-from collections import Counter, defaultdict
-from fractions import Fraction
+from collections import Counter
 from hashlib import sha256
 
+import duckdb
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from tokenizers import Tokenizer
 
+from sleetmart.definitions import definition
 from sleetmart.llm import queries
-from tests.llm.brute_force import IDENTIFIER_PATTERNS, contamination, identifiers, near_groups, without_repeats
-from tests.support import data_folder
+from tests.llm.brute_force import IDENTIFIER_PATTERNS, identifiers
+from tests.support import assert_same_rows, data_folder
+
+STATED_IN_SQL = ["benchmark_contamination", "exact_duplicates", "near_duplicates", "repeated_passages"]
+ODD_TEXTS = [None, "", " \n", "Éa Bé", "Éa bé", "éa bé", "é" * 101]
 
 
 def rows_of(scale, table, *columns):
@@ -37,37 +42,18 @@ def docs():
     return sorted(rows_of("sf0.001", "documents", "doc_id", "text"))
 
 
-def test_benchmark_contamination(spark, docs):
-    items, wanted = rows_of("sf0.001", "benchmark", "item_id", "text"), []
-    for doc_id, text in docs:
-        words, hit, ids = contamination(text, items)
-        wanted.append((doc_id, words, hit, len(ids), digest(",".join(ids)), hit > 0))
-    schema = "n_words bigint, n_hit bigint, n_items bigint, items_sha256 string, contaminated boolean"
-    assert result(spark, queries.benchmark_contamination, schema) == wanted
-    assert any(row[-1] for row in wanted)
-
-
-def test_near_duplicates(spark, docs):
-    found = result(spark, queries.near_duplicates, "n_shingles bigint, component_id bigint, kept boolean")
-    assert found == near_groups(docs, Fraction(85, 100))
-
-
-def test_exact_duplicates(spark, docs):
-    groups = defaultdict(list)
-    for doc_id, text in docs:
-        groups[text].append(doc_id)
-    schema = "keep_id bigint, group_size bigint, kept boolean, text_sha256 string"
-    assert result(spark, queries.exact_duplicates, schema) == [
-        (doc_id, groups[text][-1], len(groups[text]), doc_id == groups[text][-1], digest(text)) for doc_id, text in docs
-    ]
-
-
-def test_repeated_passages(spark, docs):
-    schema = "n_bytes bigint, n_removed bigint, n_spans bigint, kept_sha256 string"
-    assert result(spark, queries.repeated_passages, schema) == [
-        (doc_id, len(text.encode()), len(text.encode()) - len(kept), len(spans), sha256(kept).hexdigest())
-        for (doc_id, text), (spans, kept) in zip(docs, without_repeats([text for _, text in docs], 200))
-    ]
+@pytest.mark.parametrize("name", STATED_IN_SQL)
+def test_query_equals_its_sql(spark, tmp_path, name):
+    for table in ("documents", "benchmark"):
+        given = pq.read_table(f"{data_folder('sf0.001')}/{table}.parquet")
+        odd = [{given.column_names[0]: 10_000 + number, "text": text} for number, text in enumerate(ODD_TEXTS)]
+        extended = pa.concat_tables([given, pa.Table.from_pylist(odd, given.schema)])
+        pq.write_table(extended, tmp_path / f"{table}.parquet")
+    with duckdb.connect() as connection:
+        for path in tmp_path.iterdir():
+            connection.execute(f"CREATE VIEW {path.stem} AS FROM '{path}'")
+        wanted = connection.sql(definition(name)).to_arrow_table()
+    assert_same_rows(getattr(queries, name)(spark, str(tmp_path)), wanted)
 
 
 def test_personal_data_spans(spark, docs):
