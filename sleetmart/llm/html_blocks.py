@@ -38,6 +38,7 @@ _MARKUP = re.compile(
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _STATE_CLASS = re.compile(r"\b(?:has|with|without|no|category|tag)[-_]\S*")
+_OVERLONG_REFERENCE = re.compile(r"&#([0-9]{9,})")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
 
@@ -103,7 +104,7 @@ class PageReader:
 
     def _add_text(self, text: str) -> None:
         if text and not self._muted:
-            self._pieces.append(unescape(text))
+            self._pieces.append(_decoded(text))
             self._link_chars += len(self._pieces[-1].strip()) if self._in_link else 0
 
     def _end_block(self) -> None:
@@ -159,6 +160,11 @@ class PageReader:
         return tag
 
 
+def _decoded(text: str) -> str:
+    """Decode character references. Python refuses numbers of thousands of digits, so those are cut to eight."""
+    return unescape(_OVERLONG_REFERENCE.sub(lambda found: f"&#0{found[1].lstrip('0')[:8]}", text))
+
+
 def _naming_words(attributes: str) -> frozenset[str]:
     """The words of an element's class, id and role, with ``hidden`` if it is not shown."""
     values = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(attributes)}

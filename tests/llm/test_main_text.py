@@ -48,6 +48,7 @@ def test_a_headline_beside_the_box_of_paragraphs_is_kept(frame):
     ("html", "blocks"),
     [
         ("<p> a &amp;lt;\n\t b&#233;&#x41;&nbsp;c </p>", ["a &lt; béA c"]),
+        pytest.param(f"&#{'0' * 5000}65;&#{'1' * 5000};", ["A\ufffd"], id="overlong references"),
         ("<p>un<b>bro</b>ken<br>line <a href='x>y'>link</a> and more", ["unbroken line link and more"]),
         ("<p>a<script>'</p>'</script>b<!-- <p>c --><STYLE>p{}</STYLE>d", ["abd"]),
         ("<p>1 < 2 <span hidden>no</span><svg><text>no</text></svg>> 0</i></div>", ["1 < 2 > 0"]),
