@@ -69,8 +69,7 @@ def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()
         nodes = scratch.store(distinct.withColumn("node", F.monotonically_increasing_id()))
 
         components = scratch.store(connected_components(_Linker(similarity, scratch).links(docs, nodes)))
-        labelled = nodes.join(components, "node", "left").select("digest", "doc_id", "component")
-        labelled = scratch.store(labelled)
+        labelled = scratch.store(nodes.join(components, "node", "left").select("digest", "doc_id", "component"))
         names = scratch.store(labelled.groupBy("component").agg(F.min("doc_id").alias("lowest_id")))
         lowest = labelled.join(names, "component").select("digest", "lowest_id")
         lowest = scratch.store(lowest.union(labelled.where("component IS NULL").select("digest", "doc_id")))
@@ -167,10 +166,25 @@ class _Linker:
         ordered = shingles.join(recurring, "bucket").groupBy("node", "n_shingles").agg(by_rarity)
 
         # A similar set shares this many shingles at least, so leaving out one fewer cannot lose them all.
-        threshold = self.similarity.exact_threshold
-        least_overlap = F.expr(f"(n_shingles * {threshold.numerator} - 1) DIV {threshold.denominator} + 1")
+        above, below = self.similarity.exact_threshold.as_integer_ratio()
+        least_overlap = F.expr(f"(n_shingles * {above} - 1) DIV {below} + 1")
         prefix = F.slice("shingles", 1, F.greatest(F.size("shingles") - least_overlap + 1, F.lit(0)).cast("int"))
-        return self.store(ordered.select("node", F.explode(prefix).alias("bucket")))
+        entries = ordered.select("node", "n_shingles", F.size("shingles").alias("recurring"), F.posexplode(prefix))
+        return self._within_reach(entries.selectExpr("node", "n_shingles", "col AS bucket", "recurring - pos AS left"))
+
+    def _within_reach(self, entries: DataFrame) -> DataFrame:
+        """The entries whose shingle can be the rarest that their set shares with a similar one.
+
+        The overlap is then at most the shingles ``left`` from there on, which bounds the size of the partner. Every
+        pair has a smaller set, so a bucket needs a member that could take a partner of its own size.
+        """
+        above, below = self.similarity.exact_threshold.as_integer_ratio()
+        largest_partner = F.expr(f"bigint(left) * {above + below} DIV {above} - n_shingles")
+        entries = self.store(entries.withColumn("largest_partner", largest_partner))
+        as_smaller = entries.where("largest_partner >= n_shingles").groupBy("bucket")
+        bounds = self.store(as_smaller.agg(F.min("n_shingles").alias("least"), F.max("largest_partner").alias("most")))
+        reachable = entries.join(bounds, "bucket").where("largest_partner >= least AND n_shingles <= most")
+        return self.store(reachable.select("node", "bucket"))
 
     def _chunks(self, weight: Column) -> Column:
         return F.ceil(F.coalesce(F.sum(weight), F.lit(0)) / self.similarity.chunk_shingles)

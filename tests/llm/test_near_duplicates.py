@@ -45,6 +45,17 @@ def test_groups_equal_those_of_all_pairs(spark, cutting):
     assert sorted(map(tuple, found.collect())) == sorted(near_groups(rows, Fraction(85, 100)))
 
 
+def test_the_bounds_for_crowded_buckets_lose_no_pair_at_the_threshold(spark):
+    chance, texts = random.Random(12), []
+    for _ in range(150):
+        words = prose(chance, chance.randint(20, 70)).split()
+        cuts = [chance.randint(0, len(words) // 7) for _ in range(2)]
+        texts += [" ".join(words[cuts[0] :]), " ".join(words[: len(words) - cuts[1]])]
+    rows = list(enumerate(texts))
+    found = near_duplicate_groups(documents(spark, rows), Similarity(0.85, crowded_bucket=1))
+    assert sorted(map(tuple, found.collect())) == near_groups(rows, Fraction(85, 100))
+
+
 def test_dropping_keeps_columns_and_judges_null_ids(spark):
     text = prose(random.Random(1), 60)
     docs = documents(spark, [(4, text), (5, f"{text} more"), (None, text), (6, None), (7, None)], "kept")
