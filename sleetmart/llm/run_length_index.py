@@ -31,26 +31,24 @@ class RunLengthIndex:
         self.offsets = offsets_of(self._lengths + 1)
         if self.offsets[-1] > MAX_INDEX_SYMBOLS:
             raise ValueError(f"An index holds at most {MAX_INDEX_SYMBOLS} symbols")
-        text = np.frombuffer(b"\0".join([*strings, bytes(8)]), np.uint8)
-        remaining = np.repeat(self.offsets[1:] - 1, self._lengths + 1) - np.arange(self.offsets[-1])
-        symbols = (text[:-8] + np.uint16(1)) * (remaining > 0)
+        self._text = np.frombuffer(b"\0".join([*strings, bytes(8)]), np.uint8)
+        self._remaining = np.repeat(self.offsets[1:] - 1, self._lengths + 1) - np.arange(self.offsets[-1])
+        symbols = (self._text[:-8] + np.uint16(1)) * (self._remaining > 0)
 
-        suffixes = _suffix_array(symbols, remaining)
+        suffixes = _suffix_array(symbols, self._remaining)
         transform = symbols[suffixes - 1]
         is_head = starts_run(transform) | (transform == 0)
         self._heads = np.flatnonzero(is_head)
         self._tails = np.append(self._heads[1:], len(transform)) - 1
+        self._head_samples, self._tail_samples = suffixes[self._heads], suffixes[self._tails]
         whole_words = np.append(is_head, np.zeros(-len(is_head) % 64, bool))
         self._head_bits = np.packbits(whole_words, bitorder="little").view("<u8")
         self._heads_before = offsets_of(np.bitwise_count(self._head_bits))
 
         # One step to the left, the runs lie side by side in the order of their symbols.
-        order = np.argsort(transform[self._heads], kind="stable")
-        self._shift, self._match_above, self._match_below = np.zeros((3, self.runs), np.int64)
+        order = self._by_symbol = np.argsort(transform[self._heads], kind="stable")
+        self._shift = np.zeros(self.runs, np.int64)
         self._shift[order] = offsets_of((self._tails - self._heads + 1)[order])[:-1] - self._heads[order]
-        upper, lower = suffixes[self._tails[order[:-1]]] - 1, suffixes[self._heads[order[1:]]] - 1
-        common = _common_prefixes(text, upper, lower, np.minimum(remaining[upper], remaining[lower]))
-        self._match_below[order[:-1]] = self._match_above[order[1:]] = common
 
     @property
     def runs(self) -> int:
@@ -63,6 +61,7 @@ class RunLengthIndex:
         That is the longer of a suffix's matches with its two neighbours in sorted order. Inside a run, neighbours stay
         neighbours under a step to the left and their match grows by one. All strings are walked side by side.
         """
+        match_above, match_below = self._matches_at_run_ends()
         statistics = np.zeros(self.offsets[-1], np.int64)
         rows = np.argsort(-self._lengths)
         lengths, ends, has_twin = self._lengths[rows], self.offsets[rows + 1] - 1, self._has_twin[rows]
@@ -70,12 +69,21 @@ class RunLengthIndex:
         for step, walking in enumerate(np.searchsorted(-lengths, -np.arange(lengths[0])), 1):
             rows = rows[:walking]
             runs = self._run_at(rows)
-            above = np.where(rows == self._heads[runs], self._match_above[runs], above[:walking] + 1)
-            below = np.where(rows == self._tails[runs], self._match_below[runs], below[:walking] + 1)
+            above = np.where(rows == self._heads[runs], match_above[runs], above[:walking] + 1)
+            below = np.where(rows == self._tails[runs], match_below[runs], below[:walking] + 1)
             rows = rows + self._shift[runs]
             statistics[ends[:walking] - step] = np.where(has_twin[:walking], step, np.maximum(above, below))
         return statistics
 
+    def _matches_at_run_ends(self) -> tuple[np.ndarray, np.ndarray]:
+        """After a step from each run's first and last row, the match with the new neighbour, found by the samples."""
+        earlier, later = self._by_symbol[:-1], self._by_symbol[1:]
+        upper, lower = self._tail_samples[earlier] - 1, self._head_samples[later] - 1
+        limits = np.minimum(self._remaining[upper], self._remaining[lower])
+        above, below = np.zeros((2, self.runs), np.int64)
+        below[earlier] = above[later] = _common_prefixes(self._text, upper, lower, limits)
+        return above, below
+
     def _run_at(self, rows: np.ndarray) -> np.ndarray:
         words = rows >> 6
         return self._heads_before[words] + np.bitwise_count(self._head_bits[words] << (~rows & 63).view(np.uint64)) - 1

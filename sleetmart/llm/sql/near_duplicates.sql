@@ -2,7 +2,8 @@
 WITH RECURSIVE texts AS (
     SELECT doc_id,
            regexp_extract_all(
-               translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'), '[^\x20\x09-\x0D]+') AS words
+               translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+               '[^\x20\x09-\x0D]+') AS words
     FROM documents
 ), shingles AS (
     SELECT DISTINCT doc_id,

@@ -4,7 +4,8 @@ WITH bytes AS (
                            FOR place IN range(len(digits) // 2)], max_depth := 2)
     FROM (SELECT doc_id, hex(text) AS digits FROM documents)
 ), counted AS (
-    SELECT doc_id, place, passage[:2] AS byte, len(passage) = 400 AND count(*) OVER (PARTITION BY passage) > 1 AS repeats
+    SELECT doc_id, place, passage[:2] AS byte,
+           len(passage) = 400 AND count(*) OVER (PARTITION BY passage) > 1 AS repeats
     FROM bytes
 ), judged AS (
     SELECT *, bool_or(repeats) OVER (in_order ROWS 199 PRECEDING) AS removed,

@@ -13,7 +13,7 @@ from tokenizers import Tokenizer
 from sleetmart.llm.token_counts import TokenCounter, count_tokens
 from tests.llm.brute_force import documents
 
-PIECES = ["'", "s", "t", "re", "ll", "S", " ", "  ", "\n", "\xa0", "\x1c", "1", "²", "!", "é", "語", "😀", "<|endoftext|>"]
+PIECES = [*"'stS \n\xa0\x1c1²!é語😀", "re", "ll", "  ", "<|endoftext|>"]
 
 
 def tokenizer_file(name="byte_bpe_50k.json"):
