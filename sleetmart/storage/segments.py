@@ -29,7 +29,7 @@ class SegmentLog:
 
     A segment counts only once its marker exists, so a job may die at any point. Segments are sorted by ``order``, which
     lets a filter on those columns skip most of their row groups. A merged segment supersedes its parts; these are no
-    longer read, and are left for the storage's expiry rules because a running query may still be using them.
+    longer read, but stay on disk because a running query may still be using them.
     """
 
     def __init__(self, folder: Folder, schema: str, order: Sequence[str]):
@@ -39,14 +39,17 @@ class SegmentLog:
 
     def segments(self) -> list[Segment]:
         """The segments that make up the log, oldest first."""
-        names = (name.removeprefix(_COMMITTED) for name in self.folder.names() if name.startswith(_COMMITTED))
-        committed = (Segment(*map(int, name.split("-"))) for name in names)
         live = []
-        for segment in sorted(committed, key=lambda segment: (segment.first, -segment.last)):
+        for segment in sorted(self._committed(), key=lambda segment: (segment.first, -segment.last)):
             if not live or segment.first > live[-1].last:
                 live.append(segment)
         return live
 
+    def superseded(self) -> list[Folder]:
+        """The folders and markers that can be removed once no earlier query is running."""
+        dead = sorted(set(self._committed()) - set(self.segments()))
+        return [path for segment in dead for path in (self.location(segment), self.folder / _marker(segment))]
+
     def next_version(self) -> int:
         """The lowest version that can still be added."""
         return max((segment.last + 1 for segment in self.segments()), default=0)
@@ -71,6 +74,10 @@ class SegmentLog:
         if len(segments := self.segments()) > MAX_SEGMENTS:
             self._merge_tail(segments)
 
+    def _committed(self) -> list[Segment]:
+        names = (name.removeprefix(_COMMITTED) for name in self.folder.names() if name.startswith(_COMMITTED))
+        return [Segment(*map(int, name.split("-"))) for name in names]
+
     def _merge_tail(self, segments: list[Segment]) -> None:
         """A segment is rewritten only once the later ones outweigh it, so a row is rewritten a few times at most."""
         sizes = [segment.rows for segment in segments]
@@ -88,4 +95,8 @@ class SegmentLog:
         rows, observation = counted(rows.select(*columns).sortWithinPartitions(self.order))
         self.folder.claim()
         rows.write.mode("overwrite").parquet(self.location(Segment(first, last, 0)).path)
-        self.folder.mark(f"{_COMMITTED}{first}-{last}-{observation.get['rows']}")
+        self.folder.mark(_marker(Segment(first, last, observation.get["rows"])))
+
+
+def _marker(segment: Segment) -> str:
+    return _COMMITTED + "-".join(map(str, segment))

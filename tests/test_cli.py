@@ -7,8 +7,10 @@ import pyarrow.parquet as pq
 import pytest
 
 from sleetmart.cli import main
-from sleetmart.plans.star import star_join
+from sleetmart.plans.star import FACTS, star_join
+from sleetmart.session import session_settings
 from sleetmart.settings import Limits, Rules
+from sleetmart.storage.jdbc import configured_database
 from sleetmart.storage.store import MartStore
 from tests.support import assert_same_rows, data_folder, expected_rows
 
@@ -74,3 +76,17 @@ def test_jobs_are_listed_with_their_purpose(capsys):
 def test_files_need_a_known_kind_and_their_group(files):
     with pytest.raises(SystemExit):
         main(["load-csv", "--mart", "unused", "--sources", "unused", files])
+
+
+def test_merging_withdrawing_and_exporting(spark, raw, copy, tmp_path_factory, capsys):
+    mart, faulty = ["--mart", copy.root.path], str(tmp_path_factory.mktemp("lists") / "faulty")
+    assert main(["merge", *mart, "--sources", raw]) == 0
+    assert capsys.readouterr().out.count(": 0 rows added") == 3
+
+    copy.warehouse.read(FACTS).limit(1).write.parquet(faulty)
+    assert main(["withdraw", *mart, faulty]) == 0
+    assert "changed facts: 0" not in capsys.readouterr().out
+
+    with configured_database(spark) as database, session_settings(spark, {"spark.sleetmart.jdbc.url": database.url}):
+        assert [main(command) for command in (["db-drop"], ["db-create"], ["db-export", *mart])] == [0, 0, 0]
+        assert_same_rows(database.read(FACTS), copy.warehouse.read(FACTS))

@@ -88,6 +88,7 @@ class TestUpserts:
 
         self.upsert(table, 3, dict.fromkeys(range(3, 1003), 4))
         assert table.segments() == [(0, 3, 1001)]
+        assert len(table.superseded()) == len(table.folder.names()) - len(["folder", "marker"])
         assert sorted(table.read().collect())[:2] == [(1, 3), (3, 4)]
 
 
