@@ -47,7 +47,7 @@ def keys_among(chosen: DataFrame, population: DataFrame, key: str, order: str) -
     """
     word, bit = F.shiftright(order, 6).alias("_bucket"), f"int(`{order}` & 63)"
     words = checkpoint(population.groupBy(word).agg(F.expr(f"bit_or(shiftleft(1L, {bit})) AS _bits")))
-    starts = _bucket_starts(words.selectExpr("0 AS _section", "_bucket", "bigint(bit_count(_bits)) AS _size"), 0)
+    starts = _nested_starts(words.selectExpr("0 AS _section", "_bucket", "bigint(bit_count(_bits)) AS _size"), 0)
     place = F.expr(f"if(getbit(_bits, {bit}) = 1, _start + bit_count(_bits & ~shiftleft(-1L, {bit})), NULL)")
     located = chosen.select("*", word).join(words.join(starts, "_bucket"), "_bucket", "left")
     return located.select(*chosen.columns, place.alias(key))
@@ -61,7 +61,10 @@ def _bucket_starts(sizes: DataFrame, start: int) -> DataFrame:
         starts = accumulate((size for _, _, size in buckets), initial=start)
         rows = [(section, bucket, first) for (section, bucket, _), first in zip(buckets, starts)]
         return F.broadcast(small_table(sizes.sparkSession, rows, "_section int, _bucket long, _start long"))
+    return _nested_starts(sizes, start)
 
+
+def _nested_starts(sizes: DataFrame, start: int) -> DataFrame:
     children = sizes.select(
         "_section", F.col("_bucket").alias("_child"), F.shiftright("_bucket", BUCKET_BITS).alias("_bucket"), "_size"
     )

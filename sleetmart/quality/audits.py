@@ -1,6 +1,6 @@
 """The key constraints of the star, which Parquet tables cannot enforce by themselves."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sleetmart.functions.conditions import any_of
@@ -29,13 +29,8 @@ def foreign_key_violations(star: Star) -> DataFrame:
 
 def require_sound_keys(star: Star) -> None:
     """Raise :class:`BrokenKeys`, with a count for each kind of fault, unless both audits come back empty."""
-    faults = union_all(
-        [
-            primary_key_violations(star).selectExpr("concat(problem, ' in ', table_name) AS fault"),
-            foreign_key_violations(star).selectExpr("concat('dangling ', key_column) AS fault"),
-        ]
-    )
-    counts = faults.groupBy("fault").count().collect()
+    of_facts = _bad_keys(FACTS, star[FACTS]).selectExpr("concat(problem, ' in ', table_name) AS fault", "1L AS cases")
+    counts = of_facts.union(_dimension_faults(star)).groupBy("fault").sum("cases").collect()
     if counts:
         raise BrokenKeys("; ".join(f"{fault}: {count}" for fault, count in sorted(counts)))
 
@@ -53,6 +48,28 @@ def key_statistics(star: Star) -> DataFrame:
     )
 
 
+def _dimension_faults(star: Star) -> DataFrame:
+    """One grouping of every key, wherever it occurs, serves both audits of all four dimensions."""
+
+    def sighting(dimension: StarTable, is_own: bool) -> list[Column]:
+        number = F.lit(DIMENSIONS.index(dimension)).alias("dimension")
+        return [number, F.col(dimension.key).cast("bigint").alias("key"), F.lit(is_own).alias("is_own")]
+
+    own = (star[dimension].select(sighting(dimension, True)) for dimension in DIMENSIONS)
+    referred = star[FACTS].select(F.inline(F.array(*(F.struct(sighting(each, False)) for each in DIMENSIONS))))
+    tallies = (F.expr("count_if(is_own) AS held"), F.expr("count_if(NOT is_own) AS referred"))
+    table = F.get(F.lit([dimension.name for dimension in DIMENSIONS]), "dimension")
+    column = F.get(F.lit([dimension.key for dimension in DIMENSIONS]), "dimension")
+    faults = F.stack(
+        F.lit(3),
+        *(F.concat(F.lit("null_key in "), table), F.expr("if(key IS NULL AND held > 0, 1L, 0L)")),
+        *(F.concat(F.lit("repeated_key in "), table), F.expr("if(key IS NOT NULL AND held > 1, 1L, 0L)")),
+        *(F.concat(F.lit("dangling "), column), F.expr("if(key IS NULL OR held = 0, referred, 0L)")),
+    )
+    keys = union_all([*own, referred]).groupBy("dimension", "key").agg(*tallies)
+    return keys.where("key IS NULL OR held != 1").select(faults.alias("fault", "cases")).where("cases > 0")
+
+
 def _bad_keys(table: StarTable, rows: DataFrame) -> DataFrame:
     has_null = any_of(map(F.isnull, table.primary_key))
     parts = (F.expr(f"coalesce(string({name}), 'null')") for name in table.primary_key)

@@ -15,7 +15,6 @@ from sleetmart.quality.places import BY_CROSSING
 from sleetmart.settings import Limits, Rules
 from sleetmart.sources.tables import Sources
 from sleetmart.storage.store import MartStore
-from sleetmart.storage.warehouse import Warehouse
 from tests.support import assert_same_rows, expected_rows
 
 
@@ -151,3 +150,7 @@ def test_audits_find_exactly_the_planted_faults(loaded):
         (fact.accident_key, "accident_key", fact.accident_key),
         (fact.accident_key, "weather_key", None),
     }
+    with pytest.raises(BrokenKeys) as refusal:
+        require_sound_keys(damaged)
+    faults = ["dangling accident_key", "dangling weather_key", "null_key in accident_facts", "repeated_key in hours"]
+    assert str(refusal.value) == "; ".join(f"{fault}: 1" for fault in faults)
