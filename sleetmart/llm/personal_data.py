@@ -27,13 +27,14 @@ class Bootstrap:
 
     A pattern needs ``min_support`` different trusted identifiers, and must stand next to some identifier in
     ``min_specificity`` of all its occurrences in the corpus. Its confidence is the trust of its identifiers against
-    that trust plus one plus ``unknown_weight`` for each of the others, and must reach ``min_confidence``.
+    that trust plus one plus ``unknown_weight`` for each of the others, and must reach ``min_confidence``. The defaults
+    accept a pattern with one seed in four, but not the one number in ten that passes for a card by chance.
     """
 
     min_support: int = 3
     min_specificity: float = 0.5
     min_confidence: float = 0.7
-    unknown_weight: float = 0.25
+    unknown_weight: float = 0.1
     passes: int = 5
 
 

@@ -41,7 +41,8 @@ def test_trust_spreads_from_seeds_through_specific_patterns_only(spark):
         *(f"write to {unseen}" for unseen in [*handles, "jo [at] example [dot] org", "(555) 010-4477"]),
         *(f"my alias {handle}" for handle in [*handles, "second_hand7"]),
         *(f"the seed{number}@example.org" for number in range(8)),
-        *("the 1999-2004", "order 12345678", "write to nobody", "write to 42"),
+        *(f"order number {4242424242424200 + number}" for number in range(100)),
+        *("the 1999-2004", "write to nobody", "write to 42"),
         *("the to" for _ in range(60)),
     ]
     texts = [f"{prose(chance, 8)} {phrase} {prose(chance, 8)}" for phrase in phrases]
