@@ -47,6 +47,7 @@ class TagPath:
 
     def __init__(self, parent: "TagPath | None", tag: str, words: frozenset[str]):
         self.parent, self.tag = parent, tag
+        self.is_named_box = tag == "div" and bool(words)
         self.is_article = tag == "article" or "articlebody" in words
         self.is_main = self.is_article or tag == "main"
         self.in_article = parent is not None and (parent.in_article or parent.is_article)
@@ -166,10 +167,11 @@ def _decoded(text: str) -> str:
 
 
 def _naming_words(attributes: str) -> frozenset[str]:
-    """The words of an element's class, id and role, with ``hidden`` if it is not shown."""
+    """An element's classes and the words in them and in its id and role, with ``hidden`` if it is not shown."""
     values = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(attributes)}
     names = _STATE_CLASS.sub("", " ".join(values.get(name, "") for name in ("class", "id", "role")))
-    words = {word.lower() for word in _NAME_WORD.findall(names)} | set(values.get("itemprop", "").lower().split())
+    whole_names = f"{values.get('class', '')} {values.get('itemprop', '')}".lower().split()
+    words = {word.lower() for word in _NAME_WORD.findall(names)}.union(whole_names)
     if "hidden" in values or values.get("aria-hidden") == "true" or _HIDING_STYLE.search(values.get("style", "")):
         words.add("hidden")
     return frozenset(words)

@@ -20,9 +20,14 @@ from sleetmart.llm.html_blocks import Block, PageReader, TagPath
 THRESHOLD = 0.5
 MAX_LINK_SHARE = 0.5
 
-# What is left of a ratio when it spreads beyond a box of the layout, and of a path outside a declared article.
+# What is left of a ratio when it leaves a box of the layout, or enters a box between paragraphs.
 _BOX_DECAY = 0.3
-_OUTSIDE_ARTICLE = 0.2
+_INSERT_DECAY = 0.4
+
+# A box is taken for the article from this share of the text on. The rest may thus be four times as strong, and is
+# lowered by enough to stay under the threshold even then.
+_LEAST_ARTICLE_SHARE = 0.2
+_OUTSIDE_ARTICLE = 0.1
 
 _BOX_TAGS = frozenset({"div", "td", "center", "main", "article"})
 _HEADLINE_REACH = 3
@@ -58,7 +63,7 @@ def content_blocks(html: str, threshold: float = THRESHOLD) -> list[str]:
     if not ratios:
         return []
 
-    smoothed = _smoothed(page.paths, blocks, ratios)
+    smoothed = _smoothed(page.paths, blocks, _focused(page.paths, ratios))
     scores = {path: np.cbrt(smoothed[path].prod()) for path in ratios}
     least = threshold * max(scores.values())
     chosen = [number for number, block in enumerate(blocks) if scores.get(block.path, -1) >= least]
@@ -77,16 +82,38 @@ def path_ratios(blocks: Sequence[Block]) -> dict[TagPath, np.ndarray]:
         for place, amount in enumerate((1, len(text), link_chars, len(_PUNCTUATION.findall(text)))):
             totals[path][place] += amount
 
-    ratios = {
+    return {
         path: np.array([(chars - linked) / nodes, (marks + 0.5) / nodes, chars - linked])
         for path, (nodes, chars, linked, marks) in totals.items()
         if linked <= MAX_LINK_SHARE * chars
     }
-    outside = [path for path in ratios if not (path.in_article or path.is_article)]
-    if len(outside) < len(ratios):
-        for path in outside:
-            ratios[path] *= _OUTSIDE_ARTICLE
-    return ratios
+
+
+def _focused(paths: Sequence[TagPath], ratios: dict[TagPath, np.ndarray]) -> dict[TagPath, np.ndarray]:
+    """Lower the ratios outside the headline's box, and outside its article elements unless they are mere teasers."""
+    inside = _around_headline(paths, ratios) & ratios.keys()
+    declared = {path for path in inside if path.in_article or path.is_article}
+    in_articles, in_all = (sum(ratios[path][-1] for path in group) for group in (declared, inside))
+    if in_articles >= _LEAST_ARTICLE_SHARE * in_all or any(path.tag == "h1" for path in declared):
+        inside = declared
+    return {path: own if path in inside else own * _OUTSIDE_ARTICLE for path, own in ratios.items()}
+
+
+def _around_headline(paths: Sequence[TagPath], ratios: dict[TagPath, np.ndarray]) -> set[TagPath]:
+    """The paths in the smallest boxes that hold a headline and a fair share of the text; all if there is none."""
+    text_below, least = dict.fromkeys(paths, 0), _LEAST_ARTICLE_SHARE * sum(own[-1] for own in ratios.values())
+    has_headline, inside = {path.parent for path in ratios if path.tag == "h1"}, set()
+    for path in reversed(paths[1:]):
+        text_below[path] += ratios[path][-1] if path in ratios and path.tag != "h1" else 0
+        text_below[path.parent] += text_below[path]
+        if path in has_headline and text_below[path] >= least and not path.in_article:
+            inside.add(path)
+        elif path in has_headline:
+            has_headline.add(path.parent)
+    for path in paths:
+        if path.parent in inside:
+            inside.add(path)
+    return inside or set(paths)
 
 
 def _smoothed(
@@ -103,8 +130,10 @@ def _smoothed(
         is_box = path.tag in _BOX_TAGS and not path.in_article and (nodes_below[path] > 1 or path.is_main)
         decay = _BOX_DECAY if is_box or _divides_page(path) else 1
         smoothed[path.parent] = np.maximum(smoothed[path.parent], decay * smoothed[path])
+    holds_paragraphs = {path.parent for path in ratios if path.tag == "p"}
     for path in paths[1:]:
-        decay = _BOX_DECAY if _divides_page(path) else 1
+        is_insert = path.is_named_box and path.parent in holds_paragraphs
+        decay = _BOX_DECAY if _divides_page(path) else _INSERT_DECAY if is_insert else 1
         smoothed[path] = np.maximum(smoothed[path], decay * smoothed[path.parent])
     return smoothed
 

@@ -20,6 +20,8 @@ LAYOUTS = {
         <div class="post">{STORY}<div class="ad-slot">Buy, and save.</div></div><div id="sidebar">{OPINION}</div>""",
     "nameless boxes": f"""<div><ul>{MENU}</ul></div><div><p>We use cookies.</p></div><div><div>{STORY}</div>
         <div><p>About us</p></div></div><div><p>Copyright 2020.</p></div>""",
+    "meaningless classes": f"""<div class="c1"><div class="c2">{STORY}<div class="c3">Buy now!</div></div>
+        <div class="c4">{f'<div class="c5"><p>{SECOND} {FIRST}</p></div>' * 3}</div></div>""",
     "table": f"<table><tr><td><ul>{MENU}</ul><td>{STORY}<tr><td>Contact the editor</table>",
     "page inside a form": f"<form><div class='nav'>Home</div><main>{STORY}</main><div>Sign in, please.</div></form>",
     "menu left open": f"<nav><ul>{MENU}</ul><article>{STORY}<aside>{OPINION}</aside></article>",
@@ -44,6 +46,11 @@ def test_a_headline_beside_the_box_of_paragraphs_is_kept(frame):
     assert content_blocks(frame.format("<h1>Title</h1>", f"<p>{FIRST}<p>{SECOND}")) == ["Title", FIRST, SECOND]
 
 
+def test_paragraphs_in_boxes_of_their_own_are_all_kept():
+    boxes = "".join(f'<div class="part-{number}"><p>{text}</p></div>' for number, text in enumerate(BLOCKS))
+    assert content_blocks(f"<div>{boxes}</div><div>Contact</div>") == BLOCKS
+
+
 @pytest.mark.parametrize(
     ("html", "blocks"),
     [
