@@ -61,10 +61,10 @@ def mix_sources(
         quotas = store(_lot_quotas(lots, targets, seed))
 
     key, plan = spare_name(), spare_name()
-    planned = docs.withColumn(key, lot).join(quotas.toDF(key, plan), key)
+    planned = docs.withColumn(key, _lot_name(lot)).join(quotas.toDF(key, plan), key)
     place = F.row_number().over(Window.partitionBy(key).orderBy(draw, "doc_id"))
     decision = F.struct(
-        F.col(key)["size"].alias("size"),
+        F.col(plan)["size"].alias("size"),
         F.col(plan)["source_size"].alias("source_size"),
         F.col(plan)["target"].alias("target"),
         (F.col(plan)["passes"] + (place <= F.col(plan)["quota"]).cast("int")).alias("copies"),
@@ -174,6 +174,11 @@ def _lot_quotas(lots: DataFrame, targets: DataFrame, seed: int) -> DataFrame:
     in_earlier_lots = F.sum("count").over(Window.partitionBy("source_no", "size").orderBy("lot")) - F.col("count")
     quota = F.coalesce("wanted", F.lit(0)) - in_earlier_lots
     return lots.join(wanted, ["source_no", "size"], "left").select(
-        F.struct("source", "size", "lot").alias("key"),
-        F.struct("source_size", "target", "passes", quota.alias("quota")).alias("plan"),
+        _lot_name(F.struct("source", "size", "lot")).alias("key"),
+        F.struct("size", "source_size", "target", "passes", quota.alias("quota")).alias("plan"),
     )
+
+
+def _lot_name(lot: Column) -> Column:
+    """A lot as plain text, never null, so that the join and the ranking on it share one shuffle of the documents."""
+    return F.concat_ws(":", lot["lot"], lot["size"], lot["source"])

@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 
 from sleetmart.llm.mixing import bounded_knapsack, fit_budget, mix_sources, source_targets, taken_rows, word_count
 from sleetmart.operators.checkpoints import small_table
+from sleetmart.session import session_settings
+from tests.support import executed_plan
 
 SCHEMA = "doc_id bigint, source string, text string"
 SETTINGS = {"weights": (5, 2, 1), "budget_share": 1.5, "max_passes": 2}
@@ -76,5 +78,13 @@ def test_named_weights_seeds_and_the_rows_of_the_mix(spark):
     assert first != taken(seed=2)
 
 
+def test_documents_are_shuffled_once_and_an_empty_source_name_is_not_null(spark):
+    docs = small_table(spark, [(1, "", "w"), (2, None, "w")], SCHEMA)
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        mixed = mix_sources(docs, {"": 1}, word_count(), max_passes=2)
+        assert executed_plan(mixed).count("Exchange hashpartitioning") == len(["documents", "quotas"])
+    assert sorted(mixed.select("doc_id", "copies").collect()) == [(1, 2), (2, 0)]
+
+
 def test_empty_table(spark):
     assert mix_sources(small_table(spark, [], SCHEMA), size=word_count(), **SETTINGS).collect() == []
