@@ -65,10 +65,12 @@ class ExactDeduplicator:
 
     @classmethod
     def of_frame(cls, docs: DataFrame, digest: Callable[[Column], Column] = sha256) -> "ExactDeduplicator":
-        """A deduplicator for any frame, which is first written to the shared folder to give its rows locators."""
-        spool = output_folder(docs.sparkSession)
-        store(docs, spool)
-        return cls(docs.sparkSession, spool.path, schema=docs.schema, digest=digest)
+        """A deduplicator for any frame. Unless that is just a Parquet table, it is first written to get locators."""
+        if (source := _plain_parquet_source(docs)) is None:
+            spool = output_folder(docs.sparkSession)
+            store(docs, spool)
+            source = spool.path
+        return cls(docs.sparkSession, source, schema=docs.schema, digest=digest)
 
     def start(self, **trigger: object) -> StreamingQuery:
         """Start or resume the stream with a trigger such as ``processingTime="1 minute"``."""
@@ -169,5 +171,15 @@ class ExactDeduplicator:
         return hits.join(texts, "locator").join(texts.toDF("first", "first_text"), "first")
 
 
+def _plain_parquet_source(docs: DataFrame) -> str | None:
+    """The path of which a frame is an unfiltered scan, if there is one. It must not have gained files since."""
+    plan = docs._jdf.queryExecution().optimizedPlan()
+    if plan.nodeName() != "LogicalRelation" or plan.relation().toString() != "parquet":
+        return None
+    source = plan.relation().location().rootPaths().head().toString()
+    rescanned = docs.sparkSession.read.schema(docs.schema).parquet(source)
+    return source if set(rescanned.inputFiles()) == set(docs.inputFiles()) else None
+
+
 def _locator() -> Column:
     return F.struct(F.col("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("row"))

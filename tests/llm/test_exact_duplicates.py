@@ -69,6 +69,14 @@ def test_a_batch_that_was_not_committed_is_repeated_without_doubling_rows(spark,
     assert verdicts(ExactDeduplicator(spark, source, str(home)).catch_up()) == [(1, 2, 2, False), (2, 2, 2, True)]
 
 
+def test_a_plain_table_is_streamed_in_place_and_any_other_frame_from_a_copy(spark, tmp_path):
+    documents(spark, [(1, "a"), (2, "A")]).write.parquet(str(tmp_path / "source"))
+    table = spark.read.parquet(str(tmp_path / "source"))
+    frames = [table, table.where("doc_id = 1"), table.withColumn("text", F.lower("text")), table.union(table)]
+    in_place = [ExactDeduplicator.of_frame(frame).source.endswith(str(tmp_path / "source")) for frame in frames]
+    assert in_place == [True, False, False, False]
+
+
 def test_empty_table(spark):
     deduplicator = ExactDeduplicator.of_frame(documents(spark, [])).catch_up()
     assert verdicts(deduplicator) == deduplicator.kept_documents().collect() == []
