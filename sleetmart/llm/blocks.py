@@ -15,6 +15,9 @@ from pyspark.sql.types import StructType
 from sleetmart.llm.arrays import bounded_slices
 
 BLOCK_BYTES = 256 * 1024
+ARROW_BATCH_BYTES = 4 * 1024 * 1024
+
+_ARROW_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 # What a row counts for besides its text, so that a block of empty texts is bounded too.
 _ROW_BYTES = 256
@@ -36,6 +39,21 @@ def text_blocks(
             yield block["text"].to_pylist(), block
 
 
+def limit_arrow_batches(spark: SparkSession) -> None:
+    """Make Spark hand texts to Python in small batches from now on, unless the session has a limit of its own.
+
+    A default batch of documents takes tens of megabytes, and is held several times over in the JVM and in the worker.
+    """
+    if spark.conf.get(_ARROW_BATCH_SETTING, None) is None:
+        spark.conf.set(_ARROW_BATCH_SETTING, str(ARROW_BATCH_BYTES))
+
+
+def map_texts(rows: DataFrame, transform: Callable[[Iterator], Iterator], schema: str) -> DataFrame:
+    """``mapInArrow`` over rows that hold whole texts."""
+    limit_arrow_batches(rows.sparkSession)
+    return rows.mapInArrow(transform, schema)
+
+
 def with_fields(frame: DataFrame, struct: Column) -> DataFrame:
     """Add the fields of a struct as columns, in place of any columns of their names."""
     name = spare_name()
@@ -52,6 +70,7 @@ def per_text(
     compute: Callable[[list[bytes]], Mapping[str, object]], schema: str, texts: Column, block_bytes: int = BLOCK_BYTES
 ) -> Column:
     """A struct computed from binary texts. ``compute`` turns a block of them into one array per field of ``schema``."""
+    limit_arrow_batches(SparkSession.active())
     struct = StructType.fromDDL(schema)
     arrow_schema = to_arrow_schema(struct)
 

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sleetmart.llm.arrays import bounded_slices, expand, lists_by_row, offsets_of, row_at, starts_run, struct_of
-from sleetmart.llm.blocks import per_text, shared, spare_name, text_blocks, utf8, with_fields
+from sleetmart.llm.blocks import map_texts, per_text, shared, spare_name, text_blocks, utf8, with_fields
 from sleetmart.llm.scratch import store
 from sleetmart.llm.spans import SPANS, covered, merged_spans
 from sleetmart.llm.words import BETWEEN_PUNCTUATION, Words, shingle_hashes
@@ -90,7 +90,7 @@ def _matches(docs: DataFrame, index: "_WindowIndex") -> Column:
         seen = np.flatnonzero(counts)
         yield pa.record_batch({"shingle": seen, "count": counts[seen]})
 
-    counted = docs.select(utf8().alias("text")).mapInArrow(count_shingles, "shingle bigint, count bigint")
+    counted = map_texts(docs.select(utf8().alias("text")), count_shingles, "shingle bigint, count bigint")
     totals = counted.groupBy("shingle").agg(F.sum("count").alias("count")).toArrow()
     frequency = np.zeros(len(index.shingles.hashes), np.int64)
     frequency[totals["shingle"].to_numpy()] = totals["count"].to_numpy()

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sleetmart.llm.arrays import expand, lists_by_row, offsets_of, struct_of
-from sleetmart.llm.blocks import per_text, shared, text_blocks, utf8, with_fields
+from sleetmart.llm.blocks import map_texts, per_text, shared, text_blocks, utf8, with_fields
 from sleetmart.llm.words import SPACE, ngram_buckets, padded_characters
 
 UNDETERMINED = "und"
@@ -56,7 +56,7 @@ def train_language_model(labelled: DataFrame, text: str = "text", label: str = "
     if rows.select("lang").distinct().count() > MAX_LANGUAGES:
         raise ValueError(f"{label} has more than {MAX_LANGUAGES} values")
 
-    partial = rows.mapInArrow(_count_ngrams, "lang string, bucket bigint, count bigint")
+    partial = map_texts(rows, _count_ngrams, "lang string, bucket bigint, count bigint")
     totals = partial.groupBy("lang", "bucket").agg(F.sum("count").alias("count"))
     profiles = totals.groupBy("lang").agg(F.collect_list(F.struct("bucket", "count")).alias("counts"))
     profiles = profiles.toArrow().sort_by("lang")

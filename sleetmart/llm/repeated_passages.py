@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from sleetmart.llm.anchors import cut_pieces
 from sleetmart.llm.arrays import row_at, starts_run
-from sleetmart.llm.blocks import spare_name, text_blocks, utf8
+from sleetmart.llm.blocks import map_texts, spare_name, text_blocks, utf8
 from sleetmart.llm.run_length_index import MAX_INDEX_SYMBOLS, RunLengthIndex
 from sleetmart.llm.scratch import Scratch
 from sleetmart.llm.spans import let, merged_spans
@@ -96,7 +96,7 @@ def _recurring_cuts(texts: DataFrame, window: int, slack: int, scratch: Scratch)
                 yield pa.record_batch([high, low, *pieces.digests.T, *placed], names=_CUTS)
 
     with Scratch(texts.sparkSession) as brief:
-        cuts = brief.store(texts.mapInArrow(cut, _all_bigint(_CUTS)))
+        cuts = brief.store(map_texts(texts, cut, _all_bigint(_CUTS)))
         recurring = cuts.groupBy("anchor").agg(F.sum("sightings").alias("sightings")).where("sightings > 1")
         recurring = brief.store(recurring.select("anchor"))
         return scratch.store(cuts.drop("sightings").join(recurring, "anchor", "left_semi"))

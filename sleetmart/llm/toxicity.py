@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sleetmart.llm.arrays import lists_by_row, row_at, starts_run, struct_of
-from sleetmart.llm.blocks import per_text, shared, text_blocks, utf8, with_fields
+from sleetmart.llm.blocks import map_texts, per_text, shared, text_blocks, utf8, with_fields
 from sleetmart.llm.logistic import SparseRows, fit_logistic, sigmoid
 from sleetmart.llm.scratch import Scratch
 from sleetmart.llm.words import ngram_buckets, padded_characters
@@ -89,7 +89,7 @@ def train_toxicity_model(
     examples = labelled.select(utf8(text).alias("text"), F.col(label).cast("int").alias("toxic"))
     examples = examples.where("toxic IN (0, 1)")
     with Scratch(labelled.sparkSession) as scratch:
-        partial = examples.mapInArrow(_count_rows, "bucket int, clean bigint, toxic bigint")
+        partial = map_texts(examples, _count_rows, "bucket int, clean bigint, toxic bigint")
         counts = partial.groupBy("bucket").agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic"))
         counts = scratch.store(counts)
         sizes = counts.where(F.col("bucket") == _ALL_ROWS).select("clean", "toxic").first() or (0, 0)
