@@ -26,7 +26,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     Languages are learnt from the rows that have a ``lang``; if none has, nothing is recognised. Repeated rows agree.
     """
     judged = identify_languages(_packed(docs), train_language_model(docs))
-    return judged.where(F.col("score") >= MIN_LANGUAGE_SCORE).select("document.*")
+    return _unpacked(judged.where(F.col("score") >= MIN_LANGUAGE_SCORE))
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -45,7 +45,7 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that share ten words in a row with a benchmark item. Null texts stay; repeated rows agree."""
     judged = find_contamination(_packed(docs), read_table(spark, sf_dir, "benchmark"))
-    return judged.where(~F.col("contaminated")).select("document.*")
+    return _unpacked(judged.where(~F.col("contaminated")))
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -77,5 +77,9 @@ def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFram
 
 
 def _packed(docs: DataFrame) -> DataFrame:
-    """Each text beside its whole row, so that an operator's columns cannot replace any of the row's."""
-    return docs.select("text", F.struct("*").alias("document"))
+    """Each text beside the rest of its row, so that an operator's columns cannot replace any of the row's."""
+    return docs.select("text", F.struct("*").withField("text", F.lit("")).alias("document"))
+
+
+def _unpacked(judged: DataFrame) -> DataFrame:
+    return judged.select(F.col("document").withField("text", F.col("text")).alias("document")).select("document.*")
