@@ -37,7 +37,7 @@ from sleetmart.plans.locations import (
     key_accidents,
     neighbourhood_points,
 )
-from sleetmart.plans.star import FACTS, HOURS, LOCATIONS, WEATHER, star_join
+from sleetmart.plans.star import DIMENSIONS, FACTS, HOURS, LOCATIONS, WEATHER, star_join
 from sleetmart.settings import DEFAULT_RULES, OTTAWA, TORONTO, City, Rules
 from sleetmart.sources.schemas import COLLISION_TABLES
 from sleetmart.sources.tables import Sources
@@ -125,7 +125,10 @@ class StoredMart(Mart):
         require_finished(store, *COMMANDS)
         self.spark = store.spark
         self.store = store
-        self.rules = store.rules()
+
+    @computed_once
+    def rules(self) -> Rules:
+        return self.store.rules()
 
     @computed_once
     def station_count(self) -> int:
@@ -162,7 +165,9 @@ class StoredMart(Mart):
         return rows.select(*columns)
 
     def facts(self, *columns: str, **values: object) -> DataFrame:
-        joined = star_join(self.store.warehouse.star(), _distinct(*columns, *values))
+        needed = _distinct(*columns, *values)
+        tables = [FACTS, *(dimension for dimension in DIMENSIONS if _among(needed, dimension.joined_attributes))]
+        joined = star_join({table: self.store.warehouse.read(table) for table in tables}, needed)
         return dice_rows(joined, **values).select(*columns)
 
     def location_counts(self, *columns: str, city: str | None = None, facts_only: bool = False) -> DataFrame:

@@ -64,8 +64,10 @@ class Warehouse:
 
     def read(self, table: StarTable) -> DataFrame:
         """The stored rows of a table."""
-        rows, changes = self._read_base(table).select(*table.stored_types), self._changes(table)
-        return table.from_stored(changes.applied_to(rows) if changes.segments() else rows)
+        rows = self._read_base(table)
+        if self.is_revised(table):
+            rows = self._changes(table).applied_to(rows.select(*table.stored_types))
+        return table.from_stored(rows)
 
     def is_revised(self, table: StarTable) -> bool:
         """Whether the table has changes that are not folded in yet."""
