@@ -6,7 +6,8 @@ from html import unescape
 from typing import NamedTuple
 
 # HTML's elements, by what they do to the flow of text.
-PARAGRAPH_TAGS = frozenset("p h1 h2 h3 h4 h5 h6".split())
+HEADING_TAGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+PARAGRAPH_TAGS = HEADING_TAGS | {"p"}
 BLOCK_TAGS = PARAGRAPH_TAGS | frozenset(
     "address article aside blockquote caption center dd details dialog div dl dt fieldset figcaption figure footer "
     "form header hgroup hr legend li main menu nav ol pre section summary table tbody td tfoot th thead tr ul".split()
@@ -19,16 +20,28 @@ _IMPLIED_ENDS = {"li": {"li"}, "dd": {"dd", "dt"}, "dt": {"dd", "dt"}, "td": {"t
 _IMPLIED_ENDS["tr"] = {"tr", "td", "th"}
 
 # Elements, and words in a class, id or role, with which pages declare their furniture.
-FURNITURE_TAGS = frozenset("aside button dialog footer form header label menu nav select svg".split())
+FURNITURE_TAGS = frozenset(
+    "aside audio button canvas dialog footer form header label menu nav object select svg video".split()
+)
+HEADER_WORDS = frozenset("banner header masthead topbar".split())
 LAYOUT_WORDS = frozenset("footer form header masthead menu nav navbar navigation sidebar toolbar topbar".split())
 ADVERT_WORDS = frozenset("ad ads adsbygoogle advert advertisement advertising adverts promo sponsor sponsored".split())
-INSERT_WORDS = ADVERT_WORDS | frozenset(
-    "alert banner breadcrumb breadcrumbs comment comments complementary consent contentinfo cookie cookies copyright "
-    "dialog disclaimer discussion gdpr login modal newsletter notice pager pagination popup recommended related "
-    "replies reply respond search share sharing signup social subscribe widget".split()
+PROMPT_WORDS = frozenset("consent cookie cookies gdpr newsletter share sharing signup social subscribe".split())
+INSERT_WORDS = ADVERT_WORDS | PROMPT_WORDS | frozenset(
+    "alert banner breadcrumb breadcrumbs comment comments complementary contentinfo copyright dialog disclaimer "
+    "discussion login modal notice pager pagination popup recommended related replies reply respond search "
+    "widget".split()
 )
 ARTICLE_WORDS = frozenset("article entry post story".split())
 
+# Headings that announce readers' comments, and the name or date with which a post opens.
+_THREAD_HEADING = re.compile(
+    r"(?:\d+ |no )?(?:readers?'? |user )?comments(?: ?\(\d+\))?:?|\d+ (?:comment|reply|replies|responses?):?"
+    r"|(?:leave|add|post) a (?:comment|reply):?",
+    re.IGNORECASE,
+)
+_BYLINE = re.compile(r".{0,59}[^.!?。]")
+
 _ATTRIBUTES = r"""(?:[^>=]+|=\s*"[^"]*"|=\s*'[^']*'|=)*"""
 _MARKUP = re.compile(
     rf"<(?:!--(?:-?>|.*?(?:-->|\Z))|(?P<raw>{'|'.join(RAW_TEXT_TAGS)})(?=[\s/>]).*?(?:</(?P=raw)\s*>|\Z)"
@@ -46,26 +59,41 @@ class TagPath:
     """A path of tags from the root. Elements of one tag and class under the same path share it."""
 
     def __init__(self, parent: "TagPath | None", tag: str, words: frozenset[str]):
-        self.parent, self.tag = parent, tag
+        self.parent, self.tag, self.words = parent, tag, words
         self.is_named_box = tag == "div" and bool(words)
-        self.is_article = tag == "article" or "articlebody" in words
-        self.is_main = self.is_article or tag == "main"
+        self.is_article = tag == "article" or bool(words & {"articlebody", "role=article"})
+        self.is_main = self.is_article or tag == "main" or "role=main" in words
         self.in_article = parent is not None and (parent.in_article or parent.is_article)
 
+        # How many of the path's elements are laid out like a reader's post: a byline, and then sentences.
+        self.signed_elements = 0
+        self.in_layout = self.in_insert = self.is_article_text = self.heads_article = False
+        if parent is not None:
+            self.classify()
+
+    def classify(self, is_wrapper: bool = False) -> None:
+        """Decide from the parent and the path's own names whether it is furniture. A wrapper's names do not count."""
+        parent, tag, words = self.parent, self.tag, frozenset() if is_wrapper else self.words
+        is_layout = tag == "form" and not is_wrapper or bool(words & LAYOUT_WORDS)
+        is_insert = tag in FURNITURE_TAGS and tag != "form" or bool(words & INSERT_WORDS) or "hidden" in self.words
+
         # Layout names also turn up on wrappers of the whole page, so a main element inside them starts afresh.
-        is_layout = tag == "form" or bool(words & LAYOUT_WORDS)
-        is_insert = tag in FURNITURE_TAGS - {"form"} or bool(words & INSERT_WORDS) or "hidden" in words
-        self.in_layout = not self.is_main and (is_layout or parent is not None and parent.in_layout)
-        self.in_insert = tag != "main" and (is_insert or parent is not None and parent.in_insert)
+        self.in_layout = not self.is_main and (is_layout or parent.in_layout)
+        self.in_insert = tag != "main" and (is_insert or parent.in_insert)
         continues_article = self.is_article or (self.in_article and parent.is_article_text)
         self.is_article_text = continues_article and not (is_layout or is_insert)
 
         # The header of an article is furniture like any other, except for the headline in it.
-        is_header = tag == "header" or "header" in words
-        self.heads_article = is_header and (self.in_article or bool(words & ARTICLE_WORDS))
+        in_story = self.in_article or parent.is_main or bool((words | parent.words) & ARTICLE_WORDS)
+        self.heads_article = self.is_header and in_story
         if tag == "h1" and parent.heads_article:
             self.in_layout, self.in_insert = parent.parent.in_layout, parent.parent.in_insert
 
+    @property
+    def is_header(self) -> bool:
+        """Whether the path ends in the header of the page or of a part of it."""
+        return self.tag == "header" or bool(self.words & HEADER_WORDS)
+
     @property
     def is_furniture(self) -> bool:
         """Whether the page itself says that nothing under this path is its content."""
@@ -81,7 +109,11 @@ class Block(NamedTuple):
 
 
 class PageReader:
-    """One pass over a page that forgives missing and stray end tags. ``paths`` lists parents before children."""
+    """One pass over a page that forgives missing and stray end tags. ``paths`` lists parents before children.
+
+    A subheading that announces comments is left out of ``blocks``. Unless it stands right under the headline, so is
+    the rest of the element that holds it.
+    """
 
     def __init__(self, html: str):
         self.blocks: list[Block] = []
@@ -89,6 +121,9 @@ class PageReader:
         self._known: dict[tuple, TagPath] = {}
         self._current = self.paths[0]
         self._open: Counter[str] = Counter()
+        self._first_blocks: list[int] = []
+        self._thread_depth: int | None = None
+        self._story_has_begun = False
         self._pieces: list[str] = []
         self._link_chars, self._in_link, self._muted = 0, False, 0
 
@@ -109,10 +144,18 @@ class PageReader:
             self._link_chars += len(self._pieces[-1].strip()) if self._in_link else 0
 
     def _end_block(self) -> None:
-        if text := " ".join("".join(self._pieces).split()):
-            self.blocks.append(Block(self._current, text, min(self._link_chars, len(text))))
+        if self._thread_depth is None and (text := " ".join("".join(self._pieces).split())):
+            self._add_block(Block(self._current, text, min(self._link_chars, len(text))))
         self._pieces, self._link_chars = [], 0
 
+    def _add_block(self, block: Block) -> None:
+        is_headline = block.path.tag == "h1"
+        if is_headline or block.path.tag not in HEADING_TAGS or not _THREAD_HEADING.fullmatch(block.text):
+            self.blocks.append(block)
+            self._story_has_begun = not is_headline and (self._story_has_begun or not _BYLINE.fullmatch(block.text))
+        elif self._story_has_begun:
+            self._thread_depth = len(self._first_blocks) - 1
+
     def _start_tag(self, tag: str, attributes: str, position: int) -> None:
         words = _naming_words(attributes) if attributes else frozenset()
         if tag in BLOCK_TAGS:
@@ -129,17 +172,20 @@ class PageReader:
         if tag in VOID_TAGS or tag in ("html", "body"):
             return
         if tag not in BLOCK_TAGS:
-            if attributes.endswith("/") or not (tag in FURNITURE_TAGS or "hidden" in words or words & ADVERT_WORDS):
+            is_furniture = tag in FURNITURE_TAGS or "hidden" in words or words & ADVERT_WORDS or words & PROMPT_WORDS
+            if attributes.endswith("/") or not is_furniture:
                 return
             self._muted += 1
 
-        # Nameless boxes have nothing else to tell them apart, so each is a step of its own.
-        step = (self._current, tag, words, position if tag in ("div", "td") and not words else None)
+        # Articles stand alone, and nameless boxes have nothing else to tell them apart, so each is a step of its own.
+        stands_alone = tag == "article" or tag in ("div", "td") and not words
+        step = (self._current, tag, words, position if stands_alone else None)
         if step not in self._known:
             self._known[step] = TagPath(self._current, tag, words)
             self.paths.append(self._known[step])
         self._current = self._known[step]
         self._open[tag] += 1
+        self._first_blocks.append(len(self.blocks))
 
     def _end_tag(self, tag: str) -> None:
         if tag == "a" or tag in BLOCK_TAGS:
@@ -156,10 +202,19 @@ class PageReader:
             self._end_block()
         else:
             self._muted -= 1
+        self._current.signed_elements += self._is_signed(self._first_blocks.pop())
+        if self._thread_depth is not None and len(self._first_blocks) < self._thread_depth:
+            self._thread_depth = None
         self._current = self._current.parent
         self._open[tag] -= 1
         return tag
 
+    def _is_signed(self, first_block: int) -> bool:
+        opening = self.blocks[first_block : first_block + 3]
+        if len(opening) < 2 or opening[0].path.tag in ("h1", "h2", "h3") or not _BYLINE.fullmatch(opening[0].text):
+            return False
+        return not all(_BYLINE.fullmatch(block.text) for block in opening)
+
 
 def _decoded(text: str) -> str:
     """Decode character references. Python refuses numbers of thousands of digits, so those are cut to eight."""
@@ -172,6 +227,8 @@ def _naming_words(attributes: str) -> frozenset[str]:
     names = _STATE_CLASS.sub("", " ".join(values.get(name, "") for name in ("class", "id", "role")))
     whole_names = f"{values.get('class', '')} {values.get('itemprop', '')}".lower().split()
     words = {word.lower() for word in _NAME_WORD.findall(names)}.union(whole_names)
+    if "role" in values:
+        words.add(f"role={values['role'].lower()}")
     if "hidden" in values or values.get("aria-hidden") == "true" or _HIDING_STYLE.search(values.get("style", "")):
         words.add("hidden")
     return frozenset(words)

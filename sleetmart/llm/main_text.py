@@ -7,15 +7,15 @@ profit from the prose beside them. They are then fused into one score, and the p
 """
 
 import re
-from collections import defaultdict
-from collections.abc import Sequence
+from collections import Counter, defaultdict
+from collections.abc import Iterable, Sequence
 
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sleetmart.llm.blocks import per_text, utf8, with_fields
-from sleetmart.llm.html_blocks import Block, PageReader, TagPath
+from sleetmart.llm.html_blocks import HEADING_TAGS, Block, PageReader, TagPath
 
 THRESHOLD = 0.5
 MAX_LINK_SHARE = 0.5
@@ -30,6 +30,7 @@ _LEAST_ARTICLE_SHARE = 0.2
 _OUTSIDE_ARTICLE = 0.1
 
 _BOX_TAGS = frozenset({"div", "td", "center", "main", "article"})
+_POST_TAGS = frozenset({"div", "li", "section", "article", "blockquote"})
 _HEADLINE_REACH = 3
 
 # Sentence punctuation of the Latin, Arabic, Devanagari and East Asian scripts.
@@ -55,65 +56,138 @@ def extract_main_text(pages: DataFrame, html: str = "html", threshold: float = T
 def content_blocks(html: str, threshold: float = THRESHOLD) -> list[str]:
     """The texts of one page's content blocks."""
     page = PageReader(html)
-    blocks = [block for block in page.blocks if not block.path.is_furniture]
+    blocks = _without_furniture(page)
     if not (ratios := path_ratios(blocks)):
-        # Furniture that was never closed, or a misleading name on a wrapper, may have swallowed the article.
-        blocks = [block for block in page.blocks if block.path.is_article_text]
-        ratios = path_ratios(blocks)
-    if not ratios:
         return []
 
-    smoothed = _smoothed(page.paths, blocks, _focused(page.paths, ratios))
+    ratios = _focused(page.paths, ratios)
+    smoothed = _smoothed(page.paths, blocks, ratios)
     scores = {path: np.cbrt(smoothed[path].prod()) for path in ratios}
     least = threshold * max(scores.values())
     chosen = [number for number, block in enumerate(blocks) if scores.get(block.path, -1) >= least]
-
-    # A headline often stands just outside the box that holds the paragraphs.
-    before = range(max(chosen[0] - _HEADLINE_REACH, 0), chosen[0]) if chosen else ()
-    headlines = [number for number in before if blocks[number].path.tag == "h1" and blocks[number].path in ratios]
-    has_headline = any(blocks[number].path.tag == "h1" for number in chosen)
-    return [blocks[number].text for number in ([] if has_headline else headlines[-1:]) + chosen]
+    content = [blocks[number] for number in chosen]
+    if content and not any(block.path.tag == "h1" for block in content):
+        before = blocks[max(chosen[0] - _HEADLINE_REACH, 0) : chosen[0]]
+        content[:0] = [block for block in before if block.path in ratios and _heads(block.path, content[0].path)][-1:]
+    return [block.text for block in content]
 
 
 def path_ratios(blocks: Sequence[Block]) -> dict[TagPath, np.ndarray]:
-    """Unlinked text per node, punctuation per node and total unlinked text of each path that is not mostly links."""
+    """Unlinked text per node, punctuation per node and total unlinked text of each path that is not mostly links.
+
+    Headings often link to their own page, so those that stand beside unlinked text are listed too.
+    """
     totals = defaultdict(lambda: [0, 0, 0, 0])
     for path, text, link_chars in blocks:
         for place, amount in enumerate((1, len(text), link_chars, len(_PUNCTUATION.findall(text)))):
             totals[path][place] += amount
 
+    unlinked = {path for path, (_, chars, linked, _) in totals.items() if linked <= MAX_LINK_SHARE * chars}
+    with_text = {path.parent for path in unlinked}
+    headings = {path for path in totals if path.tag in HEADING_TAGS and path.parent in with_text}
     return {
         path: np.array([(chars - linked) / nodes, (marks + 0.5) / nodes, chars - linked])
         for path, (nodes, chars, linked, marks) in totals.items()
-        if linked <= MAX_LINK_SHARE * chars
+        if path in unlinked or path in headings or (path.tag == "h1" and path.in_article)
     }
 
 
+def _heads(path: TagPath, first: TagPath) -> bool:
+    """Whether a path holds the headline of content that begins on ``first``; it often stands just outside that box."""
+    return path.tag == "h1" or (path.tag == "h2" and first.tag == "p" and path.parent is first.parent.parent)
+
+
+def _without_furniture(page: PageReader) -> list[Block]:
+    """The blocks that may be content, also where something that looks like furniture has swallowed the article."""
+
+    def free_blocks() -> list[Block]:
+        return [block for block in page.blocks if not block.path.is_furniture]
+
+    blocks = free_blocks()
+    headlines = {block.path for block in page.blocks if block.path.tag == "h1"}
+    if headlines and all(path.is_furniture for path in headlines):
+        # A form or a box named like "sidebar-right" merely wraps the page if the headline and most prose are in it.
+        wrappers = _above(page.paths, headlines)
+        for path in page.paths[1:]:
+            path.classify(is_wrapper=path in wrappers and not path.is_header)
+        if _prose_chars(unwrapped := free_blocks()) > 2 * _prose_chars(blocks):
+            blocks = unwrapped
+    return blocks if path_ratios(blocks) else [block for block in page.blocks if block.path.is_article_text]
+
+
+def _prose_chars(blocks: Iterable[Block]) -> int:
+    return sum(len(text) - linked for path, text, linked in blocks if path.tag != "h1" and _PUNCTUATION.search(text))
+
+
 def _focused(paths: Sequence[TagPath], ratios: dict[TagPath, np.ndarray]) -> dict[TagPath, np.ndarray]:
-    """Lower the ratios outside the headline's box, and outside its article elements unless they are mere teasers."""
-    inside = _around_headline(paths, ratios) & ratios.keys()
+    """Lower the ratios outside the headline's box, and outside its article elements unless they are mere teasers.
+
+    An article element with a headline and paragraphs is taken alone. Threads of posts outside the headline's box are left
+    out, however long they are.
+    """
+    others = _other_articles(paths, ratios)
+    ratios = {path: own for path, own in ratios.items() if path not in others}
+    posts = _posts(paths)
+    inside = _around_headline(paths, {path: own for path, own in ratios.items() if path not in posts}) & ratios.keys()
     declared = {path for path in inside if path.in_article or path.is_article}
-    in_articles, in_all = (sum(ratios[path][-1] for path in group) for group in (declared, inside))
-    if in_articles >= _LEAST_ARTICLE_SHARE * in_all or any(path.tag == "h1" for path in declared):
+    if _is_story(declared):
+        return {path: ratios[path] for path in declared}
+    in_articles, in_all = (sum(ratios[path][-1] for path in group) for group in (declared, declared | inside - posts))
+    if declared and (in_articles >= _LEAST_ARTICLE_SHARE * in_all or any(path.tag == "h1" for path in declared)):
         inside = declared
-    return {path: own if path in inside else own * _OUTSIDE_ARTICLE for path, own in ratios.items()}
+    outside = {path: own * _OUTSIDE_ARTICLE for path, own in ratios.items() if path not in posts}
+    return outside | {path: ratios[path] for path in inside}
+
+
+def _other_articles(paths: Sequence[TagPath], ratios: dict[TagPath, np.ndarray]) -> set[TagPath]:
+    """The paths in article elements without a headline, if one has a headline and paragraphs: teasers and comments."""
+    headed = _above(paths, (path for path in ratios if path.tag == "h1"))
+    others = _below(paths, (path for path in paths if path.tag == "article" and path not in headed))
+    return others if _is_story(path for path in ratios.keys() - others if path.in_article) else set()
+
+
+def _is_story(paths: Iterable[TagPath]) -> bool:
+    return {"h1", "p"} <= {path.tag for path in paths}
+
+
+def _posts(paths: Sequence[TagPath]) -> set[TagPath]:
+    """The paths in threads: several like elements side by side that each open with a byline."""
+    signed, threads = [path for path in paths if path.signed_elements and path.tag in _POST_TAGS], Counter()
+    for path in signed:
+        threads[path.parent, path.tag, path.words] += path.signed_elements
+    return _below(paths, (path for path in signed if threads[path.parent, path.tag, path.words] > 1))
 
 
 def _around_headline(paths: Sequence[TagPath], ratios: dict[TagPath, np.ndarray]) -> set[TagPath]:
     """The paths in the smallest boxes that hold a headline and a fair share of the text; all if there is none."""
     text_below, least = dict.fromkeys(paths, 0), _LEAST_ARTICLE_SHARE * sum(own[-1] for own in ratios.values())
-    has_headline, inside = {path.parent for path in ratios if path.tag == "h1"}, set()
+    has_headline, boxes = {path.parent for path in ratios if path.tag == "h1"}, set()
     for path in reversed(paths[1:]):
         text_below[path] += ratios[path][-1] if path in ratios and path.tag != "h1" else 0
         text_below[path.parent] += text_below[path]
         if path in has_headline and text_below[path] >= least and not path.in_article:
-            inside.add(path)
+            boxes.add(path)
         elif path in has_headline:
             has_headline.add(path.parent)
+    return _below(paths, boxes) or set(paths)
+
+
+def _below(paths: Sequence[TagPath], tops: Iterable[TagPath]) -> set[TagPath]:
+    """Some paths and all that continue them."""
+    found = set(tops)
     for path in paths:
-        if path.parent in inside:
-            inside.add(path)
-    return inside or set(paths)
+        if path.parent in found:
+            found.add(path)
+    return found
+
+
+def _above(paths: Sequence[TagPath], ends: Iterable[TagPath]) -> set[TagPath]:
+    """Some paths and all that lead to them."""
+    found = set(ends)
+    for path in reversed(paths[1:]):
+        if path in found:
+            found.add(path.parent)
+    return found
 
 
 def _smoothed(

@@ -11,6 +11,7 @@ STORY = f"<h1>New bridge</h1><p>{FIRST}</p><h2>Views</h2><p>{SECOND}</p><ul><li>
 BLOCKS = ["New bridge", FIRST, "Views", SECOND, "Steel", "Stone", "Yes."]
 MENU = "".join(f'<li><a href="/{name}">{name}</a></li>' for name in ("Home", "News", "Sport"))
 OPINION = f"<p>{'I think, as ever, that this is wrong, costly, and late. ' * 8}</p>"
+POST = f"<cite>Ann, 3 May</cite>{OPINION}"
 
 LAYOUTS = {
     "semantic": f"""<title>Site</title><header><h1>Site</h1><nav><ul>{MENU}</ul></nav></header><main><article>{STORY}
@@ -26,6 +27,19 @@ LAYOUTS = {
     "page inside a form": f"<form><div class='nav'>Home</div><main>{STORY}</main><div>Sign in, please.</div></form>",
     "menu left open": f"<nav><ul>{MENU}</ul><article>{STORY}<aside>{OPINION}</aside></article>",
     "bare": STORY,
+    "wrapper named after its sidebar": f"""<div class="layout sidebar-right"><div class="content">{STORY}</div>
+        <div class="sidebar">{OPINION}</div></div><div>Contact us</div>""",
+    "post named after its comments": f"<div class='post comments-open'>{STORY}</div><div>Site by someone</div>",
+    "boxes inside a form": f"<form><div id='menu'>Home</div><div>{STORY}</div><div id='footer'>Write, or call.</div>",
+    "site name in a header": f"<div class='header'><h1>Site</h1>{OPINION}</div><div class='with nav'>{STORY}</div>",
+    "roles": f"<div class='nav'><div role='main'><div role='article'>{STORY}</div><div>{OPINION}</div></div></div>",
+    "comments as inner articles": f"<article>{STORY}<section>{f'<article>{OPINION}</article>' * 2}</section></article>",
+    "comments as further articles": f"<main><article>{STORY}</article>{f'<article>{OPINION}</article>' * 20}</main>",
+    "comments under a heading": f"<div>{STORY}<div><h3>Comments (2)</h3><div>{OPINION * 2}</div></div></div>",
+    "long thread of boxes": f"<div class='a'>{STORY}</div><div class='b'>{f'<div class=c>{POST}</div>' * 50}</div>",
+    "long thread of nameless boxes": f"<div><div>{STORY}</div><div>{f'<div>{POST}</div>' * 50}</div></div>",
+    "long thread as a list": f"<div><div>{STORY}</div><ol>{f'<li>{POST}</li>' * 50}</ol></div>",
+    "inline prompts": f"<article>{STORY}<span class='share'>Share this</span><video>Cannot play.</video></article>",
 }
 
 
@@ -40,12 +54,34 @@ def test_only_the_article_is_kept(layout):
         "<article><header>{}</header><div>{}</div></article>",
         "<div class='entry-header'>{}<p>By the editor</div><div class='entry-content'>{}</div>",
         "<div>{}<div>{}</div></div>",
+        "<main><header>{}</header>{}</main>",
+        "<div class='post'><header>{}</header>{}</div>",
     ],
 )
 def test_a_headline_beside_the_box_of_paragraphs_is_kept(frame):
     assert content_blocks(frame.format("<h1>Title</h1>", f"<p>{FIRST}<p>{SECOND}")) == ["Title", FIRST, SECOND]
 
 
+@pytest.mark.parametrize(
+    "frame",
+    [
+        "<article><header><h1><a href='/self'>Title</a></h1></header><div>{}</div></article>",
+        "<div><h2><a href='#title'>Title</a></h2>{}</div><div><h2><a href='/next'>Next</a></h2></div>",
+        "<div><h2>Title</h2><div>{}</div></div>",
+        "<div><h1>Title</h1><div><h4>3 comments</h4></div>{}</div>",
+        "<div><h1>Title</h1><h4>3 comments</h4>{}</div>",
+    ],
+)
+def test_linked_and_lesser_headlines_are_kept(frame):
+    assert content_blocks(frame.format(f"<p>{FIRST}<p>{SECOND}")) == ["Title", FIRST, SECOND]
+
+
+@pytest.mark.parametrize("frame", ["<div><h1>Title</h1>{}</div>", "<div><h1>Title</h1></div><div>{}</div>"])
+def test_labelled_parts_of_the_article_are_no_thread(frame):
+    steps = f"<div class='step'><b>Step</b><p>{FIRST}</p></div>" * 3
+    assert content_blocks(frame.format(steps)) == ["Title", *["Step", FIRST] * 3]
+
+
 def test_paragraphs_in_boxes_of_their_own_are_all_kept():
     boxes = "".join(f'<div class="part-{number}"><p>{text}</p></div>' for number, text in enumerate(BLOCKS))
     assert content_blocks(f"<div>{boxes}</div><div>Contact</div>") == BLOCKS
