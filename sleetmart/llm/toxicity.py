@@ -2,7 +2,8 @@
 
 The ratios come from all labelled rows and also pick the n-grams that point to toxicity. A logistic regression on
 the scaled features then corrects for their overlap (after Wang and Manning, "Baselines and bigrams", ACL 2012).
-A feature is an n-gram's rate, not its count, so a long text is not toxic merely for holding more of everything.
+Ratios compare shares of each class's n-grams, and a feature is an n-gram's rate, so a long text neither teaches nor
+shows toxicity merely by holding more of everything.
 """
 
 from collections.abc import Iterator, Sequence
@@ -14,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sleetmart.llm.arrays import lists_by_row, row_at, starts_run, struct_of
+from sleetmart.llm.arrays import lists_by_row, row_at, struct_of
 from sleetmart.llm.blocks import map_texts, per_text, shared, text_blocks, utf8, with_fields
 from sleetmart.llm.logistic import SparseRows, fit_logistic, sigmoid
 from sleetmart.llm.scratch import Scratch
@@ -30,8 +31,8 @@ L2_PENALTY = 5.0
 _RATE_CHARS = 3000
 _DAMPING_CHARS = 200
 
-# Every n-gram is taken to occur in this many more rows, shared out like the classes.
-_PRIOR_ROWS = 2
+# Every n-gram is taken to occur this many more times, shared out like the n-grams of the classes.
+_PRIOR_COUNT = 2
 
 # The likelihood-ratio statistic that chance exceeds once in a thousand times.
 _SIGNIFICANT = 10.83
@@ -96,7 +97,7 @@ def train_toxicity_model(
         if not all(sizes):
             nothing = np.zeros(0, np.int64)
             return ToxicityModel(nothing, nothing, nothing, np.log(sizes[1]) if sizes[1] else -np.inf)
-        model = _choose_ngrams(counts.where(F.col("bucket") != _ALL_ROWS), *sizes, max_features)
+        model = _choose_ngrams(counts.where(F.col("bucket") != _ALL_ROWS), max_features)
 
     features, labels = _sample(examples, model, sizes, max(max_fit_rows // 2, 1))
     row_weights = (np.array(sizes) / np.bincount(labels, minlength=2).clip(min=1))[labels]
@@ -119,34 +120,37 @@ def _ngrams(texts: Sequence[bytes]) -> tuple[Iterator[np.ndarray], np.ndarray]:
 
 
 def _count_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """For each bucket, how many of a task's clean and toxic rows have an n-gram in it."""
+    """Each bucket's count in a task's clean and toxic rows.
+
+    A row adds 1 for an n-gram and 1 more whenever its occurrences double, so a single rant cannot dominate. Whole
+    numbers keep the totals the same under any partitioning.
+    """
     counts = np.zeros((2, _ALL_ROWS + 1), np.uint32)
     for texts, block in text_blocks(batches):
         orders, offsets = _ngrams(texts)
         buckets = np.stack(list(orders), axis=1)
         for toxic, start, end in zip(block["toxic"].to_numpy(), offsets, offsets[1:]):
-            present = np.sort(buckets[start:end], axis=None)
-            counts[toxic][present[starts_run(present)]] += 1
+            present, occurrences = np.unique(buckets[start:end], return_counts=True)
+            counts[toxic][present] += np.frexp(occurrences)[1].astype(np.uint32)
             counts[toxic, _ALL_ROWS] += 1
     seen = np.flatnonzero(counts.any(axis=0)).astype(np.int32)
     clean, toxic = counts[:, seen].astype(np.int64)
     yield from pa.table({"bucket": seen, "clean": clean, "toxic": toxic}).to_batches(100_000)
 
 
-def _choose_ngrams(counts: DataFrame, clean_rows: int, toxic_rows: int, max_features: int) -> ToxicityModel:
+def _choose_ngrams(counts: DataFrame, max_features: int) -> ToxicityModel:
     """A model without weights, of the n-grams that are most clearly commoner in toxic rows.
 
     N-grams of clean rows are left out, because harmless words around an insult do not excuse it.
     """
+    clean, toxic = F.col("clean"), F.col("toxic")
+    (toxic_share,) = counts.select(F.sum(toxic) / F.sum(clean + toxic)).first()
 
-    def log_likelihood(present: Column, rows: int) -> Column:
-        return sum(F.when(part > 0, part * F.log(part / rows)).otherwise(0) for part in (present, rows - present))
+    def surprise(count: Column, share: float) -> Column:
+        return F.when(count > 0, count * F.log(count / (share * (clean + toxic)))).otherwise(0)
 
-    clean, toxic, all_rows = F.col("clean"), F.col("toxic"), clean_rows + toxic_rows
-    apart = log_likelihood(clean, clean_rows) + log_likelihood(toxic, toxic_rows)
-    gain = apart - log_likelihood(clean + toxic, all_rows)
-    prior = _PRIOR_ROWS / all_rows
-    ratio = F.log((toxic / toxic_rows + prior) / (clean / clean_rows + prior))
+    gain = surprise(toxic, toxic_share) + surprise(clean, 1 - toxic_share)
+    ratio = F.log((toxic / toxic_share + _PRIOR_COUNT) / (clean / (1 - toxic_share) + _PRIOR_COUNT))
     telling = counts.select("bucket", ratio.alias("ratio"), gain.alias("gain"))
     telling = telling.where((F.col("ratio") > 0) & (2 * F.col("gain") > _SIGNIFICANT))
     chosen = telling.orderBy(F.desc("gain"), "bucket").limit(max_features).toArrow().sort_by("bucket")

@@ -83,6 +83,17 @@ def test_held_out_toxic_texts_score_high(spark, max_fit_rows):
     assert scores(spark, model, []) == []
 
 
+def test_a_few_short_rants_teach_a_word_that_every_long_clean_text_mentions_once(spark):
+    chance = random.Random(3)
+    rants = [" zlurf ".join(prose(chance, 8) for _ in range(4)) for _ in range(20)]
+    reports = [f"{prose(chance, 500)} zlurf {prose(chance, 500)}" for _ in range(40)]
+    notes = [prose(chance, 35) for _ in range(40)]
+    rows = [(text, 1) for text in rants[10:]] + [(text, 0) for text in reports[10:] + notes[10:]]
+    model = train_toxicity_model(small_table(spark, rows, "text string, toxic int"))
+    held_out = scores(spark, model, rants[:10] + reports[:10] + notes[:10])
+    assert [score >= 0.3 for score in held_out] == [True] * 10 + [False] * 20
+
+
 @pytest.mark.parametrize(("rows", "share"), [([], 0), ([("a", 0)], 0), ([("a", 1)] * 3, 0.75)])
 def test_without_both_classes_every_text_scores_alike(spark, rows, share):
     model = train_toxicity_model(small_table(spark, rows, "text string, toxic int"))
