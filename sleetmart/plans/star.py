@@ -1,6 +1,6 @@
 """The star schema: four dimensions around one fact table, and the join across them."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
@@ -46,11 +46,15 @@ class StarTable:
 
     def to_stored(self, frame: DataFrame) -> DataFrame:
         """The published columns of a frame, under their stored names."""
-        return frame.select(*self.columns).toDF(*self.stored_types)
+        return _selected_as(frame, zip(self.columns, self.stored_types))
 
     def from_stored(self, frame: DataFrame) -> DataFrame:
         """The inverse of :meth:`to_stored`."""
-        return frame.select(*self.stored_types).toDF(*self.columns)
+        return _selected_as(frame, zip(self.stored_types, self.columns))
+
+
+def _selected_as(frame: DataFrame, names: Iterable[tuple[str, str]]) -> DataFrame:
+    return frame.selectExpr(*(f"`{old}` AS `{new}`" for old, new in names))
 
 
 def _dimension(name: str, key: str, attributes: Mapping[str, str], **joined_names: str) -> StarTable:
@@ -141,7 +145,6 @@ def star_join(star: Star, columns: Sequence[str] = JOINED_COLUMNS) -> DataFrame:
     """
     rows = star[FACTS]
     for dimension in DIMENSIONS:
-        if not set(columns).isdisjoint(dimension.joined_attributes):
-            attributes = star[dimension].select(*dimension.columns).toDF(dimension.key, *dimension.joined_attributes)
-            rows = rows.join(attributes, dimension.key)
+        if wanted := [pair for pair in zip(dimension.attributes, dimension.joined_attributes) if pair[1] in columns]:
+            rows = rows.join(_selected_as(star[dimension], [(dimension.key, dimension.key), *wanted]), dimension.key)
     return rows.select(*columns)

@@ -10,6 +10,9 @@ from sleetmart.session import runs_in_one_process
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# Looked up by its whole name, a class costs one call into the JVM instead of one per package.
+_HADOOP_PATH = "org.apache.hadoop.fs.Path"
+
 
 class Folder:
     """A folder on a local disk, HDFS or an object store, reached through Hadoop's file systems."""
@@ -26,7 +29,7 @@ class Folder:
 
     def resolve(self):
         """Hadoop's file system and path objects for this folder."""
-        path = self.spark._jvm.org.apache.hadoop.fs.Path(self.path)
+        path = getattr(self.spark._jvm, _HADOOP_PATH)(self.path)
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
 
     def absolute_path(self) -> str:
