@@ -23,10 +23,12 @@ from sleetmart.llm.words import ngram_buckets, padded_characters
 
 NGRAM_ORDERS = (3, 4, 5, 6)
 BUCKET_BITS = 22
-MAX_FEATURES = 2000
 MAX_FIT_ROWS = 12_000
 L2_PENALTY = 5.0
 
+# All significant n-grams share one weight. This many, the clearest, get a correction of their own on top of it.
+OWN_WEIGHTS = 2000
+
 # Rates are per this many characters, and a text counts as this much longer, which damps the rates of very short ones.
 _RATE_CHARS = 3000
 _DAMPING_CHARS = 200
@@ -43,7 +45,7 @@ _ALL_ROWS = 1 << BUCKET_BITS
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The hash buckets of the chosen n-grams, with each one's log-count ratio and weight."""
+    """The hash buckets of the significant n-grams, with each one's log-count ratio and weight."""
 
     buckets: np.ndarray
     ratios: np.ndarray
@@ -78,30 +80,37 @@ def train_toxicity_model(
     labelled: DataFrame,
     text: str = "text",
     label: str = "toxic",
-    max_features: int = MAX_FEATURES,
+    own_weights: int = OWN_WEIGHTS,
     max_fit_rows: int = MAX_FIT_ROWS,
 ) -> ToxicityModel:
     """Learn from the rows whose label is 0 or 1; a null text counts as empty.
 
-    All rows are counted, repeated ones as often as they occur. Only the regression is fitted on a sample, of at most
-    ``max_fit_rows`` different texts, half from each class and weighted back to the classes' sizes. Unless both
-    classes occur, the model gives every text the share of toxic rows, with one clean row added to those seen.
+    Each different pair of text and label is counted once. Every significant n-gram reaches the score through one
+    summed naive Bayes feature, and the ``own_weights`` clearest are also features by themselves. Only the regression
+    is fitted on a sample, of at most ``max_fit_rows`` different texts, half from each class and weighted back to the
+    classes' sizes. Unless both classes occur, the model gives every text the share of toxic rows, with one clean row
+    added to those seen.
     """
-    examples = labelled.select(utf8(text).alias("text"), F.col(label).cast("int").alias("toxic"))
-    examples = examples.where("toxic IN (0, 1)")
+    rows = labelled.select(utf8(text).alias("text"), F.col(label).cast("int").alias("toxic")).where("toxic IN (0, 1)")
     with Scratch(labelled.sparkSession) as scratch:
+        examples = scratch.store(rows.distinct())
         partial = map_texts(examples, _count_rows, "bucket int, clean bigint, toxic bigint")
         counts = partial.groupBy("bucket").agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic"))
         counts = scratch.store(counts)
         sizes = counts.where(F.col("bucket") == _ALL_ROWS).select("clean", "toxic").first() or (0, 0)
         if not all(sizes):
             nothing = np.zeros(0, np.int64)
-            return ToxicityModel(nothing, nothing, nothing, np.log(sizes[1]) if sizes[1] else -np.inf)
-        model = _choose_ngrams(counts.where(F.col("bucket") != _ALL_ROWS), max_features)
+            return ToxicityModel(nothing, nothing, nothing, np.log(rows.count()) if sizes[1] else -np.inf)
+        model = _significant_ngrams(counts.where(F.col("bucket") != _ALL_ROWS))
+
+        # At this scale the shared weight is penalised once for each n-gram that it applies to.
+        scale = max(len(model.buckets), 1) ** -0.5
+        own = min(own_weights, len(model.buckets))
+        features, labels = _sample(examples, model, own, scale, sizes, max(max_fit_rows // 2, 1))
 
-    features, labels = _sample(examples, model, sizes, max(max_fit_rows // 2, 1))
     row_weights = (np.array(sizes) / np.bincount(labels, minlength=2).clip(min=1))[labels]
-    weights, intercept = fit_logistic(features, labels, row_weights / row_weights.mean(), L2_PENALTY)
+    fitted, intercept = fit_logistic(features, labels, row_weights / row_weights.mean(), L2_PENALTY)
+    weights = np.pad(fitted[:own], (0, len(model.buckets) - own)) + scale * fitted[own]
     return replace(model, weights=weights, intercept=intercept)
 
 
@@ -138,8 +147,8 @@ def _count_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield from pa.table({"bucket": seen, "clean": clean, "toxic": toxic}).to_batches(100_000)
 
 
-def _choose_ngrams(counts: DataFrame, max_features: int) -> ToxicityModel:
-    """A model without weights, of the n-grams that are most clearly commoner in toxic rows.
+def _significant_ngrams(counts: DataFrame) -> ToxicityModel:
+    """A model without weights, of all n-grams that are clearly commoner in toxic rows, the clearest first.
 
     N-grams of clean rows are left out, because harmless words around an insult do not excuse it.
     """
@@ -153,18 +162,26 @@ def _choose_ngrams(counts: DataFrame, max_features: int) -> ToxicityModel:
     ratio = F.log((toxic / toxic_share + _PRIOR_COUNT) / (clean / (1 - toxic_share) + _PRIOR_COUNT))
     telling = counts.select("bucket", ratio.alias("ratio"), gain.alias("gain"))
     telling = telling.where((F.col("ratio") > 0) & (2 * F.col("gain") > _SIGNIFICANT))
-    chosen = telling.orderBy(F.desc("gain"), "bucket").limit(max_features).toArrow().sort_by("bucket")
+    chosen = telling.toArrow().sort_by([("gain", "descending"), ("bucket", "ascending")])
     return ToxicityModel(chosen["bucket"].to_numpy(), chosen["ratio"].to_numpy(), np.zeros(chosen.num_rows), 0.0)
 
 
+def _pooled(features: SparseRows, own: int, scale: float) -> SparseRows:
+    """The first ``own`` columns, and then the scaled sum of all columns."""
+    height, kept = features.shape[0], features.columns < own
+    ends = np.bincount(features.rows[kept], minlength=height).cumsum()
+    sums = np.arange(height), own, scale * np.bincount(features.rows, features.values, height)
+    return SparseRows(*(np.insert(part[kept], ends, added) for part, added in zip(features, sums)), (height, own + 1))
+
+
 def _sample(
-    examples: DataFrame, model: ToxicityModel, class_sizes: Sequence[int], per_class: int
+    examples: DataFrame, model: ToxicityModel, own: int, scale: float, class_sizes: Sequence[int], per_class: int
 ) -> tuple[SparseRows, np.ndarray]:
-    """Features and labels of the texts whose hash falls into their class's share."""
+    """Pooled features and labels of the texts whose hash falls into their class's share."""
     sent = shared(examples.sparkSession, model)
 
     def featurize(texts: Sequence[bytes]) -> dict[str, object]:
-        rows, columns, values, _ = sent.value.features(texts)
+        rows, columns, values, _ = _pooled(sent.value.features(texts), own, scale)
         cells = struct_of(column=columns.astype(np.int32), value=values.astype(np.float32))
         return {"cells": lists_by_row(rows, cells, len(texts))}
 
@@ -176,5 +193,5 @@ def _sample(
 
     cells = sample["cells"].combine_chunks()
     columns, values = (field.to_numpy() for field in cells.flatten().flatten())
-    rows, shape = cells.value_parent_indices().to_numpy(), (sample.num_rows, len(model.buckets))
+    rows, shape = cells.value_parent_indices().to_numpy(), (sample.num_rows, own + 1)
     return SparseRows(rows, columns.astype(np.intp), values, shape), sample["toxic"].to_numpy()

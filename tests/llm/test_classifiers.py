@@ -1,6 +1,7 @@
 """Language identification and toxicity on held-out texts. The languages and the insults are made up."""
 
 import random
+import string
 
 import pytest
 
@@ -63,6 +64,10 @@ def remark(chance, toxic):
     return " ".join(words)
 
 
+def coined_words(chance, count):
+    return ["".join(chance.choices(string.ascii_lowercase, k=9)) for _ in range(count)]
+
+
 def scores(spark, model, texts):
     found = score_toxicity(documents(spark, list(enumerate(texts)), "score", "toxic"), model)
     return [score for _, score in sorted(found.select("doc_id", "score").collect())]
@@ -94,6 +99,33 @@ def test_a_few_short_rants_teach_a_word_that_every_long_clean_text_mentions_once
     assert [score >= 0.3 for score in held_out] == [True] * 10 + [False] * 20
 
 
+def test_a_toxic_text_copied_into_a_third_of_the_rows_changes_no_score(spark):
+    chance = random.Random(4)
+    labels = [1, 0, 0, 0, 0] * 60
+    copied = (f"{' '.join(coined_words(chance, 200))} {INSULTS[0]}", 1)
+    rows = [(remark(chance, label), label) for label in labels] + [copied]
+    held_out = [remark(chance, label) for label in labels]
+    once = train_toxicity_model(small_table(spark, rows, "text string, toxic int"))
+    often = train_toxicity_model(small_table(spark, rows + [copied] * 149, "text string, toxic int").repartition(5))
+    found = scores(spark, often, held_out)
+    assert [int(score >= 0.3) for score in found] == labels
+    assert found == scores(spark, once, held_out)
+
+
+def test_each_of_hundreds_of_insults_is_learnt(spark):
+    chance = random.Random(5)
+    insults = coined_words(chance, 200)
+    rows = [(f"{prose(chance, 10)} {insult} {prose(chance, 10)}", 1) for insult in insults * 10]
+    labelled = small_table(spark, rows + [(prose(chance, 21), 0) for _ in range(6000)], "text string, toxic int")
+    held_out = [f"{prose(chance, 10)} {word} {prose(chance, 10)}" for word in insults + [""] * 200]
+    found = scores(spark, train_toxicity_model(labelled), held_out)
+    assert [score >= 0.3 for score in found] == [True] * 200 + [False] * 200
+
+    # A sample this small lacks most of the insults, and they raise the score all the same.
+    empty, *alone = scores(spark, train_toxicity_model(labelled, max_fit_rows=100), ["", *insults])
+    assert min(alone) > empty
+
+
 @pytest.mark.parametrize(("rows", "share"), [([], 0), ([("a", 0)], 0), ([("a", 1)] * 3, 0.75)])
 def test_without_both_classes_every_text_scores_alike(spark, rows, share):
     model = train_toxicity_model(small_table(spark, rows, "text string, toxic int"))
