@@ -60,9 +60,10 @@ def content_blocks(html: str, threshold: float = THRESHOLD) -> list[str]:
     if not (ratios := path_ratios(blocks)):
         return []
 
-    ratios = _focused(page.paths, ratios)
-    smoothed = _smoothed(page.paths, blocks, ratios)
-    scores = {path: np.cbrt(smoothed[path].prod()) for path in ratios}
+    others = _other_articles(page.paths, blocks, ratios)
+    ratios = _focused(page.paths, blocks, ratios, others)
+    smoothed = _smoothed(page.paths, blocks, ratios, others)
+    scores = {path: _fused(smoothed[path]) for path in ratios}
     least = threshold * max(scores.values())
     chosen = [number for number, block in enumerate(blocks) if scores.get(block.path, -1) >= least]
     content = [blocks[number] for number in chosen]
@@ -92,6 +93,10 @@ def path_ratios(blocks: Sequence[Block]) -> dict[TagPath, np.ndarray]:
     }
 
 
+def _fused(ratios: np.ndarray) -> float:
+    return np.cbrt(ratios.prod())
+
+
 def _heads(path: TagPath, first: TagPath) -> bool:
     """Whether a path holds the headline of content that begins on ``first``; it often stands just outside that box."""
     return path.tag == "h1" or (path.tag == "h2" and first.tag == "p" and path.parent is first.parent.parent)
@@ -119,31 +124,67 @@ def _prose_chars(blocks: Iterable[Block]) -> int:
     return sum(len(text) - linked for path, text, linked in blocks if path.tag != "h1" and _PUNCTUATION.search(text))
 
 
-def _focused(paths: Sequence[TagPath], ratios: dict[TagPath, np.ndarray]) -> dict[TagPath, np.ndarray]:
-    """Lower the ratios outside the headline's box, and outside its article elements unless they are mere teasers.
+def _focused(
+    paths: Sequence[TagPath], blocks: Sequence[Block], ratios: dict[TagPath, np.ndarray], others: set[TagPath]
+) -> dict[TagPath, np.ndarray]:
+    """Lower the ratios outside the headline's box, and outside its article elements unless they are teasers or a lead.
 
-    An article element with a headline and paragraphs is taken alone. Threads of posts outside the headline's box are left
-    out, however long they are.
+    Article elements only weight the ratios. One that holds just the headline and lead is raised to the level of the
+    body beside it. Threads of posts outside the headline's box are left out, however long they are.
     """
-    others = _other_articles(paths, ratios)
-    ratios = {path: own for path, own in ratios.items() if path not in others}
     posts = _posts(paths)
-    inside = _around_headline(paths, {path: own for path, own in ratios.items() if path not in posts}) & ratios.keys()
+    story = {path: own for path, own in ratios.items() if path not in posts and path not in others}
+    lead = _lead(paths, blocks, story)
+    body = {path: own for path, own in story.items() if path not in lead or path.tag == "h1"}
+    inside = (_around_headline(paths, body) & ratios.keys()) - others
     declared = {path for path in inside if path.in_article or path.is_article}
-    if _is_story(declared):
-        return {path: ratios[path] for path in declared}
     in_articles, in_all = (sum(ratios[path][-1] for path in group) for group in (declared, declared | inside - posts))
-    if declared and (in_articles >= _LEAST_ARTICLE_SHARE * in_all or any(path.tag == "h1" for path in declared)):
+    if lead:
+        inside = declared | inside - posts
+    elif declared and (in_articles >= _LEAST_ARTICLE_SHARE * in_all or any(path.tag == "h1" for path in declared)):
         inside = declared
-    outside = {path: own * _OUTSIDE_ARTICLE for path, own in ratios.items() if path not in posts}
-    return outside | {path: ratios[path] for path in inside}
+
+    # The more of the text a whole story holds, the less the rest counts.
+    is_whole = not lead and _is_story(declared)
+    share = sum(ratios[path][-1] for path in declared - posts) / (1 + sum(own[-1] for own in story.values()))
+    outside = _OUTSIDE_ARTICLE * (1 - share if is_whole else 1)
+    weights = dict.fromkeys(others - posts, _OUTSIDE_ARTICLE**2) | dict.fromkeys(story, outside)
+    weights |= dict.fromkeys(inside, 1)
+    if lead and (level := np.max([ratios[path] for path in lead], axis=0)).all():
+        strongest = max((own for path, own in ratios.items() if path in inside or path in lead), key=_fused)
+        weights |= dict.fromkeys(lead, strongest / level)
+    return {path: own * weights[path] for path, own in ratios.items() if path in weights}
 
 
-def _other_articles(paths: Sequence[TagPath], ratios: dict[TagPath, np.ndarray]) -> set[TagPath]:
-    """The paths in article elements without a headline, if one has a headline and paragraphs: teasers and comments."""
+def _lead(paths: Sequence[TagPath], blocks: Sequence[Block], ratios: dict[TagPath, np.ndarray]) -> set[TagPath]:
+    """The paths of an article element that only opens the story: a small part of it, or one paragraph before more."""
     headed = _above(paths, (path for path in ratios if path.tag == "h1"))
-    others = _below(paths, (path for path in paths if path.tag == "article" and path not in headed))
-    return others if _is_story(path for path in ratios.keys() - others if path.in_article) else set()
+    if not (declared := _below(paths, (path for path in headed if path.is_article)) & ratios.keys()):
+        return set()
+    end = max(number for number, block in enumerate(blocks) if block.path in declared)
+    after = _prose_chars(block for block in blocks[end + 1 :] if block.path in ratios)
+    own = sum(ratios[path][-1] for path in declared)
+    is_lead = own < after and (own < _LEAST_ARTICLE_SHARE * (own + after) or _paragraphs(blocks, declared) <= 1)
+    return declared if is_lead else set()
+
+
+def _paragraphs(blocks: Sequence[Block], paths: set[TagPath]) -> int:
+    texts = (text for path, text, _ in blocks if path in paths and path.tag not in HEADING_TAGS)
+    return sum(bool(_PUNCTUATION.search(text[-2:])) for text in texts)
+
+
+def _other_articles(
+    paths: Sequence[TagPath], blocks: Sequence[Block], ratios: dict[TagPath, np.ndarray]
+) -> set[TagPath]:
+    """The paths in article elements without a headline, if one has a headline and paragraphs: teasers and comments.
+
+    A single such element beside a single paragraph is taken for the rest of the story.
+    """
+    headed = _above(paths, (path for path in ratios if path.tag == "h1"))
+    tops = [path for path in _above(paths, ratios) - headed if path.tag == "article"]
+    others = _below(paths, tops)
+    story = {path for path in ratios.keys() - others if path.in_article}
+    return others if _is_story(story) and (len(tops) != 1 or _paragraphs(blocks, story) > 1) else set()
 
 
 def _is_story(paths: Iterable[TagPath]) -> bool:
@@ -191,7 +232,7 @@ def _above(paths: Sequence[TagPath], ends: Iterable[TagPath]) -> set[TagPath]:
 
 
 def _smoothed(
-    paths: Sequence[TagPath], blocks: Sequence[Block], ratios: dict[TagPath, np.ndarray]
+    paths: Sequence[TagPath], blocks: Sequence[Block], ratios: dict[TagPath, np.ndarray], others: set[TagPath]
 ) -> dict[TagPath, np.ndarray]:
     """For each path, the highest ratios that reach it from any other, fading at each box that they leave."""
     nodes_below = dict.fromkeys(paths, 0)
@@ -201,13 +242,14 @@ def _smoothed(
 
     for path in reversed(paths[1:]):
         nodes_below[path.parent] += nodes_below[path]
-        is_box = path.tag in _BOX_TAGS and not path.in_article and (nodes_below[path] > 1 or path.is_main)
-        decay = _BOX_DECAY if is_box or _divides_page(path) else 1
+        is_box = path.is_article or path.tag in _BOX_TAGS and (nodes_below[path] > 1 or path.is_main)
+        decay = _BOX_DECAY if is_box and not path.in_article or _divides_page(path) else 1
         smoothed[path.parent] = np.maximum(smoothed[path.parent], decay * smoothed[path])
     holds_paragraphs = {path.parent for path in ratios if path.tag == "p"}
     for path in paths[1:]:
         is_insert = path.is_named_box and path.parent in holds_paragraphs
-        decay = _BOX_DECAY if _divides_page(path) else _INSERT_DECAY if is_insert else 1
+        stands_apart = _divides_page(path) or path.tag == "article" and path in others
+        decay = _BOX_DECAY if stands_apart else _INSERT_DECAY if is_insert else 1
         smoothed[path] = np.maximum(smoothed[path], decay * smoothed[path.parent])
     return smoothed
 

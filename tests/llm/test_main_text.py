@@ -82,6 +82,28 @@ def test_labelled_parts_of_the_article_are_no_thread(frame):
     assert content_blocks(frame.format(steps)) == ["Title", *["Step", FIRST] * 3]
 
 
+@pytest.mark.parametrize(("lead", "repeats"), [("Lead.", 1), (FIRST, 2), (FIRST, 30)])
+@pytest.mark.parametrize(
+    "frame",
+    [
+        "<article>{}</article><div>{}</div><div>Contact us</div>",
+        "<main><article>{}</article>{}</main><div><p>Copyright 2020.</p></div>",
+        "<div><article>{}</article></div><div><div class='text'>{}</div></div>",
+        "<article>{}</article><article>{}</article>",
+    ],
+)
+def test_a_body_that_follows_the_article_element_is_kept(frame, lead, repeats):
+    html = frame.format(f"<h1>Title</h1><p>{lead}</p>", f"<p>{SECOND}</p>" * repeats)
+    assert content_blocks(html) == ["Title", lead, *[SECOND] * repeats]
+
+
+@pytest.mark.parametrize("tag", ["div", "article"])
+def test_the_threshold_decides_on_text_outside_the_article_element(tag):
+    html = f"<article>{STORY}</article><{tag}><p>Also today, rain.</p></{tag}>"
+    assert content_blocks(html) == BLOCKS
+    assert content_blocks(html, threshold=0.01) == [*BLOCKS, "Also today, rain."]
+
+
 def test_paragraphs_in_boxes_of_their_own_are_all_kept():
     boxes = "".join(f'<div class="part-{number}"><p>{text}</p></div>' for number, text in enumerate(BLOCKS))
     assert content_blocks(f"<div>{boxes}</div><div>Contact</div>") == BLOCKS
