@@ -14,6 +14,8 @@ from sleetmart.plans.star import FACTS
 from sleetmart.session import session_settings
 from tests.support import assert_same_rows, executed_plan
 
+NO_ESTIMATES = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
+
 
 @pytest.fixture
 def matched(monkeypatch):
@@ -82,3 +84,16 @@ def test_arriving_readings_compete_only_with_those_that_facts_hold(sources, copy
     assert merge.Merge(copy).run(weather_readings=late).changed_facts.isEmpty()
     [(_, readings)] = matched
     assert readings and all(reading.weather_key in held or reading.row_id in arrived for reading in readings)
+
+
+def test_a_withdrawal_matches_only_the_accidents_that_lose_their_reading(spark, copy, matched):
+    stored = copy.warehouse.read(FACTS).collect()
+    last = {fact.hour_key: fact.weather_key for fact in stored}
+    key = next(fact.weather_key for fact in stored if fact.weather_key != last[fact.hour_key])
+    for _ in range(2):
+        merge.withdraw_readings(copy, small_table(spark, [(key,)], "weather_key long"))
+    (accidents, _), replay = matched
+    assert {row.accident_key for row in accidents} == {fact.accident_key for fact in stored if fact.weather_key == key}
+    assert replay == ([], [])
+    with session_settings(spark, NO_ESTIMATES):
+        assert "ShuffleQueryStage" not in executed_plan(copy.readings())
