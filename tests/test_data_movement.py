@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from sleetmart.loads import merge
 from sleetmart.operators import bitmaps, nearest, sweep
-from sleetmart.operators.checkpoints import BROADCAST_LIMIT_SETTING, small_table
+from sleetmart.operators.checkpoints import BROADCAST_LIMIT_SETTING, lookup, small_table
 from sleetmart.plans import facts
 from sleetmart.plans.star import FACTS
 from sleetmart.session import session_settings
@@ -97,3 +97,12 @@ def test_a_withdrawal_matches_only_the_accidents_that_lose_their_reading(spark,
     assert replay == ([], [])
     with session_settings(spark, NO_ESTIMATES):
         assert "ShuffleQueryStage" not in executed_plan(copy.readings())
+
+
+def test_new_rows_are_recognised_without_a_shuffle_of_the_stored_ones(spark, copy, monkeypatch):
+    staged, frames = copy.staging["clean_readings"].drop("weather_key", "delivery_no"), []
+    between = lookup(staged.withColumn("row_id", F.col("row_id") + 1).join(staged, "row_id", "left_anti"))
+    monkeypatch.setattr(merge, "lookup", lambda frame, **metrics: frames.append(frame) or lookup(frame, **metrics))
+    with session_settings(spark, NO_ESTIMATES):
+        assert merge.Merge(copy)._compared(between.stored, "clean_readings").metrics["new"] == between.rows > 0
+        assert "Exchange hashpartitioning" not in executed_plan(frames[-1])
