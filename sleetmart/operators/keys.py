@@ -3,6 +3,9 @@
 Rows are bucketed by the high bits of their order column. Its values are unique, so a bucket never holds more
 than ``2 ** BUCKET_BITS`` rows, whatever the data. A row's key is the number of rows in earlier buckets plus
 its place in its own. Nothing depends on partitioning, so a task that is run again gives the same keys.
+
+As long as a bitmap of the order column can be broadcast, a row's place is read off it and the row is not moved.
+Otherwise each bucket is gathered and sorted.
 """
 
 from itertools import accumulate
@@ -10,6 +13,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from sleetmart.operators.bitmaps import bitmaps, bits_before, block_of
 from sleetmart.operators.checkpoints import checkpoint, measured_checkpoint, small_table
 
 BUCKET_BITS = 14
@@ -22,11 +26,18 @@ def assign_keys(
     """Add the column ``key``, counting from ``start`` by ascending ``section`` and then ``order``.
 
     ``order`` names an integer column that is unique within a section. ``section`` is a small integer that
-    keeps apart sources with an order of their own. The frame is evaluated twice.
+    keeps apart sources with an order of their own. The frame is evaluated twice, or three times if it is sorted.
     """
-    bucketed = frame.withColumns(
-        {"_section": F.lit(0) if section is None else section, "_bucket": F.shiftright(order, BUCKET_BITS)}
-    )
+    sectioned = frame.withColumn("_section", F.lit(0) if section is None else section)
+    blocks = bitmaps(sectioned, order, "_section")
+    if blocks.is_small and not blocks.metrics["unmarked"]:
+        sizes = blocks.stored.selectExpr("_section", "_block AS _bucket", "_size")
+        starts = _stored_bucket_starts(sizes, blocks.rows, start).withColumnRenamed("_bucket", "_block")
+        numbered = F.broadcast(blocks.stored.join(starts, ["_section", "_block"]))
+        placed = sectioned.select("*", block_of(order)).join(numbered, ["_section", "_block"])
+        return placed.select((F.col("_start") + bits_before(order)).alias(key), *frame.columns)
+
+    bucketed = sectioned.withColumn("_bucket", F.shiftright(order, BUCKET_BITS))
     sizes = bucketed.groupBy("_section", "_bucket").agg(F.count("*").alias("_size"))
     place = F.row_number().over(Window.partitionBy("_section", "_bucket").orderBy(order))
     placed = bucketed.withColumn("_place", place).join(_bucket_starts(sizes, start), ["_section", "_bucket"])
@@ -56,7 +67,11 @@ def keys_among(chosen: DataFrame, population: DataFrame, key: str, order: str) -
 def _bucket_starts(sizes: DataFrame, start: int) -> DataFrame:
     """The running total before each bucket. Too many buckets to add up in one place are bucketed in turn."""
     sizes, found = measured_checkpoint(sizes, buckets=F.count("*"))
-    if found["buckets"] <= MAX_COLLECTED_BUCKETS:
+    return _stored_bucket_starts(sizes, found["buckets"], start)
+
+
+def _stored_bucket_starts(sizes: DataFrame, count: int, start: int) -> DataFrame:
+    if count <= MAX_COLLECTED_BUCKETS:
         buckets = sorted(sizes.collect())
         starts = accumulate((size for _, _, size in buckets), initial=start)
         rows = [(section, bucket, first) for (section, bucket, _), first in zip(buckets, starts)]

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from sleetmart.loads import merge
 from sleetmart.operators import bitmaps, nearest, sweep
 from sleetmart.operators.checkpoints import BROADCAST_LIMIT_SETTING, lookup, small_table
+from sleetmart.operators.keys import assign_keys
 from sleetmart.plans import facts
 from sleetmart.plans.star import FACTS
 from sleetmart.session import session_settings
@@ -106,3 +107,13 @@ def test_new_rows_are_recognised_without_a_shuffle_of_the_stored_ones(spark, cop
     with session_settings(spark, NO_ESTIMATES):
         assert merge.Merge(copy)._compared(between.stored, "clean_readings").metrics["new"] == between.rows > 0
         assert "Exchange hashpartitioning" not in executed_plan(frames[-1])
+
+
+@pytest.mark.parametrize("limit, repeats", [("100000", 0), ("100000", 9), ("-1", 0)])
+def test_rows_are_keyed_where_they_lie_if_a_bitmap_can_place_them(spark, limit, repeats):
+    orders = random.Random(5).sample(range(-2500, 2500), 4000)
+    orders += orders[:repeats]
+    with session_settings(spark, {BROADCAST_LIMIT_SETTING: limit}):
+        keyed = assign_keys(small_table(spark, [(order,) for order in orders], "id long"), "key", "id", start=3)
+    assert sorted(keyed.collect()) == list(enumerate(sorted(orders), start=3))
+    assert ("ShuffleQueryStage" in executed_plan(keyed)) == (limit == "-1" or repeats > 0)
