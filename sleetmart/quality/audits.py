@@ -5,7 +5,11 @@ from pyspark.sql import functions as F
 
 from sleetmart.functions.conditions import any_of
 from sleetmart.operators.rows import union_all
-from sleetmart.plans.star import DIMENSIONS, FACTS, Star, StarTable
+from sleetmart.plans.star import ACCIDENTS, DIMENSIONS, FACTS, Star, StarTable
+
+# A key's place in a bitmap of 64-bit words.
+_WORD = "shiftright(key, 6) AS word"
+_BIT = "shiftleft(1L, int(key & 63))"
 
 
 class BrokenKeys(Exception):
@@ -29,6 +33,8 @@ def foreign_key_violations(star: Star) -> DataFrame:
 
 def require_sound_keys(star: Star) -> None:
     """Raise :class:`BrokenKeys`, with a count for each kind of fault, unless both audits come back empty."""
+    if _doubtful_words(star).isEmpty():
+        return
     of_facts = _bad_keys(FACTS, star[FACTS]).selectExpr("concat(problem, ' in ', table_name) AS fault", "1L AS cases")
     counts = of_facts.union(_dimension_faults(star)).groupBy("fault").sum("cases").collect()
     if counts:
@@ -48,8 +54,8 @@ def key_statistics(star: Star) -> DataFrame:
     )
 
 
-def _dimension_faults(star: Star) -> DataFrame:
-    """One grouping of every key, wherever it occurs, serves both audits of all four dimensions."""
+def _sightings(star: Star) -> DataFrame:
+    """Every occurrence of a dimension's key, in its own table or in the facts."""
 
     def sighting(dimension: StarTable, is_own: bool) -> list[Column]:
         number = F.lit(DIMENSIONS.index(dimension)).alias("dimension")
@@ -57,6 +63,28 @@ def _dimension_faults(star: Star) -> DataFrame:
 
     own = (star[dimension].select(sighting(dimension, True)) for dimension in DIMENSIONS)
     referred = star[FACTS].select(F.inline(F.array(*(F.struct(sighting(each, False)) for each in DIMENSIONS))))
+    return union_all([*own, referred])
+
+
+def _doubtful_words(star: Star) -> DataFrame:
+    """The runs of 64 keys with a null, repeated or dangling one, or an accident of several facts.
+
+    Every fault shows in one of them, so the keys of a sound star are shuffled as one bit each.
+    """
+    words = _sightings(star).groupBy("dimension", F.expr(_WORD)).agg(
+        F.expr("count_if(is_own) AS held"),
+        F.expr("count_if(NOT is_own) AS referred"),
+        F.expr(f"bit_or(if(is_own, {_BIT}, 0L)) AS held_bits"),
+        F.expr(f"bit_or(if(is_own, 0L, {_BIT})) AS referred_bits"),
+    )
+    return words.where(
+        "word IS NULL OR held > bit_count(held_bits) OR (referred_bits & ~held_bits) != 0 "
+        f"OR dimension = {DIMENSIONS.index(ACCIDENTS)} AND referred > bit_count(referred_bits)"
+    )
+
+
+def _dimension_faults(star: Star) -> DataFrame:
+    """One grouping of every key, wherever it occurs, serves both audits of all four dimensions."""
     tallies = (F.expr("count_if(is_own) AS held"), F.expr("count_if(NOT is_own) AS referred"))
     table = F.get(F.lit([dimension.name for dimension in DIMENSIONS]), "dimension")
     column = F.get(F.lit([dimension.key for dimension in DIMENSIONS]), "dimension")
@@ -66,7 +94,7 @@ def _dimension_faults(star: Star) -> DataFrame:
         *(F.concat(F.lit("repeated_key in "), table), F.expr("if(key IS NOT NULL AND held > 1, 1L, 0L)")),
         *(F.concat(F.lit("dangling "), column), F.expr("if(key IS NULL OR held = 0, referred, 0L)")),
     )
-    keys = union_all([*own, referred]).groupBy("dimension", "key").agg(*tallies)
+    keys = _sightings(star).groupBy("dimension", "key").agg(*tallies)
     return keys.where("key IS NULL OR held != 1").select(faults.alias("fault", "cases")).where("cases > 0")
 
 

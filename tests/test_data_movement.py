@@ -2,6 +2,7 @@
 
 import random
 import re
+from itertools import product
 
 import pytest
 from pyspark.sql import functions as F
@@ -11,7 +12,8 @@ from sleetmart.operators import bitmaps, nearest, sweep
 from sleetmart.operators.checkpoints import BROADCAST_LIMIT_SETTING, lookup, small_table
 from sleetmart.operators.keys import assign_keys
 from sleetmart.plans import facts
-from sleetmart.plans.star import FACTS
+from sleetmart.plans.star import FACTS, STAR_TABLES, WEATHER
+from sleetmart.quality import audits
 from sleetmart.session import session_settings
 from tests.support import assert_same_rows, executed_plan
 
@@ -117,3 +119,20 @@ def test_rows_are_keyed_where_they_lie_if_a_bitmap_can_place_them(spark, limit,
         keyed = assign_keys(small_table(spark, [(order,) for order in orders], "id long"), "key", "id", start=3)
     assert sorted(keyed.collect()) == list(enumerate(sorted(orders), start=3))
     assert ("ShuffleQueryStage" in executed_plan(keyed)) == (limit == "-1" or repeats > 0)
+
+
+def star_of(spark, keys):
+    """A star in which every key column holds these values."""
+    rows = small_table(spark, [(key,) for key in keys], "id long")
+    return {table: rows.selectExpr(*(f"id AS {name}" for name in table.primary_key)) for table in STAR_TABLES}
+
+
+def test_keys_are_grouped_one_by_one_only_if_the_star_has_a_fault(spark, monkeypatch):
+    sound = star_of(spark, range(-70, 200))
+    for table, fault in product((WEATHER, FACTS), (63, None)):
+        with pytest.raises(audits.BrokenKeys, match=f"key in {table.name}: 1"):
+            audits.require_sound_keys({**sound, table: star_of(spark, [*range(-70, 200), fault])[table]})
+    with pytest.raises(audits.BrokenKeys, match="^dangling weather_key: 1$"):
+        audits.require_sound_keys({**sound, WEATHER: sound[WEATHER].where("weather_key != 63")})
+    monkeypatch.setattr(audits, "_dimension_faults", lambda star: pytest.fail("Every key was shuffled"))
+    audits.require_sound_keys(sound)
