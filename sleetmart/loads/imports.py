@@ -9,7 +9,7 @@ from sleetmart.functions.locations import STREET_COLUMNS
 from sleetmart.loads.commands import MartLoad
 from sleetmart.plans.collisions import ACCIDENT_DETAILS
 from sleetmart.plans.locations import LOCATION_IDENTITY
-from sleetmart.plans.star import FACT_COLUMNS, FACTS, HOURS, WEATHER, star_join
+from sleetmart.plans.star import FACT_COLUMNS, FACTS, HOURS, WEATHER
 from sleetmart.sources.tables import Sources
 from sleetmart.storage.store import MartStore
 
@@ -18,7 +18,7 @@ def import_data(spark: SparkSession, folder: str, output: str | None = None) ->
     """Load all five tables, and return every stored fact with the attributes of its four dimensions."""
     store = MartStore(spark, output)
     MartLoad(Sources(spark, folder), store).run_all()
-    return star_join(store.warehouse.star())
+    return store.warehouse.joined()
 
 
 def geocode_neighbourhoods(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:

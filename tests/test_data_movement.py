@@ -12,7 +12,7 @@ from sleetmart.operators import bitmaps, nearest, sweep
 from sleetmart.operators.checkpoints import BROADCAST_LIMIT_SETTING, lookup, small_table
 from sleetmart.operators.keys import assign_keys
 from sleetmart.plans import facts
-from sleetmart.plans.star import FACTS, STAR_TABLES, WEATHER
+from sleetmart.plans.star import FACTS, STAR_TABLES, WEATHER, star_join
 from sleetmart.quality import audits
 from sleetmart.session import session_settings
 from tests.support import assert_same_rows, executed_plan
@@ -136,3 +136,11 @@ def test_keys_are_grouped_one_by_one_only_if_the_star_has_a_fault(spark, monkeyp
         audits.require_sound_keys({**sound, WEATHER: sound[WEATHER].where("weather_key != 63")})
     monkeypatch.setattr(audits, "_dimension_faults", lambda star: pytest.fail("Every key was shuffled"))
     audits.require_sound_keys(sound)
+
+
+def test_the_joined_star_shuffles_neither_hours_nor_unmatched_readings(spark, loaded):
+    with session_settings(spark, NO_ESTIMATES):
+        joined = loaded.warehouse.joined()
+        plan = executed_plan(joined)
+    assert "hashpartitioning(hour_key" not in plan and "getbit" in plan
+    assert_same_rows(joined, star_join(loaded.warehouse.star()))
