@@ -144,3 +144,10 @@ def test_the_joined_star_shuffles_neither_hours_nor_unmatched_readings(spark, lo
         plan = executed_plan(joined)
     assert "hashpartitioning(hour_key" not in plan and "getbit" in plan
     assert_same_rows(joined, star_join(loaded.warehouse.star()))
+
+
+def test_a_merge_of_reports_leaves_their_texts_out_of_the_weather_match(sources, copy, matched):
+    merge.Merge(copy, delivery_no=1).run(ottawa_collisions=sources["ottawa_collisions"].where("file_year = 2017"))
+    [(accidents, readings)] = matched
+    assert accidents and not any(isinstance(value, str) for accident in accidents for value in accident)
+    assert {reading.hour_key for reading in readings} <= {accident.hour_key for accident in accidents}
