@@ -12,6 +12,7 @@ from sleetmart.functions.labels import weather_class
 from sleetmart.mart import open_mart
 from sleetmart.operators.checkpoints import checkpoint, lookup
 from sleetmart.operators.keys import rank_rows
+from sleetmart.operators.rows import with_columns_once
 from sleetmart.storage.staging import output_tables
 
 # Each aspect with the aspects that should explain it. Cities word their labels differently and are learnt apart.
@@ -86,13 +87,27 @@ def learn_usual_mix(accidents: DataFrame) -> DataFrame:
 
 
 def score_surprise(accidents: DataFrame, model: DataFrame) -> DataFrame:
-    """Each accident's total ``surprise_bits``, and the aspect, value and context that add most to it."""
+    """Each accident's total ``surprise_bits``, and the aspect, value and context that add most to it.
+
+    Each relation is looked up in the accident's own row, so no cases have to be sorted and gathered again.
+    """
+    whole, scored = lookup(model.drop("count")), accidents.select("accident_key", "city", *_case_columns())
+    for number in range(len(RELATIONS)):
+        # One broadcast of a small model serves all the joins.
+        part = whole.stored if whole.is_small else whole.stored.where(F.col("relation") == number)
+        part = part.select("city", F.struct(*_CASE[1:]).alias(f"case_{number}"), F.col("bits").alias(f"bits_{number}"))
+        scored = scored.join(F.broadcast(part) if whole.is_small else lookup(part).table, part.columns[:2], "left")
+
+    def finding(number: int) -> Column:
+        bits, case = F.col(f"bits_{number}"), (f"case_{number}.{name}" for name in ("relation", "value", "context"))
+        return F.when(bits.isNotNull(), F.struct(bits.alias("bits"), *case))
+
+    total = sum(F.coalesce(f"bits_{number}", F.lit(0.0)) for number in range(len(RELATIONS)))
+    oddest = F.greatest(*map(finding, range(len(RELATIONS))))
     aspects = F.lit([aspect for aspect, _ in RELATIONS])
     return (
-        _cases(accidents)
-        .join(lookup(model.drop("count")).table, _CASE)
-        .groupBy("accident_key")
-        .agg(F.sum("bits").alias("total"), F.max(F.struct("bits", "relation", "value", "context")).alias("oddest"))
+        with_columns_once(scored, {"total": total, "oddest": oddest})
+        .where("oddest IS NOT NULL")
         .select(
             "accident_key",
             F.round("total", 6).alias("surprise_bits"),
@@ -104,13 +119,17 @@ def score_surprise(accidents: DataFrame, model: DataFrame) -> DataFrame:
 
 def _cases(accidents: DataFrame) -> DataFrame:
     """One row per accident and relation whose aspect it states."""
+    return accidents.select("accident_key", "city", F.inline(F.array(*_case_columns()))).where("value IS NOT NULL")
+
+
+def _case_columns() -> list[Column]:
+    """For each numbered relation, an accident's ``context`` and ``value`` as ``case_<number>``."""
 
     def case(number: int, aspect: str, given: tuple[str, ...]) -> Column:
         context = F.concat_ws(", ", *(F.expr(f"concat('{name} ', {name})") for name in given))
         return F.struct(F.lit(number).alias("relation"), context.alias("context"), F.col(aspect).alias("value"))
 
-    cases = (case(number, *relation) for number, relation in enumerate(RELATIONS))
-    return accidents.select("accident_key", "city", F.inline(F.array(*cases))).where("value IS NOT NULL")
+    return [case(number, *relation).alias(f"case_{number}") for number, relation in enumerate(RELATIONS)]
 
 
 def _band(value: str, width: int, unit: str) -> Column:

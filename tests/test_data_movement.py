@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from sleetmart.loads import merge
+from sleetmart.models import anomalies
 from sleetmart.operators import bitmaps, nearest, sweep
 from sleetmart.operators.checkpoints import BROADCAST_LIMIT_SETTING, lookup, small_table
 from sleetmart.operators.keys import assign_keys
@@ -151,3 +152,20 @@ def test_a_merge_of_reports_leaves_their_texts_out_of_the_weather_match(sources,
     [(accidents, readings)] = matched
     assert accidents and not any(isinstance(value, str) for accident in accidents for value in accident)
     assert {reading.hour_key for reading in readings} <= {accident.hour_key for accident in accidents}
+
+
+def test_accidents_are_scored_without_sorting_their_cases(spark):
+    aspects = sorted({name for aspect, given in anomalies.RELATIONS for name in (aspect, *given)})
+    values = (f"string(nullif(pmod(hash(id, '{name}'), 4), 0)) AS {name}" for name in aspects)
+    accidents = spark.range(300).selectExpr("id AS accident_key", "string(id % 2) AS city", *values)
+    model = lookup(anomalies.learn_usual_mix(accidents.where("accident_key < 40"))).stored
+    scores = anomalies.score_surprise(accidents, model)
+    assert not re.search("Sort|ShuffleQueryStage", executed_plan(scores))
+
+    cases = anomalies._cases(accidents).join(model, ["city", "relation", "context", "value"]).collect()
+    assert scores.count() == len({case.accident_key for case in cases})
+    for key, total, *oddest in scores.collect():
+        own = [(case.bits, case.relation, case.value, case.context) for case in cases if case.accident_key == key]
+        bits, relation, value, context = max(own)
+        assert total == pytest.approx(sum(case[0] for case in own), abs=1e-9)
+        assert oddest == [anomalies.RELATIONS[relation][0], value, context, bits]
