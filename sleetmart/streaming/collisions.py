@@ -9,6 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from sleetmart.functions.clock import SECONDS_PER_HOUR, at_clock
 from sleetmart.functions.geo import is_located, point
+from sleetmart.operators.bitmaps import rows_among
 from sleetmart.operators.checkpoints import checkpoint, lookup, measured_checkpoint
 from sleetmart.operators.counts import COUNT
 from sleetmart.operators.rows import first_rows
@@ -112,7 +113,9 @@ class CollisionWeatherMatch(StreamJob):
         revisited = collisions.where(~is_new).join(readings.where(is_new), "observed_at", "left_semi")
         affected = collisions.where(is_new).unionByName(revisited)
         matches = with_nearest_reading(affected, index_readings(readings, "reading_row_id", self.known.station_count))
-        weather = readings.select("reading_row_id", *self._WEATHER)
+        matches = matches.select("row_id", "hour_key", "reading_row_id", "distance_km")
+        matches = checkpoint(matches.where("reading_row_id IS NOT NULL"))
+        weather = rows_among(readings.select("reading_row_id", *self._WEATHER), matches, "reading_row_id")
         self._matches.upsert(batch_id, matches.join(weather, "reading_row_id"))
 
 

@@ -83,7 +83,9 @@ class StreamJob(ABC):
                 writer = dealt.write.mode("overwrite").option("partitionOverwriteMode", "static")
                 writer.partitionBy("wave").parquet((holding / table).claim().path)
 
-        side_by_side(self.spark, lambda: self._checkpointed_writer, *(partial(deal, table) for table in self.inputs))
+        # With a file open for every wave, a task need not sort its rows by wave.
+        with session_settings(self.spark, {"spark.sql.maxConcurrentOutputFileWriters": str(waves + 1)}):
+            side_by_side(self.spark, lambda: self._checkpointed_writer, *(partial(deal, name) for name in self.inputs))
         waiting = {name for table in self.inputs for name in (holding / table).names() if name.startswith("wave=")}
         for wave in sorted(waiting):
             for table in self.inputs:

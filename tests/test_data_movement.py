@@ -16,6 +16,7 @@ from sleetmart.plans import facts
 from sleetmart.plans.star import FACTS, STAR_TABLES, WEATHER, star_join
 from sleetmart.quality import audits
 from sleetmart.session import session_settings
+from sleetmart.streaming.collisions import CollisionWeatherMatch
 from tests.support import assert_same_rows, executed_plan
 
 NO_ESTIMATES = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
@@ -169,3 +170,17 @@ def test_accidents_are_scored_without_sorting_their_cases(spark):
         bits, relation, value, context = max(own)
         assert total == pytest.approx(sum(case[0] for case in own), abs=1e-9)
         assert oddest == [anomalies.RELATIONS[relation][0], value, context, bits]
+
+
+def test_a_stream_shuffles_the_weather_of_matched_readings_only(spark, sources, tmp_path, monkeypatch):
+    job, changes = CollisionWeatherMatch(sources, str(tmp_path)), []
+    monkeypatch.setattr(job._matches, "upsert", lambda version, rows: changes.append(rows))
+    batch = spark.range(50).selectExpr(
+        *("if(id = 0, id, NULL) AS row_id", "nullif(id, 0) AS reading_row_id", "0L AS hour_key"),
+        *("timestamp_ntz'2014-01-01' AS observed_at", "double(id) AS latitude", "0d AS longitude"),
+        *("string(id) AS station_name", "1d AS temperature", "'Fog' AS weather"),
+    )
+    with session_settings(spark, NO_ESTIMATES):
+        job._absorb(batch, 0)
+        assert "getbit" in executed_plan(changes[0])
+    assert changes[0].select("row_id", "station_name").collect() == [(0, "1")]
