@@ -42,13 +42,16 @@ def require_sound_keys(star: Star) -> None:
 
 
 def key_statistics(star: Star) -> DataFrame:
-    """Per table, its number of rows and of distinct keys, and its highest key."""
+    """Per table, its number of rows and of distinct keys, and its highest key. Keys are shuffled as one bit each."""
     return union_all(
-        rows.select(
+        rows.select(F.col(table.key).alias("key"))
+        .groupBy(F.expr(_WORD))
+        .agg(F.count("*").alias("rows"), F.expr(f"bit_or({_BIT}) AS bits"), F.max("key").alias("max_key"))
+        .select(
             F.lit(table.name).alias("table_name"),
-            F.count("*").alias("row_count"),
-            F.count_distinct(table.key).alias("distinct_keys"),
-            F.max(table.key).alias("max_key"),
+            F.coalesce(F.sum("rows"), F.lit(0)).alias("row_count"),
+            F.coalesce(F.sum(F.bit_count("bits")), F.lit(0)).alias("distinct_keys"),
+            F.max("max_key").alias("max_key"),
         )
         for table, rows in star.items()
     )

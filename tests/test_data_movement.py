@@ -184,3 +184,10 @@ def test_a_stream_shuffles_the_weather_of_matched_readings_only(spark, sources,
         job._absorb(batch, 0)
         assert "getbit" in executed_plan(changes[0])
     assert changes[0].select("row_id", "station_name").collect() == [(0, "1")]
+
+
+@pytest.mark.parametrize("keys, wanted", [([], (0, 0, None)), ([None, -1, 0, 63, 63, 64, 2**40], (7, 5, 2**40))])
+def test_distinct_keys_are_counted_without_a_shuffle_of_each(spark, keys, wanted):
+    statistics = audits.key_statistics({WEATHER: star_of(spark, keys)[WEATHER]})
+    assert statistics.collect() == [(WEATHER.name, *wanted)]
+    assert "count(distinct" not in executed_plan(statistics)
