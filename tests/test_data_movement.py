@@ -13,6 +13,7 @@ from sleetmart.operators import bitmaps, nearest, sweep
 from sleetmart.operators.checkpoints import BROADCAST_LIMIT_SETTING, lookup, small_table
 from sleetmart.operators.keys import assign_keys
 from sleetmart.plans import facts
+from sleetmart.plans.collisions import clean_ottawa
 from sleetmart.plans.star import FACTS, STAR_TABLES, WEATHER, star_join
 from sleetmart.quality import audits
 from sleetmart.session import session_settings
@@ -191,3 +192,8 @@ def test_distinct_keys_are_counted_without_a_shuffle_of_each(spark, keys, wanted
     statistics = audits.key_statistics({WEATHER: star_of(spark, keys)[WEATHER]})
     assert statistics.collect() == [(WEATHER.name, *wanted)]
     assert "count(distinct" not in executed_plan(statistics)
+
+
+def test_reports_find_their_staged_hour_without_a_shuffle(spark, sources, loaded):
+    with session_settings(spark, NO_ESTIMATES):
+        assert "ShuffleQueryStage" not in executed_plan(clean_ottawa(sources["ottawa_collisions"], loaded.hours()))
