@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from sleetmart.operators.rows import spread
 from sleetmart.plans.hours import with_stamp
 from sleetmart.plans.weather import complete_readings, is_in_season, valid_readings
 from sleetmart.settings import DEFAULT_RULES, Rules
@@ -37,6 +38,7 @@ class DailyStationWeather(StreamJob):
     """Keeps each station's daily temperature summary current. A resend counts once, whenever it arrives.
 
     Each batch's distinct readings are logged, and the days that it touches are summarised again from the log.
+    Both steps get a number of tasks that follows their rows, so a task's memory does not grow with the batch.
     """
 
     name = "daily_station_weather"
@@ -62,11 +64,15 @@ class DailyStationWeather(StreamJob):
         return readings.writeStream.foreachBatch(self._absorb)
 
     def _absorb(self, batch: DataFrame, batch_id: int) -> None:
+        def by_station_day(readings: DataFrame) -> DataFrame:
+            dated = readings.withColumn("date", F.col("observed_at").cast("date"))
+            return spread(dated, readings.count(), "station_name", "date")
+
         days = (
-            self._seen.extend(batch_id, batch.distinct())
-            .groupBy("station_name", "observed_at", "temperature")
+            by_station_day(self._seen.extend(batch_id, by_station_day(batch).distinct()))
+            .groupBy("station_name", "date", "observed_at", "temperature")
             .agg(F.min("batch").alias("batch"))
-            .groupBy("station_name", F.col("observed_at").cast("date").alias("date"))
+            .groupBy("station_name", "date")
             .agg(
                 F.max("batch").alias("changed_in"),
                 F.count("*").alias("reading_count"),

@@ -18,6 +18,7 @@ from sleetmart.plans.star import FACTS, STAR_TABLES, WEATHER, star_join
 from sleetmart.quality import audits
 from sleetmart.session import session_settings
 from sleetmart.streaming.collisions import CollisionWeatherMatch
+from sleetmart.streaming.weather import DailyStationWeather
 from tests.support import assert_same_rows, executed_plan
 
 NO_ESTIMATES = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
@@ -197,3 +198,15 @@ def test_distinct_keys_are_counted_without_a_shuffle_of_each(spark, keys, wanted
 def test_reports_find_their_staged_hour_without_a_shuffle(spark, sources, loaded):
     with session_settings(spark, NO_ESTIMATES):
         assert "ShuffleQueryStage" not in executed_plan(clean_ottawa(sources["ottawa_collisions"], loaded.hours()))
+
+
+def test_daily_summaries_take_more_tasks_as_their_readings_grow(spark, sources, tmp_path, monkeypatch):
+    job, changes = DailyStationWeather(sources, str(tmp_path)), []
+    tasks = spark.sparkContext.defaultParallelism + 9
+    monkeypatch.setattr("sleetmart.operators.rows.ROWS_PER_TASK", 10)
+    monkeypatch.setattr(job._days, "upsert", lambda version, rows: changes.append(rows))
+    columns = ("string(id DIV 10) AS station_name", "timestamp_ntz'2014-01-01' AS observed_at", "id / 2 AS temperature")
+    batch = spark.range(10 * tasks).selectExpr(*columns)
+    job._absorb(batch.union(batch), 0)
+    assert re.findall(r"Exchange hashpartitioning\(.*, (\d+)\)", executed_plan(changes[0])) == [str(tasks)]
+    assert [day.reading_count for day in changes[0].collect()] == [10] * tasks
